@@ -36,8 +36,11 @@ def money(value: Column, currency: Column) -> Column:
         *(F.when(currency == code, sign) for code, sign in CURRENCY_SIGNS.items()), F.concat(currency, F.lit(" "))
     )
     size = F.abs(value)
-    digits = F.when(currency.isin(*CURRENCIES_WITHOUT_CENTS), F.format_string("%,.0f", size)).otherwise(
-        F.format_string("%,.2f", size)
+    # The cast rounds as format_string does, half up from the shortest decimal form, and is much faster.
+    digits = (
+        F.when(currency.isin(*CURRENCIES_WITHOUT_CENTS), F.format_string("%,.0f", size))
+        .when(size < 999, size.cast("decimal(5,2)").cast("string"))
+        .otherwise(F.format_string("%,.2f", size))
     )
     return F.when(is_finite(value), F.concat(_sign(value), prefix, digits))
 

@@ -17,7 +17,6 @@ SCALAR = "string"
 ANY = "variant"
 
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _LIMIT = 1e18
 # Eighteen digits before the point hold exactly the numbers below the limit.
 _EXACT = "decimal(38,20)"
@@ -25,10 +24,10 @@ _EXACT = "decimal(38,20)"
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 # The spellings of time that `parse_time` can be asked to accept.
-DATE_ONLY = rf"^{_DATE}\z"
-DATE_AND_TIME = rf"^{_DATE} \d\d:\d\d:\d\d\z"
-DATE_WITH_OPTIONAL_TIME = rf"^{_DATE}( \d\d:\d\d:\d\d)?\z"
-ISO_LOCAL_TIME = rf"^{_DATE}T\d\d:\d\d(:\d\d(\.\d{{1,9}})?)?\z"
+DATE_ONLY = r"(?!0000)\d{4}-\d\d-\d\d"
+DATE_AND_TIME = DATE_ONLY + r" \d\d:\d\d:\d\d"
+DATE_WITH_OPTIONAL_TIME = DATE_ONLY + r"(?: \d\d:\d\d:\d\d)?"
+ISO_LOCAL_TIME = DATE_ONLY + r"T\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
 
 
 def parse_object(body: Column, fields: str) -> Column:
@@ -63,7 +62,7 @@ def epoch_time(value: Column) -> Column:
 
 def parse_time(value: Column, spelling: str) -> Column:
     """A real UTC time in the given spelling, without its fraction of a second; null for anything else."""
-    return F.when(value.rlike(spelling), F.substring(value, 1, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp"))
+    return F.when(value.rlike(rf"^{spelling}\z"), F.substring_index(value, ".", 1).try_cast("timestamp"))
 
 
 def to_document(*fields: Column | str) -> Column:

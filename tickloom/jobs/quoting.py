@@ -25,7 +25,7 @@ def answer_price_requests(
     """Quote and save every single-symbol request. An answer's `status` is `appended`, `rejected` or `no_data`."""
     answers = checkpointed(quotes_at(symbol_requests(log, "price", default_symbol), fetched_bars, profiles))
     _save_quotes(answers, store, QUOTE_LOG, QUOTES, load)
-    status = F.when(F.isnotnull("error"), NO_DATA).when(QUOTE.broken() != "", "rejected").otherwise("appended")
+    status = F.when(F.isnotnull("error"), NO_DATA).when(QUOTE.broken().isNotNull(), "rejected").otherwise("appended")
     return answers.withColumn("status", status).drop("error")
 
 

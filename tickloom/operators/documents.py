@@ -49,13 +49,11 @@ def answer_history_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """
     histories = bars.groupBy("symbol").agg(_bars_in_date_order().alias("history"))
     questions = requests.where("is_valid").select(*_QUESTION).distinct()
-    asked = compute_once(lookup(questions, histories, ["symbol"], "inner"), kept=_bars_of_period(F.col("history")))
+    asked = compute_once(histories.join(questions, "symbol"), kept=_bars_of_period(F.col("history")))
     latest = F.try_element_at("kept", F.lit(-1))
     span = {"first_date": F.get("kept", 0)["bar_date"], "last_date": latest["bar_date"], "last_close": latest["close"]}
     kept_bars = (
-        asked.select(*_QUESTION, "kept")
-        .repartition(*_QUESTION)
-        .withColumns(span)
+        asked.withColumns(span)
         .select(*_QUESTION, *span, F.posexplode("kept").alias("bar_index", "bar"))
         .select("*", "bar.*")
     )

@@ -13,6 +13,14 @@ from tickloom.operators.validation import WHOLE_TICK, validate_rows
 TICK_COLUMNS = ("symbol", "price", "volume", "ts", "source")
 MESSAGE_FIELDS = f"symbol {TEXT}, price {SCALAR}, volume {SCALAR}, timestamp {SCALAR}, source {TEXT}"
 
+# The compact form that `encode_ticks` writes: fields in order, no white space, no escapes and plain numbers.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_INTEGER = r"(?:0|[1-9]\d{0,16}+)"
+_COMPACT_FORM = (
+    rf'^\{{"symbol":{_PLAIN_TEXT},"price":{_PLAIN_INTEGER}(?:\.\d{{1,20}}+)?,"volume":{_PLAIN_INTEGER},'
+    rf'"timestamp":"{payloads.ISO_LOCAL_TIME}","source":{_PLAIN_TEXT}\}}\z'
+)
+
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Add the tick in each `msg_value`. An unreadable message gets a `reason` and five nulls instead.
@@ -38,14 +46,36 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def _read_fields(messages: DataFrame) -> DataFrame:
-    parsed = compute_once(messages, _message=payloads.parse_object(F.col("msg_value"), MESSAGE_FIELDS))
-    message = F.col("_message")
-    return compute_once(
-        parsed,
-        symbol=payloads.text(message["symbol"]),
-        price=payloads.number(message["price"]),
-        volume=payloads.whole_number(message["volume"]),
-        ts=payloads.parse_time(message["timestamp"], payloads.ISO_LOCAL_TIME),
-        source=payloads.text(message["source"]),
-        reason=F.when(message.isNull(), "malformed"),
-    ).drop("_message")
+    """Add the tick columns, each null where unreadable, and a `reason` where the message is no JSON object.
+
+    Nearly every message is in the compact form. Cutting those at their quotes takes a quarter of the time
+    of parsing them, which matters on the largest table. All others are parsed against the declared schema.
+    """
+    value, pieces, message = F.col("msg_value"), F.col("_pieces"), F.col("_message")
+    cut = compute_once(messages, _pieces=F.when(value.rlike(_COMPACT_FORM), F.split(value, '"')))
+    parsed = compute_once(cut, _message=F.when(pieces.isNull(), payloads.parse_object(value, MESSAGE_FIELDS)))
+    from_pieces, from_message = _fields_of_pieces(pieces), _fields_of_message(message)
+    fields = {name: F.coalesce(from_pieces[name], from_message[name]) for name in TICK_COLUMNS}
+    reason = F.when(pieces.isNull() & message.isNull(), "malformed")
+    return compute_once(parsed, **fields, reason=reason).drop("_pieces", "_message")
+
+
+def _fields_of_pieces(pieces: Column) -> dict[str, Column]:
+    punctuation = F.lit(":,")
+    return {
+        "symbol": pieces[3],
+        "price": F.btrim(pieces[6], punctuation).cast("double"),
+        "volume": F.btrim(pieces[8], punctuation).cast("bigint"),
+        "ts": F.substring_index(pieces[11], ".", 1).try_cast("timestamp"),
+        "source": pieces[15],
+    }
+
+
+def _fields_of_message(message: Column) -> dict[str, Column]:
+    return {
+        "symbol": payloads.text(message["symbol"]),
+        "price": payloads.number(message["price"]),
+        "volume": payloads.whole_number(message["volume"]),
+        "ts": payloads.parse_time(message["timestamp"], payloads.ISO_LOCAL_TIME),
+        "source": payloads.text(message["source"]),
+    }

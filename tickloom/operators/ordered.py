@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 # Session setting: groups of about this many rows or fewer are never cut.
 MIN_PART_ROWS_SETTING = "spark.tickloom.minPartRows"
-_DEFAULT_MIN_PART_ROWS = 125_000
+_DEFAULT_MIN_PART_ROWS = 32_000
+# A table that would give no more parts than this is not worth the pass that samples it.
+_FEW_PARTS = 4
 # This bounds the list of cuts that is collected and the table of part summaries that is broadcast.
 _MAX_PARTS = 16_384
 _PARTS_PER_SHUFFLE_PARTITION = 4
@@ -167,7 +169,7 @@ def _choose_cuts(places: DataFrame) -> tuple[str, str, int]:
     parts = min(_PARTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
     total_rows = places.count()
     part_rows = max(int(conf.get(MIN_PART_ROWS_SETTING, str(_DEFAULT_MIN_PART_ROWS))), total_rows // parts)
-    if total_rows <= part_rows:
+    if total_rows <= _FEW_PARTS * part_rows:
         return "[]", "[]", 0
 
     samples_per_part = min(_SAMPLES_PER_PART, part_rows)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions import payloads
 from tickloom.functions.payloads import SCALAR, TEXT
 from tickloom.operators.ordered import equal_runs, sum_before, with_running
-from tickloom.operators.relational import compute_once, latest_per_key
+from tickloom.operators.relational import compute_once, latest_per_key, lookup
+from tickloom.operators.requests import no_data_message, with_best_known
 from tickloom.operators.validation import accepted
 
 # Profile columns and the vendor's JSON keys for them.
@@ -58,6 +59,16 @@ def current_profiles(responses: DataFrame) -> DataFrame:
     return latest_per_key(company_profiles(responses), ["symbol"], ["response_id"])
 
 
+def profiles_at(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each request, the profile that was current when it was made, or an `error` if there was none yet."""
+    profiles = company_profiles(responses)
+    # Only ids go through the as-of join; the long texts are attached afterwards.
+    matched = with_best_known(requests, profiles, F.col("response_id")).withColumnRenamed("known", "response_id")
+    error = F.when(F.isnull("response_id"), no_data_message()).alias("error")
+    answers = lookup(matched, profiles.select("response_id", *PROFILE_COLUMNS), ["response_id"])
+    return answers.select("request_id", "symbol", "response_id", *PROFILE_COLUMNS, error)
+
+
 def profile_history(responses: DataFrame) -> DataFrame:
     """Numbered, dated versions of each company's name, sector, industry and country.
 

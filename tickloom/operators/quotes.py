@@ -11,9 +11,8 @@ from tickloom.functions.prices import is_finite, move_since_open
 from tickloom.functions.times import floor_time
 from tickloom.market import DEFAULT_CURRENCY
 from tickloom.operators.bars import last_bar
-from tickloom.operators.ordered import max_before, with_running
 from tickloom.operators.relational import lookup
-from tickloom.operators.requests import no_data_message
+from tickloom.operators.requests import no_data_message, with_best_known
 
 QUOTE_COLUMNS = ("price", "change", "change_percent", "currency")
 
@@ -25,26 +24,10 @@ def latest_quotes(bars: DataFrame, profiles: DataFrame, as_of: date) -> DataFram
 
 
 def quotes_at(requests: DataFrame, fetched_bars: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each request, the quote from the bars fetched by then, or an `error` if there were none.
-
-    This is an as-of join. Requests are sorted in among the fetches and pick up the best bar so far, so a
-    popular symbol's requests are never paired with all its bars.
-    """
-    asks = requests.select(
-        "symbol", F.col("requested_at").alias("at"), F.lit(True).alias("is_request"), F.col("request_id").alias("id")
-    )
-    fetches = fetched_bars.where(is_finite(F.col("close"))).select(
-        "symbol",
-        F.col("fetched_at").alias("at"),
-        F.lit(False).alias("is_request"),
-        F.col("bar_id").alias("id"),
-        F.struct("bar_date", "bar_id", "open", "close").alias("bar"),
-    )
-    events = asks.unionByName(fetches, allowMissingColumns=True)
-    answered = (
-        with_running(events, ["symbol"], ["at", "is_request", "id"], known=max_before(F.col("bar")))
-        .where("is_request")
-        .select(F.col("id").alias("request_id"), "symbol", floor_time(F.col("at"), 1).alias("ts"), "known.*")
+    """For each request, the quote from the bars fetched by then, or an `error` if there were none."""
+    usable = fetched_bars.where(is_finite(F.col("close")))
+    answered = with_best_known(requests, usable, F.struct("bar_date", "bar_id", "open", "close")).select(
+        "request_id", "symbol", floor_time(F.col("requested_at"), 1).alias("ts"), "known.*"
     )
     error = F.when(F.isnull("price"), no_data_message()).alias("error")
     return _quote(answered, profiles).select("request_id", "symbol", "ts", *QUOTE_COLUMNS, error)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import market
+from tickloom.operators.ordered import max_before, with_running
 from tickloom.operators.relational import lookup
 from tickloom.operators.watchlists import members
+from tickloom.session import checkpointed
 
 OK = "ok"
 NO_DATA = "no_data"
@@ -17,7 +19,7 @@ BAD_REQUEST = "bad_request"
 DEFAULT_LIST = "multi_quote"
 
 
-def symbol_requests(log: DataFrame, route: str, default_symbol: str = market.DEFAULT_SYMBOL, *arguments: Column) -> DataFrame:
+def symbol_requests(log: DataFrame, route: str, default_symbol: str, *arguments: Column) -> DataFrame:
     """The distinct requests of a single-symbol route: `request_id`, `requested_at`, `symbol` and the arguments."""
     symbol = F.coalesce("tickers", F.lit(default_symbol)).alias("symbol")
     return log.where(F.col("route") == route).select("request_id", "requested_at", symbol, *arguments).distinct()
@@ -56,6 +58,19 @@ def multi_symbol_requests(log: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
+def with_best_known(requests: DataFrame, fetches: DataFrame, value: Column) -> DataFrame:
+    """Add `known`: the greatest `value` among the symbol's rows with `fetched_at` not after `requested_at`.
+
+    This is an as-of join. Requests are sorted in among the fetches and pick up the best value so far, so a
+    popular symbol's requests are never paired with all its fetches.
+    """
+    per_instant = fetches.groupBy("symbol", F.col("fetched_at").alias("requested_at")).agg(F.max(value).alias("fetched"))
+    events = checkpointed(requests.unionByName(per_instant, allowMissingColumns=True))
+    # A fetch has no request id, so it sorts before the requests of the same instant.
+    running = with_running(events, ["symbol"], ["requested_at", "request_id"], known=max_before(F.col("fetched")))
+    return running.where(F.isnotnull("request_id")).drop("fetched")
+
+
 def request_status(has_data: Column) -> Column:
     """The `status` of a request with an `is_valid` column."""
     return F.when(~F.col("is_valid"), BAD_REQUEST).when(has_data, OK).otherwise(NO_DATA).alias("status")

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickloom.operators.ordered import max_before, min_after, sum_before, with_running
+from tickloom.session import checkpointed
 
 # Places on the time axis, in microseconds, that lie beyond every timestamp.
-_BEFORE_EVERYTHING = -(2**63)
-_NO_TIME = _BEFORE_EVERYTHING + 1
-_BEFORE_ALL_TIMES = _BEFORE_EVERYTHING + 2
+_NO_TIME = -(2**63)
+_BEFORE_ALL_TIMES = _NO_TIME + 1
 _AFTER_ALL_TIMES = 2**63 - 1
-# Both ends of a range are included: at one instant searches open, then ticks happen, then searches close.
-_OPENS, _TICK, _CLOSES = -1, 0, 1
 _ANY_VENDOR = "*"
+_TOTALS = ("ticks", "priced_ticks", "volumes", "prices")
 # At eight bytes each, this many hashes are safe to broadcast.
-_MAX_BROADCAST_SERIES = 2_000_000
+_MAX_BROADCAST_SYMBOLS = 2_000_000
 
 
 def ticks_by_symbol(ticks: DataFrame, symbol: str) -> DataFrame:
@@ -40,75 +40,95 @@ def ticks_by_source(ticks: DataFrame, symbol: str, source: str) -> DataFrame:
 def bulk_tick_lookups(lookups: DataFrame, ticks: DataFrame) -> DataFrame:
     """Count and summarise the ticks that match each search. A null vendor or bound sets no condition.
 
-    Searches are never paired with ticks. Their two ends are sorted in among the ticks, and a search's
-    answer is the difference of the running totals at its ends, so overlapping ranges cost nothing extra.
+    Searches are never paired with ticks. Their bounds cut each symbol's time axis into stretches, the ticks
+    are totalled per stretch, and a search's answer is the difference of the running totals at its two
+    bounds. Overlapping ranges therefore cost nothing extra.
     """
-    ends = _search_ends(lookups)
-    events = _tick_events(ticks, ends).unionByName(ends, allowMissingColumns=True)
-    # Decimal totals make the differences exact, however much lies before a range.
-    amounts = {
-        "ticks": (F.col("side") == _TICK).cast("int"),
-        "priced_ticks": F.isnotnull("price").cast("int"),
-        "volumes": F.col("volume").cast("decimal(20,0)"),
-        "prices": F.col("price"),
-    }
-    totals = with_running(
+    bounds = _search_bounds(lookups)
+    events = checkpointed(_stretch_totals(ticks, bounds).unionByName(bounds, allowMissingColumns=True))
+    running = with_running(
         events,
         ["symbol", "vendor"],
-        ["at", "side", "id"],
-        previous_ts=max_before(F.col("ts")),
-        next_ts=min_after(F.col("ts")),
-        **{name: sum_before(amount) for name, amount in amounts.items()},
+        ["at", "is_ticks", "lookup_id"],
+        previous_ts=max_before(F.col("last_ts")),
+        next_ts=min_after(F.col("first_ts")),
+        **{f"earlier_{name}": sum_before(F.col(name)) for name in _TOTALS},
     )
+
+    def within_bounds(name: str) -> Column:
+        earlier = F.col(f"earlier_{name}")
+        return F.sum(F.when(F.col("is_end"), earlier).otherwise(-earlier)).alias(name)
+
     answers = (
-        totals.where(F.col("side") != _TICK)
-        .groupBy(F.col("id").alias("lookup_id"))
+        running.where(~F.col("is_ticks"))
+        .groupBy("lookup_id")
         .agg(
-            *(F.sum(F.when(F.col("side") == _OPENS, -F.col(n)).otherwise(F.col(n))).alias(n) for n in amounts),
-            F.min_by("next_ts", "side").alias("first_ts"),
-            F.max_by("previous_ts", "side").alias("last_ts"),
+            *map(within_bounds, _TOTALS),
+            F.min_by("next_ts", "is_end").alias("first_ts"),
+            F.max_by("previous_ts", "is_end").alias("last_ts"),
         )
     )
     holds_a_time = F.col("first_ts") <= F.col("last_ts")
     return lookups.join(answers, "lookup_id", "left").select(
         "lookup_id",
-        F.coalesce("ticks", F.lit(0)).alias("tick_count"),
-        F.coalesce(F.col("volumes").cast("bigint"), F.lit(0)).alias("total_volume"),
+        F.zeroifnull("ticks").alias("tick_count"),
+        F.zeroifnull(F.col("volumes").cast("bigint")).alias("total_volume"),
         F.try_divide(F.col("prices").cast("double"), "priced_ticks").alias("avg_price"),
         F.when(holds_a_time, F.col("first_ts")).alias("first_ts"),
         F.when(holds_a_time, F.col("last_ts")).alias("last_ts"),
     )
 
 
-def _search_ends(lookups: DataFrame) -> DataFrame:
-    """Two events for each search that can match. Only a search without bounds covers ticks without a time."""
-    open_start = F.when(F.isnull("end_ts"), _BEFORE_EVERYTHING).otherwise(_BEFORE_ALL_TIMES)
+def _own_vendor() -> Column:
+    """A row's source, marked so that no name can be taken for `_ANY_VENDOR`."""
+    return F.concat(F.lit("="), "source")
+
+
+def _search_bounds(lookups: DataFrame) -> DataFrame:
+    """Where each search that can match starts, and the first place after its end."""
+    # Only a search without any bound covers the ticks that have no time.
+    open_start = F.when(F.isnull("end_ts"), _NO_TIME).otherwise(_BEFORE_ALL_TIMES)
     start = F.coalesce(F.unix_micros("start_ts"), open_start)
-    end = F.coalesce(F.unix_micros("end_ts"), F.lit(_AFTER_ALL_TIMES))
-    return lookups.where(F.isnotnull("symbol") & (start <= end)).select(
+    end = F.coalesce(F.unix_micros("end_ts") + 1, F.lit(_AFTER_ALL_TIMES))
+    return lookups.where(F.isnotnull("symbol") & (start < end)).select(
+        "lookup_id",
         "symbol",
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit(_ANY_VENDOR)).alias("vendor"),
-        F.col("lookup_id").alias("id"),
-        F.stack(F.lit(2), start, F.lit(_OPENS), end, F.lit(_CLOSES)).alias("at", "side"),
+        F.coalesce(_own_vendor(), F.lit(_ANY_VENDOR)).alias("vendor"),
+        F.lit(False).alias("is_ticks"),
+        F.stack(F.lit(2), start, F.lit(False), end, F.lit(True)).alias("at", "is_end"),
     )
 
 
-def _tick_events(ticks: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each tick in its vendor's series and in the pooled one, less unsearched series where that is cheap to tell."""
-    is_exact = dict(ticks.dtypes)["price"].startswith("decimal")
-    events = ticks.where(F.isnotnull("symbol")).select(
-        "symbol",
-        F.explode(F.array(F.concat(F.lit("="), "source"), F.lit(_ANY_VENDOR))).alias("vendor"),
-        F.col("tick_id").alias("id"),
-        F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME)).alias("at"),
-        F.lit(_TICK).alias("side"),
-        F.col("price") if is_exact else F.col("price").cast("decimal(28,10)"),
-        "volume",
-        "ts",
+def _stretch_totals(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The totals of the ticks from each bound to the next, once under their vendor and once under any."""
+    # Decimal totals make the later differences exact, however much lies before a range.
+    is_decimal = isinstance(ticks.schema["price"].dataType, DecimalType)
+    price = F.col("price") if is_decimal else F.col("price").cast("decimal(28,10)")
+    placed = _of_searched_symbols(ticks, bounds).withColumns(
+        {"at": F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME)), "is_ticks": F.lit(True)}
     )
-    events = events.where(F.isnotnull("vendor"))
-    series = F.xxhash64("symbol", "vendor")
-    searched = ends.select(series.alias("searched")).distinct()
-    if searched.count() > _MAX_BROADCAST_SERIES:
-        return events
-    return events.join(F.broadcast(searched), series == F.col("searched"), "left_semi")
+    events = placed.unionByName(bounds.select("symbol", "at", "is_ticks").distinct(), allowMissingColumns=True)
+    last_bound = max_before(F.when(~F.col("is_ticks"), F.col("at")))
+    return (
+        with_running(events, ["symbol"], ["at", "is_ticks", "tick_id"], stretch=last_bound)
+        .where(F.col("is_ticks") & F.isnotnull("stretch"))
+        .groupBy("symbol", "source", F.col("stretch").alias("at"), "is_ticks")
+        .agg(
+            F.count("*").alias("ticks"),
+            F.count("price").alias("priced_ticks"),
+            F.sum(F.col("volume").cast("decimal(19,0)")).alias("volumes"),
+            F.sum(price).alias("prices"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        .withColumn("vendor", F.explode(F.array_compact(F.array(_own_vendor(), F.lit(_ANY_VENDOR)))))
+    )
+
+
+def _of_searched_symbols(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Leave out unsearched symbols before the shuffle, where the searched ones are few enough to broadcast."""
+    named = ticks.where(F.isnotnull("symbol"))
+    searched = checkpointed(bounds.select(F.xxhash64("symbol").alias("searched")).distinct())
+    if searched.count() > _MAX_BROADCAST_SYMBOLS:
+        return named
+    return named.join(F.broadcast(searched), F.xxhash64("symbol") == F.col("searched"), "left_semi")

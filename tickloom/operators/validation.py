@@ -6,7 +6,9 @@ job can store `accepted(rows)` and quarantine `rejected(rows)` and nothing falls
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +25,14 @@ class Constraints:
     required: tuple[str, ...] = ()
 
     def broken(self) -> Column:
-        """The names of the rules that a row breaks, joined by commas; empty if it breaks none."""
-        return F.concat_ws(
-            ",",
-            *(F.when(F.length(name) > limit, f"{name}_too_long") for name, limit in self.max_lengths.items()),
-            *(F.when(finite(F.col(name)).isNull(), f"missing_{name}") for name in self.finite),
-            *(F.when(F.isnull(name), f"missing_{name}") for name in self.required),
+        """The names of the rules that a row breaks, joined by commas; null if it breaks none."""
+        rules = (
+            {f"{name}_too_long": F.length(name) > limit for name, limit in self.max_lengths.items()}
+            | {f"missing_{name}": finite(F.col(name)).isNull() for name in self.finite}
+            | {f"missing_{name}": F.isnull(name) for name in self.required}
         )
+        names = F.concat_ws(",", *(F.when(is_broken, rule) for rule, is_broken in rules.items()))
+        return F.when(reduce(operator.or_, rules.values()), names)
 
 
 TICK_KEY = Constraints(required=("symbol", "ts", "source"))
@@ -44,7 +47,7 @@ PROFILE = Constraints({"symbol": 10, "name": 100, "sector": 100, "industry": 100
 def validate_rows(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """Set `reason` to the rules that each row breaks. A row that already has a reason keeps it."""
     earlier = F.col("reason") if "reason" in rows.columns else F.lit(None)
-    return rows.withColumn("reason", F.coalesce(earlier, F.nullif(constraints.broken(), F.lit(""))))
+    return rows.withColumn("reason", F.coalesce(earlier, constraints.broken()))
 
 
 def accepted(rows: DataFrame) -> DataFrame:

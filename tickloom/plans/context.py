@@ -11,6 +11,7 @@ from tickloom.operators.profiles import current_profiles
 from tickloom.session import work_folder
 from tickloom.sources.inputs import read_table
 from tickloom.sources.store import Store
+from tickloom.sources.tables import TableSpec
 from tickloom.sources.topics import FolderBroker
 
 AS_OF = date(2024, 3, 29)
@@ -37,6 +38,17 @@ def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_ticks")
 
 
+def read_quoting_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The request log, every fetched bar and the current profiles."""
+    log, fetched_bars = read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "daily_bars")
+    return log, fetched_bars, read_profiles(spark, data_dir)
+
+
+def stored_rows(store: Store, spec: TableSpec) -> DataFrame:
+    """A table without the columns that differ from run to run."""
+    return store[spec].read().drop("load_name", "created_at")
+
+
 def new_store(spark: SparkSession) -> Store:
     """An empty store in the shared folder."""
     return Store(spark, work_folder(spark))

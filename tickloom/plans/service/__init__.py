@@ -11,7 +11,7 @@ from tickloom.jobs import exports, quoting
 from tickloom.market import DEFAULT_FORECAST_DAYS
 from tickloom.operators import documents, forecast, profiles, quotes, reports, requests
 from tickloom.operators.relational import latest_per_key
-from tickloom.plans.context import AS_OF, LOAD, SYMBOL, new_store, read_bars, read_profiles
+from tickloom.plans.context import AS_OF, LOAD, SYMBOL, new_store, read_bars, read_profiles, read_quoting_inputs
 from tickloom.session import work_folder
 from tickloom.sources.inputs import read_table
 
@@ -24,16 +24,13 @@ def history_request_job(spark: SparkSession, data_dir: str, default_symbol: str
 
 def price_quote_job(spark: SparkSession, data_dir: str, default_symbol: str = SYMBOL) -> DataFrame:
     """Quote and save every price request. Returns each answer and whether the quote log took it."""
-    log, fetched_bars = read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "daily_bars")
-    companies = read_profiles(spark, data_dir)
-    return quoting.answer_price_requests(log, fetched_bars, companies, new_store(spark), LOAD, default_symbol)
+    return quoting.answer_price_requests(*read_quoting_inputs(spark, data_dir), new_store(spark), LOAD, default_symbol)
 
 
 def multi_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote every symbol of every multi-symbol request and save the quotes. Returns each quote or error."""
-    log, fetched_bars = read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "daily_bars")
-    companies, lists = read_profiles(spark, data_dir), read_table(spark, data_dir, "watchlists")
-    return quoting.answer_multi_requests(log, fetched_bars, companies, lists, new_store(spark), LOAD)
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return quoting.answer_multi_requests(*read_quoting_inputs(spark, data_dir), watchlists, new_store(spark), LOAD)
 
 
 def forecast_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
@@ -69,6 +66,12 @@ def forecast_documents(spark: SparkSession, data_dir: str, default_symbol: str =
     return documents.answer_forecast_requests(asked, read_bars(spark, data_dir))
 
 
+def company_info_answers(spark: SparkSession, data_dir: str, default_symbol: str = SYMBOL) -> DataFrame:
+    """The answer to every company information request: the profile that was current at the time."""
+    asked = requests.symbol_requests(read_table(spark, data_dir, "api_requests"), "info", default_symbol)
+    return profiles.profiles_at(asked, read_table(spark, data_dir, "company_responses"))
+
+
 def approx_popular_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that make up at least half a percent of all mentions in requests."""
     return requests.popular_symbols(read_table(spark, data_dir, "api_requests"))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.context import new_store, read_profiles
+from tickloom.plans.context import new_store, read_profiles, stored_rows
 from tickloom.session import work_folder
 from tickloom.sources import tables
 from tickloom.sources.inputs import stream_table
@@ -22,6 +22,11 @@ def tick_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.consumed_hours(_catch_up(spark, data_dir, hourly.consume_ticks))
 
 
+def stream_raw_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ticks that the tick consumer kept: the last message per symbol, second and vendor."""
+    return stored_rows(_catch_up(spark, data_dir, hourly.consume_ticks), tables.RAW_TICKS)
+
+
 def stream_hourly_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mergeable hourly statistics for each 30 seconds of arrivals."""
     return hourly.hourly_partials(_catch_up(spark, data_dir, hourly.append_hourly_partials))
@@ -29,27 +34,27 @@ def stream_hourly_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per symbol and hour, from the ticks that arrived within ten minutes of its end."""
-    return _rows(_catch_up(spark, data_dir, hourly.keep_hourly_stats), tables.LIVE_HOURLY_STATS)
+    return stored_rows(_catch_up(spark, data_dir, hourly.keep_hourly_stats), tables.LIVE_HOURLY_STATS)
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ticks without their resent copies."""
-    return _rows(_catch_up(spark, data_dir, boards.keep_distinct_ticks), tables.DISTINCT_TICKS)
+    return stored_rows(_catch_up(spark, data_dir, boards.keep_distinct_ticks), tables.DISTINCT_TICKS)
 
 
 def stream_live_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote board: each symbol's latest price and its move that day."""
-    return _rows(_catch_up(spark, data_dir, boards.keep_live_quotes), tables.LIVE_QUOTES)
+    return stored_rows(_catch_up(spark, data_dir, boards.keep_live_quotes), tables.LIVE_QUOTES)
 
 
 def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars, corrected for late ticks."""
-    return _rows(_catch_up(spark, data_dir, boards.keep_five_minute_bars), tables.FIVE_MINUTE_BARS)
+    return stored_rows(_catch_up(spark, data_dir, boards.keep_five_minute_bars), tables.FIVE_MINUTE_BARS)
 
 
 def stream_vendor_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two vendors' prices side by side per symbol and polling slot."""
-    return _rows(_catch_up(spark, data_dir, boards.keep_vendor_spreads), tables.VENDOR_SPREADS)
+    return stored_rows(_catch_up(spark, data_dir, boards.keep_vendor_spreads), tables.VENDOR_SPREADS)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +64,13 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live prices that jumped by more than five percent within their feed."""
-    return _rows(_catch_up(spark, data_dir, alerts.raise_price_alerts), tables.PRICE_ALERTS)
+    return stored_rows(_catch_up(spark, data_dir, alerts.raise_price_alerts), tables.PRICE_ALERTS)
 
 
 def stream_sector_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks, symbols and volume per sector over the hour from every quarter hour."""
     job = partial(sectors.keep_sector_activity, profiles=read_profiles(spark, data_dir))
-    return _rows(_catch_up(spark, data_dir, job), tables.SECTOR_ACTIVITY)
+    return stored_rows(_catch_up(spark, data_dir, job), tables.SECTOR_ACTIVITY)
 
 
 def _catch_up(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Store:
@@ -73,7 +78,3 @@ def _catch_up(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQu
     store, run = new_store(spark), StreamRun(work_folder(spark), every=None)
     job(stream_table(spark, data_dir, "tick_messages"), store=store, run=run).awaitTermination()
     return store
-
-
-def _rows(store: Store, spec: tables.TableSpec) -> DataFrame:
-    return store[spec].read().drop("load_name")

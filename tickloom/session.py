@@ -24,6 +24,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small cached load is written as a few files rather than one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so a wide projection runs faster outside a fused stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -42,6 +44,8 @@ def build_session(app_name: str = "tickloom", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording the Python call site of each column expression multiplies the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job with several sinks needs more generated classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return configure(SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate())
 

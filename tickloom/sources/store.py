@@ -110,11 +110,12 @@ class Store:
 
     def inventory(self) -> DataFrame:
         """One row per table found under the root: `table_name`, `store_form`, `key_columns` and `row_count`."""
-        descriptions = [json.loads(self._root.read_text(path)) for path in self._root.find(f"*/*/{_DESCRIPTION}")]
-        if not descriptions:
-            raise FileNotFoundError(f"no store has been set up in {self._root.path}")
-        specs = (TableSpec(**described | {"key": tuple(described["key"])}) for described in descriptions)
-        return reduce(DataFrame.unionByName, map(self._describe, specs))
+        return reduce(DataFrame.unionByName, map(self._describe, self._found_tables()))
+
+    def compact(self) -> None:
+        """Compact every table found under the root. No job may be writing to them meanwhile."""
+        for spec in self._found_tables():
+            self.in_folder(spec).compact()
 
     def quarantine(self, job: str, load: str, rows: DataFrame) -> None:
         """Set aside those of the traced rows that have a `reason`. Without a `payload`, the row itself is kept."""
@@ -131,6 +132,12 @@ class Store:
     def _quarantine(self, job: str) -> LoadFolder:
         return LoadFolder(self.spark, self._root.child(f"quarantine/{job}"))
 
+    def _found_tables(self) -> list[TableSpec]:
+        descriptions = [json.loads(self._root.read_text(path)) for path in self._root.find(f"*/*/{_DESCRIPTION}")]
+        if not descriptions:
+            raise FileNotFoundError(f"no store has been set up in {self._root.path}")
+        return [TableSpec(**described | {"key": tuple(described["key"])}) for described in descriptions]
+
     def _describe(self, spec: TableSpec) -> DataFrame:
         rows = self.in_folder(spec).read()
         return rows.agg(
