@@ -24,8 +24,10 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
 
 
 def assert_matches_statement(result: DataFrame, data_dir: str | Path, name: str) -> None:
-    """The result has the columns, types and rows of the named statement."""
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement(name)))
+    """The result has the columns, types and rows of the named statement, which must give some."""
+    expected = run_sql(data_dir, statement(name))
+    assert expected.num_rows > 0
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

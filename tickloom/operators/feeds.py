@@ -59,16 +59,15 @@ def live_entries(responses: DataFrame) -> DataFrame:
 
 def backfill_entries(responses: DataFrame) -> DataFrame:
     """The entries of history responses, read as a daily series or as a chart according to `timeframe`."""
-    source = F.when(_has_timeframe(DAILY_TIMEFRAMES), ALPHA_VANTAGE).when(_has_timeframe(CHART_TIMEFRAMES), YAHOO_FINANCE)
-    is_series = F.col("source") == ALPHA_VANTAGE
-    routed = responses.withColumn("source", source).withColumn("body", F.when(F.isnotnull("source"), F.col("body")))
-    unpacked = _unpack(
-        _parse(routed, f"`{DAILY_SERIES}` {SERIES_TYPE}, {CHART_FIELDS}"),
-        F.when(is_series, _series_points(DAILY_SERIES)).otherwise(_chart_points()),
-    ).withColumn("reason", F.when(F.isnull("source"), "unknown_timeframe").otherwise(F.col("reason")))
-    time = F.col("point.time")
+    routed = responses.withColumn(
+        "source",
+        F.when(_has_timeframe(DAILY_TIMEFRAMES), ALPHA_VANTAGE).when(_has_timeframe(CHART_TIMEFRAMES), YAHOO_FINANCE),
+    )
+    is_known, is_series, time = F.isnotnull("source"), F.col("source") == ALPHA_VANTAGE, F.col("point.time")
+    parsed = _parse(routed, f"`{DAILY_SERIES}` {SERIES_TYPE}, {CHART_FIELDS}", only_if=is_known)
+    unpacked = _unpack(parsed, F.when(is_series, _series_points(DAILY_SERIES)).otherwise(_chart_points()))
     ts = F.when(is_series, payloads.parse_time(time, payloads.DATE_ONLY)).otherwise(payloads.epoch_time(time))
-    return _entries(unpacked, ts)
+    return _entries(unpacked.withColumn("reason", F.when(is_known, F.col("reason")).otherwise("unknown_timeframe")), ts)
 
 
 def intraday_series_entries(responses: DataFrame) -> DataFrame:
@@ -138,8 +137,9 @@ def with_answered(responses: DataFrame) -> DataFrame:
     return _parse(responses, LIVE_FIELDS).withColumn("answered", answered).drop("doc")
 
 
-def _parse(responses: DataFrame, fields: str) -> DataFrame:
-    return compute_once(responses, doc=payloads.parse_object(F.col("body"), f"{fields}, {REFUSAL_FIELDS}"))
+def _parse(responses: DataFrame, fields: str, only_if: Column | None = None) -> DataFrame:
+    body = F.col("body") if only_if is None else F.when(only_if, F.col("body"))
+    return compute_once(responses, doc=payloads.parse_object(body, f"{fields}, {REFUSAL_FIELDS}"))
 
 
 def _refusal() -> Column:

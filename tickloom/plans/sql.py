@@ -9,15 +9,18 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)(?:: ([^{}]+))?\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states this query's result."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for a query."""
-    path = next(Path(__file__).parent.glob(f"*/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"there is no statement named {name!r}")
-    return _INCLUDE.sub(_expand, path.read_text(encoding="utf-8").strip())
+    return _INCLUDE.sub(_expand, _FILES[name].read_text(encoding="utf-8").strip())
 
 
 def _expand(include: re.Match[str]) -> str:
