@@ -41,7 +41,7 @@ class AwkwardTables:
         for message_id in self._ids(700):
             ts = self._time()
             written = self._mostly(ts.isoformat(), [ts.isoformat(" "), f"{ts.isoformat()}Z", "2024-02-30T10:00", 5])
-            tick = tick_json(self._mostly(self._symbol(), [None, 7]), self._number(), self._number(), written, self._source())
+            tick = tick_json(self._symbol(None, 7), self._number(), self._number(), written, self._source())
             value = self._mostly(self._pick([tick, tick, json.dumps(json.loads(tick), sort_keys=True)]), BAD_BODIES)
             delay = timedelta(minutes=self._pick([0, 0, 1, 15, 70, 3000, -2]))
             yield message_id, self._mostly(LIVE_TOPIC, [BACKFILL_TOPIC]), None, value, ts + delay
@@ -50,26 +50,27 @@ class AwkwardTables:
         for tick_id in self._ids(900):
             price = self._pick([10] * 12 + [8, 12, 13, 0, -1, None])
             volume = self._pick([0, 5, 5, 9, 40, -2, None])
-            yield tick_id, self._mostly(self._symbol(), [None]), price, volume, self._mostly(self._time(), [None]), self._source()
+            yield tick_id, self._symbol(None), price, volume, self._mostly(self._time(), [None]), self._source()
 
     def tick_lookups(self):
         for lookup_id in self._ids(120):
             source, start, end = (self._pick([None, value]) for value in (self._source(), self._time(), self._time()))
-            yield lookup_id, self._mostly(self._symbol(), [None, "UNKNOWN"]), source, start, end
+            yield lookup_id, self._symbol(None, "UNKNOWN"), source, start, end
 
     def ingest_runs(self):
         for run_id in range(40):
-            symbols = [self._mostly(self._symbol(), [None]) for _ in range(self._pick([0, 2, 6]))]
+            symbols = [self._symbol(None) for _ in range(self._pick([0, 2, 6]))]
             yield run_id, self._pick(["scheduled", "indices", "manual"]), self._time(), self._mostly(symbols, [None])
 
     def live_responses(self):
         for response_id in self._ids(260):
-            single = {"Global Quote": self._mostly({"05. price": self._number(), "06. volume": self._number()}, [None, 3, {}])}
+            quote = {"05. price": self._number(), "06. volume": self._number()}
+            single = {"Global Quote": self._mostly(quote, [None, 3, {}])}
             batch = {"quoteResponse": {"result": self._mostly(self._some(self._batch_quote), [None, {}])}}
-            source, body = self._pick([(ALPHA_VANTAGE, single)] * 3 + [(YAHOO_FINANCE, batch)] * 3 + [("Other", single)])
+            source, body = self._pick([(ALPHA_VANTAGE, single), (YAHOO_FINANCE, batch)] * 3 + [("Other", single)])
             refusal = self._mostly({}, [{"Note": None}, {"Error Message": "no"}, {"Note": 1, "Error Message": "no"}])
             text = self._body(self._mostly(body, [{}]) | refusal)
-            row = response_id, self._random.randrange(42), source, self._mostly(self._symbol(), [None]), self._time(), text
+            row = response_id, self._random.randrange(42), source, self._symbol(None), self._time(), text
             yield from [row] * self._mostly(1, [2, 30])
 
     def backfill_responses(self):
@@ -94,7 +95,7 @@ class AwkwardTables:
             yield payload_id, self._symbol(), self._time(), self._body({"data": self._some(record)})
 
     def daily_bars(self):
-        days = [date(2023, 3, 27) + timedelta(n) for n in range(6)] + [date(2024, 1, 2) + timedelta(n) for n in range(92)]
+        days = [date(2023, 3, 27) + timedelta(n) for n in [*range(6), *range(281, 373)]]
         market = {day: self._random.uniform(0.7, 1.3) for day in days}
         ids = iter(self._ids(5000))
         for symbol, level in zip(SYMBOLS, [20, 1500, 0.5, 4000, 90, 10, 10, 10, 10], strict=True):
@@ -118,7 +119,7 @@ class AwkwardTables:
         }
         for response_id in self._ids(90):
             body = self._pick([{"sector": "Energy"}, {key: self._pick(values) for key, values in choices.items()}])
-            yield response_id, self._mostly(self._symbol(), ["NOBARS"]).replace("^TWO", "^ONE"), self._time(), self._body(body)
+            yield response_id, self._symbol("NOBARS").replace("^TWO", "^ONE"), self._time(), self._body(body)
 
     def api_requests(self):
         for request_id in self._ids(400):
@@ -130,8 +131,8 @@ class AwkwardTables:
             yield from [row] * self._mostly(1, [2, 20])
 
     def watchlists(self):
-        lists = {"multi_quote": ["ZQORA", "NONE"], "scheduled": ["ZQORA", "ZQORA", "𝔸"], "indices": ["^ONE", "^TWO", "^ONE"]}
-        return [(name, symbol) for name, symbols in lists.items() for symbol in symbols]
+        lists = {"multi_quote": "ZQORA NONE", "scheduled": "ZQORA ZQORA 𝔸", "indices": "^ONE ^TWO ^ONE"}
+        return [(name, symbol) for name, symbols in lists.items() for symbol in symbols.split()]
 
     def _mostly(self, usual, unusual, chance=0.1):
         return self._pick(unusual) if self._random.random() < chance else usual
@@ -142,8 +143,9 @@ class AwkwardTables:
     def _ids(self, count):
         return self._random.sample(range(2**40, 2**40 + 3 * count), count)
 
-    def _symbol(self):
-        return self._pick(["ZQORA"] * 5 + SYMBOLS)
+    def _symbol(self, *unusual):
+        usual = self._pick(["ZQORA"] * 5 + SYMBOLS)
+        return self._mostly(usual, unusual) if unusual else usual
 
     def _source(self):
         return self._mostly(self._pick([ALPHA_VANTAGE, YAHOO_FINANCE]), [None, "*"])
@@ -166,7 +168,7 @@ class AwkwardTables:
 
     def _batch_quote(self):
         quote = {
-            "symbol": self._mostly(self._symbol(), [None, 7]),
+            "symbol": self._symbol(None, 7),
             "regularMarketPrice": self._number(),
             "regularMarketVolume": self._number(),
             "regularMarketTime": self._epoch(),

@@ -35,7 +35,8 @@ def no_profiles(spark):
 
 
 def test_a_refetch_without_a_close_removes_the_date(spark):
-    fetched = [(n, "AAA", FRIDAY, 1.0, 1.0, 1.0, close, 1, 0.0, 0.0, at("18:00")) for n, close in enumerate([1.0, None])]
+    closes = [1.0, None]
+    fetched = [(n, "AAA", FRIDAY, 1.0, 1.0, 1.0, close, 1, 0.0, 0.0, at("18:00")) for n, close in enumerate(closes)]
     assert bars.current_bars(frame(spark, "daily_bars", fetched)).isEmpty()
 
 
@@ -70,11 +71,13 @@ def test_one_bar_gives_a_flat_line(week):
 
 
 def test_reports_show_the_dashboards_texts(week, no_profiles):
-    thursday = rows_of(reports.history_report(week, no_profiles), "bar_date", "date_text", "change_text", "volume_text")[2]
+    history = reports.history_report(week, no_profiles)
+    thursday = rows_of(history, "bar_date", "date_text", "change_text", "volume_text")[2]
     assert thursday[1:] == ("Jan 4, 2024", "▼ $1.50 (-12.00%)", "1000.00K")
     card = reports.quote_report(quotes.latest_quotes(week, no_profiles, FRIDAY))
     assert rows_of(card, "price_text", "change_text") == [("15.00 USD", "▲ 3.00 (25.00%)")]
-    assert rows_of(reports.forecast_report(forecast.forecast_close(week, FRIDAY, 1))) == [("AAA", 1, "2024-01-06", "$15.50")]
+    outlook = reports.forecast_report(forecast.forecast_close(week, FRIDAY, days=1))
+    assert rows_of(outlook) == [("AAA", 1, "2024-01-06", "$15.50")]
 
 
 def test_the_earliest_of_two_equal_falls_is_the_drawdown(spark):
@@ -123,6 +126,7 @@ def test_forecast_documents_lead_up_to_their_final_prediction(spark, data_root):
         assert (answer.document is not None) == (answer.status == "ok")
         if answer.document:
             document = json.loads(answer.document)
-            days_left = [(answer.final_date - date.fromisoformat(step["date"])).days for step in document["predictions"]]
+            steps = document["predictions"]
+            days_left = [(answer.final_date - date.fromisoformat(step["date"])).days for step in steps]
             assert days_left == list(reversed(range(len(days_left))))
-            assert (document["ticker"], document["predictions"][-1]["predicted_close"]) == (answer.symbol, answer.final_close)
+            assert (document["ticker"], steps[-1]["predicted_close"]) == (answer.symbol, answer.final_close)

@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -43,7 +42,8 @@ def test_text_is_a_json_string_under_the_exact_and_last_key(check):
 
 def test_numbers_may_be_quoted_but_must_be_plain_and_below_the_limit(check):
     good = {"1.5": 1.5, '"58.9400"': 58.94, "-0.25": -0.25, "2E3": 2000.0, "999999999999999999": 1e18}
-    bad = ['"NaN"', '"Infinity"', '""', '"1,204.50"', '" 1"', '"1\\n"', '"1d"', '"0x10"', "1e18", "1e999", "true", "[1]"]
+    bad = ['"NaN"', '"Infinity"', '""', '"1,204.50"', '" 1"', '"1\\n"', '"1d"', '"0x10"']
+    bad += ["1e18", "1e999", "true", "[1]"]
     expected = {f'{{"a":{written}}}': value for written, value in (good | dict.fromkeys(bad)).items()}
     check(field(payloads.number, payloads.SCALAR), "string", expected)
 
@@ -66,13 +66,15 @@ def test_iso_times_are_real_zoneless_and_cut_to_seconds(check):
 
 
 def test_time_buckets_floor_on_both_sides_of_the_epoch(check):
-    expected = {at("10:04:59.999999"): at("10:00"), at("10:05"): at("10:05"), at("1969-12-31 23:59"): datetime(1969, 12, 31, 23, 55)}
+    starts = {"10:04:59.999999": "10:00", "10:05": "10:05", "1969-12-31 23:59": "1969-12-31 23:55"}
+    expected = {at(time): at(start) for time, start in starts.items()}
     check(lambda ts: times.floor_time(ts, 300), "timestamp", expected)
 
 
 def test_two_decimals_follow_the_exact_binary_value(check):
     draw = random.Random(1)
-    values = [n / 1000 for n in range(-3000, 3000, 5)] + [draw.uniform(-1, 1) * 10 ** draw.randint(-5, 11) for _ in range(500)]
+    values = [n / 1000 for n in range(-3000, 3000, 5)]
+    values += [draw.uniform(-1, 1) * 10 ** draw.randint(-5, 11) for _ in range(500)]
     expected = {value: str(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in values}
     worked = {1.005: "1.00", 0.125: "0.13", 2.675: "2.67", -0.001: "-0.00", math.inf: None, None: None}
     check(display.two_decimals, "double", expected | worked)
@@ -81,7 +83,8 @@ def test_two_decimals_follow_the_exact_binary_value(check):
 @pytest.mark.parametrize(
     ("currency", "expected"),
     [
-        ("USD", {1.005: "$1.01", 998.999: "$999.00", 999.995: "$1,000.00", -1234567.5: "-$1,234,567.50", math.nan: None}),
+        ("USD", {1.005: "$1.01", 998.999: "$999.00", 999.995: "$1,000.00", math.nan: None}),
+        ("EUR", {-1234567.5: "-€1,234,567.50"}),
         ("JPY", {1234.5: "¥1,235", 0.4: "¥0"}),
         ("CAD", {0.0: "CA$0.00", -0.001: "-CA$0.00"}),
         ("CHF", {3.0: "CHF 3.00"}),
@@ -97,4 +100,5 @@ def test_volume_tiers(check):
 
 
 def test_settled_cents_ignore_noise_and_never_show_a_signed_zero(check):
-    check(display.settled_cents, "double", {15.504999999999: "15.51", 15.5049: "15.50", -0.245: "-0.25", -0.004: "0.00"})
+    expected = {15.504999999999: "15.51", 15.5049: "15.50", -0.245: "-0.25", -0.004: "0.00"}
+    check(display.settled_cents, "double", expected)

@@ -47,7 +47,8 @@ def profiles(spark):
 
 @pytest.mark.parametrize("folder", ["append/stock_data", "keyed/stock_data", "quarantine/live", f"topics/{LIVE_TOPIC}"])
 def test_live_ingestion_completes_after_a_stop_at_any_sink(spark, store, broker, folder):
-    responses = frame(spark, "live_responses", [quote(1, "AAA", "1")] * 2 + [quote(2, "AAA", "2"), quote(3, "AAA", "-")])
+    landed = [quote(1, "AAA", "1"), quote(1, "AAA", "1"), quote(2, "AAA", "2"), quote(3, "AAA", "-")]
+    responses = frame(spark, "live_responses", landed)
     with stopping_at(folder), pytest.raises(Stopped):
         ingestion.ingest_live(responses, store, broker, "day")
     if folder.endswith("stock_data"):
@@ -66,7 +67,8 @@ def test_live_and_backfill_loads_of_one_name_both_count_and_use_their_own_topics
     assert ingestion.ingest_live(live, store, broker, "day", symbols=["BBB"]) == 1
     assert ingestion.backfill_history(history, store, broker, "day") == 1
     assert rows_of(store[tables.TICK_LOG].read(), "price") == [(2,), (3,)]
-    assert [rows_of(broker.read(topic), "msg_key") for topic in (LIVE_TOPIC, BACKFILL_TOPIC)] == [[("BBB",)], [("AAA",)]]
+    assert rows_of(broker.read(LIVE_TOPIC), "msg_key") == [("BBB",)]
+    assert rows_of(broker.read(BACKFILL_TOPIC), "msg_key") == [("AAA",)]
     assert "2024-02-30" in store.quarantined("backfill").first().payload
 
 
@@ -80,7 +82,8 @@ def test_scheduled_collection_takes_each_response_once_across_calls_and_stops(sp
     def land_and_collect(name, *responses):
         pq.write_table(arrow_table("live_responses", responses), landing / name)
         stream = stream_table(spark, str(tmp_path), "live_responses")
-        ingestion.collect_on_schedule(stream, runs, watchlists, store, broker, str(tmp_path / "progress")).awaitTermination()
+        checkpoint = str(tmp_path / "progress")
+        ingestion.collect_on_schedule(stream, runs, watchlists, store, broker, checkpoint).awaitTermination()
 
     land_and_collect("a", quote(5, "AAA", "5"), quote(6, "BBB", "6"), quote(7, "AAA", "7", 2), quote(8, "AAA", "8", 3))
     with stopping_at("collected_responses"), pytest.raises(Exception, match="Stopped"):
@@ -156,7 +159,8 @@ def test_a_refused_quote_is_quarantined_and_an_error_is_saved_nowhere(spark, sto
     ]
     assert rows_of(store[tables.MULTI_QUOTE_LOG].read(), "symbol") == [("AAA",)]
     assert rows_of(store[tables.MULTI_QUOTES].read(), "symbol") == [("AAA",), ("BBB",)]
-    assert rows_of(store.quarantined("multiple_stock_prices"), "symbol", "reason") == [("BBB", "missing_change_percent")]
+    refused = store.quarantined("multiple_stock_prices")
+    assert rows_of(refused, "symbol", "reason") == [("BBB", "missing_change_percent")]
 
 
 def test_replaying_and_rebuilding_quarantine_what_each_cannot_use(spark, store, broker):
@@ -165,7 +169,8 @@ def test_replaying_and_rebuilding_quarantine_what_each_cannot_use(spark, store,
     tick_store.publish_ticks(ticks, store, broker, BACKFILL_TOPIC, "day")
     tick_store.upsert_ticks(ticks, store, "day")
     assert rows_of(broker.read(BACKFILL_TOPIC), "message_id", "topic", "msg_key") == [(1, BACKFILL_TOPIC, "AAA")]
-    assert rows_of(store.quarantined("publish_ticks"), "origin_id", "reason") == [(2, "missing_price"), (3, "missing_ts")]
+    unpublished = store.quarantined("publish_ticks")
+    assert rows_of(unpublished, "origin_id", "reason") == [(2, "missing_price"), (3, "missing_ts")]
     assert rows_of(store.quarantined("upsert_ticks"), "origin_id", "reason") == [(3, "missing_ts")]
 
 
@@ -187,9 +192,11 @@ def test_a_refresh_counts_no_message_twice_and_writes_only_changed_hours(spark,
 
 def test_every_history_request_gets_a_document_or_an_error(spark, fetched, tmp_path):
     asks = [(1, "AAA", None), (2, "AAA", None), (3, "NOPE", None), (4, "AAA", "2wk")]
-    log = frame(spark, "api_requests", [(n, "historical", at("2024-03-29 12:00"), *ask, None, None) for n, *ask in asks])
+    noon = at("2024-03-29 12:00")
+    log = frame(spark, "api_requests", [(n, "historical", noon, *ask, None, None) for n, *ask in asks])
     exports.answer_history_requests(log, current_bars(fetched), str(tmp_path), "day")
-    histories = {doc["request_id"]: [record["Close"] for record in doc["data"]] for doc in json_lines(tmp_path / "documents")}
+    documents = json_lines(tmp_path / "documents")
+    histories = {doc["request_id"]: [record["Close"] for record in doc["data"]] for doc in documents}
     assert histories == {1: [10, 12], 2: [10, 12]}
     assert {doc["request_id"]: doc["error"] for doc in json_lines(tmp_path / "errors")} == {
         3: "No data found for ticker NOPE",
@@ -207,7 +214,8 @@ def test_forecasts_are_exported_once_as_a_document_per_symbol(fetched, tmp_path)
 
 
 def test_a_snapshot_holds_all_four_panels_of_each_listed_symbol(fetched, profiles, tmp_path):
-    (snapshot,) = exports.export_snapshots(current_bars(fetched), profiles, AS_OF, str(tmp_path), "day", ["AAA"]).collect()
+    snapshots = exports.export_snapshots(current_bars(fetched), profiles, AS_OF, str(tmp_path), "day", ["AAA"])
+    (snapshot,) = snapshots.collect()
     assert (snapshot.quote.price, snapshot.quote.currency) == (12, "EUR")
     assert [bar.close for bar in snapshot.bars] == [10, 12]
     assert tuple(snapshot.profile) == ("Example", "", "", "", "", "", 0, 0)

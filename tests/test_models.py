@@ -58,10 +58,12 @@ def intraday_points():
     days = {"TWO": [(0, 1.0), (3600, 3.0)], "FROZEN": [(n * 300, 5.0) for n in range(30)]}
     for n in range(12):
         seconds = [draw.uniform(32_400, 61_200) // 1 for _ in range(90)]
-        trend = [(s, 50 + s / 9000 + draw.gauss(0, 0.05) + draw.choice([0] * 15 + [-50, 1e4 * (n % 2)])) for s in seconds]
+        misprints = [0] * 15 + [-50, 1e4 * (n % 2)]
+        trend = [(s, 50 + s / 9000 + draw.gauss(0, 0.05) + draw.choice(misprints)) for s in seconds]
         days[f"TREND{n}"] = trend + trend[:1] * 40 * (n % 3)
     for n in range(150):
-        days[f"GRID{n}"] = [(0, 1.0), (900, 2.0)] + [(draw.randrange(5) * 900, draw.randrange(4) * 1.0) for _ in range(n % 25)]
+        grid = [(draw.randrange(5) * 900, draw.randrange(4) * 1.0) for _ in range(n % 25)]
+        days[f"GRID{n}"] = [(0, 1.0), (900, 2.0), *grid]
     return days
 
 

@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, physical_plan, rows_of
+from tests.builders import frame, rows_of
 from tickloom.operators import ordered
 
 

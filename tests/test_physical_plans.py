@@ -36,7 +36,8 @@ def test_choosing_current_bars_reads_only_the_columns_in_use(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [ingestion.union_sources, ingestion.chart_ticks, ingestion.bars_from_records, quality.reconcile_store_with_topics]
+    "query",
+    [ingestion.union_sources, ingestion.chart_ticks, ingestion.bars_from_records, quality.reconcile_store_with_topics],
 )
 def test_each_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1
@@ -68,6 +69,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, set_conf):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     facts = spark.range(90_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000))
-    joined = lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max(F.col("id") + F.col("count")))
+    with_counts = lookup(facts, facts.groupBy("key").count(), ["key"])
+    joined = with_counts.groupBy("key").agg(F.max(F.col("id") + F.col("count")))
     assert len(joined.collect()) == 501
     assert "skew=true" in physical_plan(joined)

@@ -17,7 +17,13 @@ def walk(seed, length, step=0.015):
     return [None if draw.random() < 0.25 else close for close in closes]
 
 
-SERIES = {"WALK": walk(1, 600), "CALM": walk(2, 300, 0.002), "ONE": [5], "FLAT": [3] * 9, "ODD": [4, 0, 4, -1, 900, 4, 4]}
+SERIES = {
+    "WALK": walk(1, 600),
+    "CALM": walk(2, 300, 0.002),
+    "ONE": [5],
+    "FLAT": [3] * 9,
+    "ODD": [4, 0, 4, -1, 900, 4, 4],
+}
 
 
 def smoothed(values, weight):

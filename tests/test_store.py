@@ -40,8 +40,9 @@ def test_a_failed_or_unfinished_write_shows_nothing_and_can_be_redone(spark, sto
     table = store[TICK_LOG]
     table.write("a", ticks_of(spark, (1, "one", 1)))
     second = ticks_of(spark, (2, "one", 2), (3, "one", 3))
+    failing = F.when(F.col("tick_id") == 3, F.raise_error("disk full"))
     with pytest.raises(Exception, match="disk full"):
-        table.write("b", second.repartition(2).withColumn("volume", F.when(F.col("tick_id") == 3, F.raise_error("disk full"))))
+        table.write("b", second.repartition(2).withColumn("volume", failing))
     # Files without a success marker, as a job killed while committing leaves them.
     folder = tmp_path / "store/append/stock_data"
     (folder / "000000007-b").mkdir()
@@ -85,7 +86,10 @@ def test_unsafe_load_names_are_refused(spark, store, name):
 
 def test_a_jdbc_load_that_was_half_written_is_completed_once(spark):
     # An embedded database inside the test's own JVM; nothing listens on a port.
-    options = {"url": "jdbc:derby:memory:hourly;create=true", "createTableColumnTypes": "symbol VARCHAR(20), load_name VARCHAR(60)"}
+    options = {
+        "url": "jdbc:derby:memory:hourly;create=true",
+        "createTableColumnTypes": "symbol VARCHAR(20), load_name VARCHAR(60)",
+    }
     table = JdbcTable(spark, HOURLY_LOG, options, HOUR_KEY)
     ticks = ticks_of(spark, (1, "one", 1), (2, "two", 2)).withColumn("symbol", F.col("source"))
     table.write("a", hourly_stats(ticks.where("price = 1")))
@@ -107,7 +111,8 @@ def test_a_keyed_connector_is_sent_each_key_once(spark, tmp_path):
 
 def test_messages_survive_the_trip_through_kafka_records(spark):
     messages = frame(spark, "msg_key string, msg_value string", [("é", '{"a":1}')])
-    sent = to_kafka_records(messages, "topic").withColumns({name: F.col(name).cast("binary") for name in ("key", "value")})
+    as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
+    sent = to_kafka_records(messages, "topic").withColumns(as_bytes)
     places = F.stack(*map(F.lit, [3, 1, 2**40, 2, 2**40, 1, 2**40 + 1])).alias("partition", "offset")
     received = from_kafka_records(sent.select("*", places, F.lit(at("10:00")).alias("timestamp"))).collect()
     assert {row[1:] for row in received} == {("topic", "é", '{"a":1}', at("10:00"))}

@@ -114,7 +114,8 @@ def test_a_running_consumer_appends_an_hourly_row_for_each_batch(store, landing)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(store[tables.HOURLY_LOG].read(), "window_start", "avg_price") == [(at("10:00"), 100), (at("10:00"), 104)]
+    hours = store[tables.HOURLY_LOG].read()
+    assert rows_of(hours, "window_start", "avg_price") == [(at("10:00"), 100), (at("10:00"), 104)]
     assert rows_of(hourly.consumed_hours(store), "avg_price", "raw_rows") == [(102, 2)]
 
 

@@ -70,9 +70,8 @@ def test_collection_hours_follow_daylight_saving(spark):
 
 
 def test_a_partner_may_be_exactly_five_minutes_old(spark):
-    ticks = ticks_of(
-        spark, ("10:00", 7, 1), ("10:00", 10, 1), ("10:05", 11, 1, ALPHA_VANTAGE), ("10:05:00.000001", 11, 1, ALPHA_VANTAGE)
-    )
+    own = [(time, 11, 1, ALPHA_VANTAGE) for time in ("10:05", "10:05:00.000001")]
+    ticks = ticks_of(spark, ("10:00", 7, 1), ("10:00", 10, 1), *own)
     assert rows_of(tick_quality.vendor_divergence(ticks), "tick_id", "gap_percent") == [(2, 10.0), (3, None)]
 
 

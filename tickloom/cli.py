@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from tickloom.sources.topics import Broker, FolderBroker, KafkaBroker
 from tickloom.streaming import alerts, boards, hourly, sectors, sessions
 from tickloom.streaming.runner import StreamRun
 
+_TODAY = datetime.now(UTC).date()
+
 _STREAMS = {
     "ticks": hourly.consume_ticks,
     "hourly-partials": hourly.append_hourly_partials,
@@ -52,8 +54,17 @@ _OPTIONS = {
     "--watchlist": {"help": "only the symbols on this list"},
     "--symbol": {"help": "the symbol for a query that is about one"},
     "--default-symbol": {"default": market.DEFAULT_SYMBOL, "help": "the symbol of a request that names none"},
-    "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "last date to use; today by default"},
-    "--through": {"type": date.fromisoformat, "help": "last finished day of fetches"},
+    "--as-of": {"type": date.fromisoformat, "default": _TODAY, "help": "last date to use; today by default"},
+    "--through": {
+        "type": date.fromisoformat,
+        "default": _TODAY - timedelta(days=1),
+        "help": "last finished day of fetches; yesterday by default",
+    },
+    "--first-day": {"type": date.fromisoformat, "help": "first day for a query over a range of days"},
+    "--last-day": {"type": date.fromisoformat, "help": "last day of that range"},
+    "--start": {"type": datetime.fromisoformat, "help": "earliest UTC time for a query over a range of times"},
+    "--end": {"type": datetime.fromisoformat, "help": "latest time of that range"},
+    "--source": {"help": "the vendor for a query that is about one"},
     "--days": {"type": int, "default": market.DEFAULT_FORECAST_DAYS},
     "--period": {"choices": market.PERIODS, "default": market.DEFAULT_PERIOD},
     "--interval": {"choices": market.BAR_INTERVALS, "default": market.DEFAULT_INTERVAL},
@@ -225,7 +236,9 @@ _COMMAND_OPTIONS: dict[Callable[[Commands], None], str] = {
     Commands.export_snapshots: "--data --output --load --as-of --symbols --watchlist",
     Commands.export_series: "--data --output --load",
     Commands.stream: "stream --data --store --checkpoint --kafka --jdbc-url --every --once --horizon",
-    Commands.query: "query --data --output --as-of --symbol --default-symbol",
+    Commands.query: (
+        "query --data --output --as-of --symbol --default-symbol --source --start --end --first-day --last-day"
+    ),
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.bars import ACTION_KEYS, bars_from_records
 from tickloom.operators.relational import latest_per_key
 from tickloom.operators.validation import BAR, accepted, rejected, validate_rows
-from tickloom.session import cached, run_together
+from tickloom.session import checkpointed, run_together
 from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
 from tickloom.sources.tables import BAR_LOADS, BAR_LOG, BARS, traced
@@ -22,16 +22,18 @@ from tickloom.sources.tables import BAR_LOADS, BAR_LOG, BARS, traced
 _DAILY = "daily."
 
 
-def load_history(documents: DataFrame, store: Store, load: str) -> None:
-    """Store the records of fetched history documents. Failed documents and refused records are quarantined."""
+def load_history(documents: DataFrame, store: Store, load: str) -> DataFrame:
+    """Store and return the dated records of history documents. Failed documents and refused records are quarantined."""
     name = f"history.{load}"
-    with cached(validate_rows(traced(bars_from_records(documents), "payload_id", "record_index"), BAR)) as records:
-        run_together(
-            store.spark,
-            lambda: store.quarantine("history", load, records),
-            lambda: store[BAR_LOG].write(name, accepted(records)),
-            lambda: store[BARS].write(name, records.where(F.isnotnull("ts"))),
-        )
+    parsed = checkpointed(bars_from_records(documents))
+    records = validate_rows(traced(parsed, "payload_id", "record_index"), BAR)
+    run_together(
+        store.spark,
+        lambda: store.quarantine("history", load, records),
+        lambda: store[BAR_LOG].write(name, accepted(records)),
+        lambda: store[BARS].write(name, records.where(F.isnotnull("ts"))),
+    )
+    return accepted(parsed)
 
 
 def sort_out_bars(fetched_bars: DataFrame, output: str, load: str) -> DataFrame:
@@ -46,23 +48,23 @@ def sort_out_bars(fetched_bars: DataFrame, output: str, load: str) -> DataFrame:
 
 
 def load_daily_bars(fetched_bars: DataFrame, store: Store, through: date | None = None) -> None:
-    """Apply each day's fetches that are not yet applied, up to the day `through` if the later ones are unfinished.
+    """Apply each day's fetches after the last applied day. A day is applied once, so pass the last finished one.
 
     All waiting days go in one pass, with the result of applying them in date order. The ledger is written
     first and fixes which days a pass covers, so a stopped pass is finished as it began even if more days
     have landed since.
     """
-    ledger = store.in_folder(BAR_LOADS)
+    ledger, keyed = store.in_folder(BAR_LOADS), store.in_folder(BARS)
     bars = validate_rows(traced(fetched_bars, "bar_id"), BAR).withColumn("load_date", F.col("fetched_at").cast("date"))
-    ends = [date.min, *(date.fromisoformat(name.removeprefix(_DAILY)) for name in ledger.load_names())]
-    if len(ends) > 1 and not store.in_folder(BARS).has(f"{_DAILY}{ends[-1]}"):
-        _apply_days(_days(bars, ends[-2], ends[-1]), store, f"{_DAILY}{ends[-1]}")
+    *_, previous_end, last_end = None, None, *(date.fromisoformat(n.removeprefix(_DAILY)) for n in ledger.load_names())
+    if last_end is not None and not keyed.has(f"{_DAILY}{last_end}"):
+        _apply_days(_days(bars, previous_end, last_end), store, f"{_DAILY}{last_end}")
 
-    waiting = _days(bars, ends[-1], through or date.max)
-    last_day = waiting.agg(F.max("load_date")).first()[0]
-    if last_day is not None:
-        ledger.write(f"{_DAILY}{last_day}", _account_for(waiting, store.in_folder(BARS).read()))
-        _apply_days(waiting, store, f"{_DAILY}{last_day}")
+    waiting = _days(bars, last_end, through)
+    end = waiting.agg(F.max("load_date")).first()[0]
+    if end is not None:
+        ledger.write(f"{_DAILY}{end}", _account_for(waiting, keyed.read()))
+        _apply_days(waiting, store, f"{_DAILY}{end}")
 
 
 def bar_load_report(store: Store) -> DataFrame:
@@ -72,15 +74,18 @@ def bar_load_report(store: Store) -> DataFrame:
     return store[BAR_LOADS].read().drop("load_name").withColumn("total_keys", F.sum("inserted_keys").over(so_far))
 
 
-def _days(bars: DataFrame, after: date, through: date) -> DataFrame:
-    return bars.where((F.col("load_date") > F.lit(str(after)).cast("date")) & (F.col("load_date") <= F.lit(str(through)).cast("date")))
+def _days(bars: DataFrame, after: date | None, through: date | None) -> DataFrame:
+    later = bars if after is None else bars.where(F.col("load_date") > after)
+    return later if through is None else later.where(F.col("load_date") <= through)
 
 
 def _apply_days(bars: DataFrame, store: Store, load: str) -> None:
     """Write one pass. The keyed table comes last, so having the load there means that the pass is complete."""
     row_id = F.concat_ws(":", F.concat(F.lit(_DAILY), "load_date"), "bar_id")
     logged = accepted(bars).withColumn("id", row_id).fillna(0.0, list(ACTION_KEYS))
-    run_together(store.spark, lambda: store.quarantine("daily_bars", load, bars), lambda: store[BAR_LOG].write(load, logged))
+    run_together(
+        store.spark, lambda: store.quarantine("daily_bars", load, bars), lambda: store[BAR_LOG].write(load, logged)
+    )
     keyed = bars.withColumn("ts", F.col("bar_date").cast("timestamp")).drop("reason", "fetched_at", *ACTION_KEYS)
     store.in_folder(BARS).write(load, latest_per_key(keyed, BARS.key, ["load_date", "bar_id"]))
 

@@ -13,7 +13,7 @@ from tickloom.operators.bars import close_series
 from tickloom.operators.forecast import prediction_rows
 from tickloom.operators.requests import OK, history_requests
 from tickloom.operators.watchlists import Symbols, restrict_to
-from tickloom.session import cached, run_together
+from tickloom.session import cached, checkpointed, run_together
 from tickloom.sources.loads import LoadFolder
 
 _FORECAST_FIELDS = "ticker string, predictions array<struct<date date, predicted_close double>>"
@@ -23,7 +23,7 @@ def export_history(
     bars: DataFrame, as_of: date, output: str, load: str, period: str = DEFAULT_PERIOD, interval: str = DEFAULT_INTERVAL
 ) -> DataFrame:
     """Write each symbol's history document to `output`, and return the documents with their summaries."""
-    histories = documents.history_documents(bars, as_of, period, interval)
+    histories = checkpointed(documents.history_documents(bars, as_of, period, interval))
     _write_documents(histories, output, load)
     return histories
 

@@ -15,7 +15,7 @@ from tickloom.operators.messages import encode_ticks
 from tickloom.operators.relational import latest_per_key, lookup
 from tickloom.operators.validation import accepted
 from tickloom.operators.watchlists import Symbols, members, restrict_to
-from tickloom.session import cached, run_together
+from tickloom.session import cached, checkpointed, run_together
 from tickloom.sources.store import Store
 from tickloom.sources.tables import COLLECTED_RESPONSES, ORIGIN, TICK_LOG, TICKS, traced
 from tickloom.sources.topics import Broker
@@ -39,7 +39,7 @@ def backfill_history(responses: DataFrame, store: Store, broker: Broker, load: s
 
 def unpack_intraday_series(responses: DataFrame, store: Store, load: str) -> DataFrame:
     """The ticks of all five-minute series. Entries that give none are quarantined."""
-    entries = feeds.intraday_series_entries(responses)
+    entries = checkpointed(feeds.intraday_series_entries(responses))
     store.quarantine("intraday_series", load, traced(entries, "response_id", "entry_index"))
     return accepted(entries)
 
@@ -80,7 +80,8 @@ def collect_on_schedule(
         with cached(placed) as entries:
             _ingest("scheduled", load, entries, accepted(entries).where("is_listed"), store, broker, LIVE_TOPIC)
             per_response = entries.where(is_scheduled).groupBy("response_id", "run_id", "run_kind", "slot_start")
-            ledger.write(load, per_response.agg(F.count_if(F.isnull("reason") & F.col("is_listed")).alias("tick_count")))
+            tick_count = F.count_if(F.isnull("reason") & F.col("is_listed")).alias("tick_count")
+            ledger.write(load, per_response.agg(tick_count))
 
     return StreamRun(checkpoint, every=None).for_each_batch(responses, ingest_batch)
 

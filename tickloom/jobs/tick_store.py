@@ -41,7 +41,9 @@ def publish_ticks(ticks: DataFrame, store: Store, broker: Broker, topic: str, lo
     checked = validate_rows(traced(ticks, "tick_id"), WHOLE_TICK)
     messages = encode_ticks(accepted(checked)).withColumn("message_id", F.col("tick_id"))
     run_together(
-        store.spark, lambda: store.quarantine("publish_ticks", load, checked), lambda: broker.publish(topic, load, messages)
+        store.spark,
+        lambda: store.quarantine("publish_ticks", load, checked),
+        lambda: broker.publish(topic, load, messages),
     )
 
 
@@ -58,7 +60,8 @@ def refresh_hourly_stats(messages: DataFrame, store: Store, load: str) -> None:
     """
     table = store[HOURLY_STATS]
     stored = table.read().drop("load_name")
-    ticks = lookup(with_hour(readable_ticks(messages, BACKFILL_TOPIC)), stored.select(*HOUR_KEY, "last_message_id"), HOUR_KEY)
+    backfill = with_hour(readable_ticks(messages, BACKFILL_TOPIC))
+    ticks = lookup(backfill, stored.select(*HOUR_KEY, "last_message_id"), HOUR_KEY)
     unseen = ticks.where(F.isnull("last_message_id") | (F.col("message_id") > F.col("last_message_id")))
     with cached(hourly_stats(unseen, F.max("message_id").alias("last_message_id"))) as added:
         touched = stored.join(added, list(HOUR_KEY), "left_semi").unionByName(added)

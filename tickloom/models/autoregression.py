@@ -82,9 +82,10 @@ def _forecast(returns: np.ndarray, steps: int) -> tuple[int, int, np.ndarray, np
 
 
 def _choose_model(values: np.ndarray, shocks: np.ndarray) -> _Model:
-    # All candidates are judged on the same returns: those with a full set of lags.
+    # All candidates are scored on the same returns: those with a full set of lags.
     known = slice(_LONG_ORDER + _MAX_ORDER, None)
-    target, past_values, past_shocks = values[known], _lagged(values, _MAX_ORDER)[known], _lagged(shocks, _MAX_ORDER)[known]
+    target = values[known]
+    past_values, past_shocks = _lagged(values, _MAX_ORDER)[known], _lagged(shocks, _MAX_ORDER)[known]
     count = len(target)
     candidates = []
     for p, q in product(range(_MAX_ORDER + 1), repeat=2):

@@ -44,7 +44,8 @@ def _fit(training: DataFrame) -> Column:
     if ups in (0, total):
         # With one outcome or none there is nothing to separate, and the smoothed share is the best guess.
         return F.lit((ups + 1) / (total + 2))
-    labelled = training.select(F.col("went_up").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features"))
+    label, features = F.col("went_up").cast("double"), array_to_vector(F.col("features"))
+    labelled = training.select(label.alias("label"), features.alias("features"))
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled)
     terms = (F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -24,6 +24,7 @@ from tickloom.session import checkpointed, ship_with_tasks
 ship_with_tasks(__name__)
 
 _DAY = ("symbol", "trade_date")
+_DAY_SPAN = (*_DAY, "start", "end")
 _RESULT = (*_DAY, "tick_count", "slope", "intercept", "mean_abs_error")
 _LINE = "struct<slope double, intercept double, error double>"
 # A large day's error may exceed the least possible one by this share plus this amount.
@@ -42,7 +43,8 @@ def robust_intraday_trend(ticks: DataFrame, max_task_ticks: int = 100_000) -> Da
     points = priced_ticks(ticks).select(*_DAY, hours.alias("x"), F.col("price").cast("double").alias("y"))
     large_days = checkpointed(
         points.groupBy(*_DAY)
-        .agg(F.count("*").alias("tick_count"), F.min("x").alias("start"), F.max("x").alias("end"), F.avg("y").alias("mean"))
+        .agg(F.count("*"), F.min("x"), F.max("x"), F.avg("y"))
+        .toDF(*_DAY, "tick_count", "start", "end", "mean")
         .where(F.col("tick_count") > max_task_ticks)
     )
     if large_days.isEmpty():
@@ -66,15 +68,16 @@ def _solve_in_tasks(points: DataFrame) -> DataFrame:
 
 def _solve_in_passes(points: DataFrame, large_days: DataFrame) -> DataFrame:
     flat_line = F.struct(F.lit(0.0), "mean", F.lit(0.0)).cast(_LINE)
-    days = large_days.where(F.col("start") < F.col("end")).select(*_DAY, "start", "end", F.array(flat_line).alias("lines"))
+    days = large_days.where(F.col("start") < F.col("end")).select(*_DAY_SPAN, F.array(flat_line).alias("lines"))
     their_points = lookup(points, days.select(*_DAY), _DAY, "left_semi")
     weighted = checkpointed(their_points.groupBy(*_DAY, "x", "y").agg(F.count("*").alias("weight")))
     is_proven = F.col("mean_abs_error") <= F.col("next_line.error") * (1 + _RELATIVE_GAP) + _ABSOLUTE_GAP
     solved = []
     for _ in range(_MAX_PASSES):
         assessed = checkpointed(_assess_latest_lines(weighted, days))
-        solved.append(assessed.where(is_proven).withColumn("line", F.col("lines")[0]).select("*", "line.*").select(*_RESULT))
-        days = assessed.where(~is_proven).select(*_DAY, "start", "end", F.array_prepend("lines", F.col("next_line")).alias("lines"))
+        solved.append(assessed.where(is_proven).select("*", F.inline(F.slice("lines", 1, 1))).select(*_RESULT))
+        lines = F.array_prepend("lines", F.col("next_line")).alias("lines")
+        days = assessed.where(~is_proven).select(*_DAY_SPAN, lines)
         if days.isEmpty():
             return reduce(DataFrame.unionByName, solved)
     raise RuntimeError(f"the robust trend of some days was not proven within {_MAX_PASSES} passes")

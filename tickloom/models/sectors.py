@@ -27,7 +27,8 @@ def sector_from_description(profiles: DataFrame, smoothing: float = 1.0) -> Data
         .groupBy("word", F.col("stated_sector").alias("sector"))
         .agg(F.sum("uses").alias("sector_uses"), F.sum("length").alias("sector_length"))
     )
-    vocabulary = model.agg(F.count_distinct("word")).scalar()
+    # Counted over all descriptions, so that it does not depend on which companies are labelled.
+    vocabulary = words.agg(F.count_distinct("word")).scalar()
 
     def without_own(total: str, own: str) -> Column:
         return F.col(total) - F.when(F.col("sector") == F.col("stated_sector"), F.col(own)).otherwise(0)

@@ -55,7 +55,7 @@ def bars_from_records(documents: DataFrame) -> DataFrame:
     records = (
         compute_once(documents, doc=payloads.parse_object(F.col("body"), DOCUMENT_FIELDS))
         .withColumns({"reason": failure, "payload": F.when(failure.isNotNull(), F.col("body"))})
-        .select("payload_id", "symbol", "reason", "payload", F.posexplode_outer("doc.data").alias("record_index", "record"))
+        .select("*", F.posexplode_outer("doc.data").alias("record_index", "record"))
     )
     is_undated = F.isnull("ts")
     return compute_once(records, ts=payloads.parse_time(record["Date"], payloads.DATE_WITH_OPTIONAL_TIME)).select(

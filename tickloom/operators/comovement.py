@@ -2,13 +2,14 @@
 
 Every pair is measured over its own common dates, so no index or hash can rule a pair out without risking
 a miss. Symbols are instead hashed into blocks of bounded size, and each two blocks form a tile that one
-task screens with a few matrix products. Only the pairs that pass ever become rows.
+task measures with a few matrix products. Only the pairs that pass ever become rows.
 """
 
 from __future__ import annotations
 
 import math
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,19 @@ from tickloom.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Rows of a tile that are screened at once, and pairs that are confirmed at once. Both limit a task's memory.
-_SCREEN_ROWS = 256
-_CONFIRM_PAIRS = 8192
-# The screen's one-pass sums lose digits, so pairs this near the threshold or to zero variance are confirmed too.
-_SCREEN_MARGIN = 1e-6
+# Sums of products lose digits where a series barely varies on the common dates. Below this share of its
+# squares, a pair's spread is measured again from the deviations themselves.
+_RELIABLE_SPREAD = 1e-3
+
+
+class _Pairs(NamedTuple):
+    """A tile's sorted symbols and, per strong pair, its lower and higher position among them and its measures."""
+
+    symbols: pa.ChunkedArray
+    first: np.ndarray
+    second: np.ndarray
+    days: np.ndarray
+    correlations: np.ndarray
 
 
 def correlated_pairs(
@@ -60,7 +69,7 @@ def comovement_clusters(
     links = _tiles(series, min_days, block_size).applyInArrow(links_of, "node string, neighbour string")
     roots = connected_components(links).toDF("symbol", "cluster_id")
     sizes = roots.groupBy("cluster_id").agg(F.count("*").alias("other_members"))
-    labelled = series.join(roots, "symbol", "left").select("symbol", F.coalesce("cluster_id", "symbol").alias("cluster_id"))
+    labelled = series.join(roots, "symbol", "left").withColumn("cluster_id", F.coalesce("cluster_id", "symbol"))
     return lookup(labelled, sizes, ["cluster_id"]).select(
         "symbol", "cluster_id", (F.zeroifnull("other_members") + 1).alias("cluster_size")
     )
@@ -89,58 +98,51 @@ def _tiles(series: DataFrame, min_days: int, block_size: int) -> GroupedData:
     )
 
 
-def _strong_pairs(
-    tile: pa.Table, threshold: float, min_days: int
-) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's sorted symbols, and per strong pair its lower and higher position, common days and correlation."""
+def _strong_pairs(tile: pa.Table, threshold: float, min_days: int) -> _Pairs:
     tile = tile.sort_by("symbol")
     ages, values = tile["ages"].combine_chunks(), tile["values"].combine_chunks()
     dates, columns = np.unique(ages.flatten().to_numpy(), return_inverse=True)
     returns = np.full((len(tile), len(dates)), np.nan)
     returns[ages.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
 
-    is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-    left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
-    found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
-    centred = returns - np.nanmedian(returns, axis=1, keepdims=True)
-    for start in range(0, len(left), _SCREEN_ROWS):
-        rows = left[start : start + _SCREEN_ROWS]
-        # Where a block meets itself each pair shows twice, and each symbol meets itself.
-        is_new = (rows[:, None] < right) | ~is_left[right]
-        row_hits, column_hits = np.nonzero(is_new & _may_be_strong(centred[rows], centred[right], threshold, min_days))
-        for at in range(0, len(row_hits), _CONFIRM_PAIRS):
-            one, other = rows[row_hits[at : at + _CONFIRM_PAIRS]], right[column_hits[at : at + _CONFIRM_PAIRS]]
-            days, correlations = _pearson(returns[one], returns[other])
-            strong = correlations >= threshold
-            found.append((np.minimum(one, other)[strong], np.maximum(one, other)[strong], days[strong], correlations[strong]))
-    return tile["symbol"], *map(np.concatenate, zip(*found, strict=True))
-
-
-def _may_be_strong(left: np.ndarray, right: np.ndarray, threshold: float, min_days: int) -> np.ndarray:
-    """For every left and right series, False only if the pair is certainly not strong. NaN marks a missing date."""
+    is_left = tile["is_left"].to_numpy()
+    left, right = np.flatnonzero(is_left), np.flatnonzero(tile["is_right"].to_numpy())
+    days, correlations = _correlate(returns[left], returns[right], min_days)
+    # Where a block meets itself each pair shows twice, and each symbol meets itself.
+    is_new = (left[:, None] < right) | ~is_left[right]
+    strong = np.nonzero(is_new & (days >= min_days) & (correlations >= threshold))
+    first, second = np.sort([left[strong[0]], right[strong[1]]], axis=0)
+    return _Pairs(tile["symbol"], first, second, days[strong].astype(np.int64), np.clip(correlations[strong], -1, 1))
+
+
+def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Common dates and correlation of every left with every right series, in which NaN marks a missing date."""
     has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
-    x, y = np.where(has_x, left, 0), np.where(has_y, right.T, 0)
+    x = np.where(has_x, left - np.nanmedian(left, axis=1, keepdims=True), 0)
+    y = np.where(has_y, right.T - np.nanmedian(right, axis=1), 0)
     days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
     squares_x, squares_y = days * ((x * x) @ has_y), days * (has_x @ (y * y))
     spread_x, spread_y = squares_x - sum_x * sum_x, squares_y - sum_y * sum_y
-    is_near = days * (x @ y) - sum_x * sum_y > (threshold - _SCREEN_MARGIN) * np.sqrt(np.abs(spread_x * spread_y))
-    is_unclear = (spread_x < _SCREEN_MARGIN * squares_x) | (spread_y < _SCREEN_MARGIN * squares_y)
-    return (days >= min_days) & (is_near | is_unclear)
+    is_unreliable = (spread_x < _RELIABLE_SPREAD * squares_x) | (spread_y < _RELIABLE_SPREAD * squares_y)
+    is_unreliable &= days >= min_days
+    with np.errstate(invalid="ignore", divide="ignore"):
+        correlations = (days * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        for row in np.flatnonzero(is_unreliable.any(axis=1)):
+            correlations[row, is_unreliable[row]] = _correlate_carefully(left[row], right[is_unreliable[row]])
+    return days, correlations
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the number of common dates and the correlation over them; NaN if a series is constant there."""
-    common = np.isfinite(x) & np.isfinite(y)
+def _correlate_carefully(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One series' correlation with each of the others; NaN where either is constant on their common dates."""
+    common = np.isfinite(one) & np.isfinite(others)
 
     def deviations(values: np.ndarray) -> np.ndarray:
         # Measured from a value of the series first, so that a constant one becomes exactly zero.
         shifted = values - values.min(axis=1, where=common, initial=np.inf, keepdims=True)
         return np.where(common, shifted - shifted.mean(axis=1, where=common, keepdims=True), 0)
 
-    dx, dy = deviations(x), deviations(y)
-    with np.errstate(invalid="ignore"):
-        correlations = (dx * dy).sum(axis=1) / np.sqrt((dx * dx).sum(axis=1) * (dy * dy).sum(axis=1))
-    return common.sum(axis=1), np.clip(correlations, -1, 1)
+    dx, dy = deviations(np.broadcast_to(one, others.shape)), deviations(others)
+    return (dx * dy).sum(axis=1) / np.sqrt((dx * dx).sum(axis=1) * (dy * dy).sum(axis=1))
 
 
 def _smallest_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star contraction.
+"""Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
 links never grows, and long chains shrink geometrically instead of by one step per pass.
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The roots themselves get no row.
     """
-    downward = links.select(F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour"))
+    downward = links.select(F.greatest("node", "neighbour"), F.least("node", "neighbour")).toDF("node", "neighbour")
     links = checkpointed(downward.where(F.col("node") != F.col("neighbour")).distinct())
     while not _are_stars(links):
         links = checkpointed(_small_star(_large_star(links)))

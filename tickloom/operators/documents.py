@@ -15,9 +15,9 @@ from tickloom.functions.prices import finite
 from tickloom.functions.times import period_bar_limit, period_cutoff
 from tickloom.market import DEFAULT_FORECAST_DAYS, DEFAULT_INTERVAL, DEFAULT_PERIOD
 from tickloom.operators import forecast
-from tickloom.operators.bars import ACTION_KEYS, PRICE_KEYS, resample_bars, roll_up, trailing_period
+from tickloom.operators.bars import ACTION_KEYS, PRICE_KEYS, bar_index, resample_bars, roll_up, trailing_period
 from tickloom.operators.profiles import PROFILE_COLUMNS
-from tickloom.operators.quotes import QUOTE_COLUMNS, latest_quotes
+from tickloom.operators.quotes import QUOTE_COLUMNS, quote_columns
 from tickloom.operators.relational import compute_once, lookup
 from tickloom.operators.requests import no_data_message, request_status
 
@@ -57,11 +57,9 @@ def answer_history_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .select(*_QUESTION, *span, F.posexplode("kept").alias("bar_index", "bar"))
         .select("*", "bar.*")
     )
-    answers = (
-        roll_up(kept_bars, [*_QUESTION, *span])
-        .groupBy(*_QUESTION, *span)
-        .agg(F.count("*").alias("record_count"), _history_document(F.col("period"), F.col("bar_interval"), "bucket_start"))
-    )
+    document = _history_document(F.col("period"), F.col("bar_interval"), "bucket_start")
+    records = roll_up(kept_bars, [*_QUESTION, *span])
+    answers = records.groupBy(*_QUESTION, *span).agg(F.count("*").alias("record_count"), document)
     complaint = F.when(F.col("is_valid"), no_data_message()).otherwise(
         F.format_string("Unsupported period '%s' or interval '%s'", "period", "bar_interval")
     )
@@ -101,14 +99,23 @@ def symbol_snapshots(bars: DataFrame, profiles: DataFrame, as_of: date) -> DataF
 
     A symbol needs a bar in the last month. Without a profile it is still shown, and `profile` is null.
     """
-    year = trailing_period(bars, "12mo", as_of)
-    histories = year.groupBy("symbol").agg(_bars_in_date_order().alias("bars"))
-    quotes = latest_quotes(year, profiles, as_of).select("symbol", F.struct("bar_date", *QUOTE_COLUMNS).alias("quote"))
-    forecasts = forecast.fit_trend(year, as_of).select(
-        "symbol", forecast.predictions(DEFAULT_FORECAST_DAYS).alias("predictions")
+    in_last_month = F.col("bar_date") > F.add_months(F.lit(as_of), -1)
+    latest = F.try_element_at("bars", F.lit(-1))
+    return (
+        bar_index(trailing_period(bars, "12mo", as_of))
+        .groupBy("symbol")
+        .agg(_bars_in_date_order().alias("bars"), *forecast.trend_measures(in_last_month))
+        .where(F.col("bar_count") > 0)
+        .join(profiles.select("symbol", "currency", F.struct(*PROFILE_COLUMNS).alias("profile")), "symbol", "left")
+        .withColumns(quote_columns(latest["open"], latest["close"], F.col("currency")))
+        .select(
+            "symbol",
+            F.struct(F.col("last_date").alias("bar_date"), *QUOTE_COLUMNS).alias("quote"),
+            "bars",
+            "profile",
+            forecast.predictions(DEFAULT_FORECAST_DAYS).alias("predictions"),
+        )
     )
-    companies = profiles.select("symbol", F.struct(*PROFILE_COLUMNS).alias("profile"))
-    return quotes.join(histories, "symbol").join(companies, "symbol", "left").join(forecasts, "symbol")
 
 
 def _ticker() -> Column:

@@ -184,7 +184,10 @@ def _unpack(parsed: DataFrame, points: Column) -> DataFrame:
 
 def _entries(unpacked: DataFrame, ts: Column, *carried: str) -> DataFrame:
     typed = compute_once(
-        unpacked, price=payloads.number(F.col("point.price")), volume=payloads.whole_number(F.col("point.volume")), ts=ts
+        unpacked,
+        price=payloads.number(F.col("point.price")),
+        volume=payloads.whole_number(F.col("point.volume")),
+        ts=ts,
     )
     payload = F.when(F.isnotnull("reason"), F.coalesce("payload", F.to_json("point")))
     return validate_rows(typed, WHOLE_TICK).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.market import DEFAULT_FORECAST_DAYS
 from tickloom.operators.bars import bar_index, trailing_period
 
-_MONTH_LENGTHS = (28, 29, 30, 31)
+_SHORTEST_MONTH, _LONGEST_MONTH = 28, 31
 
 
 def fit_trend(bars: DataFrame, as_of: date) -> DataFrame:
@@ -31,7 +31,22 @@ def fit_trends_as_of(bars: DataFrame, origins: DataFrame) -> DataFrame:
     wanted = origins.select("symbol", "as_of").distinct().withColumn("month", months)
     recent = bars.where(F.col("bar_date") > origins.agg(F.min(cutoff)).scalar())
     in_months = wanted.join(recent.withColumn("month", F.trunc("bar_date", "month")), ["symbol", "month"])
-    return _fit(in_months.where((F.col("bar_date") > cutoff) & (F.col("bar_date") <= F.col("as_of"))), "symbol", "as_of")
+    in_period = (F.col("bar_date") > cutoff) & (F.col("bar_date") <= F.col("as_of"))
+    return _fit(in_months.where(in_period), "symbol", "as_of")
+
+
+def trend_measures(is_used: Column) -> list[Column]:
+    """The aggregates that fit a line through a group's used bars, which must have consecutive `bar_index` values."""
+    step, close, day = (F.when(is_used, F.col(name)) for name in ("bar_index", "close", "bar_date"))
+    slope = F.zeroifnull(F.regr_slope(close, step))
+    explained = F.try_divide(slope * slope * F.var_pop(step), F.var_pop(close))
+    return [
+        F.count(close).alias("bar_count"),
+        F.max(day).alias("last_date"),
+        slope.alias("slope"),
+        (F.avg(close) - slope * (F.count(close) - 1) / 2).alias("intercept"),
+        F.when(F.max(close) > F.min(close), explained).alias("r_squared"),
+    ]
 
 
 def predictions(days: Column | int) -> Column:
@@ -70,11 +85,14 @@ def forecast_backtest(bars: DataFrame, days: int = DEFAULT_FORECAST_DAYS) -> Dat
     by_day = Window.partitionBy("symbol").orderBy("day")
     month_length = F.datediff("bar_date", F.add_months("bar_date", -1))
 
-    def over_month(aggregate: Column) -> Column:
-        frames = {length: by_day.rangeBetween(1 - length, 0) for length in _MONTH_LENGTHS}
-        return F.coalesce(*(F.when(month_length == length, aggregate.over(frame)) for length, frame in frames.items()))
+    def month_total(value: Column) -> Column:
+        # Frames have fixed lengths, so the days by which a month exceeds the shortest are added one by one.
+        total = F.sum(value).over(by_day.rangeBetween(1 - _SHORTEST_MONTH, 0))
+        for age in range(_SHORTEST_MONTH, _LONGEST_MONTH):
+            total += F.zeroifnull(F.when(month_length > age, F.sum(value).over(by_day.rangeBetween(-age, -age))))
+        return total
 
-    close, step, count, mean = F.col("close"), F.col("step"), F.col("count"), F.col("mean")
+    close, step, count = F.col("close"), F.col("step"), F.col("count")
     origins = (
         bars.withColumn("day", F.unix_date("bar_date"))
         .withColumn("step", F.row_number().over(by_day))
@@ -83,15 +101,15 @@ def forecast_backtest(bars: DataFrame, days: int = DEFAULT_FORECAST_DAYS) -> Dat
             "symbol",
             "close",
             "step",
-            over_month(F.count("*")).alias("count"),
-            over_month(F.avg(close)).alias("mean"),
-            over_month(F.avg("moment")).alias("mean_moment"),
+            month_total(F.lit(1)).alias("count"),
+            month_total(close).alias("closes"),
+            month_total(F.col("moment")).alias("moments"),
             F.array(*(F.max(close).over(by_day.rangeBetween(h, h)) for h in range(1, days + 1))).alias("actuals"),
         )
     )
     # The month's steps are `count` consecutive integers ending at `step`, so their mean and variance are known.
-    steps_past_middle = (count - 1) / 2
-    covariance = F.col("mean_moment") - (step - steps_past_middle) * mean
+    steps_past_middle, mean = (count - 1) / 2, F.col("closes") / count
+    covariance = F.col("moments") / count - (step - steps_past_middle) * mean
     slope = F.zeroifnull(F.try_divide(covariance, (count * count - 1) / 12))
     horizon, actual = F.col("position") + 1, F.col("actual")
     error = mean + slope * (steps_past_middle + horizon) - actual
@@ -109,16 +127,4 @@ def forecast_backtest(bars: DataFrame, days: int = DEFAULT_FORECAST_DAYS) -> Dat
 
 
 def _fit(bars: DataFrame, *keys: str) -> DataFrame:
-    slope = F.zeroifnull(F.regr_slope("close", "bar_index"))
-    explained = F.try_divide(slope * slope * F.var_pop("bar_index"), F.var_pop("close"))
-    return (
-        bar_index(bars, *keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("bar_count"),
-            F.max("bar_date").alias("last_date"),
-            slope.alias("slope"),
-            (F.avg("close") - slope * F.avg("bar_index")).alias("intercept"),
-            F.when(F.max("close") > F.min("close"), explained).alias("r_squared"),
-        )
-    )
+    return bar_index(bars, *keys).groupBy(*keys).agg(*trend_measures(F.lit(True)))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.bars import in_date_order
+from tickloom.operators.relational import with_each
 from tickloom.operators.returns import adjusted_closes, traded_bars
 from tickloom.session import ship_with_tasks
 
@@ -17,43 +22,59 @@ _SMOOTHED = "symbol string, bar_date date, ema_12 double, ema_26 double, macd do
 
 def rolling_indicators(bars: DataFrame) -> DataFrame:
     """Per bar: the 20- and 50-bar means, the 20-bar standard deviation, and the 52-week high and low."""
-    by_day = Window.partitionBy("symbol").orderBy("day")
-    last_20, last_50 = by_day.rowsBetween(-19, 0), by_day.rowsBetween(-49, 0)
-    year = by_day.rangeBetween(1 - _DAYS_IN_52_WEEKS, 0)
-    close, bars_so_far = F.col("adjusted_close"), F.row_number().over(by_day)
-    return (
-        adjusted_closes(traded_bars(bars))
-        .withColumn("day", F.unix_date("bar_date"))
-        .select(
-            "symbol",
-            "bar_date",
-            F.when(bars_so_far >= 20, F.avg(close).over(last_20)).alias("sma_20"),
-            F.when(bars_so_far >= 50, F.avg(close).over(last_50)).alias("sma_50"),
-            F.when(bars_so_far >= 20, F.stddev_samp(close).over(last_20)).alias("stddev_20"),
-            F.max(close).over(year).alias("high_52w"),
-            F.min(close).over(year).alias("low_52w"),
-        )
+    last_20, last_50 = in_date_order().rowsBetween(-19, 0), in_date_order().rowsBetween(-49, 0)
+    close, bars_so_far = F.col("adjusted_close"), F.row_number().over(in_date_order())
+    moving = adjusted_closes(traded_bars(bars)).select(
+        "symbol",
+        "bar_date",
+        close,
+        F.when(bars_so_far >= 20, F.avg(close).over(last_20)).alias("sma_20"),
+        F.when(bars_so_far >= 50, F.avg(close).over(last_50)).alias("sma_50"),
+        F.when(bars_so_far >= 20, F.stddev_samp(close).over(last_20)).alias("stddev_20"),
     )
+    return _with_52_week_range(moving).drop("adjusted_close")
 
 
 def smoothed_indicators(bars: DataFrame) -> DataFrame:
     """Per bar: the 12- and 26-bar exponential means, their difference with its signal line, and the 14-bar RSI.
 
     Each value builds on the one before, which no window function can express, so each symbol's daily
-    series goes through pandas.
+    series is smoothed in Python.
     """
     closes = adjusted_closes(traded_bars(bars)).select("symbol", "bar_date", "adjusted_close")
-    return closes.groupBy("symbol").applyInPandas(_smooth, _SMOOTHED)
+    return closes.groupBy("symbol").applyInArrow(_smooth, _SMOOTHED)
 
 
-def _smooth(bars: pd.DataFrame) -> pd.DataFrame:
-    def smoothed(values: pd.Series, weight: float) -> pd.Series:
-        return values.ewm(alpha=weight, adjust=False).mean()
+def _with_52_week_range(bars: DataFrame) -> DataFrame:
+    """Add `high_52w` and `low_52w` in constant time per bar, where a sliding frame would revisit a year of bars.
 
-    bars = bars.sort_values("bar_date")
-    close = bars.pop("adjusted_close")
-    fast, slow, step = smoothed(close, 2 / 13), smoothed(close, 2 / 27), close.diff()
-    gain, loss = smoothed(step.clip(lower=0), 1 / 14), smoothed((-step).clip(lower=0), 1 / 14)
-    return bars.assign(
-        ema_12=fast, ema_26=slow, macd=fast - slow, macd_signal=smoothed(fast - slow, 0.2), rsi=100 * gain / (gain + loss)
-    )
+    Time is cut into blocks of 52 weeks. A bar's range covers its own block so far and the previous block
+    after the same offset, so each bar is repeated in the next block and two growing frames find both parts.
+    """
+    day, close, is_repeat = F.unix_date("bar_date"), F.col("adjusted_close"), F.col("blocks_on") == 1
+    place = {"block": F.floor(day / _DAYS_IN_52_WEEKS) + F.col("blocks_on"), "offset": F.pmod(day, _DAYS_IN_52_WEEKS)}
+    block = Window.partitionBy("symbol", "block")
+    up_to_offset = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
+    after_offset = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    own, previous = F.when(~is_repeat, close), F.when(is_repeat, close)
+    extremes = {
+        "high_52w": F.greatest(F.max(own).over(up_to_offset), F.max(previous).over(after_offset)),
+        "low_52w": F.least(F.min(own).over(up_to_offset), F.min(previous).over(after_offset)),
+    }
+    repeated = with_each(bars, "blocks_on", [0, 1]).withColumns(place)
+    return repeated.withColumns(extremes).where(~is_repeat).select(*bars.columns, *extremes)
+
+
+def _smooth(bars: pa.Table) -> pa.Table:
+    bars = bars.sort_by("bar_date")
+    closes = bars["adjusted_close"].to_numpy()
+    fast, slow, steps = _smoothed(closes, 2 / 13), _smoothed(closes, 2 / 27), np.diff(closes)
+    gain, loss = (np.append(0.0, _smoothed(side.clip(min=0), 1 / 14)) for side in (steps, -steps))
+    is_still = gain + loss == 0
+    rsi = pa.array(100 * gain / np.where(is_still, 1, gain + loss), mask=is_still)
+    measures = {"ema_12": fast, "ema_26": slow, "macd": fast - slow, "macd_signal": _smoothed(fast - slow, 0.2)}
+    return pa.table({"symbol": bars["symbol"], "bar_date": bars["bar_date"], **measures, "rsi": rsi})
+
+
+def _smoothed(values: np.ndarray, weight: float) -> np.ndarray:
+    return np.fromiter(accumulate(values.tolist(), lambda mean, value: mean + weight * (value - mean)), float)

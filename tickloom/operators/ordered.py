@@ -13,14 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # Session setting: groups of about this many rows or fewer are never cut.
 MIN_PART_ROWS_SETTING = "spark.tickloom.minPartRows"
 _DEFAULT_MIN_PART_ROWS = 32_000
-# A table that would give no more parts than this is not worth the pass that samples it.
-_FEW_PARTS = 4
 # This bounds the list of cuts that is collected and the table of part summaries that is broadcast.
 _MAX_PARTS = 16_384
 _PARTS_PER_SHUFFLE_PARTITION = 4
@@ -75,12 +73,16 @@ def with_running(
         return rows.withColumns({name: m.over(m.value, keys, order) for name, m in measures.items()})
 
     part_keys = [*keys, "_part"]
-    totals = parted.where("_is_cut").groupBy(*part_keys).agg(*(m.aggregate(m.value).alias(n) for n, m in measures.items()))
-    carried = F.struct(*(m.over(F.col(name), keys, ["_part"]).alias(name) for name, m in measures.items()))
+    totals = (m.aggregate(m.value).alias(name) for name, m in measures.items())
+    from_other_parts = F.struct(*(m.over(F.col(name), keys, ["_part"]).alias(name) for name, m in measures.items()))
+    carried = (
+        parted.where("_is_cut").groupBy(*part_keys).agg(*totals).select(*part_keys, from_other_parts.alias("_carried"))
+    )
     return (
         parted.withColumns({name: m.over(m.value, part_keys, order) for name, m in measures.items()})
-        .join(F.broadcast(totals.select(*part_keys, carried.alias("_carried"))), part_keys, "left")
-        .select(*rows.columns, *(m.combine(F.col(n), F.col("_carried")[n]).alias(n) for n, m in measures.items()))
+        .join(F.broadcast(carried), part_keys, "left")
+        .withColumns({name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()})
+        .select(*rows.columns, *measures)
     )
 
 
@@ -92,47 +94,49 @@ def equal_runs(
     Besides the keys and the value, a run has its `length` and three structs of the order columns: its
     `first` and `last` row, and the `next` row of the group, which is null after the final run.
     """
+    columns = [*keys, value, "first", "last", "length", "next"]
+    place = F.struct(*order)
+    as_own_run = {"first": place, "last": place, "length": F.lit(1), "next": F.when(F.lit(False), place)}
     parted = _cut_large_groups(rows, keys, order, like)
     if parted is None:
-        return _runs_within(rows, keys, order, value).drop("_run")
+        return _join_runs(rows.withColumns(as_own_run), keys, order, value).select(*columns)
 
-    pieces = _runs_within(parted, [*keys, "_part"], order, value)
-    columns = [*keys, value, "first", "last", "length", "next"]
+    pieces = _join_runs(parted.withColumns(as_own_run), [*keys, "_is_cut", "_part"], order, value)
     # Only the first and the last run of a part can continue on the other side of a cut.
-    at_edge = (F.col("_run") == 1) | F.col("next").isNull()
-    in_order = Window.partitionBy(*keys).orderBy("first")
-    continues = (F.col("_run") == 1) & F.lag(value).over(in_order).eqNullSafe(F.col(value))
-    stitched = (
-        pieces.where(at_edge)
-        .withColumns({"_starts": ~continues, "next": F.coalesce("next", F.lead("first").over(in_order))})
-        .withColumn("_run", _count_starts(in_order))
-        .groupBy(*keys, "_run", value)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("length").alias("length"),
-            F.max_by("next", "first").alias("next"),
-        )
-    )
-    return pieces.where(~at_edge).select(*columns).unionByName(stitched.select(*columns))
+    at_cut = F.col("_is_cut") & (F.col("_is_first") | F.isnull("next"))
+    stitched = _join_runs(pieces.where(at_cut), keys, ["first"], value)
+    return pieces.where(~at_cut).select(*columns).unionByName(stitched.select(*columns))
 
 
-def _runs_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def _join_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Extend each run whose `next` row is still unknown by the following runs of the same value."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    place = F.struct(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    open_value = F.when(F.isnull("next"), F.col(value))
+    marked = runs.withColumns(
+        {
+            "_starts": ~F.lag(open_value).over(in_order).eqNullSafe(F.col(value)),
+            "_ends": ~F.lead(value).over(in_order).eqNullSafe(open_value),
+            "_rows": F.sum("length").over(so_far),
+            "_following": F.lead("first").over(in_order),
+        }
+    )
+    start = F.when(F.col("_starts"), F.struct("first", (F.col("_rows") - F.col("length")).alias("rows_before")))
     return (
-        rows.withColumn("_starts", ~F.lag(value).over(in_order).eqNullSafe(F.col(value)))
-        .withColumn("_run", _count_starts(in_order))
-        .groupBy(*keys, "_run", value)
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("length"))
-        .withColumn("next", F.lead("first").over(Window.partitionBy(*keys).orderBy("_run")))
+        marked.withColumn("_start", F.last(start, ignorenulls=True).over(so_far))
+        .where("_ends")
+        .select(
+            *keys,
+            value,
+            "_start.first",
+            "last",
+            (F.col("_rows") - F.col("_start.rows_before")).alias("length"),
+            F.coalesce("next", "_following").alias("next"),
+            (F.col("_start.rows_before") == 0).alias("_is_first"),
+        )
     )
 
 
-def _count_starts(in_order: WindowSpec) -> Column:
-    return F.sum(F.col("_starts").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-
-
 def _cut_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None
 ) -> DataFrame | None:
@@ -143,43 +147,48 @@ def _cut_large_groups(
         *(F.unix_micros(name).alias(name) if types[name] == "timestamp" else F.col(name) for name in order),
     )
     places = (rows if like is None else like).select(place.alias("place"))
-    cut_groups, cuts_json, cut_count = _choose_cuts(places)
-    if not cut_count:
+    cuts = _choose_cuts(places)
+    if cuts is None:
         return None
 
-    cuts = F.from_json(F.lit(cuts_json), f"array<{places.dtypes[0][1]}>")
-    halving_steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed),
-    )
-    is_cut = F.array_contains(F.from_json(F.lit(cut_groups), "array<bigint>"), F.col("_place._group"))
+    # A row's part is the number of cuts at or before it, found by binary search.
+    cut_places = F.from_json(F.lit(cuts.places_json), f"array<{places.dtypes[0][1]}>")
+    halving_steps = F.lit([1 << bit for bit in reversed(range(cuts.number.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cut_places, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+
     return (
-        rows.withColumn("_place", place)
-        .withColumn("_is_cut", is_cut)
-        .withColumn("_part", F.when(F.col("_is_cut"), cuts_passed).otherwise(0))
+        rows.withColumns({"_place": place, "_is_cut": F.xxhash64(*keys).isin(cuts.groups)})
+        .withColumn("_part", F.when(F.col("_is_cut"), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0))
         .drop("_place")
     )
 
 
-def _choose_cuts(places: DataFrame) -> tuple[str, str, int]:
-    """The hashes of the groups to cut and the sorted places of the cuts, as JSON arrays, and their number."""
+def _choose_cuts(places: DataFrame) -> Row | None:
+    """The `number` of cuts, the hashes of their `groups` and their sorted places as JSON; None if there are none."""
     conf = places.sparkSession.conf
+    min_part_rows = int(conf.get(MIN_PART_ROWS_SETTING, str(_DEFAULT_MIN_PART_ROWS)))
     parts = min(_PARTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
     total_rows = places.count()
-    part_rows = max(int(conf.get(MIN_PART_ROWS_SETTING, str(_DEFAULT_MIN_PART_ROWS))), total_rows // parts)
-    if total_rows <= _FEW_PARTS * part_rows:
-        return "[]", "[]", 0
+    part_rows = max(min_part_rows, total_rows // parts)
+    # A table that is no more than one task's share of parts is not worth sampling.
+    if total_rows <= _PARTS_PER_SHUFFLE_PARTITION * part_rows:
+        return None
 
     samples_per_part = min(_SAMPLES_PER_PART, part_rows)
-    return (
+    cuts = (
         places.sample(samples_per_part / part_rows, seed=0)
         .withColumn("rank", F.row_number().over(Window.partitionBy("place._group").orderBy("place")))
         .where(F.col("rank") % samples_per_part == 0)
-        .agg(F.to_json(F.collect_set("place._group")), F.to_json(F.sort_array(F.collect_list("place"))), F.count("*"))
+        .agg(
+            F.count("*").alias("number"),
+            F.collect_set("place._group").alias("groups"),
+            F.to_json(F.sort_array(F.collect_list("place"))).alias("places_json"),
+        )
         .first()
     )
+    return cuts if cuts.number else None
 
 
 def _add_known(left: Column, right: Column) -> Column:

@@ -38,8 +38,12 @@ def successful_quotes(answers: DataFrame) -> DataFrame:
     return answers.where(F.isnull("error")).drop("error")
 
 
+def quote_columns(open_price: Column, close: Column, currency: Column) -> dict[str, Column]:
+    """The columns of a quote from one bar; all null without a bar."""
+    known_currency = F.when(close.isNotNull(), F.coalesce(currency, F.lit(DEFAULT_CURRENCY)))
+    return {"price": close, **move_since_open(open_price, close), "currency": known_currency}
+
+
 def _quote(bars: DataFrame, profiles: DataFrame) -> DataFrame:
-    close = F.col("close")
-    currency = F.when(close.isNotNull(), F.coalesce("currency", F.lit(DEFAULT_CURRENCY)))
     with_currency = lookup(bars, profiles.select("symbol", "currency"), ["symbol"])
-    return with_currency.withColumns({"price": close, **move_since_open(F.col("open"), close), "currency": currency})
+    return with_currency.withColumns(quote_columns(F.col("open"), F.col("close"), F.col("currency")))

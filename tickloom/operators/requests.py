@@ -64,7 +64,8 @@ def with_best_known(requests: DataFrame, fetches: DataFrame, value: Column) -> D
     This is an as-of join. Requests are sorted in among the fetches and pick up the best value so far, so a
     popular symbol's requests are never paired with all its fetches.
     """
-    per_instant = fetches.groupBy("symbol", F.col("fetched_at").alias("requested_at")).agg(F.max(value).alias("fetched"))
+    instant = F.col("fetched_at").alias("requested_at")
+    per_instant = fetches.groupBy("symbol", instant).agg(F.max(value).alias("fetched"))
     events = checkpointed(requests.unionByName(per_instant, allowMissingColumns=True))
     # A fetch has no request id, so it sorts before the requests of the same instant.
     running = with_running(events, ["symbol"], ["requested_at", "request_id"], known=max_before(F.col("fetched")))

@@ -48,7 +48,8 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 def return_series(bars: DataFrame, as_of: date, period: str = "12mo") -> DataFrame:
     """One row per symbol with its `returns` of the period: structs of `age` in days before `as_of`, and `value`."""
     point = F.struct(F.datediff(F.lit(as_of), "bar_date").alias("age"), F.col("daily_return").alias("value"))
-    return trailing_period(daily_returns(bars), period, as_of).groupBy("symbol").agg(F.collect_list(point).alias("returns"))
+    in_period = trailing_period(daily_returns(bars), period, as_of)
+    return in_period.groupBy("symbol").agg(F.collect_list(point).alias("returns"))
 
 
 def log_return_histories(bars: DataFrame, as_of: date, min_returns: int) -> DataFrame:

@@ -74,6 +74,8 @@ def polling_coverage(ticks: DataFrame, first_day: date, last_day: date) -> DataF
     """Per symbol, vendor and weekday: the slots expected, those that hold a tick, and the longest empty run."""
     _require_forwards(first_day, last_day)
     ts, day = F.col("ts"), F.to_date("ts")
+    # A tick outside the schedule covers no slot, but still shows that its feed exists.
+    scheduled_day = F.when(day.between(first_day, last_day) & in_collection_hours(ts), day)
     slot = F.floor((seconds_since_midnight(ts) - _OPENING_SECOND) / _slot_seconds()).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot") % _SLOTS_PER_MASK)
     masks = (F.bit_or(F.when(half, bit).otherwise(0)) for half in _halves(F.col("slot")))
@@ -81,7 +83,7 @@ def polling_coverage(ticks: DataFrame, first_day: date, last_day: date) -> DataF
     marks = F.concat(*(F.rpad(F.reverse(F.bin(mask)), _SLOTS_PER_MASK, "0") for mask in masks))
     feeds = (
         with_values(ticks, *_FEED, "ts")
-        .select(*_FEED, F.when(day.between(first_day, last_day) & in_collection_hours(ts), day).alias("day"), slot.alias("slot"))
+        .select(*_FEED, scheduled_day.alias("day"), slot.alias("slot"))
         .groupBy(*_FEED, "day")
         .agg(marks.alias("marks"))
         .groupBy(*_FEED)

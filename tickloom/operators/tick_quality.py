@@ -88,7 +88,10 @@ def price_outliers(ticks: DataFrame, tolerance: Decimal = Decimal("0.2"), min_ti
 
 def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol and day with ticks: the last price against the bar's close, and ticks outside its range."""
-    ranges = bars.select(
+    priced = priced_ticks(ticks)
+    # Bars span years and ticks only days. The calendar bounds the list of those days.
+    tick_days = F.broadcast(priced.select(F.col("trade_date").alias("bar_date")).distinct())
+    ranges = bars.join(tick_days, "bar_date", "left_semi").select(
         "symbol",
         F.col("bar_date").alias("trade_date"),
         "close",
@@ -97,7 +100,7 @@ def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     price, low, high = F.col("price").cast("double"), F.col("low"), F.col("high")
     last_price, bar_close = F.max_by(price, F.struct("ts", "tick_id")), F.max("close")
     return (
-        lookup(priced_ticks(ticks), ranges, _DAY)
+        lookup(priced, ranges, _DAY)
         .groupBy(*_DAY)
         .agg(
             F.count("*").alias("tick_count"),

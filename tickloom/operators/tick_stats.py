@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECONDS_PER_HOUR, floor_time, translate
+from tickloom.functions.times import SECONDS_PER_HOUR, floor_time
 from tickloom.market import TICK_INTERVAL_MINUTES, require_known
 from tickloom.operators.ordered import max_before, with_running
-from tickloom.operators.relational import with_each
 
 HOUR_KEY = ("symbol", "window_start")
 HOURLY_MEASURES = ("avg_price", "max_price", "min_price", "total_volume", "tick_count")
@@ -72,11 +71,15 @@ def resample_ticks(ticks: DataFrame, intervals: Sequence[str] = tuple(TICK_INTER
     """Bars at each of the intervals. Ticks are read once, into the finest bars that all intervals share."""
     require_known("interval", intervals, TICK_INTERVAL_MINUTES)
     minutes = {interval: TICK_INTERVAL_MINUTES[interval] for interval in intervals}
-    finest = tick_bars(priced_ticks(ticks), math.gcd(*minutes.values())).withColumnRenamed("bucket_start", "ts")
-    bucket_start = floor_time(F.col("ts"), translate(F.col("bar_interval"), minutes) * 60)
+    lengths = F.create_map(*(F.lit(item) for pair in minutes.items() for item in pair))
     return (
-        with_each(finest, "bar_interval", intervals)
-        .groupBy("bar_interval", "symbol", bucket_start.alias("bucket_start"))
+        tick_bars(priced_ticks(ticks), math.gcd(*minutes.values()))
+        .withColumnRenamed("bucket_start", "ts")
+        # No bucket crosses midnight, so the finest bars are shuffled once by day and not once per interval.
+        .withColumn("day", F.to_date("ts"))
+        .repartition("symbol", "day")
+        .select("*", F.explode(lengths).alias("bar_interval", "minutes"))
+        .groupBy("bar_interval", "symbol", "day", floor_time(F.col("ts"), F.col("minutes") * 60).alias("bucket_start"))
         .agg(
             F.min_by("open", "ts").alias("open"),
             F.max("high").alias("high"),
@@ -85,6 +88,7 @@ def resample_ticks(ticks: DataFrame, intervals: Sequence[str] = tuple(TICK_INTER
             F.sum("volume").alias("volume"),
             F.sum("tick_count").alias("tick_count"),
         )
+        .drop("day")
     )
 
 

@@ -14,13 +14,17 @@ from tickloom.plans.context import AS_OF, LOAD, read_bars
 from tickloom.session import work_folder
 
 
-def trailing_period(spark: SparkSession, data_dir: str, as_of: date = AS_OF, periods: Sequence[str] = PERIODS) -> DataFrame:
+def trailing_period(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, periods: Sequence[str] = PERIODS
+) -> DataFrame:
     """Every symbol's bars of each trailing period."""
     kept = bars.trailing_periods(read_bars(spark, data_dir), as_of, periods)
     return kept.select("period", "symbol", "bar_date", "bar_id", "close")
 
 
-def resample_bars(spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("5d", "1wk", "1mo", "3mo")) -> DataFrame:
+def resample_bars(
+    spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("5d", "1wk", "1mo", "3mo")
+) -> DataFrame:
     """Five-day, weekly, monthly and quarterly bars."""
     return bars.resample_bars(read_bars(spark, data_dir), intervals)
 
@@ -43,4 +47,5 @@ def bar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest bar."""
-    return bars.last_bar(read_bars(spark, data_dir)).select("symbol", "bar_date", "bar_id", *bars.PRICE_COLUMNS, "volume")
+    latest = bars.last_bar(read_bars(spark, data_dir))
+    return latest.select("symbol", "bar_date", "bar_id", *bars.PRICE_COLUMNS, "volume")

@@ -40,21 +40,20 @@ def scheduled_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all history responses. Returns the keyed tick table, with the number of writes logged per key."""
+    """Ingest all history responses. Returns the keyed tick table, with the number of writes behind each tick."""
     store = new_store(spark)
     ingestion.backfill_history(read_table(spark, data_dir, "backfill_responses"), store, new_broker(spark), LOAD)
-    writes = store[TICK_LOG].read().groupBy(*TICKS.key).agg(F.count("*").alias("write_count"))
-    current = store[TICKS].read().select(*TICKS.key, "price", "volume", F.col("origin_id").alias("response_id"))
-    return current.join(writes, list(TICKS.key))
+    current = store[TICKS].read().withColumnRenamed("origin_id", "response_id")
+    return current.select(*TICKS.key, "price", "volume", "response_id", "write_count")
 
 
 def history_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all history documents. Returns every dated record, marking which of the two bar tables hold it."""
     store = new_store(spark)
-    load_history(read_table(spark, data_dir, "history_payloads"), store, LOAD)
+    records = load_history(read_table(spark, data_dir, "history_payloads"), store, LOAD)
     origin = ["payload_id", "record_index"]
-    records = _mark_held(bars_from_records(spark, data_dir), origin, store[BAR_LOG].read(), "is_appended")
-    return _mark_held(records, origin, store[BARS].read(), "is_current")
+    logged = _mark_held(records, origin, store[BAR_LOG].read(), "is_appended")
+    return _mark_held(logged, origin, store[BARS].read(), "is_current")
 
 
 def company_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,8 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each collection run asked for and what it got."""
-    return collection.ingest_counts(read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "live_responses"))
+    runs, responses = read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "live_responses")
+    return collection.ingest_counts(runs, responses)
 
 
 def global_quote_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

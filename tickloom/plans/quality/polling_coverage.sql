@@ -1,5 +1,6 @@
 WITH hit AS (
-    SELECT DISTINCT symbol, source, time_bucket(to_minutes(if(starts_with(symbol, '^'), 15, 5)), ts) AS slot_ts, 1 AS hits
+    SELECT DISTINCT symbol, source,
+           time_bucket(to_minutes(if(starts_with(symbol, '^'), 15, 5)), ts) AS slot_ts, 1 AS hits
     FROM {{ticks}}
     WHERE symbol IS NOT NULL AND source IS NOT NULL AND ts IS NOT NULL
 ), grid AS (

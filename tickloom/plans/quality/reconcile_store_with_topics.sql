@@ -1,4 +1,5 @@
-SELECT symbol, source, ts, count(*) FILTER (is_stored) AS stored_count, count(*) FILTER (NOT is_stored) AS published_count,
+SELECT symbol, source, ts,
+       count(*) FILTER (is_stored) AS stored_count, count(*) FILTER (NOT is_stored) AS published_count,
        CASE WHEN published_count = 0 THEN 'not_published'
             WHEN stored_count = 0 THEN 'not_stored' ELSE 'count_differs' END AS status
 FROM (

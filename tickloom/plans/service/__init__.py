@@ -33,7 +33,9 @@ def multi_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoting.answer_multi_requests(*read_quoting_inputs(spark, data_dir), watchlists, new_store(spark), LOAD)
 
 
-def forecast_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
+def forecast_job(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_FORECAST_DAYS
+) -> DataFrame:
     """Write every symbol's forecast document. Returns the predictions read back from them."""
     return exports.export_forecasts(read_bars(spark, data_dir), as_of, work_folder(spark), LOAD, days)
 

@@ -26,11 +26,10 @@ def store_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the keyed tick table from the tick store. Returns it with the number of writes behind each tick."""
-    store, ticks = new_store(spark), read_ticks(spark, data_dir)
-    tick_store.upsert_ticks(ticks, store, LOAD)
-    writes = ticks.groupBy(*TICKS.key).agg(F.count("*").alias("write_count"))
-    current = store[TICKS].read().select(*TICKS.key, F.col("origin_id").alias("tick_id"), "price", "volume")
-    return current.join(writes, list(TICKS.key))
+    store = new_store(spark)
+    tick_store.upsert_ticks(read_ticks(spark, data_dir), store, LOAD)
+    current = store[TICKS].read().withColumnRenamed("origin_id", "tick_id")
+    return current.select(*TICKS.key, "tick_id", "price", "volume", "write_count")
 
 
 def merge_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,8 @@ def merge_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     # Messages are read to the second, so the existing ticks are keyed by the second as well.
     tick_store.upsert_ticks(read_ticks(spark, data_dir).withColumn("ts", floor_time(F.col("ts"), 1)), store, "existing")
     tick_store.merge_messages(read_table(spark, data_dir, "tick_messages"), store, "topics")
-    return tick_store.load_outcomes(store, TICKS, "topics", ["price", "volume"]).select(*TICKS.key, "price", "volume", "action")
+    merged = tick_store.load_outcomes(store, TICKS, "topics", ["price", "volume"])
+    return merged.select(*TICKS.key, "price", "volume", "action")
 
 
 def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     tick_store.build_hourly_stats(read_ticks(spark, data_dir), store, "existing")
     tick_store.refresh_hourly_stats(read_table(spark, data_dir, "tick_messages"), store, "backfill")
-    return tick_store.load_outcomes(store, HOURLY_STATS, "backfill", ["tick_count"]).select(*HOUR_KEY, *HOURLY_MEASURES, "action")
+    refreshed = tick_store.load_outcomes(store, HOURLY_STATS, "backfill", ["tick_count"])
+    return refreshed.select(*HOUR_KEY, *HOURLY_MEASURES, "action")
 
 
 def publish_ticks(spark: SparkSession, data_dir: str, topic: str = BACKFILL_TOPIC) -> DataFrame:

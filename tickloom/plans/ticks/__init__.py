@@ -51,7 +51,9 @@ def select_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_double_price(watchlists.select_watchlist(read_ticks(spark, data_dir), lists))
 
 
-def collection_hours(spark: SparkSession, data_dir: str, zones: Sequence[str] = ("UTC", "America/New_York")) -> DataFrame:
+def collection_hours(
+    spark: SparkSession, data_dir: str, zones: Sequence[str] = ("UTC", "America/New_York")
+) -> DataFrame:
     """The ticks within the weekday collection hours of each time zone."""
     within = schedule.collection_hours(read_ticks(spark, data_dir), zones)
     return within.select("zone_name", "tick_id", "symbol", "ts", "local_date", "local_hour")

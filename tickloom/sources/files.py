@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +34,12 @@ class Folder:
         """Whether the entry is a plain file."""
         return self._files.isFile(self._hadoop_path(self.child(name)))
 
-    def find(self, glob: str) -> list[str]:
-        """The sorted relative paths of the entries that match."""
+    def find(self, glob: str) -> Iterator[str]:
+        """The relative paths of the matching entries in descending order. Each leaves the JVM only when asked for."""
         depth = glob.count("/") + 1
-        matches = self._files.globStatus(self._hadoop_path(self.pattern(glob))) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        ascending = self._files.globStatus(self._hadoop_path(self.pattern(glob))) or []
+        for place in reversed(range(len(ascending))):
+            yield "/".join(ascending[place].getPath().toString().split("/")[-depth:])
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken."""

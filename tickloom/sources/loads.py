@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +41,19 @@ class LoadFolder:
         self.folder = Folder(spark, path)
         self.file_format = file_format
 
-    def committed(self) -> list[Load]:
-        """The finished loads, oldest first."""
-        return self._find("*/_SUCCESS")
+    def committed(self) -> Iterator[Load]:
+        """The finished loads, newest first. Markers are looked up only as far back as the caller goes."""
+        return filter(self._is_finished, self._begun())
 
     def named(self, name: str) -> Load | None:
         """The finished load of that name, if there is one."""
         if not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-', not {name!r}")
-        return next(iter(self._find(f"{name}/_SUCCESS")), None)
+        return next(filter(self._is_finished, self._begun(name)), None)
 
     def next_number(self) -> int:
         """The number that the next write takes. Those of unfinished writes are not used again."""
-        return max((load.number for load in self._find("*")), default=0) + 1
+        return next((load.number for load in self._begun()), 0) + 1
 
     def write(self, name: str, rows: DataFrame, *, staged: bool = False) -> Load:
         """Write the rows as the named load, unless that is already committed.
@@ -82,6 +83,9 @@ class LoadFolder:
         """Write the rows as the named load, and return that load as read back."""
         return self.read(rows.schema, [self.write(name, rows)])
 
-    def _find(self, glob: str) -> list[Load]:
-        subfolders = (path.split("/")[0] for path in self.folder.find(ANY_LOAD_PREFIX + glob))
-        return [Load(int(subfolder[:_DIGITS]), subfolder[_DIGITS + 1 :]) for subfolder in subfolders]
+    def _begun(self, name_glob: str = "*") -> Iterator[Load]:
+        for subfolder in self.folder.find(ANY_LOAD_PREFIX + name_glob):
+            yield Load(int(subfolder[:_DIGITS]), subfolder[_DIGITS + 1 :])
+
+    def _is_finished(self, load: Load) -> bool:
+        return self.folder.exists(f"{load.subfolder}/_SUCCESS")

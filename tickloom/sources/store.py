@@ -7,14 +7,13 @@ loads into one, so that readers have less to list and merge.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.relational import latest_per_key
 from tickloom.operators.validation import rejected
 from tickloom.session import configure
 from tickloom.sources.files import Folder
@@ -23,9 +22,13 @@ from tickloom.sources.tables import CORE_TABLES, ORIGIN, Table, TableSpec
 
 _DESCRIPTION = "_table.json"
 _COMPACTED = "compacted."
-_QUARANTINE_COLUMNS = "load_name string, origin_id bigint, origin_index int, symbol string, reason string, payload string"
-# Files are sorted by the first of these that a table has, so that Parquet statistics serve as its index.
-_TIME_COLUMNS = ("ts", "bar_date", "window_start")
+_QUARANTINE_COLUMNS = (
+    "load_name string, origin_id bigint, origin_index int, symbol string, reason string, payload string"
+)
+# Files are sorted by the key, or by those of these columns that a table has, so that Parquet statistics index them.
+_LOG_ORDER = ("symbol", "ts", "bar_date", "window_start", "response_id")
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class ParquetTable:
@@ -42,7 +45,7 @@ class ParquetTable:
 
     def load_names(self) -> list[str]:
         """The names of all committed loads, oldest first."""
-        return [load.name for load in self._loads.committed()]
+        return [load.name for load in self._loads.committed()][::-1]
 
     def has(self, load: str) -> bool:
         """Whether that load is committed."""
@@ -54,37 +57,45 @@ class ParquetTable:
             raise ValueError(f"load names starting with {_COMPACTED!r} are reserved")
         self.create()
         stored = self.spec.conform(load, rows).withColumn("load_number", F.lit(self._loads.next_number()))
-        self._loads.write(load, stored.sortWithinPartitions(*self._sort_columns(stored)))
+        self._loads.write(load, self._sorted(stored))
+
+    def read(self, before: str | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows with their `load_name`, or the rows as they were just `before` a committed load.
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows with their `load_name`, or the rows as they were just `before` a committed load."""
-        return self._merged(self._live_loads(before)).drop("load_number")
+        `narrow` picks rows before the loads are merged, which spares the shuffle of all others. If it picks
+        one write of a key, it must pick the later ones too.
+        """
+        return self._merged(self._live_loads(before), narrow).drop("load_number")
 
     def compact(self, max_loads: int = 1) -> None:
         """Fold the loads into one if there are more than `max_loads`. Until that is whole, readers see the old ones."""
         loads = self._live_loads()
         if len(loads) > max_loads:
-            rows = self._merged(loads)
-            self._loads.write(f"{_COMPACTED}{loads[-1].number}", rows.sortWithinPartitions(*self._sort_columns(rows)))
+            self._loads.write(f"{_COMPACTED}{loads[-1].number}", self._sorted(self._merged(loads)))
 
     def _live_loads(self, before: str | None = None) -> list[Load]:
-        """The last compaction and all loads since."""
-        loads = self._loads.committed()
-        if before is not None:
-            loads = loads[: [load.name for load in loads].index(before)]
-        start = max((place for place, load in enumerate(loads) if load.name.startswith(_COMPACTED)), default=0)
-        return loads[start:]
-
-    def _merged(self, loads: list[Load]) -> DataFrame:
+        """The last compaction and all loads since, oldest first."""
+        newest_first = self._loads.committed()
+        if before is not None and not any(load.name == before for load in newest_first):
+            raise ValueError(f"{self.spec.name} has no load named {before!r}")
+        live = []
+        for load in newest_first:
+            live.append(load)
+            if load.name.startswith(_COMPACTED):
+                break
+        return live[::-1]
+
+    def _merged(self, loads: list[Load], narrow: Narrowing | None = None) -> DataFrame:
         rows = self._loads.read(f"{self.spec.columns}, load_name string, load_number int", loads)
+        if narrow is not None:
+            rows = narrow(rows)
         if not self.spec.key or len(loads) <= 1:
             return rows
-        order = "origin_id" if self.spec.origin_wins else "load_number"
-        return latest_per_key(rows, self.spec.key, [order]).select(*rows.columns)
+        return self.spec.last_writes(rows, ["origin_id" if self.spec.origin_wins else "load_number"])
 
-    def _sort_columns(self, rows: DataFrame) -> list[str]:
-        present = [name for name in ("symbol", *_TIME_COLUMNS) if name in rows.columns]
-        return list(self.spec.key) or present or rows.columns[:1]
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = self.spec.key or [name for name in _LOG_ORDER if name in rows.columns]
+        return rows.sortWithinPartitions(*order) if order else rows
 
 
 class Store:
@@ -118,7 +129,7 @@ class Store:
             self.in_folder(spec).compact()
 
     def quarantine(self, job: str, load: str, rows: DataFrame) -> None:
-        """Set aside those of the traced rows that have a `reason`. Without a `payload`, the row itself is kept."""
+        """Set aside the traced rows that have a `reason`, by `symbol`. Without a `payload`, the row itself is kept."""
         own_columns = [name for name in rows.columns if name not in (*ORIGIN, "reason", "payload")]
         given = F.col("payload") if "payload" in rows.columns else F.lit(None)
         payload = F.coalesce(given, F.to_json(F.struct(*own_columns))).alias("payload")

@@ -7,6 +7,7 @@ trace a stored row to the response, document, request or message that it came fr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -39,12 +40,19 @@ class TableSpec:
     def conform(self, load: str, rows: DataFrame) -> DataFrame:
         """A load as it is stored: audited, cast to the declared columns and, if keyed, one row per key."""
         fields = StructType.fromDDL(self.columns)
-        audited = with_audit_columns(rows, load) if "id" in fields.names else rows
+        audited = with_audit_columns(rows, load) if "id" in fields.names else rows.withColumn("write_count", F.lit(1))
         typed = audited.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
         order = [name for name in ORIGIN if name in fields.names]
         # A keyed table without origins takes aggregates, which have one row per key already.
-        unique = latest_per_key(typed, self.key, order) if self.key and order else typed
-        return unique.select(*fields.names, F.lit(load).alias("load_name"))
+        unique = self.last_writes(typed, order) if self.key and order else typed
+        return unique.withColumn("load_name", F.lit(load))
+
+    def last_writes(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The last row per key. Where the table has a `write_count`, that adds up over the replaced rows."""
+        totals = [F.sum("write_count").alias("total_writes")] if "write_count" in rows.columns else []
+        latest = latest_per_key(rows, self.key, order, *totals)
+        counted = latest.withColumn("write_count", F.col("total_writes")) if totals else latest
+        return counted.select(*rows.columns)
 
 
 class Table(Protocol):
@@ -74,7 +82,9 @@ _FROM_MANY = "origin_id bigint, origin_index int"
 _TICK = "symbol string, price double, volume bigint, ts timestamp, source string"
 _TICK_KEY = ("symbol", "ts", "source")
 _PRICES = "open double, high double, low double, close double, volume bigint"
-_QUOTE = f"symbol string, price double, change double, change_percent double, currency string, ts timestamp, {_FROM_ONE}"
+_QUOTE = (
+    f"symbol string, price double, change double, change_percent double, currency string, ts timestamp, {_FROM_ONE}"
+)
 _PROFILE = (
     "symbol string, name string, sector string, industry string, country string, website string, "
     f"description string, market_cap bigint, employees bigint, {_FROM_ONE}"
@@ -91,7 +101,7 @@ def _audited(columns: str) -> str:
 
 
 TICK_LOG = TableSpec("stock_data", f"id string, {_TICK}, {_FROM_MANY}")
-TICKS = TableSpec("stock_data", f"{_TICK}, {_FROM_MANY}", _TICK_KEY)
+TICKS = TableSpec("stock_data", f"{_TICK}, {_FROM_MANY}, write_count bigint", _TICK_KEY)
 BAR_LOG = TableSpec(
     "market_historical_data",
     _audited(f"symbol string, bar_date date, {_PRICES}, stock_splits double, dividends double, {_FROM_MANY}"),
@@ -127,7 +137,8 @@ COLLECTED_RESPONSES = TableSpec(
     "collected_responses", "response_id bigint, run_id bigint, run_kind string, slot_start timestamp, tick_count bigint"
 )
 BAR_LOADS = TableSpec(
-    "bar_loads", "load_date date, appended_rows bigint, rejected_rows bigint, inserted_keys bigint, replaced_keys bigint"
+    "bar_loads",
+    "load_date date, appended_rows bigint, rejected_rows bigint, inserted_keys bigint, replaced_keys bigint",
 )
 HOURLY_STATS = TableSpec("hourly_stats", f"{_HOUR}, last_message_id bigint", _HOUR_KEY)
 HOURLY_PARTIALS = TableSpec("hourly_partials", f"batch_start timestamp, {_HOUR}")
@@ -140,7 +151,9 @@ LIVE_QUOTES = TableSpec(
     ("symbol",),
 )
 FIVE_MINUTE_BARS = TableSpec(
-    "five_minute_bars", f"symbol string, bucket_start timestamp, {_PRICES}, tick_count bigint", ("symbol", "bucket_start")
+    "five_minute_bars",
+    f"symbol string, bucket_start timestamp, {_PRICES}, tick_count bigint",
+    ("symbol", "bucket_start"),
 )
 VENDOR_SPREADS = TableSpec(
     "vendor_spreads",
@@ -154,9 +167,12 @@ FEED_SESSIONS = TableSpec(
 )
 PRICE_ALERTS = TableSpec(
     "price_alerts",
-    "message_id bigint, symbol string, source string, ts timestamp, price double, previous_price double, move_percent double",
+    "message_id bigint, symbol string, source string, ts timestamp, "
+    "price double, previous_price double, move_percent double",
+)
+FEED_POSITIONS = TableSpec(
+    "feed_positions", "symbol string, source string, ts timestamp, price double", ("symbol", "source")
 )
-FEED_POSITIONS = TableSpec("feed_positions", "symbol string, source string, ts timestamp, price double", ("symbol", "source"))
 SECTOR_ACTIVITY = TableSpec(
     "sector_activity",
     "sector string, window_start timestamp, tick_count bigint, symbol_count bigint, total_volume bigint",

@@ -64,7 +64,9 @@ class KafkaBroker:
     halfway is sent again in full, so delivery is at least once.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, receipts: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, servers: str, receipts: str, options: Mapping[str, str] | None = None
+    ) -> None:
         self._spark = configure(spark)
         self._receipts = Folder(spark, receipts)
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -84,7 +86,7 @@ class KafkaBroker:
 
 def to_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
     """Messages in the columns of Spark's Kafka sink."""
-    return messages.select(F.lit(topic).alias("topic"), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.select(F.lit(topic), "msg_key", "msg_value").toDF("topic", "key", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -51,4 +51,5 @@ def raise_price_alerts(messages: DataFrame, store: Store, run: StreamRun, max_mo
 def _jumps(compared: DataFrame, max_move: float) -> DataFrame:
     ratio = F.col("price") / F.col("previous.price")
     is_jump = (F.col("ts") > F.col("previous.ts")) & ~ratio.between(1 - max_move, 1 + max_move)
-    return compared.where(is_jump).withColumns({"previous_price": F.col("previous.price"), "move_percent": (ratio - 1) * 100})
+    move = {"previous_price": F.col("previous.price"), "move_percent": (ratio - 1) * 100}
+    return compared.where(is_jump).withColumns(move)

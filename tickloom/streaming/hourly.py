@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def consumed_hours(store: Store) -> DataFrame:
 def append_hourly_partials(messages: DataFrame, store: Store, run: StreamRun, seconds: int = 30) -> StreamingQuery:
     """Append hourly statistics for each interval of arrival time, which begins at `batch_start`."""
     ticks = readable_ticks(messages, LIVE_TOPIC).withColumn("batch_start", floor_time(F.col("received_at"), seconds))
-    return run.into_table(ticks, store.in_folder(HOURLY_PARTIALS), lambda batch: hourly_stats(batch, also_by=["batch_start"]))
+    return run.into_table(ticks, store.in_folder(HOURLY_PARTIALS), partial(hourly_stats, also_by=["batch_start"]))
 
 
 def hourly_partials(store: Store) -> DataFrame:
@@ -63,7 +64,7 @@ def keep_hourly_stats(
 ) -> StreamingQuery:
     """Keep one row per symbol and hour. Ticks received more than `grace` after their hour are set aside.
 
-    Lateness is judged on each tick's own arrival time rather than by a watermark, so the result does not
+    Lateness follows from each tick's own arrival time rather than from a watermark, so the result does not
     depend on batching. The table is the state: a batch reads back only the hours that are still open.
     """
     table = store.in_folder(LIVE_HOURLY_STATS)

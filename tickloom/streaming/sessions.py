@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import floor_time
 from tickloom.market import LIVE_TOPIC
 from tickloom.operators.messages import readable_ticks
+from tickloom.session import cached
 from tickloom.sources.store import Store
 from tickloom.sources.tables import FEED_SESSIONS
 from tickloom.streaming.runner import MAX_LOADS_PER_READ, StreamRun
@@ -26,16 +27,28 @@ def keep_feed_sessions(
     """Keep the sessions up to date. A silence of more than `max_gap` starts a new one."""
     table = store.in_folder(FEED_SESSIONS)
 
-    def changed_sessions(ticks: DataFrame) -> DataFrame:
+    def write(load: str, ticks: DataFrame) -> None:
         table.compact(MAX_LOADS_PER_READ)
-        return _merge(feed_sessions(store), _spans(ticks, max_gap), max_gap)
+        with cached(_spans(ticks, max_gap)) as added:
+            stored = table.read(narrow=lambda sessions: _within_reach(sessions, added, max_gap))
+            table.write(load, _merge(_current(stored), added, max_gap))
 
-    return run.into_table(readable_ticks(messages, LIVE_TOPIC).select("symbol", "ts"), table, changed_sessions)
+    return run.for_each_batch(readable_ticks(messages, LIVE_TOPIC).select("symbol", "ts"), write)
 
 
 def feed_sessions(store: Store) -> DataFrame:
     """The current sessions. The table also holds markers for those that were absorbed by an earlier one."""
-    return store[FEED_SESSIONS].read().where(~F.col("is_absorbed")).drop("is_absorbed", "load_name")
+    return _current(store[FEED_SESSIONS].read())
+
+
+def _current(sessions: DataFrame) -> DataFrame:
+    return sessions.where(~F.col("is_absorbed")).drop("is_absorbed", "load_name")
+
+
+def _within_reach(sessions: DataFrame, added: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The sessions that end late enough for an added span to touch them. A session's end never moves back."""
+    reach = added.groupBy("symbol").agg((F.min("session_start") - max_gap).alias("reach"))
+    return sessions.join(reach, "symbol").where(F.col("session_end") >= F.col("reach")).drop("reach")
 
 
 def _spans(ticks: DataFrame, max_gap: timedelta) -> DataFrame:
