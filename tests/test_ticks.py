@@ -10,6 +10,7 @@ from tickloom.market import ALPHA_VANTAGE, YAHOO_FINANCE
 from tickloom.operators import schedule, sketches, tick_quality, tick_search, tick_stats, watchlists
 
 FRIDAY = date(2024, 1, 5)
+NEW_YORK = "America/New_York"
 
 
 def ticks_of(spark, *ticks, symbol="AAA"):
@@ -38,6 +39,23 @@ def test_chosen_intervals_are_built_from_their_common_divisor(spark):
         tick_stats.resample_ticks(ticks, ["7m"])
 
 
+def test_buckets_can_follow_a_local_opening_time_and_a_day_of_25_hours(spark):
+    def starts(times, interval, **options):
+        ticks = ticks_of(spark, *((time, 1, 1) for time in times))
+        return rows_of(tick_stats.resample_ticks(ticks, [interval], NEW_YORK, **options), "bucket_start", "tick_count")
+
+    assert starts(["14:29", "14:30", "15:59"], "90m", offset_minutes=570) == [(at("13:00"), 1), (at("14:30"), 2)]
+    assert starts(["2024-11-03 04:00", "2024-11-04 04:59"], "1d") == [(at("2024-11-03 04:00"), 2)]
+
+
+def test_the_schedule_can_follow_a_local_clock(spark):
+    ticks, days = ticks_of(spark, ("2024-03-08 21:52", 1, 1)), (date(2024, 3, 8), date(2024, 3, 11))
+    slots = rows_of(schedule.sample_on_schedule(ticks, *days, NEW_YORK), "slot_ts")
+    assert slots[:2] == [(at("2024-03-08 21:55"),), (at("2024-03-11 13:00"),)]
+    coverage = schedule.polling_coverage(ticks, *days, NEW_YORK)
+    assert rows_of(coverage, "covered_slots", "longest_gap_slots") == [(0, 96), (1, 94)]
+
+
 def test_repeated_and_falling_day_totals_trade_nothing(spark):
     ticks = ticks_of(spark, ("09:00", 10, 100), ("09:05", 50, 100), ("09:10", 50, 20), ("09:15", 20, 400))
     assert rows_of(tick_stats.daily_vwap(ticks), "traded_volume", "vwap", "tick_count") == [(400, 17.5, 4)]
@@ -66,7 +84,7 @@ def test_an_index_has_fewer_slots_and_a_silent_day_is_one_gap(spark):
 
 def test_collection_hours_follow_daylight_saving(spark):
     ticks = ticks_of(spark, ("2024-03-08 13:30", 1, 1), ("2024-03-11 13:30", 1, 1))
-    assert rows_of(schedule.collection_hours(ticks, ["America/New_York"]), "tick_id", "local_hour") == [(1, 9)]
+    assert rows_of(schedule.collection_hours(ticks, [NEW_YORK]), "tick_id", "local_hour") == [(1, 9)]
 
 
 def test_a_partner_may_be_exactly_five_minutes_old(spark):

@@ -12,10 +12,11 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
-def floor_time(ts: Column, seconds: Column | int) -> Column:
-    """The start of the epoch-aligned bucket of the given length that holds `ts`."""
+def floor_time(ts: Column, seconds: Column | int, origin: Column | None = None) -> Column:
+    """The start of the bucket of the given length that holds `ts`. Buckets count from `origin`, or from the epoch."""
     micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds).cast("bigint") * MICROS_PER_SECOND))
+    elapsed = micros if origin is None else micros - F.unix_micros(origin)
+    return F.timestamp_micros(micros - F.pmod(elapsed, F.lit(seconds).cast("bigint") * MICROS_PER_SECOND))
 
 
 def seconds_since_midnight(ts: Column) -> Column:

@@ -43,42 +43,46 @@ def collection_hours(ticks: DataFrame, zones: Sequence[str] = ("UTC",)) -> DataF
     )
 
 
-def sample_on_schedule(ticks: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The last known tick of each symbol and vendor at every slot of those days, from its first tick on."""
+def sample_on_schedule(ticks: DataFrame, first_day: date, last_day: date, zone: str = "UTC") -> DataFrame:
+    """The last known tick of each symbol and vendor at every slot of those local days, from its first tick on."""
     _require_forwards(first_day, last_day)
     monday = F.date_sub(F.lit(first_day), first_day.weekday())
     first_slot = _weekdays_between(monday, F.lit(first_day)) * _slots_per_day()
     end_slot = _weekdays_between(monday, F.date_add(F.lit(last_day), 1)) * _slots_per_day()
 
-    slots_gone = F.ceil((seconds_since_midnight(F.col("ts")) - _OPENING_SECOND) / _slot_seconds())
+    local = F.from_utc_timestamp("ts", zone)
+    slots_gone = F.ceil((seconds_since_midnight(local) - _OPENING_SECOND) / _slot_seconds())
     slot_of_day = F.when(F.weekday("day") < 5, F.least(F.greatest(slots_gone, F.lit(0)), _slots_per_day())).otherwise(0)
     next_slot = _weekdays_between(monday, F.col("day")) * _slots_per_day() + slot_of_day
     arrivals = (
         with_values(ticks, *_FEED, "ts", "price")
-        .withColumn("day", F.to_date("ts"))
+        .withColumn("day", F.to_date(local))
         .where(F.col("day") <= last_day)
         .withColumn("slot", F.when(F.col("day") < first_day, first_slot).otherwise(next_slot))
         .select(*_FEED, "slot", "ts", "tick_id", "price", "volume")
     )
     replaced_at = F.coalesce(F.lead("slot").over(Window.partitionBy(*_FEED).orderBy("slot")), end_slot)
+    slot_ts = F.to_utc_timestamp(_slot_time(monday), zone)
     return (
         latest_per_key(arrivals, [*_FEED, "slot"], ["ts", "tick_id"])
         .withColumns({"replaced_at": replaced_at, "price": F.col("price").cast("double")})
         .where(F.col("slot") < F.col("replaced_at"))
         .withColumn("slot", F.explode(F.sequence("slot", F.col("replaced_at") - 1)))
-        .select(*_FEED, _slot_time(monday).alias("slot_ts"), F.col("ts").alias("tick_ts"), "price", "volume")
+        .select(*_FEED, slot_ts.alias("slot_ts"), F.col("ts").alias("tick_ts"), "price", "volume")
     )
 
 
-def polling_coverage(ticks: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def polling_coverage(ticks: DataFrame, first_day: date, last_day: date, zone: str = "UTC") -> DataFrame:
     """Per symbol, vendor and weekday: the slots expected, those that hold a tick, and the longest empty run."""
     _require_forwards(first_day, last_day)
-    ts, day = F.col("ts"), F.to_date("ts")
+    local = F.from_utc_timestamp("ts", zone)
+    day = F.to_date(local)
     # A tick outside the schedule covers no slot, but still shows that its feed exists.
-    scheduled_day = F.when(day.between(first_day, last_day) & in_collection_hours(ts), day)
-    slot = F.floor((seconds_since_midnight(ts) - _OPENING_SECOND) / _slot_seconds()).cast("int")
+    scheduled_day = F.when(day.between(first_day, last_day) & in_collection_hours(local), day)
+    slot = F.floor((seconds_since_midnight(local) - _OPENING_SECOND) / _slot_seconds()).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot") % _SLOTS_PER_MASK)
-    masks = (F.bit_or(F.when(half, bit).otherwise(0)) for half in _halves(F.col("slot")))
+    is_early = F.col("slot") < _SLOTS_PER_MASK
+    masks = (F.bit_or(F.when(in_half, bit).otherwise(0)) for in_half in (is_early, ~is_early))
     # One character per slot, in time order: '1' where the slot holds a tick.
     marks = F.concat(*(F.rpad(F.reverse(F.bin(mask)), _SLOTS_PER_MASK, "0") for mask in masks))
     feeds = (
@@ -109,10 +113,6 @@ def _require_forwards(first_day: date, last_day: date) -> None:
         raise ValueError(f"the schedule ends on {last_day}, before it starts on {first_day}")
 
 
-def _halves(slot: Column) -> tuple[Column, Column]:
-    return slot < _SLOTS_PER_MASK, slot >= _SLOTS_PER_MASK
-
-
 def _slot_seconds() -> Column:
     return poll_seconds(F.col("symbol").startswith(INDEX_PREFIX))
 
@@ -128,7 +128,7 @@ def _weekdays_between(monday: Column, day: Column) -> Column:
 
 
 def _slot_time(monday: Column) -> Column:
-    """The time of `slot`, which counts from the first slot of `monday`."""
+    """The local time of `slot`, which counts from the first slot of `monday`."""
     weekdays = F.floor(F.col("slot") / _slots_per_day())
     epoch_day = F.unix_date(monday) + F.floor(weekdays / 5) * 7 + weekdays % 5
     second_of_day = _OPENING_SECOND + F.col("slot") % _slots_per_day() * _slot_seconds()

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECONDS_PER_HOUR, floor_time
+from tickloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_time
 from tickloom.market import TICK_INTERVAL_MINUTES, require_known
 from tickloom.operators.ordered import max_before, with_running
 
 HOUR_KEY = ("symbol", "window_start")
 HOURLY_MEASURES = ("avg_price", "max_price", "min_price", "total_volume", "tick_count")
 
+_ALL_INTERVALS = tuple(TICK_INTERVAL_MINUTES)
+# Time zones differ from UTC by multiples of this.
+_ZONE_STEP_MINUTES = 15
+
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that have a symbol, a time and a price, with their UTC `trade_date`."""
@@ -67,19 +72,30 @@ def tick_bars(ticks: DataFrame, minutes: int, arrival: str = "tick_id") -> DataF
     return bars.withColumn("bucket_start", F.col("bucket_start.start"))
 
 
-def resample_ticks(ticks: DataFrame, intervals: Sequence[str] = tuple(TICK_INTERVAL_MINUTES)) -> DataFrame:
-    """Bars at each of the intervals. Ticks are read once, into the finest bars that all intervals share."""
+def resample_ticks(
+    ticks: DataFrame, intervals: Sequence[str] = _ALL_INTERVALS, zone: str = "UTC", offset_minutes: int = 0
+) -> DataFrame:
+    """Bars at each of the intervals. Buckets count from `offset_minutes` after each midnight in the time zone.
+
+    Ticks are read once, into the finest bars that all intervals share.
+    """
     require_known("interval", intervals, TICK_INTERVAL_MINUTES)
     minutes = {interval: TICK_INTERVAL_MINUTES[interval] for interval in intervals}
     lengths = F.create_map(*(F.lit(item) for pair in minutes.items() for item in pair))
+    offset = timedelta(minutes=offset_minutes)
+    local_day = floor_time(F.from_utc_timestamp("ts", zone) - offset, SECONDS_PER_DAY) + offset
+    # A day can be longer than 24 hours when the clocks go back.
+    bucket_start = F.when(F.col("bar_interval") == "1d", F.col("day")).otherwise(
+        floor_time(F.col("ts"), F.col("minutes") * 60, origin=F.col("day"))
+    )
     return (
-        tick_bars(priced_ticks(ticks), math.gcd(*minutes.values()))
+        tick_bars(priced_ticks(ticks), math.gcd(*minutes.values(), _ZONE_STEP_MINUTES, offset_minutes))
         .withColumnRenamed("bucket_start", "ts")
-        # No bucket crosses midnight, so the finest bars are shuffled once by day and not once per interval.
-        .withColumn("day", F.to_date("ts"))
+        # No bucket spans two days, so the finest bars are shuffled once by day and not once per interval.
+        .withColumn("day", F.to_utc_timestamp(local_day, zone))
         .repartition("symbol", "day")
         .select("*", F.explode(lengths).alias("bar_interval", "minutes"))
-        .groupBy("bar_interval", "symbol", "day", floor_time(F.col("ts"), F.col("minutes") * 60).alias("bucket_start"))
+        .groupBy("bar_interval", "symbol", "day", bucket_start.alias("bucket_start"))
         .agg(
             F.min_by("open", "ts").alias("open"),
             F.max("high").alias("high"),

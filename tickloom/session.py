@@ -44,6 +44,8 @@ def build_session(app_name: str = "tickloom", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording the Python call site of each column expression multiplies the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Spark drops a checkpoint once nothing refers to it, which a long-running stream depends on.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A job with several sinks needs more generated classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
