@@ -22,8 +22,10 @@ def spark():
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -59,6 +59,11 @@ def test_later_steps_reuse_a_partitioning(plan_of, query, shuffles):
     assert plan_of(query).count("Exchange") == shuffles
 
 
+def test_bodies_in_one_file_are_shared_out_only_when_there_are_enough(spark, data_root):
+    assert "RoundRobin" in physical_plan(ingestion.chart_ticks(spark, str(data_root / "sf0.1")))
+    assert "Exchange" not in physical_plan(ingestion.chart_ticks(spark, str(data_root / "sf0.001")))
+
+
 def test_movers_are_ranked_within_tasks_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(analytics.top_movers))
 

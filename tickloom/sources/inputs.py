@@ -33,10 +33,16 @@ SCHEMAS = {
     "watchlists": "list_name string, symbol string",
 }
 
+# Bodies compress so well that this many stored bytes are worth a task of their own.
+_BYTES_PER_PARSING_TASK = 256 << 10
+# A larger table has enough row groups to keep a cluster busy, and shuffling it would only add cost.
+_MAX_BYTES_TO_SPREAD = 4 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. Reading it also gives the session the settings that the library needs."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread_for_parsing(rows) if "body" in rows.columns else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,3 +57,11 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     """The Parquet files under a path or glob, as a stream."""
     limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return configure(spark).readStream.schema(schema).options(**limits).parquet(path)
+
+
+def _spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Share out a load that landed as a few files, whose row groups one task each would otherwise have to parse."""
+    stored_bytes = responses._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = min(stored_bytes // _BYTES_PER_PARSING_TASK, responses.sparkSession.sparkContext.defaultParallelism)
+    is_cramped = stored_bytes <= _MAX_BYTES_TO_SPREAD and tasks > 2 * len(responses.inputFiles())
+    return responses.repartition(tasks) if is_cramped else responses
