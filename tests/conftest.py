@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,15 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def jdbc_options():
+    """A new embedded database inside the test's own JVM. Nothing listens on a port."""
+    return {
+        "url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
+        "createTableColumnTypes": "symbol VARCHAR(20), load_name VARCHAR(60)",
+    }
+
+
 @pytest.fixture
 def broker(spark, tmp_path):
     return FolderBroker(spark, str(tmp_path / "topics"))

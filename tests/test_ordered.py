@@ -23,7 +23,8 @@ def sample_rows(values):
 
 
 def as_frame(spark, rows):
-    return frame(spark, "key string, at int, id bigint, value bigint", random.Random(0).sample(rows, len(rows)))
+    shuffled = random.Random(0).sample(rows, len(rows))
+    return frame(spark, "key string, at int, id bigint, value bigint", shuffled).repartition(3)
 
 
 @pytest.mark.usefixtures("any_parts")

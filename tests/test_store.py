@@ -1,5 +1,6 @@
 """Tables, topics and databases: atomic loads, last write wins, compaction and reruns."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of
 from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats
-from tickloom.session import checkpoint_folder, work_folder
+from tickloom.session import checkpoint_folder, run_together, work_folder
 from tickloom.sources.databases import JdbcTable, KeyedConnectorTable
 from tickloom.sources.store import Store
 from tickloom.sources.tables import HOURLY_LOG, RAW_TICKS, TICK_LOG, TICKS, traced
@@ -36,6 +37,12 @@ def test_which_write_wins_across_loads(spark, store, spec, winner):
     assert rows_of(store[spec].read(), "price") == [(winner,)]
 
 
+def test_loads_written_at_the_same_time_all_count(spark, store):
+    writes = [partial(store[TICKS].write, f"load{n}", ticks_of(spark, (n, "one", n), (n, str(n), n))) for n in range(4)]
+    run_together(spark, *writes)
+    assert rows_of(store[TICKS].read(), "source", "write_count") == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("one", 4)]
+
+
 def test_a_failed_or_unfinished_write_shows_nothing_and_can_be_redone(spark, store, tmp_path):
     table = store[TICK_LOG]
     table.write("a", ticks_of(spark, (1, "one", 1)))
@@ -84,18 +91,13 @@ def test_unsafe_load_names_are_refused(spark, store, name):
         store[TICKS].write(name, ticks_of(spark))
 
 
-def test_a_jdbc_load_that_was_half_written_is_completed_once(spark):
-    # An embedded database inside the test's own JVM; nothing listens on a port.
-    options = {
-        "url": "jdbc:derby:memory:hourly;create=true",
-        "createTableColumnTypes": "symbol VARCHAR(20), load_name VARCHAR(60)",
-    }
-    table = JdbcTable(spark, HOURLY_LOG, options, HOUR_KEY)
+def test_a_jdbc_load_that_was_half_written_is_completed_once(spark, jdbc_options):
+    table = JdbcTable(spark, HOURLY_LOG, jdbc_options, HOUR_KEY)
     ticks = ticks_of(spark, (1, "one", 1), (2, "two", 2)).withColumn("symbol", F.col("source"))
     table.write("a", hourly_stats(ticks.where("price = 1")))
     for load in ("a", "a", "b"):
         table.write(load, hourly_stats(ticks))
-    in_database = spark.read.format("jdbc").options(**options, dbtable=HOURLY_LOG.name).load()
+    in_database = spark.read.format("jdbc").options(**jdbc_options, dbtable=HOURLY_LOG.name).load()
     expected = [(load, symbol, at("10:00"), price) for load in "ab" for symbol, price in [("one", 1), ("two", 2)]]
     assert rows_of(in_database, "load_name", *HOUR_KEY, "avg_price") == expected
     assert table.read().count() == 4

@@ -12,9 +12,12 @@ from tests.awkward import AwkwardTables
 from tests.builders import arrow_table, at, rows_of, stopping_at, tick_json
 from tests.comparison import assert_matches_statement
 from tickloom.market import BACKFILL_TOPIC, LIVE_TOPIC
+from tickloom.operators.tick_stats import HOUR_KEY
 from tickloom.plans.context import read_profiles, stored_rows
 from tickloom.sources import tables
+from tickloom.sources.databases import JdbcTable
 from tickloom.sources.inputs import stream_table
+from tickloom.sources.store import Store
 from tickloom.streaming import alerts, boards, hourly, sectors, sessions
 from tickloom.streaming.runner import StreamRun
 
@@ -119,6 +122,18 @@ def test_a_running_consumer_appends_an_hourly_row_for_each_batch(store, landing)
     assert rows_of(hourly.consumed_hours(store), "avg_price", "raw_rows") == [(102, 2)]
 
 
+def test_a_replayed_batch_adds_nothing_to_a_relational_database(spark, landing, jdbc_options, tmp_path):
+    database = JdbcTable(spark, tables.HOURLY_LOG, jdbc_options, HOUR_KEY)
+    landing.store = Store(spark, str(tmp_path / "store"), {tables.HOURLY_LOG: database})
+    landing.land_tick("10:00", 100)
+    with stopping_at(tables.RAW_TICKS.name), pytest.raises(Exception, match="Stopped"):
+        landing.catch_up(hourly.consume_ticks)
+    landing.land_tick("10:30", 104)
+    landing.catch_up(hourly.consume_ticks)
+    in_database = spark.read.format("jdbc").options(**jdbc_options, dbtable=tables.HOURLY_LOG.name).load()
+    assert rows_of(in_database, "window_start", "avg_price") == [(at("10:00"), 100), (at("10:00"), 104)]
+
+
 def test_an_hour_closes_exactly_ten_minutes_after_its_end(store, landing):
     landing.land_tick("10:59", 1, received="11:10:00.000001")
     landing.land_tick("10:00", 2, received="11:10")

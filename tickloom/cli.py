@@ -98,10 +98,13 @@ class Commands:
         ingestion.ingest_live(responses, self._store(), self._broker(), self._args.load, self._symbols())
 
     def collect(self) -> None:
-        """Ingest the scheduled runs' responses that have landed since the last call."""
+        """Ingest the scheduled runs' responses that have landed since the last call, and show the latest runs."""
         responses = stream_table(self._spark, self._args.data, "live_responses")
-        runs, outputs = self._table("ingest_runs"), (self._store(), self._broker(), self._args.checkpoint)
-        ingestion.collect_on_schedule(responses, runs, self._watchlists(), *outputs).awaitTermination()
+        runs, store = self._table("ingest_runs"), self._store()
+        ingestion.collect_on_schedule(
+            responses, runs, self._watchlists(), store, self._broker(), self._args.checkpoint
+        ).awaitTermination()
+        ingestion.ticks_per_run(store).orderBy("slot_start", ascending=False).show()
 
     def backfill(self) -> None:
         """Store and publish the landed history responses."""

@@ -48,6 +48,7 @@ def fan_out(ticks: DataFrame, store: Store, broker: Broker, topic: str, load: st
     """Write traced ticks to both tick tables and then publish them, so that no message precedes its tick.
 
     No transaction spans the three. Each takes a load once, so a rerun completes those that a stop left out.
+    A message takes the id of the response that its tick came from, which keeps each symbol's ticks in order.
     """
     run_together(store.spark, lambda: store[TICK_LOG].write(load, ticks), lambda: store[TICKS].write(load, ticks))
     broker.publish(topic, load, encode_ticks(ticks).withColumn("message_id", F.col("origin_id")))

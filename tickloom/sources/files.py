@@ -55,11 +55,18 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
-        """Create a small file, which appears whole or not at all."""
+        """Create a small file, which appears whole or not at all, unless it exists."""
+        if self.exists(name):
+            return
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._hadoop_path(self.child(draft)), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        try:
+            self.rename(draft, name)
+        except OSError:
+            # Another job may have created it meanwhile.
+            if not self.exists(name):
+                raise

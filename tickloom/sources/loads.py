@@ -2,7 +2,8 @@
 
 Each write goes to a new subfolder, `<number>-<name>`, and counts only once Spark has put its success
 marker there. A write that was stopped is never seen, and a name that is committed is not written again.
-Nothing is overwritten or deleted. A folder takes one writer at a time.
+Nothing is overwritten or deleted. Loads of different names may be written at the same time, and then
+may share a number.
 """
 
 from __future__ import annotations

@@ -40,8 +40,7 @@ class ParquetTable:
 
     def create(self) -> None:
         """Declare the table, unless it exists."""
-        if not self._loads.folder.exists(_DESCRIPTION):
-            self._loads.folder.create_text(_DESCRIPTION, json.dumps(asdict(self.spec), indent=2))
+        self._loads.folder.create_text(_DESCRIPTION, json.dumps(asdict(self.spec), indent=2))
 
     def load_names(self) -> list[str]:
         """The names of all committed loads, oldest first."""
@@ -91,7 +90,7 @@ class ParquetTable:
             rows = narrow(rows)
         if not self.spec.key or len(loads) <= 1:
             return rows
-        return self.spec.last_writes(rows, ["origin_id" if self.spec.origin_wins else "load_number"])
+        return self.spec.last_writes(rows, ["origin_id"] if self.spec.origin_wins else ["load_number", "load_name"])
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         order = self.spec.key or [name for name in _LOG_ORDER if name in rows.columns]
