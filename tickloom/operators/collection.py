@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import floor_time, in_collection_hours, poll_seconds
 from tickloom.operators import feeds
 from tickloom.operators.ordered import equal_runs
+from tickloom.session import checkpointed
 
 # The kinds of run that the schedule starts. Each collects the watchlist of the same name.
 STOCK_RUN = "scheduled"
@@ -45,9 +46,9 @@ def ingest_counts(runs: DataFrame, responses: DataFrame) -> DataFrame:
 def vendor_outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """Stretches of consecutive responses in which a vendor sent no quote, and when it answered again."""
     order = ["fetched_at", "response_id"]
-    outcomes = feeds.with_answered(responses).select("source", *order, "answered").distinct()
+    outcomes = checkpointed(feeds.with_answered(responses).select("source", *order, "answered").distinct())
     return (
-        equal_runs(outcomes, ["source"], order, "answered", like=responses)
+        equal_runs(outcomes, ["source"], order, "answered")
         .where(~F.col("answered") & (F.col("length") >= min_failures))
         .select(
             "source",

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Session setting: groups of about this many rows or fewer are never cut.
 MIN_PART_ROWS_SETTING = "spark.tickloom.minPartRows"
@@ -148,25 +149,23 @@ def _cut_large_groups(
     )
     places = (rows if like is None else like).select(place.alias("place"))
     cuts = _choose_cuts(places)
-    if cuts is None:
+    if not cuts:
         return None
 
-    # A row's part is the number of cuts at or before it, found by binary search.
-    cut_places = F.from_json(F.lit(cuts.places_json), f"array<{places.dtypes[0][1]}>")
-    halving_steps = F.lit([1 << bit for bit in reversed(range(cuts.number.bit_length()))])
+    is_cut = F.xxhash64(*keys).isin({cut.group for cut in cuts})
+    parted = rows.withColumns({"_place": place, "_is_cut": is_cut, "_part": F.lit(0)})
+    # A row's part is the number of cuts at or before it. Each step of this binary search finds one more bit
+    # of that number. The steps are separate projections because a loop over an array would be interpreted.
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cut.place_json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(places.schema["place"].dataType)), "_part")
+        is_past = F.when(F.col("_is_cut") & (middle <= F.col("_place")), 1).otherwise(0)
+        parted = parted.withColumn("_part", F.col("_part") * 2 + is_past)
+    return parted.drop("_place")
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cut_places, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
 
-    return (
-        rows.withColumns({"_place": place, "_is_cut": F.xxhash64(*keys).isin(cuts.groups)})
-        .withColumn("_part", F.when(F.col("_is_cut"), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0))
-        .drop("_place")
-    )
-
-
-def _choose_cuts(places: DataFrame) -> Row | None:
-    """The `number` of cuts, the hashes of their `groups` and their sorted places as JSON; None if there are none."""
+def _choose_cuts(places: DataFrame) -> list[Row]:
+    """The cuts in ascending order, each with the hash of its `group` and its `place_json`."""
     conf = places.sparkSession.conf
     min_part_rows = int(conf.get(MIN_PART_ROWS_SETTING, str(_DEFAULT_MIN_PART_ROWS)))
     parts = min(_PARTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
@@ -174,21 +173,14 @@ def _choose_cuts(places: DataFrame) -> Row | None:
     part_rows = max(min_part_rows, total_rows // parts)
     # A table that is no more than one task's share of parts is not worth sampling.
     if total_rows <= _PARTS_PER_SHUFFLE_PARTITION * part_rows:
-        return None
+        return []
 
     samples_per_part = min(_SAMPLES_PER_PART, part_rows)
-    cuts = (
-        places.sample(samples_per_part / part_rows, seed=0)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("place._group").orderBy("place")))
-        .where(F.col("rank") % samples_per_part == 0)
-        .agg(
-            F.count("*").alias("number"),
-            F.collect_set("place._group").alias("groups"),
-            F.to_json(F.sort_array(F.collect_list("place"))).alias("places_json"),
-        )
-        .first()
+    rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
+    ranked = places.sample(samples_per_part / part_rows, seed=0).select(
+        F.col("place._group").alias("group"), rank.alias("rank"), F.to_json("place").alias("place_json")
     )
-    return cuts if cuts.number else None
+    return sorted(ranked.where(F.col("rank") % samples_per_part == 0).collect())
 
 
 def _add_known(left: Column, right: Column) -> Column:
