@@ -24,6 +24,7 @@ from tickloom.operators.requests import no_data_message, request_status
 _BAR_VALUES = (*PRICE_KEYS, "volume", *ACTION_KEYS)
 # Requests that agree in these columns get the same answer.
 _QUESTION = ("symbol", "as_of", "period", "bar_interval")
+_SPAN = ("first_date", "last_date", "last_close")
 
 
 def history_documents(
@@ -44,22 +45,13 @@ def history_documents(
 def answer_history_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """For each history request its `status`, a summary of the bars it gets, and the history or error `document`.
 
-    Each distinct question is answered once, from one array of its symbol's bars, and the answer is then
-    handed to every request that asked it.
+    However popular a symbol is, it can be asked only one question per period, interval and day. Each such
+    question is answered once, and the answer is handed to every request that asked it.
     """
-    histories = bars.groupBy("symbol").agg(_bars_in_date_order().alias("history"))
     questions = requests.where("is_valid").select(*_QUESTION).distinct()
-    asked = compute_once(histories.join(questions, "symbol"), kept=_bars_of_period(F.col("history")))
-    latest = F.try_element_at("kept", F.lit(-1))
-    span = {"first_date": F.get("kept", 0)["bar_date"], "last_date": latest["bar_date"], "last_close": latest["close"]}
-    kept_bars = (
-        asked.withColumns(span)
-        .select(*_QUESTION, *span, F.posexplode("kept").alias("bar_index", "bar"))
-        .select("*", "bar.*")
-    )
+    records = roll_up(_bars_asked_for(questions, bars), [*_QUESTION, *_SPAN])
     document = _history_document(F.col("period"), F.col("bar_interval"), "bucket_start")
-    records = roll_up(kept_bars, [*_QUESTION, *span])
-    answers = records.groupBy(*_QUESTION, *span).agg(F.count("*").alias("record_count"), document)
+    answers = records.groupBy(*_QUESTION, *_SPAN).agg(F.count("*").alias("record_count"), document)
     complaint = F.when(F.col("is_valid"), no_data_message()).otherwise(
         F.format_string("Unsupported period '%s' or interval '%s'", "period", "bar_interval")
     )
@@ -68,7 +60,7 @@ def answer_history_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         "symbol",
         request_status(F.isnotnull("record_count")),
         F.zeroifnull("record_count").alias("record_count"),
-        *span,
+        *_SPAN,
         F.coalesce("document", to_document(_ticker(), complaint.alias("error"))).alias("document"),
     )
 
@@ -126,14 +118,26 @@ def _bars_in_date_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("bar_date", *_BAR_VALUES)))
 
 
-def _bars_of_period(history: Column) -> Column:
-    """The part of a date-ordered array of bars that the row's `period` and `as_of` ask for."""
-    period, as_of = F.col("period"), F.col("as_of")
-    cutoff = period_cutoff(period, as_of)
-    dates = history["bar_date"]
-    end = F.array_size(F.filter(dates, lambda day: day <= as_of))
-    start = F.greatest(F.array_size(F.filter(dates, lambda day: day <= cutoff)), end - period_bar_limit(period))
-    return F.slice(history, start + 1, end - start)
+def _bars_asked_for(questions: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per question and bar of its period, with the bar's `bar_index` and the span of all those bars.
+
+    A question is joined to one array of its symbol's bars and takes a slice, so it meets no bar outside it.
+    """
+    histories = bars.groupBy("symbol").agg(_bars_in_date_order().alias("history"))
+    asked = histories.join(questions.withColumn("cutoff", period_cutoff(F.col("period"), F.col("as_of"))), "symbol")
+
+    def bars_up_to(limit: str) -> Column:
+        return F.array_size(F.filter("history.bar_date", lambda day: day <= F.col(limit)))
+
+    end = F.col("end")
+    start = F.greatest("before_period", end - period_bar_limit(F.col("period")))
+    first, last = F.get("history", start), F.get("history", end - 1)
+    return (
+        compute_once(asked, before_period=bars_up_to("cutoff"), end=bars_up_to("as_of"))
+        .withColumns(dict(zip(_SPAN, [first["bar_date"], last["bar_date"], last["close"]], strict=True)))
+        .select(*_QUESTION, *_SPAN, F.posexplode(F.slice("history", start + 1, end - start)).alias("bar_index", "bar"))
+        .select("*", "bar.*")
+    )
 
 
 def _history_document(period: Column, interval: Column, date_column: str) -> Column:

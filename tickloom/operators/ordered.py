@@ -87,9 +87,7 @@ def with_running(
     )
 
 
-def equal_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, like: DataFrame | None = None
-) -> DataFrame:
+def equal_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """One row per maximal run of consecutive rows with an equal, non-null `value`.
 
     Besides the keys and the value, a run has its `length` and three structs of the order columns: its
@@ -98,7 +96,7 @@ def equal_runs(
     columns = [*keys, value, "first", "last", "length", "next"]
     place = F.struct(*order)
     as_own_run = {"first": place, "last": place, "length": F.lit(1), "next": F.when(F.lit(False), place)}
-    parted = _cut_large_groups(rows, keys, order, like)
+    parted = _cut_large_groups(rows, keys, order)
     if parted is None:
         return _join_runs(rows.withColumns(as_own_run), keys, order, value).select(*columns)
 
@@ -139,7 +137,7 @@ def _join_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], value
 
 
 def _cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame | None:
     """Add `_part`, which rises with the order within a group, and `_is_cut`; None if no group needs a cut."""
     types = dict(rows.dtypes)

@@ -11,6 +11,7 @@ from tickloom.operators.ordered import equal_runs, sum_before, with_running
 from tickloom.operators.relational import compute_once, latest_per_key, lookup
 from tickloom.operators.requests import no_data_message, with_best_known
 from tickloom.operators.validation import accepted
+from tickloom.session import checkpointed
 
 # Profile columns and the vendor's JSON keys for them.
 TEXT_KEYS = {
@@ -76,9 +77,9 @@ def profile_history(responses: DataFrame) -> DataFrame:
     """
     order = ["fetched_at", "response_id"]
     facts = F.struct("name", "sector", "industry", "country").alias("facts")
-    lookups = company_profiles(responses).select("symbol", *order, facts)
-    versions = equal_runs(lookups, ["symbol"], order, "facts", like=responses).select("*", "first.*")
-    return with_running(versions, ["symbol"], order, like=responses, earlier=sum_before(F.lit(1))).select(
+    lookups = checkpointed(company_profiles(responses).select("symbol", *order, facts))
+    versions = equal_runs(lookups, ["symbol"], order, "facts").select("*", "first.*")
+    return with_running(versions, ["symbol"], order, like=lookups, earlier=sum_before(F.lit(1))).select(
         "symbol",
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version"),
         "facts.*",

@@ -107,10 +107,10 @@ def _stretch_totals(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
     placed = _of_searched_symbols(ticks, bounds).withColumns(
         {"at": F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME)), "is_ticks": F.lit(True)}
     )
-    events = placed.unionByName(bounds.select("symbol", "at", "is_ticks").distinct(), allowMissingColumns=True)
+    events = placed.unionByName(bounds, allowMissingColumns=True)
     last_bound = max_before(F.when(~F.col("is_ticks"), F.col("at")))
     return (
-        with_running(events, ["symbol"], ["at", "is_ticks", "tick_id"], stretch=last_bound)
+        with_running(events, ["symbol"], ["at", "is_ticks", "tick_id", "lookup_id"], stretch=last_bound)
         .where(F.col("is_ticks") & F.isnotnull("stretch"))
         .groupBy("symbol", "source", F.col("stretch").alias("at"), "is_ticks")
         .agg(

@@ -70,3 +70,11 @@ class Folder:
             # Another job may have created it meanwhile.
             if not self.exists(name):
                 raise
+
+
+def row_group_count(spark: SparkSession, uri: str) -> int:
+    """How many row groups a Parquet file has, which is how many tasks can share it."""
+    packages = spark._jvm.org.apache
+    path = packages.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    footer = packages.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    return footer.getBlocks().size()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import configure
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, row_group_count
 
 SCHEMAS = {
     "tick_messages": "message_id bigint, topic string, msg_key string, msg_value string, received_at timestamp",
@@ -60,8 +60,12 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 
 def _spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Share out a load that landed as a few files, whose row groups one task each would otherwise have to parse."""
+    """Share out a load that landed as a few row groups, each of which one task would otherwise have to parse."""
+    spark = responses.sparkSession
     stored_bytes = responses._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    tasks = min(stored_bytes // _BYTES_PER_PARSING_TASK, responses.sparkSession.sparkContext.defaultParallelism)
-    is_cramped = stored_bytes <= _MAX_BYTES_TO_SPREAD and tasks > 2 * len(responses.inputFiles())
-    return responses.repartition(tasks) if is_cramped else responses
+    tasks = min(stored_bytes // _BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
+    if tasks < 2 or stored_bytes > _MAX_BYTES_TO_SPREAD:
+        return responses
+    files = responses.inputFiles()
+    row_groups = len(files) * row_group_count(spark, files[0])
+    return responses.repartition(tasks) if tasks > 2 * row_groups else responses

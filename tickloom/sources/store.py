@@ -75,6 +75,7 @@ class ParquetTable:
     def _live_loads(self, before: str | None = None) -> list[Load]:
         """The last compaction and all loads since, oldest first."""
         newest_first = self._loads.committed()
+        # Searching for `before` also moves the iterator past it, to the loads that preceded it.
         if before is not None and not any(load.name == before for load in newest_first):
             raise ValueError(f"{self.spec.name} has no load named {before!r}")
         live = []
