@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_finite
+from tickloom.functions.tokens import meaning_of
 
 NOT_AVAILABLE = "N/A"
 
@@ -32,9 +33,7 @@ def settled_cents(value: Column) -> Column:
 
 def money(value: Column, currency: Column) -> Column:
     """An amount with its currency sign and thousands commas, such as `-$1,204.50`."""
-    prefix = F.coalesce(
-        *(F.when(currency == code, sign) for code, sign in CURRENCY_SIGNS.items()), F.concat(currency, F.lit(" "))
-    )
+    prefix = F.coalesce(meaning_of(currency, CURRENCY_SIGNS), F.concat(currency, F.lit(" ")))
     size = F.abs(value)
     # The cast rounds as format_string does, half up from the shortest decimal form, and is much faster.
     digits = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom import market
+from tickloom.functions.tokens import meaning_of
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
@@ -36,14 +37,9 @@ def poll_seconds(is_index: Column) -> Column:
 
 def period_cutoff(period: Column, as_of: Column) -> Column:
     """The last date before a calendar period that ends on `as_of`; null for periods of another kind."""
-    return F.add_months(as_of, -translate(period, market.PERIOD_MONTHS))
+    return F.add_months(as_of, -meaning_of(period, market.PERIOD_MONTHS))
 
 
 def period_bar_limit(period: Column) -> Column:
     """How many of a symbol's latest bars a short period keeps; null for periods of another kind."""
-    return translate(period, market.PERIOD_BARS)
-
-
-def translate(token: Column, meanings: dict[str, object]) -> Column:
-    """What the dictionary holds for the token, or null."""
-    return F.coalesce(*(F.when(token == key, value) for key, value in meanings.items()))
+    return meaning_of(period, market.PERIOD_BARS)

@@ -15,9 +15,10 @@ from tickloom.operators.relational import lookup
 
 def history_report(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per bar: its date, prices in the company's currency, move and volume. Unknown numbers give no text."""
-    currency = display.text_or(F.col("currency"), DEFAULT_CURRENCY)
+    currency = F.col("currency")
     amount = display.money(F.col("abs_change"), currency)
-    return lookup(bar_changes(bars), profiles.select("symbol", "currency"), ["symbol"]).select(
+    priced = lookup(bar_changes(bars), profiles.select("symbol", "currency"), ["symbol"])
+    return priced.withColumn("currency", display.text_or(currency, DEFAULT_CURRENCY)).select(
         "symbol",
         "bar_date",
         F.date_format("bar_date", "MMM d, yyyy").alias("date_text"),

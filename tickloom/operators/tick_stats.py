@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_time
+from tickloom.functions.tokens import constant_map
 from tickloom.market import TICK_INTERVAL_MINUTES, require_known
 from tickloom.operators.ordered import max_before, with_running
 
@@ -81,7 +82,6 @@ def resample_ticks(
     """
     require_known("interval", intervals, TICK_INTERVAL_MINUTES)
     minutes = {interval: TICK_INTERVAL_MINUTES[interval] for interval in intervals}
-    lengths = F.create_map(*(F.lit(item) for pair in minutes.items() for item in pair))
     offset = timedelta(minutes=offset_minutes)
     local_day = floor_time(F.from_utc_timestamp("ts", zone) - offset, SECONDS_PER_DAY) + offset
     # A day can be longer than 24 hours when the clocks go back.
@@ -94,7 +94,7 @@ def resample_ticks(
         # No bucket spans two days, so the finest bars are shuffled once by day and not once per interval.
         .withColumn("day", F.to_utc_timestamp(local_day, zone))
         .repartition("symbol", "day")
-        .select("*", F.explode(lengths).alias("bar_interval", "minutes"))
+        .select("*", F.explode(constant_map(minutes)).alias("bar_interval", "minutes"))
         .groupBy("bar_interval", "symbol", "day", bucket_start.alias("bucket_start"))
         .agg(
             F.min_by("open", "ts").alias("open"),
