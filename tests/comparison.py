@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tickloom.plans.sql import statement
 from tickloom.sources.inputs import SCHEMAS
@@ -23,11 +22,11 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, data_dir: str | Path, name: str) -> None:
+def assert_matches_statement(result: pa.Table, data_dir: str | Path, name: str) -> None:
     """The result has the columns, types and rows of the named statement, which must give some."""
     expected = run_sql(data_dir, statement(name))
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result, expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -10,7 +10,6 @@ from pathlib import Path
 import pytest
 
 from tickloom import build_session
-from tickloom.operators.ordered import MIN_PART_ROWS_SETTING
 from tickloom.sources.store import Store
 from tickloom.sources.topics import FolderBroker
 
@@ -57,12 +56,6 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def small_parts(set_conf):
-    """Treat even a few rows of one key as a hot group, so that tests take the paths meant for large data."""
-    set_conf(MIN_PART_ROWS_SETTING, "3")
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -121,7 +121,7 @@ def test_a_requested_history_equals_the_export_of_that_period_and_interval(spark
 def test_forecast_documents_lead_up_to_their_final_prediction(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     answers = service.forecast_documents(spark, data_dir)
-    assert_matches_statement(answers.drop("document"), data_dir, "forecast_answers")
+    assert_matches_statement(answers.drop("document").toArrow(), data_dir, "forecast_answers")
     for answer in answers.collect():
         assert (answer.document is not None) == (answer.status == "ok")
         if answer.document:

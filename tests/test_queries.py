@@ -1,11 +1,16 @@
 """Every ready-made query against its SQL statement, on sample data, on awkward data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import AwkwardTables
 from tests.builders import arrow_table, physical_plan
 from tests.comparison import assert_matches_statement
+from tickloom.operators.ordered import MIN_PART_ROWS_SETTING
 from tickloom.plans.catalog import all_queries
 from tickloom.plans.sql import has_statement
 from tickloom.sources.inputs import SCHEMAS
@@ -15,41 +20,72 @@ STATED = [name for name in QUERIES if has_statement(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+class Outcome(NamedTuple):
+    data_dir: str
+    plan: str
+    rows: pa.Table
+
+
+def run_selected(request, spark, folder):
+    """Start the queries of all selected tests that use the calling fixture. Small jobs mostly wait, so they overlap."""
+
+    def run(name):
+        result = QUERIES[name](spark, str(folder))
+        return Outcome(str(folder), physical_plan(result), result.toArrow())
+
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in QUERIES if name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_root):
+    yield from run_selected(request, spark, data_root / "sf0.01")
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
+def on_awkward_data(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     AwkwardTables(seed=1).write(folder)
-    return str(folder)
+    # Even a few rows of one key count as a hot group here, so the queries take the paths meant for large data.
+    session = spark.newSession()
+    session.conf.set(MIN_PART_ROWS_SETTING, "3")
+    yield from run_selected(request, session, folder)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def on_no_data(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(arrow_table(name, []), folder / f"{name}.parquet" / "part.parquet")
-    return str(folder)
+    yield from run_selected(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    assert_matches_statement(result, data_dir, name)
+def test_query_matches_its_statement_on_sample_data(on_samples, name):
+    outcome = on_samples[name].result()
+    assert_matches_statement(outcome.rows, outcome.data_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_returned_plan_has_no_cross_join_or_row_by_row_python(on_samples, name):
+    plan = on_samples[name].result().plan
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.usefixtures("small_parts")
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_awkward_data_with_hot_groups_split(spark, awkward_dir, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+def test_query_matches_its_statement_on_awkward_data_with_hot_groups_split(on_awkward_data, name):
+    outcome = on_awkward_data[name].result()
+    assert_matches_statement(outcome.rows, outcome.data_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_query_without_a_statement_survives_awkward_data(spark, awkward_dir, name):
-    assert QUERIES[name](spark, awkward_dir).toArrow().num_rows > 0
+def test_query_without_a_statement_survives_awkward_data(on_awkward_data, name):
+    assert on_awkward_data[name].result().rows.num_rows > 0
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "store_setup_job"])
-def test_query_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_returns_nothing_for_empty_tables(on_no_data, name):
+    assert on_no_data[name].result().rows.num_rows == 0

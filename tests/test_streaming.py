@@ -96,7 +96,8 @@ def test_batches_stops_and_compactions_do_not_change_the_result(spark, store, la
     store.compact()
     landing.land(messages[500:])
     landing.catch_up(job)
-    assert_matches_statement(read_result(store) if read_result else stored_rows(store, spec), awkward_dir, name)
+    result = read_result(store) if read_result else stored_rows(store, spec)
+    assert_matches_statement(result.toArrow(), awkward_dir, name)
 
 
 def test_the_consumer_writes_nothing_for_an_empty_batch_and_quarantines_bad_messages(store, landing, tmp_path):
