@@ -10,14 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import AS_OF, Stopped, arrow_table, at, frame, rows_of, stopping_at, tick_json
+from tests.comparison import assert_matches_statement
 from tickloom.jobs import bar_loads, exports, ingestion, profile_loads, quoting, tick_store
 from tickloom.market import ALPHA_VANTAGE, BACKFILL_TOPIC, LIVE_TOPIC, YAHOO_FINANCE
 from tickloom.operators.bars import current_bars
 from tickloom.operators.messages import readable_ticks
+from tickloom.operators.ordered import MIN_PART_ROWS_SETTING
 from tickloom.operators.profiles import current_profiles
+from tickloom.operators.tick_search import bulk_tick_lookups
+from tickloom.operators.tick_stats import daily_vwap, resample_ticks
 from tickloom.plans.context import read_bars
 from tickloom.sources import tables
-from tickloom.sources.inputs import stream_table
+from tickloom.sources.inputs import read_table, stream_table
 
 
 def quote(response_id, symbol, price, run_id=1):
@@ -126,6 +130,7 @@ def test_daily_loads_go_on_after_a_stop_even_when_more_days_have_landed(spark, s
         bar_loads.load_daily_bars(fetched, store, through=date(2024, 3, 2))
     for _ in range(2):
         bar_loads.load_daily_bars(fetched, store)
+        store.compact()
     assert rows_of(bar_loads.bar_load_report(store)) == [
         (date(2024, 3, 1), 1, 0, 1, 0, 1),
         (date(2024, 3, 2), 1, 1, 1, 1, 2),
@@ -190,6 +195,25 @@ def test_a_refresh_counts_no_message_twice_and_writes_only_changed_hours(spark,
     ]
 
 
+def test_operators_give_the_same_answers_on_the_stores_own_tick_log(spark, store, data_root, set_conf):
+    set_conf(MIN_PART_ROWS_SETTING, "3")
+    data_dir = str(data_root / "sf0.001")
+    tick_store.append_ticks(read_table(spark, data_dir, "stored_ticks"), store, "day")
+    logged, lookups = tick_store.logged_ticks(store), read_table(spark, data_dir, "tick_lookups")
+    assert_matches_statement(daily_vwap(logged).toArrow(), data_dir, "daily_vwap")
+    assert_matches_statement(resample_ticks(logged).toArrow(), data_dir, "resample_ticks")
+    assert_matches_statement(bulk_tick_lookups(lookups, logged).toArrow(), data_dir, "bulk_tick_lookups")
+
+
+def test_the_later_load_gives_the_current_bar_of_the_stores_own_bar_log(spark, store, fetched):
+    bar_loads.load_daily_bars(fetched, store)
+    record = {"Date": "2024-03-29", "Open": 1, "High": 1, "Low": 1, "Close": 99, "Volume": 1}
+    document = (0, "AAA", at("10:00"), json.dumps({"data": [record]}))
+    bar_loads.load_history(frame(spark, "history_payloads", [document]), store, "day")
+    current = current_bars(bar_loads.logged_bars(store))
+    assert rows_of(current, "symbol", "close") == [("AAA", 10), ("AAA", 99), ("BBB", 5)]
+
+
 def test_every_history_request_gets_a_document_or_an_error(spark, fetched, tmp_path):
     asks = [(1, "AAA", None), (2, "AAA", None), (3, "NOPE", None), (4, "AAA", "2wk")]
     noon = at("2024-03-29 12:00")

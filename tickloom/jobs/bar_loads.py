@@ -17,7 +17,7 @@ from tickloom.operators.validation import BAR, accepted, rejected, validate_rows
 from tickloom.session import checkpointed, run_together
 from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
-from tickloom.sources.tables import BAR_LOADS, BAR_LOG, BARS, traced
+from tickloom.sources.tables import BAR_LOADS, BAR_LOG, BARS, ORIGIN, traced
 
 _DAILY = "daily."
 
@@ -56,7 +56,8 @@ def load_daily_bars(fetched_bars: DataFrame, store: Store, through: date | None
     """
     ledger, keyed = store.in_folder(BAR_LOADS), store.in_folder(BARS)
     bars = validate_rows(traced(fetched_bars, "bar_id"), BAR).withColumn("load_date", F.col("fetched_at").cast("date"))
-    *_, previous_end, last_end = None, None, *(date.fromisoformat(n.removeprefix(_DAILY)) for n in ledger.load_names())
+    ends = (date.fromisoformat(name.removeprefix(_DAILY)) for name in ledger.load_names())
+    last_end, previous_end = next(ends, None), next(ends, None)
     if last_end is not None and not keyed.has(f"{_DAILY}{last_end}"):
         _apply_days(_days(bars, previous_end, last_end), store, f"{_DAILY}{last_end}")
 
@@ -74,6 +75,12 @@ def bar_load_report(store: Store) -> DataFrame:
     return store[BAR_LOADS].read().drop("load_name").withColumn("total_keys", F.sum("inserted_keys").over(so_far))
 
 
+def logged_bars(store: Store) -> DataFrame:
+    """The bar log in the shape that the bar operators take, with a `bar_id` that sorts in the order of writing."""
+    order = {"bar_id": F.struct("created_at", *ORIGIN), "fetched_at": F.col("created_at")}
+    return store[BAR_LOG].read().withColumns(order)
+
+
 def _days(bars: DataFrame, after: date | None, through: date | None) -> DataFrame:
     later = bars if after is None else bars.where(F.col("load_date") > after)
     return later if through is None else later.where(F.col("load_date") <= through)

@@ -12,7 +12,7 @@ from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats, merge_hourly,
 from tickloom.operators.validation import TICK_KEY, WHOLE_TICK, accepted, validate_rows
 from tickloom.session import cached, run_together
 from tickloom.sources.store import Store
-from tickloom.sources.tables import HOURLY_STATS, TICK_LOG, TICKS, TableSpec, traced
+from tickloom.sources.tables import HOURLY_STATS, ORIGIN, TICK_LOG, TICKS, TableSpec, traced
 from tickloom.sources.topics import Broker
 
 
@@ -21,6 +21,11 @@ def append_ticks(ticks: DataFrame, store: Store, load: str) -> None:
     store[TICK_LOG].write(load, traced(ticks, "tick_id"))
 
 
+def logged_ticks(store: Store) -> DataFrame:
+    """The tick log in the shape that the tick operators take, with a `tick_id` that sorts in order of arrival."""
+    return store[TICK_LOG].read().withColumn("tick_id", F.struct(*ORIGIN))
+
+
 def upsert_ticks(ticks: DataFrame, store: Store, load: str) -> None:
     """Bring the keyed table up to the last write of each tick in a log. Ticks without a whole key are quarantined."""
     checked = validate_rows(traced(ticks, "tick_id"), TICK_KEY)

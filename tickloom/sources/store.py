@@ -7,7 +7,7 @@ loads into one, so that readers have less to list and merge.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict
 from functools import reduce
 
@@ -42,9 +42,9 @@ class ParquetTable:
         """Declare the table, unless it exists."""
         self._loads.folder.create_text(_DESCRIPTION, json.dumps(asdict(self.spec), indent=2))
 
-    def load_names(self) -> list[str]:
-        """The names of all committed loads, oldest first."""
-        return [load.name for load in self._loads.committed()][::-1]
+    def load_names(self) -> Iterator[str]:
+        """The names under which jobs have committed loads, newest first."""
+        return (load.name for load in self._loads.committed() if not load.name.startswith(_COMPACTED))
 
     def has(self, load: str) -> bool:
         """Whether that load is committed."""
