@@ -64,6 +64,9 @@ def intraday_points():
     for n in range(150):
         grid = [(draw.randrange(5) * 900, draw.randrange(4) * 1.0) for _ in range(n % 25)]
         days[f"GRID{n}"] = [(0, 1.0), (900, 2.0), *grid]
+    for n in range(60):
+        seconds = [32_400, 32_700] + [32_400 + draw.randrange(8) * 300 + draw.choice([0, 0.001]) for _ in range(11)]
+        days[f"HUGE{n}"] = [(s, 1e13 if draw.random() < 0.4 else round(20 + s / 30_000, 4)) for s in seconds]
     return days
 
 
@@ -81,7 +84,8 @@ def test_the_robust_line_is_as_good_as_the_best_line_through_two_ticks(spark, ma
         slopes = (y[second] - y[first]) / (x[second] - x[first])
         least = np.abs(y - y[first, None] - slopes[:, None] * (x - x[first, None])).mean(axis=1).min()
         assert line.tick_count == len(x)
-        assert line.mean_abs_error == pytest.approx(np.abs(y - line.intercept - line.slope * x).mean(), abs=1e-9)
+        recomputed = np.abs(y - line.intercept - line.slope * x).mean()
+        assert line.mean_abs_error == pytest.approx(recomputed, rel=1e-13, abs=1e-9)
         assert line.mean_abs_error <= least * 1.001 + 1e-6
 
 

@@ -32,6 +32,8 @@ _RELATIVE_GAP = 5e-4
 _ABSOLUTE_GAP = 5e-7
 _TIME_SLICES = 64
 _MAX_PASSES = 60
+# A residual below this share of the numbers that it comes from is floating-point noise.
+_NOISE = 2e-15
 
 
 def robust_intraday_trend(ticks: DataFrame, max_task_ticks: int = 100_000) -> DataFrame:
@@ -125,29 +127,33 @@ def _best_line(cells: Column) -> Column:
 
 
 def _least_absolute_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
-    """Slope, intercept and mean error of a best line, by turning the line about one of its points at a time."""
+    """Slope, intercept and mean error of a best line, by turning the line about one of its points at a time.
+
+    It ends when no turn can gain. Comparing errors would end it early, since huge misprints hide small gains.
+    """
     order = np.lexsort((y, x))
     x, y, weight = x[order], y[order], weight[order]
-    pivot, best = _weighted_median_at(y, weight), (0.0, 0.0, np.inf)
+    pivot, is_untried = _weighted_median_at(y, weight), np.ones(len(x), bool)
     while True:
+        is_untried[pivot] = False
         dx, dy = x - x[pivot], y - y[pivot]
         slopes = np.divide(dy, dx, out=np.zeros_like(dy), where=dx != 0)
         slope = slopes[_weighted_median_at(slopes, weight * np.abs(dx))]
         residuals = dy - slope * dx
-        error = np.average(np.abs(residuals), weights=weight)
-        if not error < best[2]:
-            return best
-        best = (slope, y[pivot] - slope * x[pivot], error)
-        pivot = _loosest_point(dx, residuals, weight, np.abs(residuals) <= 1e-12 * (np.abs(y) + np.abs(dy)))
+        on_line = np.abs(residuals) <= _NOISE * (np.abs(y) + np.abs(dy) + np.abs(slope * x))
+        gains = _gains_of_turning(dx, residuals, weight, on_line) * is_untried[on_line]
+        if not gains.max() > 0:
+            return slope, y[pivot] - slope * x[pivot], np.average(np.abs(residuals), weights=weight)
+        pivot = np.flatnonzero(on_line)[gains.argmax()]
 
 
-def _loosest_point(x: np.ndarray, residuals: np.ndarray, weight: np.ndarray, on_line: np.ndarray) -> int:
-    """The point on the line about which a turn gains most: the others' pull, less what the line's own points lose."""
+def _gains_of_turning(x: np.ndarray, residuals: np.ndarray, weight: np.ndarray, on_line: np.ndarray) -> np.ndarray:
+    """For each point on the line, what a turn about it gains: the others' pull, less what the line's points lose."""
     pull = np.where(on_line, 0, np.sign(residuals) * weight)
     held_x, held = x[on_line], weight[on_line]
     mass, moment = np.cumsum(held), np.cumsum(held * held_x)
     resistance = held_x * (2 * mass - mass[-1]) - (2 * moment - moment[-1])
-    return np.flatnonzero(on_line)[np.argmax(np.abs(pull @ x - pull.sum() * held_x) - resistance)]
+    return np.abs(pull @ x - pull.sum() * held_x) - resistance
 
 
 def _weighted_median_at(values: np.ndarray, weight: np.ndarray) -> int:
