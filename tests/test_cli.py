@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparison import run_sql
 from tickloom.cli import Commands, build_parser
+from tickloom.plans.catalog import all_queries
 from tickloom.plans.sql import statement
 from tickloom.sources import tables
 
@@ -59,6 +60,13 @@ def test_each_command_writes_its_output(run, tmp_path, line, folder):
     assert any(path.stat().st_size for path in (tmp_path / folder).rglob("part-*"))
 
 
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__.strip()}" in shown for name, query in all_queries().items())
+
+
 def test_a_query_takes_the_arguments_that_it_knows(run, spark, tmp_path):
     run("query fit_trend --data DATA --output OUT --as-of 2024-02-15")
     assert str(spark.read.parquet(str(tmp_path / "out")).agg({"last_date": "max"}).first()[0]) == "2024-02-15"

@@ -73,7 +73,7 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "stop when all waiting messages are handled"},
     "--horizon": {"help": "how late a tick may be, such as '7 days'; no limit by default"},
     "stream": {"choices": list(_STREAMS)},
-    "query": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "query": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of the names below"},
 }
 
 
@@ -255,6 +255,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in options.split():
             subparser.add_argument(option, **_OPTIONS[option])
+        if command is Commands.query:
+            subparser.formatter_class = argparse.RawDescriptionHelpFormatter
+            subparser.epilog = "\n".join(f"{query.__name__}\n    {query.__doc__}" for query in all_queries().values())
     return parser
 
 
