@@ -32,6 +32,7 @@ _RELATIVE_GAP = 5e-4
 _ABSOLUTE_GAP = 5e-7
 _TIME_SLICES = 64
 _MAX_PASSES = 60
+_MAX_BROADCAST_DAYS = 100_000
 # A residual below this share of the numbers that it comes from is floating-point noise.
 _NOISE = 2e-15
 
@@ -51,10 +52,15 @@ def robust_intraday_trend(ticks: DataFrame, max_task_ticks: int = 100_000) -> Da
     )
     if large_days.isEmpty():
         return _solve_in_tasks(points)
-    ordinary = lookup(points, large_days.select(*_DAY), _DAY, "left_anti")
+    ordinary = _join_days(points, large_days.select(*_DAY), "left_anti")
     return _solve_in_tasks(ordinary).unionByName(_solve_in_passes(points, large_days))
 
 
+def _join_days(points: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """Spark cannot size checkpointed days and would shuffle the points first, so the days are counted here."""
+    return lookup(points, F.broadcast(days) if days.count() <= _MAX_BROADCAST_DAYS else days, _DAY, how)
+
+
 def _solve_in_tasks(points: DataFrame) -> DataFrame:
     cell = F.struct("x", "y", F.lit(1.0).alias("weight"))
     return (
@@ -71,7 +77,7 @@ def _solve_in_tasks(points: DataFrame) -> DataFrame:
 def _solve_in_passes(points: DataFrame, large_days: DataFrame) -> DataFrame:
     flat_line = F.struct(F.lit(0.0), "mean", F.lit(0.0)).cast(_LINE)
     days = large_days.where(F.col("start") < F.col("end")).select(*_DAY_SPAN, F.array(flat_line).alias("lines"))
-    their_points = lookup(points, days.select(*_DAY), _DAY, "left_semi")
+    their_points = _join_days(points, days.select(*_DAY), "left_semi")
     weighted = checkpointed(their_points.groupBy(*_DAY, "x", "y").agg(F.count("*").alias("weight")))
     is_proven = F.col("mean_abs_error") <= F.col("next_line.error") * (1 + _RELATIVE_GAP) + _ABSOLUTE_GAP
     solved = []
@@ -97,7 +103,7 @@ def _assess_latest_lines(points: DataFrame, days: DataFrame) -> DataFrame:
 
     weight, distance = F.col("weight"), F.abs(residual(F.col("lines")[0]))
     cells = (
-        lookup(points, days, _DAY, "inner")
+        _join_days(points, days, "inner")
         .groupBy(
             *_DAY,
             F.floor((F.col("x") - F.col("start")) / (F.col("end") - F.col("start")) * _TIME_SLICES).alias("slice"),

@@ -2,6 +2,7 @@
 
 The model is a table of word counts. Subtracting a company's own words from it gives exactly the model
 trained without that company, so every labelled row gets a leave-one-out prediction from a single fit.
+Scoring meets each of a company's words with the sectors that use it, never with other companies.
 """
 
 from __future__ import annotations

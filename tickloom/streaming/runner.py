@@ -51,6 +51,7 @@ class StreamRun:
         The name is the same when a batch is replayed, and differs between checkpoints.
         """
         conf = configure(rows.sparkSession).conf
+        # Unless the session has chosen a state store, keep state on disk rather than on the executors' heaps.
         if conf.get(_STATE_STORE, None) is None:
             conf.set(_STATE_STORE, _ROCKSDB)
             conf.set(_ROCKSDB_CHANGELOG, "true")
