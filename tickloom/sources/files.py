@@ -54,14 +54,14 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, content: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all, unless it exists."""
         if self.exists(name):
             return
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._hadoop_path(self.child(draft)), False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:

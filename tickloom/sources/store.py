@@ -40,7 +40,7 @@ class ParquetTable:
 
     def create(self) -> None:
         """Declare the table, unless it exists."""
-        self._loads.folder.create_text(_DESCRIPTION, json.dumps(asdict(self.spec), indent=2))
+        self._loads.folder.create_file(_DESCRIPTION, json.dumps(asdict(self.spec), indent=2).encode())
 
     def load_names(self) -> Iterator[str]:
         """The names under which jobs have committed loads, newest first."""

@@ -76,7 +76,7 @@ class KafkaBroker:
         receipt = f"{topic}.{load}"
         if not self._receipts.exists(receipt):
             to_kafka_records(messages, topic).write.format("kafka").options(**self._options).mode("append").save()
-            self._receipts.create_text(receipt, "")
+            self._receipts.create_file(receipt, b"")
 
     def subscribe(self, topic: str) -> DataFrame:
         """The topic as a stream. A new checkpoint starts at the latest offsets unless the options say otherwise."""
