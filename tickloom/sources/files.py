@@ -22,6 +22,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def qualified_path(self) -> str:
+        """The folder's absolute path with its scheme, as it begins the paths in Spark's own listings."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def pattern(self, glob: str) -> str:
         """A glob for entries of this folder, whatever special characters its own path holds."""
         return re.sub(r"([][{}*?\\])", r"\\\1", self.path) + f"/{glob}"
