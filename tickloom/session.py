@@ -29,6 +29,7 @@ REQUIRED_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -77,6 +78,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write `rows` once to the shared folder as a table, and read them back.
+
+    Unlike a checkpoint, the table has true size statistics and can be read by column. The shuffle files behind it
+    are released at once, which iterative jobs depend on.
+    """
+    spark = rows.sparkSession
+    path, earlier = work_folder(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` and keep them on the executors while several actions read them. Lost blocks are recomputed."""
