@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.curriculum import training_order
-from tickloom.llm.frames import stored
 from tickloom.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from tickloom.llm.queries import quality_cut, read_corpus_table, source_mix, training_pieces
-from tickloom.session import configure
+from tickloom.session import configure, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
