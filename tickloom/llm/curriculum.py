@@ -101,8 +101,8 @@ def _demands(totals: DataFrame, schedules: Mapping[Source, Schedule], share: flo
 
 
 def _whole_run(schedule: Schedule) -> Schedule:
-    times, weights = zip(*schedule, strict=True)
-    if list(times) != sorted(times) or times[0] < 0 or times[-1] > 1 or not all(0 <= w < math.inf for w in weights):
+    times, weights = [0, *(time for time, _ in schedule), 1], [weight for _, weight in schedule]
+    if times != sorted(times) or not weights or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError(f"a schedule needs ascending times from 0 to 1 and weights from 0, not {schedule}")
     return [(0.0, weights[0]), *schedule, (1.0, weights[-1])]
 

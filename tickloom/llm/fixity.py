@@ -28,8 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.batches import Batches, map_batches, shuffle_partitions
-from tickloom.llm.frames import stored
 from tickloom.llm.warc import Span, read_spans
+from tickloom.session import stored
 from tickloom.sources.files import Folder
 
 FILE_HEIGHT, ROOT_HEIGHT = 3, 5

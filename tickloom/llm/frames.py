@@ -6,29 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import shuffle_partitions
-from tickloom.session import work_folder
+from tickloom.session import stored
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_ROWS = 250_000
 _RANGES_PER_PARTITION = 8
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows once to the shared folder and read them back.
-
-    This cuts their lineage and survives lost executors. Unlike a checkpoint, the table has true size statistics
-    and can be read by column. The shuffle files behind it are released at once, which iterative jobs depend on.
-    """
-    spark = rows.sparkSession
-    path, earlier = work_folder(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark a stored table of short, fixed-width rows for broadcasting if it counts few enough; else it is shuffled."""
     return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows

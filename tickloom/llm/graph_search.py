@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, cut_lists, edges_of, flat_lists, map_batches, ship_package
-from tickloom.llm.frames import stored
 from tickloom.llm.neighbour_graph import NeighbourGraph, block_count, block_of, count_and_width, rows_of, usable_by_id
 from tickloom.llm.vectors import padded_rows, vector_matrix
 from tickloom.operators.relational import lookup
+from tickloom.session import stored
 
 _ENTRY_POINTS = 16
 _FOUND = "query_id long, vec_id long, score double"

@@ -27,10 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, cut_lists, map_batches, map_groups, run_edges, text_slices
-from tickloom.llm.frames import broadcast_if_few, stored, text_fingerprint
+from tickloom.llm.frames import broadcast_if_few, text_fingerprint
 from tickloom.llm.links import LINK_SUMMARY, summarise_links, with_components
 from tickloom.llm.words import ngram_hashes, scramble, split_words
 from tickloom.operators.relational import lookup
+from tickloom.session import stored
 
 # Few enough that the n-grams of a slice stay in the processor's cache while all hash functions pass over them.
 _SLICE_BYTES = 512 << 10

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import stored
 from tickloom.operators.components import connected_components
+from tickloom.session import stored
 
 LINK_SUMMARY = "node long, neighbour long, partners long"
 

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import cut_lists, flat_lists, owners, places, run_edges, ship_package
-from tickloom.llm.frames import stored
 from tickloom.llm.vectors import is_usable, padded_rows, vector_matrix
 from tickloom.operators.relational import lookup
+from tickloom.session import stored
 
 # The most vector components that one task is sent.
 TASK_COMPONENTS = 24 << 20

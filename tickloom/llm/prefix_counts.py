@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
@@ -45,10 +45,21 @@ def prefix_token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     The tokenizer must be a byte-level BPE. A special string in a text is one token once it is complete. A null
     text counts as empty and has no entries. Rows are independent, so ids may be null or repeat.
     """
-    count = partial(_count_batches, tokenizer_file=tokenizer_file)
+
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches, SLICE_BYTES // 2):
+            yield batch.append_column("prefix_tokens", count_prefixes(batch["text"], tokenizer_file))
+
     return map_batches(id_and_text(documents), count, "doc_id long, text string, prefix_tokens array<int>")
 
 
+def count_prefixes(texts: pa.Array, tokenizer_file: str) -> pa.ListArray:
+    """For each text, the token counts of its prefixes of one character and more."""
+    steps, edges = _count_steps(tokenizer_file).apply(texts)
+    running = np.cumsum(np.insert(steps, 0, 0), dtype=np.int32)
+    return cut_lists(running[1:] - np.repeat(running[edges[:-1]], np.diff(edges)), edges)
+
+
 def total_tokens(prefix_tokens: Column) -> Column:
     """The number of tokens of the whole text."""
     return F.coalesce(F.try_element_at(prefix_tokens, F.lit(-1)), F.lit(0)).cast("long")
@@ -165,11 +176,3 @@ def _count_steps(tokenizer_file: str) -> ChunkMemory:
         return [array("i", map(sub, counts, [0, *counts])).tobytes() for counts in map(counter.counts, chunks)]
 
     return ChunkMemory(safe_cuts(settings), steps)
-
-
-def _count_batches(batches: Batches, tokenizer_file: str) -> Batches:
-    for batch in text_slices(batches, SLICE_BYTES // 2):
-        steps, edges = _count_steps(tokenizer_file).apply(batch["text"])
-        running = np.cumsum(np.insert(steps, 0, 0), dtype=np.int32)
-        counts = running[1:] - np.repeat(running[edges[:-1]], np.diff(edges))
-        yield batch.append_column("prefix_tokens", cut_lists(pa.array(counts), edges))

@@ -28,8 +28,8 @@ from tickloom.llm.batches import (
     spans_by_size,
     text_slices,
 )
-from tickloom.llm.frames import stored
 from tickloom.llm.text_features import FEATURE_COUNT, text_features
+from tickloom.session import stored
 
 # The most preference pairs that a ranker is fitted on. It bounds the memory of the fit to about 100 MB.
 MAX_PAIRS = 10_000

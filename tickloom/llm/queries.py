@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import Batches, flat_lists, map_batches
 from tickloom.llm.curriculum import Schedule, Source, plan_curriculum
 from tickloom.llm.encoding import tokenizer_path
-from tickloom.llm.frames import stored, text_fingerprint
+from tickloom.llm.frames import text_fingerprint
 from tickloom.llm.graph_search import search_graph
 from tickloom.llm.jaccard_join import jaccard_classes
 from tickloom.llm.neighbour_graph import build_neighbour_graph
@@ -26,7 +26,7 @@ from tickloom.llm.quality import QualityCut, learn_quality_cut
 from tickloom.llm.sharding import byte_size, group_links, shard_documents
 from tickloom.llm.token_files import read_token_files, write_token_files
 from tickloom.llm.vector_dedup import cosine_components
-from tickloom.session import configure, work_folder
+from tickloom.session import configure, stored, work_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 KEEP_FROM_SCORE = 0.3

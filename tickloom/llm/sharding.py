@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import broadcast_if_few, hash_range, range_totals, stored, with_total_before
+from tickloom.llm.frames import broadcast_if_few, hash_range, range_totals, with_total_before
 from tickloom.operators.relational import lookup
+from tickloom.session import stored
 
 MAX_SHARDS = 512
 

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, cut_lists, map_batches, map_groups
-from tickloom.llm.frames import broadcast_if_few, stored
+from tickloom.llm.frames import broadcast_if_few
 from tickloom.llm.links import LINK_SUMMARY, summarise_links, with_components
 from tickloom.llm.vectors import is_usable, vector_matrix
 from tickloom.operators.relational import lookup
+from tickloom.session import stored
 
 # With buckets of about this many unrelated vectors, comparing them costs as much as moving them.
 _USUAL_BUCKET = 128
