@@ -4,10 +4,14 @@ import json
 import random
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import at, frame, rows_of, tick_json
 from tickloom.market import ALPHA_VANTAGE, LIVE_TOPIC, YAHOO_FINANCE
 from tickloom.operators import feeds
+from tickloom.operators.bars import bars_from_records
 from tickloom.operators.messages import TICK_COLUMNS, decode_ticks, encode_ticks
+from tickloom.operators.profiles import parse_lookups
 from tickloom.operators.validation import accepted, rejected
 
 FETCHED = at("15:00")
@@ -137,3 +141,14 @@ def test_decoding_an_encoded_tick_gives_it_back_to_the_second(spark):
         (symbol, float(price), volume, ts.replace(microsecond=0), source, None)
         for _, symbol, price, volume, ts, source in ticks
     ]
+
+
+@pytest.mark.parametrize("shape", ['%s,"x":1', '%s},{"y":2', '0,"body":%s', "%s,0"])
+def test_every_parser_rejects_an_object_that_is_only_part_of_its_text(spark, shape):
+    history = frame(spark, "history_payloads", [(1, "AAA", FETCHED, shape % '{"data":[{"Date":"2024-01-02"}]}')])
+    lookups = frame(spark, "company_responses", [(1, "AAA", FETCHED, shape % '{"shortName":"X"}')])
+    responses = live(spark, ALPHA_VANTAGE, shape % json.dumps(GOOD_QUOTE))
+    for parsed in (bars_from_records(history), parse_lookups(lookups), feeds.live_entries(responses)):
+        assert rows_of(parsed, "reason") == [("malformed",)]
+    assert rows_of(feeds.classify_responses(responses), "status") == [("malformed",)]
+    assert decoded(spark, [shape % tick_json("AAA", 1, 1, "2024-01-02T10:00")]) == [(None,) * 5 + ("malformed",)]

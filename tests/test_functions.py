@@ -30,6 +30,7 @@ def field(reader, leaf):
 def test_only_a_single_json_object_parses(check):
     # Corrupted bodies, made up for the test.
     broken = [None, "", "null", "[{}]", '"a"', '{"a":1', "{'a':1}", '{"a":NaN}', "{} x", "{}{}", "{},{}", "{}}", "{}]"]
+    broken += ['{},"x":1', '{}},{"y":2', '0,"body":{}', '{},{"_end":"guess"}]', "{}] "]
     expected = dict.fromkeys(broken, False) | dict.fromkeys(["{}", ' {\n"b": [1]} '], True)
     check(lambda body: payloads.parse_object(body, "a string").isNotNull(), "string", expected)
 

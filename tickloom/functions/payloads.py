@@ -6,6 +6,8 @@ wrong kind becomes null on its own, so one bad element never costs its neighbour
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ ANY = "variant"
 
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
 _LIMIT = 1e18
+# No body can guess this, and so none can pass a value of its own off as the end of the wrapper.
+_END_MARK = secrets.token_hex(8)
 # Eighteen digits before the point hold exactly the numbers below the limit.
 _EXACT = "decimal(38,20)"
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
@@ -32,9 +36,15 @@ ISO_LOCAL_TIME = DATE_ONLY + r"T\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
 
 def parse_object(body: Column, fields: str) -> Column:
     """`body` as a struct of the given DDL fields; null unless it is exactly one JSON object."""
-    # Spark stops reading after the first value. Inside this wrapper, text that trails the body is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].body", f"struct<{fields}>")
+    # Spark stops reading after the first value. Here the mark comes second only if the body is a single value.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"_end":"{_END_MARK}"}}]')))
+    values = F.try_variant_get(wrapped, "$", f"array<struct<{fields}, _end string>>")
+
+    def if_alone(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_end"] == _END_MARK, F.get(parsed, 0))
+
+    # The function's argument lets the parsed values be used twice without being parsed twice.
+    return F.transform(F.array(values), if_alone)[0]
 
 
 def text(value: Column) -> Column:
