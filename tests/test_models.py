@@ -86,7 +86,7 @@ def test_the_robust_line_is_as_good_as_the_best_line_through_two_ticks(spark, ma
         assert line.tick_count == len(x)
         recomputed = np.abs(y - line.intercept - line.slope * x).mean()
         assert line.mean_abs_error == pytest.approx(recomputed, rel=1e-13, abs=1e-9)
-        assert line.mean_abs_error <= least * 1.001 + 1e-6
+        assert line.mean_abs_error <= least * (1 + 1e-8) + 1e-8
 
 
 def area_under_curve(scores, outcomes):
@@ -188,12 +188,36 @@ def test_garch_recovers_its_weights_and_its_value_at_risk_holds(spark):
     assert (losses > result["value_at_risk"].to_numpy()).mean() == pytest.approx(0.05, abs=0.01)
 
 
-def test_series_models_take_flat_and_wild_series_and_skip_short_ones(spark):
+def test_garch_recovers_a_large_alpha(spark):
+    returns, variance = np.random.default_rng(11).normal(size=(20, 1500)), np.full(20, 1e-4)
+    for day in returns.T:
+        day *= np.sqrt(variance)
+        variance = 2e-5 + 0.6 * day**2 + 0.2 * variance
+    result = table_of(volatility_forecast(bars_of(spark, closes_from(returns)), AS_OF), "symbol")
+    assert (result["alpha"].median(), result["beta"].median()) == pytest.approx((0.6, 0.2), abs=0.05)
+
+
+def test_series_models_take_flat_and_wild_series(spark):
     bars = bars_of(spark, {"FLAT": [5] * 80, "SHORT": [1, 2, 3], "WILD": [1, 1000] * 40, "JUMP": [5] * 79 + [500]})
     forecasts = table_of(autoregressive_forecast(bars, AS_OF), "symbol", "horizon")
     risks = table_of(volatility_forecast(bars, AS_OF), "symbol")
     for result in (forecasts, risks):
-        assert list(result["symbol"].unique()) == ["FLAT", "JUMP", "WILD"]
+        assert list(result["symbol"].unique()) == ["FLAT", "JUMP", "SHORT", "WILD"]
         assert np.isfinite(result.select_dtypes("number")).all(axis=None)
     assert list(forecasts.loc[0, ["lower_close", "predicted_close", "upper_close"]]) == [5, 5, 5]
     assert list(risks.loc[0, ["next_volatility", "value_at_risk"]]) == [0, 0]
+
+
+def test_series_models_give_every_symbol_a_status_and_what_its_history_allows(spark):
+    bars = bars_of(spark, {"NONE": [0], "ONE": [7], "THREE": [1, 4, 0, 1]})
+    forecasts = autoregressive_forecast(bars, AS_OF, steps=1)
+    assert rows_of(forecasts, "symbol", "status", "predicted_close", F.isnotnull("upper_close")) == [
+        ("NONE", "no_data", None, False),
+        ("ONE", "short_history", 7, False),
+        ("THREE", "short_history", 1, True),
+    ]
+    assert rows_of(volatility_forecast(bars, AS_OF), "symbol", "status", "next_volatility") == [
+        ("NONE", "no_data", None),
+        ("ONE", "short_history", None),
+        ("THREE", "short_history", pytest.approx(np.log(4))),
+    ]

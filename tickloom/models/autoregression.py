@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.prices import finite
 from tickloom.market import DEFAULT_FORECAST_DAYS
 from tickloom.operators.returns import log_return_histories
 from tickloom.session import ship_with_tasks
@@ -38,20 +39,24 @@ class _Model(NamedTuple):
 def autoregressive_forecast(
     bars: DataFrame, as_of: date, steps: int = DEFAULT_FORECAST_DAYS, coverage: float = 0.95, min_returns: int = 30
 ) -> DataFrame:
-    """Each symbol's close over the next `steps` weekdays, with a prediction interval and the chosen orders."""
+    """Each symbol's close over the next `steps` weekdays, with a prediction interval and the chosen orders.
+
+    Every symbol gets its rows. One with fewer than `min_returns` returns has the `status` short_history and is
+    forecast not to change, without an interval if it has fewer than two. One with the status no_data has only nulls.
+    """
     if steps < 1 or min_returns < 2 * (_LONG_ORDER + _MAX_ORDER):
         raise ValueError(f"a forecast needs at least one step and {2 * (_LONG_ORDER + _MAX_ORDER)} returns")
 
     @F.pandas_udf(_FIT)
     def fit(histories: pd.Series) -> pd.DataFrame:
-        fits = (_forecast(returns, steps) for returns in histories)
+        fits = ((_forecast if len(returns) >= min_returns else _random_walk)(returns, steps) for returns in histories)
         return pd.DataFrame(fits, columns=["ar_order", "ma_order", "log_growth", "spread"])
 
     horizon = F.col("position") + 1
     # A bar dated on a weekend is followed by Monday, like Friday's.
     weekdays_on = F.least(F.weekday("last_date"), F.lit(4)) + horizon
     days_on = (weekdays_on + 2 * F.floor(weekdays_on / 5)).cast("int") - F.weekday("last_date")
-    growth, margin = F.col("step.log_growth"), NormalDist().inv_cdf((1 + coverage) / 2) * F.col("step.spread")
+    growth, margin = F.col("step.log_growth"), NormalDist().inv_cdf((1 + coverage) / 2) * finite(F.col("step.spread"))
     return (
         log_return_histories(bars, as_of, min_returns)
         .withColumn("fit", fit("log_returns"))
@@ -65,6 +70,7 @@ def autoregressive_forecast(
             (F.col("last_close") * F.exp(growth + margin)).alias("upper_close"),
             "fit.ar_order",
             "fit.ma_order",
+            "status",
         )
     )
 
@@ -81,6 +87,11 @@ def _forecast(returns: np.ndarray, steps: int) -> tuple[int, int, np.ndarray, np
     return len(model.ar), len(model.ma), np.cumsum(drift + expected), np.sqrt(model.variance * np.cumsum(response**2))
 
 
+def _random_walk(returns: np.ndarray, steps: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+    spread = returns.std(ddof=1) if len(returns) > 1 else np.nan
+    return 0, 0, np.zeros(steps), spread * np.sqrt(np.arange(1, steps + 1))
+
+
 def _choose_model(values: np.ndarray, shocks: np.ndarray) -> _Model:
     # All candidates are scored on the same returns: those with a full set of lags.
     known = slice(_LONG_ORDER + _MAX_ORDER, None)

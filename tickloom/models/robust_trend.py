@@ -1,10 +1,11 @@
 """A least-absolute-deviations line through each symbol's ticks of each day.
 
-An ordinary day is solved exactly in one task. A day with too many ticks for that is never gathered.
+Every day's search ends by one rule: no line is better, up to floating-point noise. Size decides only where
+the work is done. An ordinary day is solved in one task. A day with too many ticks for that is never gathered.
 Spark instead reduces it to the centroids of a bounded number of cells, pass after pass, following Park
 and Klabjan, "An aggregate and iterative disaggregate algorithm with proven optimality in machine
 learning" (2016). The best error on centroids is a lower bound for the ticks, so each pass either proves
-the current line good enough or finds a better one.
+the current line best or finds a better one.
 """
 
 from __future__ import annotations
@@ -19,22 +20,19 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import SECONDS_PER_HOUR, seconds_since_midnight
 from tickloom.operators.relational import lookup
 from tickloom.operators.tick_stats import priced_ticks
-from tickloom.session import checkpointed, ship_with_tasks
+from tickloom.session import checkpointed, ship_with_tasks, stored
 
 ship_with_tasks(__name__)
 
 _DAY = ("symbol", "trade_date")
-_DAY_SPAN = (*_DAY, "start", "end")
+_DAY_SPAN = (*_DAY, "start", "end", "noise")
 _RESULT = (*_DAY, "tick_count", "slope", "intercept", "mean_abs_error")
 _LINE = "struct<slope double, intercept double, error double>"
-# A large day's error may exceed the least possible one by this share plus this amount.
-_RELATIVE_GAP = 5e-4
-_ABSOLUTE_GAP = 5e-7
 _TIME_SLICES = 64
-_MAX_PASSES = 60
 _MAX_BROADCAST_DAYS = 100_000
 # A residual below this share of the numbers that it comes from is floating-point noise.
 _NOISE = 2e-15
+_NOISE_OF_MEANS = 500 * _NOISE
 
 
 def robust_intraday_trend(ticks: DataFrame, max_task_ticks: int = 100_000) -> DataFrame:
@@ -46,8 +44,8 @@ def robust_intraday_trend(ticks: DataFrame, max_task_ticks: int = 100_000) -> Da
     points = priced_ticks(ticks).select(*_DAY, hours.alias("x"), F.col("price").cast("double").alias("y"))
     large_days = checkpointed(
         points.groupBy(*_DAY)
-        .agg(F.count("*"), F.min("x"), F.max("x"), F.avg("y"))
-        .toDF(*_DAY, "tick_count", "start", "end", "mean")
+        .agg(F.count("*"), F.min("x"), F.max("x"), F.avg("y"), F.avg(F.abs("y")) * _NOISE_OF_MEANS)
+        .toDF(*_DAY, "tick_count", "start", "end", "mean", "noise")
         .where(F.col("tick_count") > max_task_ticks)
     )
     if large_days.isEmpty():
@@ -79,16 +77,17 @@ def _solve_in_passes(points: DataFrame, large_days: DataFrame) -> DataFrame:
     days = large_days.where(F.col("start") < F.col("end")).select(*_DAY_SPAN, F.array(flat_line).alias("lines"))
     their_points = _join_days(points, days.select(*_DAY), "left_semi")
     weighted = checkpointed(their_points.groupBy(*_DAY, "x", "y").agg(F.count("*").alias("weight")))
-    is_proven = F.col("mean_abs_error") <= F.col("next_line.error") * (1 + _RELATIVE_GAP) + _ABSOLUTE_GAP
+    # A line that parts no cell meets its own bound, and cells can be parted only so often, so the passes end.
+    bound = F.greatest("next_line.error", F.array_max("lines.error"))
+    is_proven = F.col("mean_abs_error") <= bound + F.col("noise") + F.abs(F.col("lines")[0]["intercept"]) * _NOISE
     solved = []
-    for _ in range(_MAX_PASSES):
-        assessed = checkpointed(_assess_latest_lines(weighted, days))
+    while True:
+        assessed = stored(_assess_latest_lines(weighted, days))
         solved.append(assessed.where(is_proven).select("*", F.inline(F.slice("lines", 1, 1))).select(*_RESULT))
         lines = F.array_prepend("lines", F.col("next_line")).alias("lines")
         days = assessed.where(~is_proven).select(*_DAY_SPAN, lines)
         if days.isEmpty():
             return reduce(DataFrame.unionByName, solved)
-    raise RuntimeError(f"the robust trend of some days was not proven within {_MAX_PASSES} passes")
 
 
 def _assess_latest_lines(points: DataFrame, days: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def _assess_latest_lines(points: DataFrame, days: DataFrame) -> DataFrame:
         .groupBy(
             *_DAY,
             F.floor((F.col("x") - F.col("start")) / (F.col("end") - F.col("start")) * _TIME_SLICES).alias("slice"),
-            F.floor(F.log2(distance + _ABSOLUTE_GAP)).alias("band"),
+            F.floor(F.log2(distance + F.col("noise"))).alias("band"),
             F.transform("lines", lambda line: residual(line) > 0).alias("sides"),
         )
         .agg(

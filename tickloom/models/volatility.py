@@ -19,10 +19,10 @@ from tickloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _MEASURES = ("alpha", "beta", "long_run_volatility", "next_volatility", "value_at_risk")
-_GRID_POINTS = 9
-_REFINEMENTS = 3
-_MAX_ALPHA = 0.4
-_MAX_PERSISTENCE = 0.999
+_GRID_POINTS = 13
+_REFINEMENTS = 4
+# Just inside alpha + beta < 1, beyond which there is no long-run variance.
+_MAX_PERSISTENCE = 1 - 1e-6
 
 
 def volatility_forecast(bars: DataFrame, as_of: date, confidence: float = 0.95, min_returns: int = 60) -> DataFrame:
@@ -30,41 +30,48 @@ def volatility_forecast(bars: DataFrame, as_of: date, confidence: float = 0.95,
 
     `value_at_risk` is the share of a position that the next day's loss stays below with the given
     confidence. It scales the symbol's own past shocks, so it does not assume that they are normal.
+
+    Every symbol gets a row. One with fewer than `min_returns` returns has the `status` short_history and a
+    constant variance; with fewer than two, its measures are null.
     """
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _MEASURES))
     def fit(histories: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame((_fit(returns, confidence) for returns in histories), columns=_MEASURES)
+        return pd.DataFrame([_fit(returns, confidence, min_returns) for returns in histories], columns=_MEASURES)
 
     return (
         log_return_histories(bars, as_of, min_returns)
         .withColumn("fit", fit("log_returns"))
-        .select("symbol", "last_date", "return_count", "fit.*")
+        .select("symbol", "last_date", "return_count", "fit.*", "status")
     )
 
 
-def _fit(returns: np.ndarray, confidence: float) -> tuple[float, ...]:
+def _fit(returns: np.ndarray, confidence: float, min_returns: int) -> tuple[float, ...]:
+    if len(returns) < 2:
+        return (np.nan,) * len(_MEASURES)
     drift, spread = returns.mean(), returns.std()
     if np.ptp(returns) == 0:
         return 0.0, 0.0, 0.0, 0.0, max(0.0, -np.expm1(drift))
     shocks = (returns - drift) / spread
-    squares = shocks**2
+    alpha, beta = _most_likely_weights(shocks**2) if len(returns) >= min_returns else (0.0, 0.0)
+    volatilities = np.sqrt(_variance_paths(shocks**2, np.array([alpha]), np.array([beta]))[:, 0])
+    next_volatility = spread * volatilities[-1]
+    bad_shock = np.quantile(shocks / volatilities[:-1], 1 - confidence)
+    return alpha, beta, spread, next_volatility, max(0.0, -np.expm1(drift + next_volatility * bad_shock))
+
 
-    # The search runs over the unit square: alpha as a share of its limit, beta as a share of what alpha leaves.
+def _most_likely_weights(squares: np.ndarray) -> tuple[float, float]:
+    """The search runs over the unit square: the root of alpha, and beta as a share of what alpha leaves."""
     centre, reach = np.array([0.5, 0.5]), 0.5
     for _ in range(_REFINEMENTS):
         axes = np.clip(np.linspace(centre - reach, centre + reach, _GRID_POINTS), 0, 1)
         grid = np.stack(np.meshgrid(*axes.T)).reshape(2, -1)
-        alpha = grid[0] * _MAX_ALPHA
+        alpha = grid[0] ** 2 * _MAX_PERSISTENCE
         beta = grid[1] * (_MAX_PERSISTENCE - alpha)
-        variances = _variance_paths(squares, alpha, beta)
-        best = np.argmin((np.log(variances[:-1]) + squares[:, None] / variances[:-1]).sum(axis=0))
-        centre, reach = grid[:, best], 2 * reach / (_GRID_POINTS - 1)
-
-    volatilities = np.sqrt(variances[:, best])
-    next_volatility = spread * volatilities[-1]
-    bad_shock = np.quantile(shocks / volatilities[:-1], 1 - confidence)
-    return alpha[best], beta[best], spread, next_volatility, max(0.0, -np.expm1(drift + next_volatility * bad_shock))
+        variances = _variance_paths(squares, alpha, beta)[:-1]
+        best = np.argmin((np.log(variances) + squares[:, None] / variances).sum(axis=0))
+        centre, reach = grid[:, best], 3 * reach / (_GRID_POINTS - 1)
+    return alpha[best], beta[best]
 
 
 def _variance_paths(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:

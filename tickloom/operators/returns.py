@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.prices import is_finite, is_positive, positive_or
+from tickloom.functions.prices import finite, is_positive, positive_or
 from tickloom.functions.times import period_cutoff
 from tickloom.market import PERIOD_MONTHS, require_known
 from tickloom.operators.bars import in_date_order, trailing_period
@@ -53,21 +53,26 @@ def return_series(bars: DataFrame, as_of: date, period: str = "12mo") -> DataFra
 
 
 def log_return_histories(bars: DataFrame, as_of: date, min_returns: int) -> DataFrame:
-    """One row per symbol with enough returns up to `as_of`: all its `log_returns` in date order, and its last bar."""
-    log_return = F.log(F.col("close") * positive_or(F.col("stock_splits"), 1.0)) - F.log("previous_close")
-    dated = F.sort_array(F.collect_list(F.struct("bar_date", "log_return")))
+    """One row per symbol: all its `log_returns` up to `as_of` in date order, its last traded bar, and a `status`.
+
+    That is `ok` with at least `min_returns` returns, `short_history` with fewer, and `no_data` without a traded bar.
+    """
+    is_traded = is_positive(F.col("close")) & (F.col("bar_date") <= as_of)
+    close, day = F.when(is_traded, F.col("close")), F.when(is_traded, F.col("bar_date"))
+    previous = F.last(close, ignorenulls=True).over(in_date_order().rowsBetween(Window.unboundedPreceding, -1))
+    log_return = finite(F.log(close * positive_or(F.col("stock_splits"), 1.0)) - F.log(previous))
+    dated = F.sort_array(F.collect_list(F.when(F.isnotnull("log_return"), F.struct("bar_date", "log_return"))))
+    status = F.when(F.isnull("last_close"), "no_data").when(F.col("return_count") < min_returns, "short_history")
     return (
-        daily_returns(bars.where(F.col("bar_date") <= as_of))
-        .withColumn("log_return", log_return)
-        .where(is_finite(F.col("log_return")))
+        bars.withColumn("log_return", log_return)
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("return_count"),
-            F.max("bar_date").alias("last_date"),
-            F.max_by("close", "bar_date").alias("last_close"),
+            F.count("log_return").alias("return_count"),
+            F.max(day).alias("last_date"),
+            F.max_by(close, day).alias("last_close"),
             dated["log_return"].alias("log_returns"),
         )
-        .where(F.col("return_count") >= min_returns)
+        .withColumn("status", status.otherwise("ok"))
     )
 
 
