@@ -2,13 +2,16 @@
 
 Every pair is measured over its own common dates, so no index or hash can rule a pair out without risking
 a miss. Symbols are instead hashed into blocks of bounded size, and each two blocks form a tile that one
-task measures with a few matrix products. Only the pairs that pass ever become rows.
+task measures. A series is copied once per block, so blocks are large; the task lays its tile out once and
+works through it in small matrix products. Only the pairs that pass ever become rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from datetime import date
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +29,12 @@ ship_with_tasks(__name__)
 # Sums of products lose digits where a series barely varies on the common dates. Below this share of its
 # squares, a pair's spread is measured again from the deviations themselves.
 _RELIABLE_SPREAD = 1e-3
+_SERIES_PER_PRODUCT = 1024
 
 
 class _Pairs(NamedTuple):
-    """A tile's sorted symbols and, per strong pair, its lower and higher position among them and its measures."""
+    """Per strong pair, its lower and higher position in its tile, and its measures."""
 
-    symbols: pa.ChunkedArray
     first: np.ndarray
     second: np.ndarray
     days: np.ndarray
@@ -39,14 +42,16 @@ class _Pairs(NamedTuple):
 
 
 def correlated_pairs(
-    bars: DataFrame, as_of: date, threshold: float = 0.8, min_days: int = 40, block_size: int = 1024
+    bars: DataFrame, as_of: date, threshold: float = 0.8, min_days: int = 40, block_size: int = 16_384
 ) -> DataFrame:
     """All pairs whose returns of the last twelve months correlate at least so strongly on enough common dates."""
 
-    def pairs_of(tile: pa.Table) -> pa.Table:
-        symbols, first, second, days, correlations = _strong_pairs(tile, threshold, min_days)
-        columns = [symbols.take(first), symbols.take(second), days, correlations]
-        return pa.table(columns, names=["symbol_a", "symbol_b", "common_days", "correlation"])
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("symbol")
+        symbols = tile["symbol"].combine_chunks()
+        for first, second, days, correlations in _strong_pairs(tile, threshold, min_days):
+            columns = [symbols.take(first), symbols.take(second), days, correlations]
+            yield pa.record_batch(columns, names=["symbol_a", "symbol_b", "common_days", "correlation"])
 
     series = checkpointed(return_series(bars, as_of))
     schema = "symbol_a string, symbol_b string, common_days bigint, correlation double"
@@ -54,14 +59,16 @@ def correlated_pairs(
 
 
 def comovement_clusters(
-    bars: DataFrame, as_of: date, threshold: float = 0.8, min_days: int = 40, block_size: int = 1024
+    bars: DataFrame, as_of: date, threshold: float = 0.8, min_days: int = 40, block_size: int = 16_384
 ) -> DataFrame:
     """Each symbol's cluster: all that chains of `correlated_pairs` reach, named after its smallest symbol."""
 
     def links_of(tile: pa.Table) -> pa.Table:
         # One link per symbol connects the same symbols as all the tile's pairs, however dense they are.
-        symbols, first, second, _, _ = _strong_pairs(tile, threshold, min_days)
-        smallest = _smallest_reachable(len(symbols), first, second)
+        tile = tile.sort_by("symbol")
+        symbols, smallest = tile["symbol"], np.arange(len(tile))
+        for pairs in _strong_pairs(tile, threshold, min_days):
+            smallest = _smallest_reachable(len(tile), smallest[pairs.first], smallest[pairs.second])[smallest]
         linked = np.flatnonzero(smallest != np.arange(len(symbols)))
         return pa.table([symbols.take(linked), symbols.take(smallest[linked])], names=["node", "neighbour"])
 
@@ -78,7 +85,9 @@ def comovement_clusters(
 def _tiles(series: DataFrame, min_days: int, block_size: int) -> GroupedData:
     """Send each long enough series to every tile that its block takes part in."""
     eligible = series.where(F.array_size("returns") >= min_days)
-    blocks = max(1, math.ceil(eligible.count() / block_size))
+    count, cores = eligible.count(), series.sparkSession.sparkContext.defaultParallelism
+    # Blocks are smaller than they may be only where that is needed to give every core a tile.
+    blocks = max(1, math.ceil(count / block_size), min(math.isqrt(2 * cores), count // _SERIES_PER_PRODUCT))
     tile_count = blocks * (blocks + 1) // 2
     partitions = min(tile_count, 4 * int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
@@ -98,21 +107,23 @@ def _tiles(series: DataFrame, min_days: int, block_size: int) -> GroupedData:
     )
 
 
-def _strong_pairs(tile: pa.Table, threshold: float, min_days: int) -> _Pairs:
-    tile = tile.sort_by("symbol")
+def _strong_pairs(tile: pa.Table, threshold: float, min_days: int) -> Iterator[_Pairs]:
     ages, values = tile["ages"].combine_chunks(), tile["values"].combine_chunks()
     dates, columns = np.unique(ages.flatten().to_numpy(), return_inverse=True)
     returns = np.full((len(tile), len(dates)), np.nan)
     returns[ages.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
 
     is_left = tile["is_left"].to_numpy()
-    left, right = np.flatnonzero(is_left), np.flatnonzero(tile["is_right"].to_numpy())
-    days, correlations = _correlate(returns[left], returns[right], min_days)
-    # Where a block meets itself each pair shows twice, and each symbol meets itself.
-    is_new = (left[:, None] < right) | ~is_left[right]
-    strong = np.nonzero(is_new & (days >= min_days) & (correlations >= threshold))
-    first, second = np.sort([left[strong[0]], right[strong[1]]], axis=0)
-    return _Pairs(tile["symbol"], first, second, days[strong].astype(np.int64), np.clip(correlations[strong], -1, 1))
+    sides = np.flatnonzero(is_left), np.flatnonzero(tile["is_right"].to_numpy())
+    runs = (np.split(side, range(_SERIES_PER_PRODUCT, len(side), _SERIES_PER_PRODUCT)) for side in sides)
+    for left, right in product(*runs):
+        # Where a block meets itself each pair shows twice, and each symbol meets itself.
+        is_new = (left[:, None] < right) | ~is_left[right]
+        if is_new.any():
+            days, correlations = _correlate(returns[left], returns[right], min_days)
+            strong = np.nonzero(is_new & (days >= min_days) & (correlations >= threshold))
+            first, second = np.sort([left[strong[0]], right[strong[1]]], axis=0)
+            yield _Pairs(first, second, days[strong].astype(np.int64), np.clip(correlations[strong], -1, 1))
 
 
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
