@@ -10,6 +10,7 @@ Group keys must not be null, and `order` must tell apart the rows whose order ma
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.operators.relational import compute_once
+from tickloom.session import checkpointed
+
 # Session setting: groups of about this many rows or fewer are never cut.
 MIN_PART_ROWS_SETTING = "spark.tickloom.minPartRows"
 _DEFAULT_MIN_PART_ROWS = 32_000
@@ -24,6 +28,8 @@ _DEFAULT_MIN_PART_ROWS = 32_000
 _MAX_PARTS = 16_384
 _PARTS_PER_SHUFFLE_PARTITION = 4
 _SAMPLES_PER_PART = 20
+# About the least that a stored row takes, for guessing a table's rows from its size.
+_BYTES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -76,12 +82,12 @@ def with_running(
     part_keys = [*keys, "_part"]
     totals = (m.aggregate(m.value).alias(name) for name, m in measures.items())
     from_other_parts = F.struct(*(m.over(F.col(name), keys, ["_part"]).alias(name) for name, m in measures.items()))
-    carried = (
-        parted.where("_is_cut").groupBy(*part_keys).agg(*totals).select(*part_keys, from_other_parts.alias("_carried"))
-    )
+    part = F.struct(*part_keys)
+    summaries = parted.where("_is_cut").groupBy(*part_keys).agg(*totals)
+    carried = summaries.select(part.alias("_carried_to"), from_other_parts.alias("_carried"))
     return (
         parted.withColumns({name: m.over(m.value, part_keys, order) for name, m in measures.items()})
-        .join(F.broadcast(carried), part_keys, "left")
+        .join(F.broadcast(carried), part == F.col("_carried_to"), "left")
         .withColumns({name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()})
         .select(*rows.columns, *measures)
     )
@@ -139,7 +145,10 @@ def _join_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], value
 def _cut_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame | None:
-    """Add `_part`, which rises with the order within a group, and `_is_cut`; None if no group needs a cut."""
+    """Add `_part`, which rises with the order within a group, and `_is_cut`; None if no group needs a cut.
+
+    The rows come shuffled by part, and however often they are used, that one shuffle and one scan serve.
+    """
     types = dict(rows.dtypes)
     place = F.struct(
         F.xxhash64(*keys).alias("_group"),
@@ -159,7 +168,9 @@ def _cut_large_groups(
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(places.schema["place"].dataType)), "_part")
         is_past = F.when(F.col("_is_cut") & (middle <= F.col("_place")), 1).otherwise(0)
         parted = parted.withColumn("_part", F.col("_part") * 2 + is_past)
-    return parted.drop("_place")
+    shuffled = parted.drop("_place").repartition(*keys, "_part")
+    # Catalyst would push each use's own filters and columns below the shuffle, and then could not share it.
+    return compute_once(shuffled, **{name: F.col(name) for name in shuffled.columns if name not in (*keys, "_part")})
 
 
 def _choose_cuts(places: DataFrame) -> list[Row]:
@@ -167,18 +178,29 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
     conf = places.sparkSession.conf
     min_part_rows = int(conf.get(MIN_PART_ROWS_SETTING, str(_DEFAULT_MIN_PART_ROWS)))
     parts = min(_PARTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
-    total_rows = places.count()
-    part_rows = max(min_part_rows, total_rows // parts)
+    guessed_rows = _file_bytes(places) // _BYTES_PER_ROW or places.count()
     # A table that is no more than one task's share of parts is not worth sampling.
-    if total_rows <= _PARTS_PER_SHUFFLE_PARTITION * part_rows:
+    if guessed_rows <= _PARTS_PER_SHUFFLE_PARTITION * min_part_rows:
         return []
 
-    samples_per_part = min(_SAMPLES_PER_PART, part_rows)
-    rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    ranked = places.sample(samples_per_part / part_rows, seed=0).select(
-        F.col("place._group").alias("group"), rank.alias("rank"), F.to_json("place").alias("place_json")
-    )
-    return sorted(ranked.where(F.col("rank") % samples_per_part == 0).collect())
+    # The guess may be many times too high, so the sample is generous, and its size tells the true number of rows.
+    share = min(_SAMPLES_PER_PART / max(min_part_rows, guessed_rows / parts / _SAMPLES_PER_PART), 1.0)
+    sample = checkpointed(places.sample(share, seed=0))
+    sampled = sample.count()
+    spacing = max(round(share * min_part_rows), math.ceil(sampled / parts), 1)
+    if sampled <= _PARTS_PER_SHUFFLE_PARTITION * spacing:
+        return []
+    rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place")).alias("rank")
+    ranked = sample.select(F.col("place._group").alias("group"), rank, F.to_json("place").alias("place_json"))
+    return sorted(ranked.where(F.col("rank") % spacing == 0).collect())
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are scanned from; 0 if they come from a cache or a checkpoint."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    relations = (scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return sum(found.sizeInBytes() for found in relations if found.getClass().getSimpleName() == "HadoopFsRelation")
 
 
 def _add_known(left: Column, right: Column) -> Column:

@@ -134,7 +134,7 @@ def reconcile_store_with_topics(stored: DataFrame, published: DataFrame, first_d
 
 def _daily_medians(priced: DataFrame) -> DataFrame:
     """Exact medians from a histogram of each day's prices, so that no task has to hold a whole day."""
-    levels = priced.groupBy(*_DAY, "price").agg(F.count("*").alias("ticks"))
+    levels = with_values(priced, *_DAY).groupBy(*_DAY, "price").agg(F.count("*").alias("ticks"))
     ticks = F.col("ticks")
     ranked = with_running(levels, _DAY, ["price"], like=priced, below=sum_before(ticks), above=sum_after(ticks))
     # A middle price has at most half of the day's ticks on either side. There are one or two of them.
