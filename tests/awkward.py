@@ -92,7 +92,9 @@ class AwkwardTables:
             return self._mostly({"Date": day, **{key: self._number() for key in keys}}, [None, 4])
 
         for payload_id in self._ids(60):
-            yield payload_id, self._symbol(), self._time(), self._body({"data": self._some(record)})
+            interval = ["1d", None, "1h", "1h", "5m", "1wk", 7][payload_id % 7]
+            body = self._body({"interval": interval, "data": self._some(record)})
+            yield payload_id, self._symbol(), self._time(), body
 
     def daily_bars(self):
         days = [date(2023, 3, 27) + timedelta(n) for n in [*range(6), *range(281, 373)]]

@@ -65,6 +65,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_run_since(spark: SparkSession, since: float) -> list[str]:
+    """The physical plans of all actions since that time, those of writes, checkpoints and streams included."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    runs = (executions.apply(place) for place in range(executions.size()))
+    return [run.physicalPlanDescription() for run in runs if run.submissionTime() >= since * 1000]
+
+
+def files_opened(result: DataFrame) -> int:
+    """How many files the result's scans have left after pruning partitions."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(leaves.apply(place).selectedPartitions().totalNumberOfFiles() for place in range(leaves.size()))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

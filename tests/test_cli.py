@@ -33,11 +33,34 @@ def test_ingested_ticks_flow_through_the_topic_into_a_stream(run, store, data_ro
     assert store[tables.FIVE_MINUTE_BARS].read().groupBy().sum("tick_count").first()[0] == expected
 
 
+def test_what_ingestion_stored_feeds_statistics_searches_and_exports(run, spark, store, tmp_path):
+    run("backfill --data DATA --store STORE --load a --symbols ZQORA")
+    run("backfill --data DATA --store STORE --load b")
+    run("refresh-hourly --data STORE --store STORE --load a")
+    run("update-hourly --store STORE")
+    ticks = store[tables.TICK_LOG].read()
+    for hours in (tables.HOURLY_STATS, tables.LOGGED_HOURS):
+        assert store[hours].read().groupBy().sum("tick_count").first()[0] == ticks.count() > 0
+    run(f"query ticks_by_symbol --data STORE --output {tmp_path}/found")
+    assert spark.read.parquet(f"{tmp_path}/found").count() == ticks.where("symbol = 'ZQORA'").count() > 0
+
+    run("load-history --data DATA --store STORE --load a")
+    run("repair-bars --data DATA --store STORE --load a")
+    run("export-stored-history --store STORE --output OUT --load history")
+    run("export-snapshots --data STORE DATA --output OUT --load snapshots --as-of 2024-03-29")
+    symbols = store[tables.BAR_LOG].read().select("symbol").distinct().count()
+    assert spark.read.text(f"{tmp_path}/out/*-history").count() == symbols
+    assert 0 < spark.read.parquet(f"{tmp_path}/out/*-snapshots").count() <= symbols
+
+
 @pytest.mark.parametrize(
     ("line", "folder"),
     [
         ("collect --store STORE --checkpoint OUT", "store/append/collected_responses"),
         ("backfill --store STORE --load a", "store/topics/historical-data"),
+        ("import-ticks --store STORE --load a", "store/append/stock_data"),
+        ("answer-service --output OUT --load a", "out"),
+        ("export-intraday --output OUT --load a --as-of 2024-03-29 --intervals 5m 1h", "out"),
         ("load-history --store STORE --load a", "store/keyed/market_historical_data"),
         ("load-bars --store STORE --through 2024-03-20", "store/append/bar_loads"),
         ("load-profiles --store STORE --load a", "store/keyed/stock_info"),

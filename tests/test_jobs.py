@@ -21,7 +21,10 @@ from tickloom.operators.tick_search import bulk_tick_lookups
 from tickloom.operators.tick_stats import daily_vwap, resample_ticks
 from tickloom.plans.context import read_bars
 from tickloom.sources import tables
+from tickloom.sources.databases import KeyedConnectorTable
 from tickloom.sources.inputs import read_table, stream_table
+from tickloom.sources.store import Store
+from tickloom.sources.views import logged_bars, logged_ticks
 
 
 def quote(response_id, symbol, price, run_id=1):
@@ -33,6 +36,12 @@ def bar(bar_id, symbol, day, close, fetched="2024-03-29 18:00", open_price=8.0):
     return bar_id, symbol, date(2024, 3, day), open_price, 20.0, 1.0, close, 100, None, 0.0, at(fetched)
 
 
+def series(response_id, symbol, closes, timeframe="daily"):
+    """A history response with a close for each of some days of March."""
+    entries = {f"2024-03-{day:02d}": {"1. open": 1, "4. close": close, "5. volume": 1} for day, close in closes.items()}
+    return response_id, symbol, timeframe, at("10:00"), json.dumps({"Time Series (Daily)": entries})
+
+
 def json_lines(folder):
     return [json.loads(line) for path in folder.glob("*/part-*") for line in path.read_text().splitlines()]
 
@@ -96,6 +105,7 @@ def test_scheduled_collection_takes_each_response_once_across_calls_and_stops(sp
     assert rows_of(ingestion.ticks_per_slot(store), "slot_start", "tick_count", "price") == [(at("10:00"), 2, 5)]
     assert rows_of(ingestion.ticks_per_run(store), "run_id", "response_count", "tick_count") == [(1, 3, 2)]
     assert rows_of(readable_ticks(broker.read(LIVE_TOPIC)), "price") == [(4,), (5,)]
+    assert rows_of(store[tables.TICKS].read(), "price", "write_count") == [(5, 2)]
     assert rows_of(store.quarantined("scheduled"), "origin_id", "reason") == [(9, "unknown_run")]
 
 
@@ -116,7 +126,7 @@ def test_a_history_load_accounts_for_every_record_and_document(spark, store):
     ]
 
 
-@pytest.mark.parametrize("folder", ["bar_loads", "append/market_historical_data", "keyed/market_historical_data"])
+@pytest.mark.parametrize("folder", ["taken_bars", "bar_loads", tables.BAR_LOG.path, tables.BARS.path])
 def test_daily_loads_go_on_after_a_stop_even_when_more_days_have_landed(spark, store, folder):
     rows = [
         bar(9, "AAA", 1, 1.0, "2024-03-01 23:59"),
@@ -199,7 +209,7 @@ def test_operators_give_the_same_answers_on_the_stores_own_tick_log(spark, store
     set_conf(MIN_PART_ROWS_SETTING, "3")
     data_dir = str(data_root / "sf0.001")
     tick_store.append_ticks(read_table(spark, data_dir, "stored_ticks"), store, "day")
-    logged, lookups = tick_store.logged_ticks(store), read_table(spark, data_dir, "tick_lookups")
+    logged, lookups = logged_ticks(store), read_table(spark, data_dir, "tick_lookups")
     assert_matches_statement(daily_vwap(logged).toArrow(), data_dir, "daily_vwap")
     assert_matches_statement(resample_ticks(logged).toArrow(), data_dir, "resample_ticks")
     assert_matches_statement(bulk_tick_lookups(lookups, logged).toArrow(), data_dir, "bulk_tick_lookups")
@@ -210,7 +220,7 @@ def test_the_later_load_gives_the_current_bar_of_the_stores_own_bar_log(spark, s
     record = {"Date": "2024-03-29", "Open": 1, "High": 1, "Low": 1, "Close": 99, "Volume": 1}
     document = (0, "AAA", at("10:00"), json.dumps({"data": [record]}))
     bar_loads.load_history(frame(spark, "history_payloads", [document]), store, "day")
-    current = current_bars(bar_loads.logged_bars(store))
+    current = current_bars(logged_bars(store))
     assert rows_of(current, "symbol", "close") == [("AAA", 10), ("AAA", 99), ("BBB", 5)]
 
 
@@ -254,3 +264,157 @@ def test_chart_series_lie_together_and_in_date_order(spark, data_root, set_conf,
     assert len(files) > 1
     assert len(symbols) == len(set(symbols))
     assert all(points.equals(points.sort_values(["symbol", "bar_date"])) for points in files)
+
+
+def test_every_published_tick_has_its_own_id_and_is_refreshed_once(spark, store, broker):
+    replayed = frame(spark, "stored_ticks", [(900, "AAA", 10, 1, at("2024-03-01 00:30"), YAHOO_FINANCE)])
+    tick_store.publish_ticks(replayed, store, broker, BACKFILL_TOPIC, "replay")
+    tick_store.refresh_hourly_stats(broker.read(BACKFILL_TOPIC), store, "a")
+    responses = frame(spark, "backfill_responses", [series(7, "AAA", {1: 30, 4: 40}), series(6, "AAA", {4: 20})])
+    ingestion.backfill_history(responses, store, broker, "day")
+    with stopping_at("hourly_stats"), pytest.raises(Stopped):
+        tick_store.refresh_hourly_stats(broker.read(BACKFILL_TOPIC), store, "b")
+    tick_store.refresh_hourly_stats(broker.read(BACKFILL_TOPIC), store, "c")
+    ids, prices = zip(*rows_of(readable_ticks(broker.read(BACKFILL_TOPIC)), "message_id", "price"), strict=True)
+    assert (len(set(ids)), prices) == (4, (10, 20, 30, 40))
+    assert rows_of(store[tables.HOURLY_STATS].read(), "avg_price", "tick_count") == [(20, 2), (30, 2)]
+
+
+def test_a_bar_that_lands_late_reaches_both_tables_and_corrects_the_ledger(spark, store):
+    early = [bar(1, "AAA", 1, 3.0, "2024-03-03 09:00")]
+    late = [bar(2, "AAA", 1, 1.0, "2024-03-01 09:00"), bar(3, "BBB", 1, 2.0, "2024-03-01 09:00")]
+    for landed in (early, early + late):
+        bar_loads.load_daily_bars(frame(spark, "daily_bars", landed), store)
+    assert rows_of(store[tables.BAR_LOG].read(), "close") == [(1,), (2,), (3,)]
+    assert rows_of(store[tables.BARS].read(), "symbol", "close") == [("AAA", 3), ("BBB", 2)]
+    report = bar_loads.bar_load_report(store)
+    assert rows_of(report) == [(date(2024, 3, 1), 2, 0, 2, 0, 2), (date(2024, 3, 3), 1, 0, 0, 1, 2)]
+
+
+def test_daily_loads_reach_an_external_keyed_table(spark, fetched, tmp_path):
+    database = KeyedConnectorTable(spark, tables.BARS, "parquet", {"path": str(tmp_path / "database")})
+    store = Store(spark, str(tmp_path / "store"), {tables.BARS: database})
+    for _ in range(2):
+        bar_loads.load_daily_bars(fetched, store)
+    assert rows_of(database.read(), "close") == [(5,), (10,), (12,)]
+
+
+def test_hourly_records_roll_up_to_their_day_and_never_replace_a_daily_bar(spark, store, tmp_path):
+    def document(payload_id, interval, *records):
+        keys = "Date", "Open", "High", "Low", "Close", "Volume"
+        body = {"interval": interval, "data": [dict(zip(keys, record, strict=True)) for record in records]}
+        return payload_id, "AAA", at("10:00"), json.dumps(body)
+
+    hours = [("2024-03-04 16:00:00", 13, 13, 12, 12, 100), ("2024-03-05 10:00:00", 6, 9, 5, 8, 2)]
+    documents = [
+        document(1, "1d", ("2024-03-04", 10, 14, 9, 12, 1000)),
+        document(2, "1h", *hours, ("2024-03-05 09:00:00", 1, 1, 1, 1, 1)),
+        document(3, "1h", ("2024-03-05 09:00:00", 5, 7, 4, 6, 3)),
+        document(4, "1wk", ("2024-03-05", 1, 1, 1, 1, 1)),
+    ]
+    for _ in range(2):
+        bar_loads.load_history(frame(spark, "history_payloads", documents), store, "day")
+    exports.export_stored_history(store, str(tmp_path / "out"), "day")
+    (exported,) = json_lines(tmp_path / "out")
+    assert (exported["period"], exported["interval"]) == ("max", "1d")
+    assert [list(record.values())[:6] for record in exported["data"]] == [
+        ["2024-03-04 00:00:00", 10, 14, 9, 12, 1000],
+        ["2024-03-05 00:00:00", 5, 9, 4, 8, 5],
+    ]
+
+
+def test_logged_hours_take_every_load_once_and_survive_a_total_beyond_bigint(spark, store):
+    def load(name, time, *volumes):
+        rows = [(n, "AAA", 1, volume, at(time), None) for n, volume in enumerate(volumes)]
+        tick_store.append_ticks(frame(spark, "stored_ticks", rows), store, name)
+
+    load("a", "09:00", 1, None)
+    load("b", "10:00", 2**62, 2**62)
+    tick_store.update_logged_hours(store)
+    assert rows_of(store[tables.LOGGED_HOURS].read(), "total_volume") == [(None,), (1,)]
+    load("c", "10:30", -5)
+    with stopping_at("logged_hours"), pytest.raises(Stopped):
+        tick_store.update_logged_hours(store)
+    for _ in range(2):
+        store.compact()
+        tick_store.update_logged_hours(store)
+    hours = store[tables.LOGGED_HOURS].read()
+    assert rows_of(hours, "load_name", "total_volume", "tick_count") == [("a", 1, 1), ("c", 2**63 - 5, 3)]
+
+
+def test_a_later_backfill_takes_newly_chosen_symbols_and_finishes_a_stopped_one(spark, store, broker):
+    landed = [series(1, "AAA", {1: 1, 4: "-"}), series(2, "BBB", {1: 2}), series(3, "CCC", {1: 3})]
+    responses = frame(spark, "backfill_responses", [*landed, series(4, "BBB", {}, "weekly")])
+    with stopping_at(tables.TICKS.path), pytest.raises(Stopped):
+        ingestion.backfill_symbols(responses, store, broker, "a", ["AAA"])
+    assert ingestion.backfill_symbols(responses, store, broker, "b", ["AAA", "BBB"], timeframe="Daily") == 1
+    assert rows_of(store[tables.TICKS].read(), "symbol", "write_count") == [("AAA", 1), ("BBB", 1)]
+    assert rows_of(broker.read(BACKFILL_TOPIC), "msg_key") == [("AAA",), ("BBB",)]
+    assert rows_of(store.quarantined("backfill"), "origin_id", "reason") == [(1, "missing_price")]
+    with pytest.raises(ValueError, match="timeframe"):
+        ingestion.backfill_symbols(responses, store, broker, "c", timeframe="hourly")
+
+
+def test_a_repair_fills_only_holes_and_lists_what_it_could_not_fill(spark, store):
+    bars = [bar(day, "AAA", day, 1.0) for day in (1, 4, 5, 6)] + [bar(7, "BBB", 1, 2.0), bar(8, "BBB", 4, None)]
+    bar_loads.import_bars(frame(spark, "daily_bars", bars), store, "existing")
+    responses = frame(spark, "backfill_responses", [series(1, "BBB", {4: 8, 5: 8}), series(2, "BBB", {1: 9, 4: 9})])
+    outcomes = bar_loads.repair_bars(responses, store, "a")
+    assert rows_of(outcomes, "bar_date", "status", "open", "high", "close") == [
+        (date(2024, 3, 4), "filled", 1, None, 9),
+        (date(2024, 3, 5), "filled", 1, None, 8),
+        (date(2024, 3, 6), "unfilled", None, None, None),
+    ]
+    assert rows_of(bar_loads.repair_bars(responses, store, "b"), "status") == [("unfilled",)]
+    assert rows_of(store[tables.BARS].read().where("symbol = 'BBB'"), "close") == [(2,), (8,), (9,)]
+
+
+def test_price_multiple_and_info_requests_get_their_json_answers(spark, fetched, tmp_path):
+    asks = [("price", "AAA"), ("multiple", 'BBB,["x"],BBB'), ("info", "AAA"), ("info", "BBB"), ("multiple", None)]
+    asked = at("2024-03-29 18:00")
+    requests = [(n, route, asked, tickers, None, None, None) for n, (route, tickers) in enumerate(asks)]
+    lookups = frame(spark, "company_responses", [(1, "AAA", at("09:00"), '{"shortName":"Example","currency":"EUR"}')])
+    inputs = frame(spark, "api_requests", requests * 2), fetched, lookups, frame(spark, "watchlists", [])
+    answers = exports.answer_service_requests(*inputs, str(tmp_path), "day")
+    when = {"timestamp": "2024-03-29 18:00:00"}
+    blanks = dict.fromkeys(["sector", "industry", "country", "website", "description"], "")
+    assert {line["request_id"]: line["answer"] for line in json_lines(tmp_path)} == {
+        0: {"ticker": "AAA", "price": 12, "currency": "EUR", "change": 4, "change_percent": 50, **when},
+        1: {
+            "BBB": {"ticker": "BBB", "price": 5, "currency": "USD", "change": 5, "change_percent": None, **when},
+            '["x"]': {"error": 'No data found for ticker ["x"]'},
+        },
+        2: {"ticker": "AAA", "name": "Example", "market_cap": 0, "employees": 0, **blanks},
+        3: {"error": "No data found for ticker BBB"},
+        4: {},
+    }
+    counts = rows_of(answers, "request_id", "symbol_count", "error_count")
+    assert counts == [(0, 1, 0), (1, 2, 1), (2, 1, 0), (3, 1, 1), (4, 0, 0)]
+
+
+def test_intraday_documents_hold_the_bars_of_their_period(spark, tmp_path):
+    prices = {"02-29 10:00": 9, "03-01 10:05": 3, "03-01 10:40": 1, "03-04 09:00": 2, "03-30 00:00": 9}
+    rows = [(n, "AAA", price, 5, at(f"2024-{time}"), None) for n, (time, price) in enumerate(prices.items())]
+    ticks = frame(spark, "stored_ticks", rows)
+    summaries = exports.export_intraday_history(ticks, AS_OF, str(tmp_path), "a", intervals=["30m", "1h"])
+    assert rows_of(summaries, "bar_interval", "record_count", "last_close") == [("1h", 2, 2), ("30m", 3, 2)]
+    (hourly,) = (document for document in json_lines(tmp_path) if document["interval"] == "1h")
+    values = {"Open": 3, "High": 3, "Low": 1, "Close": 1, "Volume": 10, "Dividends": 0, "Stock Splits": 0}
+    assert hourly["data"][0] == {"Date": "2024-03-01 10:00:00", **values}
+    last_day = exports.export_intraday_history(ticks, AS_OF, str(tmp_path), "b", "1d", ["1h"])
+    assert rows_of(last_day, "first_ts") == [(at("2024-03-04 09:00"),)]
+    for arguments in ({"period": "2wk"}, {"intervals": ["1d"]}):
+        with pytest.raises(ValueError, match="unknown"):
+            exports.export_intraday_history(ticks, AS_OF, str(tmp_path), "c", **arguments)
+
+
+def test_skipped_series_entries_and_refused_single_quotes_are_quarantined(spark, store, fetched, profiles):
+    body = '{"Time Series (5min)":{"2024-03-01 10:00:00":{"4. close":"1","5. volume":"1"},"noon":{"4. close":"1"}}}'
+    responses = frame(spark, "backfill_responses", [(1, "AAA", "5min", at("10:00"), body)])
+    assert ingestion.unpack_intraday_series(responses, store, "day").count() == 1
+    assert rows_of(store.quarantined("intraday_series"), "reason") == [("missing_volume,missing_ts",)]
+    log = frame(spark, "api_requests", [(1, "price", at("2024-03-29 18:00"), "BBB", None, None, None)])
+    for _ in range(2):
+        quoting.answer_price_requests(log, fetched, profiles, store, "day")
+    assert rows_of(store.quarantined("stock_price"), "symbol", "reason") == [("BBB", "missing_change_percent")]
+    assert (store[tables.QUOTE_LOG].read().count(), store[tables.QUOTES].read().count()) == (0, 1)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import physical_plan
-from tickloom.operators.relational import lookup
-from tickloom.plans import analytics, bars, ingestion, quality, ticks
+from tickloom.operators.ordered import MIN_PART_ROWS_SETTING
+from tickloom.operators.relational import hand_out, lookup
+from tickloom.plans import analytics, bars, ingestion, quality, storage, ticks
 
 
 @pytest.fixture
@@ -78,3 +79,33 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, set_conf):
     joined = with_counts.groupBy("key").agg(F.max(F.col("id") + F.col("count")))
     assert len(joined.collect()) == 501
     assert "skew=true" in physical_plan(joined)
+
+
+def test_a_popular_large_answer_is_handed_out_by_all_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    question = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("question")
+    requests = spark.range(6000).select(F.col("id").alias("request_id"), question)
+    answers = spark.range(500).toDF("question").withColumn("bytes", F.when(F.col("question") == 0, 200).otherwise(10))
+    answered = hand_out(requests, answers, ["question"]).select(F.spark_partition_id().alias("task"), "bytes")
+    written = answered.toArrow().to_pandas().groupby("task")["bytes"].agg(["sum", "count"])
+    assert written["count"].sum() == 6000
+    assert written["sum"].max() < 3 * written["sum"].sum() / 32
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(ticks.daily_vwap, 1), (quality.vendor_divergence, 1), (quality.stale_price_runs, 1), (quality.price_outliers, 2)],
+)
+def test_hot_groups_are_summarised_and_ordered_from_one_shuffle(spark, data_root, set_conf, query, scans):
+    set_conf(MIN_PART_ROWS_SETTING, "3")
+    set_conf("spark.sql.shuffle.partitions", "64")
+    result = query(spark, str(data_root / "sf0.001"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "_part" in plan
+    assert plan.count("FileScan") == scans
+
+
+def test_a_merge_is_reported_from_one_scan(plan_of):
+    assert plan_of(storage.merge_ticks).count("FileScan") == 1

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, on sample data, on awkward data and on no data."""
 
-from concurrent.futures import ThreadPoolExecutor
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.builders import arrow_table, physical_plan
+from tests.builders import arrow_table, plans_run_since
 from tests.comparison import assert_matches_statement
 from tickloom.operators.ordered import MIN_PART_ROWS_SETTING
 from tickloom.plans.catalog import all_queries
@@ -22,7 +23,6 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 class Outcome(NamedTuple):
     data_dir: str
-    plan: str
     rows: pa.Table
 
 
@@ -30,8 +30,7 @@ def run_selected(request, spark, folder):
     """Start the queries of all selected tests that use the calling fixture. Small jobs mostly wait, so they overlap."""
 
     def run(name):
-        result = QUERIES[name](spark, str(folder))
-        return Outcome(str(folder), physical_plan(result), result.toArrow())
+        return Outcome(str(folder), QUERIES[name](spark, str(folder)).toArrow())
 
     names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
     pool = ThreadPoolExecutor(4)
@@ -40,7 +39,12 @@ def run_selected(request, spark, folder):
 
 
 @pytest.fixture(scope="module")
-def on_samples(request, spark, data_root):
+def start_time():
+    return time.time()
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_root, start_time):
     yield from run_selected(request, spark, data_root / "sf0.01")
 
 
@@ -70,9 +74,17 @@ def test_query_matches_its_statement_on_sample_data(on_samples, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_returned_plan_has_no_cross_join_or_row_by_row_python(on_samples, name):
-    plan = on_samples[name].result().plan
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_returns_rows_on_sample_data(on_samples, name):
+    assert on_samples[name].result().rows.num_rows > 0
+
+
+def test_nothing_that_was_returned_written_or_checkpointed_has_a_cross_join_or_row_by_row_python(
+    spark, on_samples, start_time
+):
+    wait(on_samples.values())
+    plans = plans_run_since(spark, start_time)
+    assert len(plans) >= len(on_samples)
+    assert not [plan for plan in plans if any(operator in plan for operator in UNSCALABLE_OPERATORS)]
 
 
 @pytest.mark.parametrize("name", STATED)

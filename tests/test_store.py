@@ -2,14 +2,17 @@
 
 from functools import partial
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, rows_of
+from tests.builders import Stopped, at, files_opened, frame, physical_plan, rows_of
+from tickloom.operators.tick_search import ticks_between
 from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats
 from tickloom.session import checkpoint_folder, run_together, work_folder
 from tickloom.sources.databases import JdbcTable, KeyedConnectorTable
+from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
 from tickloom.sources.tables import HOURLY_LOG, RAW_TICKS, TICK_LOG, TICKS, traced
 from tickloom.sources.topics import from_kafka_records, to_kafka_records
@@ -53,7 +56,8 @@ def test_a_failed_or_unfinished_write_shows_nothing_and_can_be_redone(spark, sto
     # Files without a success marker, as a job killed while committing leaves them.
     folder = tmp_path / "store/append/stock_data"
     (folder / "000000007-b").mkdir()
-    (folder / "000000007-b/part-0.parquet").write_bytes(next(folder.glob("*-a/*.parquet")).read_bytes())
+    (folder / "_live/000000007-b").write_text("000000007-b")
+    (folder / "000000007-b/part-0.parquet").write_bytes(next(folder.glob("*-a/*/*.parquet")).read_bytes())
     assert rows_of(table.read(), "price") == [(1,)]
     table.write("b", second)
     assert rows_of(table.read(), "price") == [(1,), (2,), (3,)]
@@ -72,7 +76,61 @@ def test_compaction_changes_no_rows_and_forgets_no_load(spark, store):
         assert all("compacted" in path for path in store[spec].read().inputFiles())
     store[TICKS].write("c", ticks_of(spark, (0, "two", 4)))
     assert rows_of(store[TICKS].read(), "price") == [(3,), (4,)]
-    assert rows_of(store.in_folder(TICKS).read(before="b"), "price") == [(1,), (2,)]
+    assert store.in_folder(TICKS).load_names() == ["a", "b", "c"]
+    assert rows_of(store.in_folder(TICK_LOG).read_load("a"), "price") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("spec", [TICK_LOG, TICKS], ids=lambda spec: spec.form)
+def test_a_load_that_commits_during_a_compaction_stays_readable(spark, store, tmp_path, spec):
+    table = store.in_folder(spec)
+    for number, name in enumerate(["a", "slow", "c"]):
+        table.write(name, ticks_of(spark, (number, name, number)))
+    marker = next(tmp_path.glob("store/*/stock_data/*-slow/_SUCCESS"))
+    marker.unlink()
+    table.compact()
+    marker.touch()
+    for _ in range(2):
+        assert rows_of(table.read(), "price") == [(0,), (1,), (2,)]
+        table.compact()
+
+
+def test_a_compaction_that_is_overtaken_or_stopped_loses_and_doubles_nothing(spark, store):
+    table, real_write = store.in_folder(TICK_LOG), LoadFolder.write
+    table.write("a", ticks_of(spark, (1, "one", 1)))
+
+    def overtaken(self, *args, **kwargs):
+        with mock.patch.object(LoadFolder, "write", real_write):
+            table.write("b", ticks_of(spark, (2, "one", 2)))
+            table.compact()
+        return real_write(self, *args, **kwargs)
+
+    with mock.patch.object(LoadFolder, "write", overtaken):
+        table.compact()
+    table.write("c", ticks_of(spark, (3, "one", 3)))
+    with mock.patch.object(LoadFolder, "retire", side_effect=Stopped), pytest.raises(Stopped):
+        table.compact()
+    for _ in range(2):
+        assert rows_of(table.read(), "price") == [(1,), (2,), (3,)]
+        table.compact()
+
+
+@pytest.mark.parametrize("spec", [TICK_LOG, TICKS], ids=lambda spec: spec.form)
+def test_searches_open_and_compactions_rewrite_only_their_own_months(spark, store, spec):
+    def ticks_in(*months):
+        rows = [(month, "AAA", month, 1, at(f"2024-0{month}-15"), "one") for month in months]
+        return traced(frame(spark, "stored_ticks", rows), "tick_id")
+
+    table = store.in_folder(spec)
+    table.write("a", ticks_in(1, 2, 3))
+    table.compact()
+    settled = set(table.read().inputFiles())
+    table.write("b", ticks_in(3, 4))
+    found = ticks_between(table.read(), "AAA", at("2024-02-10"), at("2024-02-20"))
+    assert (rows_of(found, "price"), files_opened(found), files_opened(table.read())) == ([(2,)], 1, 5)
+    table.compact()
+    kept = settled.intersection(table.read().inputFiles())
+    assert sorted(path.split("/")[-2] for path in kept) == ["in_month=2024-01-01", "in_month=2024-02-01"]
+    assert "Exchange" not in physical_plan(table.read())
 
 
 def test_setting_up_again_leaves_every_file_alone(spark, tmp_path):

@@ -17,6 +17,7 @@ from tickloom.plans.context import read_profiles, stored_rows
 from tickloom.sources import tables
 from tickloom.sources.databases import JdbcTable
 from tickloom.sources.inputs import stream_table
+from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
 from tickloom.streaming import alerts, boards, hourly, sectors, sessions
 from tickloom.streaming.runner import StreamRun
@@ -150,12 +151,44 @@ def test_a_late_tick_unites_two_sessions_and_an_earlier_one_moves_the_start(stor
     assert rows_of(sessions.feed_sessions(store)) == [("AAA", at("09:30"), at("11:00"), 4)]
 
 
-def test_a_horizon_frees_old_state_and_a_tick_from_the_future_cannot_move_it(store, landing):
-    landing.land_tick("2099-01-01 00:00", received="09:00")
-    for time in ("09:00", "15:00", "15:01"):
-        landing.land_tick(time)
-    landing.land_tick("09:01", received="15:02")
-    query = landing.catch_up(boards.keep_five_minute_bars, horizon="1 hour")
+def test_ticks_from_the_far_future_and_the_far_past_all_count(store, landing):
+    for time in ("2099-01-01 00:00", "15:00", "1970-01-01 09:00", "15:01"):
+        landing.land_tick(time, received="15:02")
+    landing.catch_up(boards.keep_five_minute_bars)
     bars = store[tables.FIVE_MINUTE_BARS].read()
-    assert rows_of(bars, F.hour("bucket_start"), "tick_count") == [(9, 1), (15, 2)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert rows_of(bars, F.year("bucket_start"), "tick_count") == [(1970, 1), (2024, 2), (2099, 1)]
+
+
+def test_a_session_runs_on_over_midnight(store, landing):
+    for time in ("2024-01-06 00:10", "2024-01-05 23:50", "2024-01-06 00:41"):
+        landing.land_tick(time)
+    landing.catch_up(sessions.keep_feed_sessions)
+    ends = [(at("2024-01-06 00:10"), 2), (at("2024-01-06 00:41"), 1)]
+    assert rows_of(sessions.feed_sessions(store), "session_end", "tick_count") == ends
+
+
+def test_huge_volumes_do_not_stop_the_consumer_and_their_hour_is_recorded(store, landing):
+    value = tick_json("AAA", 1, 10**18 - 1, at("10:00").isoformat())
+    landing.land(arrow_table("tick_messages", [(n, LIVE_TOPIC, "AAA", value, at("10:00")) for n in range(10)]))
+    landing.catch_up(hourly.consume_ticks)
+    assert rows_of(store[tables.HOURLY_LOG].read(), "total_volume", "volume_overflow") == [(None, 10**19 - 10)]
+    assert rows_of(hourly.consumed_hours(store), "total_volume", "tick_count") == [(None, 10)]
+
+
+def test_what_a_batch_lists_and_reads_does_not_grow_with_the_streams_age(store, landing):
+    real_read, files_read = LoadFolder.read, []
+
+    def counting_read(self, *args):
+        rows = real_read(self, *args)
+        files_read.append(len(rows.inputFiles()))
+        assert len(list(self.folder.find("_live/*"))) <= 4
+        return rows
+
+    with mock.patch.object(LoadFolder, "read", counting_read):
+        for days in (range(1, 4), range(4, 8)):
+            for day in sorted([*days, *days]):
+                landing.land_tick(f"2024-01-0{day} 10:00", day)
+            landing.catch_up(hourly.keep_hourly_stats, fold_after=2)
+    assert max(files_read) <= 3
+    hours = store[tables.LIVE_HOURLY_STATS].read()
+    assert rows_of(hours, "avg_price", "tick_count") == [(day, 2) for day in range(1, 8)]

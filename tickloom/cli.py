@@ -19,8 +19,7 @@ from tickloom.plans.catalog import all_queries
 from tickloom.plans.context import read_bars, read_profiles, read_quoting_inputs
 from tickloom.session import build_session
 from tickloom.sources.databases import JdbcTable
-from tickloom.sources.files import Folder
-from tickloom.sources.inputs import read_table, stream_table
+from tickloom.sources.inputs import TOPICS_FOLDER, folder_with, read_table, stream_table
 from tickloom.sources.store import Store
 from tickloom.sources.tables import HOURLY_LOG
 from tickloom.sources.topics import Broker, FolderBroker, KafkaBroker
@@ -43,7 +42,11 @@ _STREAMS = {
 }
 
 _OPTIONS = {
-    "--data": {"default": ".", "help": "folder of the landed input tables"},
+    "--data": {
+        "nargs": "+",
+        "default": ["."],
+        "help": "folders of landed tables, or a store for its ticks, bars and topics; the first with a table counts",
+    },
     "--store": {"required": True, "help": "root folder of the store"},
     "--output": {"required": True, "help": "folder to write to"},
     "--checkpoint": {"required": True, "help": "this stream's own folder on shared storage"},
@@ -68,10 +71,13 @@ _OPTIONS = {
     "--days": {"type": int, "default": market.DEFAULT_FORECAST_DAYS},
     "--period": {"choices": market.PERIODS, "default": market.DEFAULT_PERIOD},
     "--interval": {"choices": market.BAR_INTERVALS, "default": market.DEFAULT_INTERVAL},
+    "--intervals": {"nargs": "+", "choices": market.INTRADAY_INTERVALS, "default": market.INTRADAY_INTERVALS},
+    "--timeframe": {"help": "only the responses of this timeframe: daily, intraday or weekly"},
     "--topic": {"default": market.BACKFILL_TOPIC},
     "--every": {"default": StreamRun.every, "help": "time between batches"},
     "--once": {"action": "store_true", "help": "stop when all waiting messages are handled"},
-    "--horizon": {"help": "how late a tick may be, such as '7 days'; no limit by default"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "most topic files in a batch; the rest wait"},
+    "--messages-per-batch": {"type": int, "default": 100_000_000, "help": "the same for messages on Kafka"},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of the names below"},
 }
@@ -107,17 +113,26 @@ class Commands:
         ingestion.ticks_per_run(store).orderBy("slot_start", ascending=False).show()
 
     def backfill(self) -> None:
-        """Store and publish the landed history responses."""
-        ingestion.backfill_history(self._table("backfill_responses"), self._store(), self._broker(), self._args.load)
+        """Store and publish the landed history responses that no earlier backfill has taken."""
+        responses, args = self._table("backfill_responses"), self._args
+        ingestion.backfill_symbols(responses, self._store(), self._broker(), args.load, self._symbols(), args.timeframe)
+
+    def import_ticks(self) -> None:
+        """Append the landed tick store to the tick log."""
+        tick_store.append_ticks(self._table("stored_ticks"), self._store(), self._args.load)
 
     def load_history(self) -> None:
         """Store the bars of the landed history documents."""
         bar_loads.load_history(self._table("history_payloads"), self._store(), self._args.load)
 
     def load_bars(self) -> None:
-        """Apply each day's fetched bars that are not yet applied."""
+        """Apply the fetched bars that are not yet applied, however late they landed."""
         bar_loads.load_daily_bars(self._table("daily_bars"), self._store(), self._args.through)
 
+    def repair_bars(self) -> None:
+        """Fill the dates that the keyed bars miss from the landed history responses."""
+        bar_loads.repair_bars(self._table("backfill_responses"), self._store(), self._args.load)
+
     def load_profiles(self) -> None:
         """Store the landed company lookups."""
         profile_loads.load_profiles(self._table("company_responses"), self._store(), self._args.load)
@@ -143,6 +158,10 @@ class Commands:
         """Fold the backfill messages into the hourly statistics."""
         tick_store.refresh_hourly_stats(self._table("tick_messages"), self._store(), self._args.load)
 
+    def update_hourly(self) -> None:
+        """Bring the hourly statistics of the store's own tick log up to date."""
+        tick_store.update_logged_hours(self._store())
+
     def answer_prices(self) -> None:
         """Quote and save the logged single-symbol requests."""
         inputs = read_quoting_inputs(self._spark, self._args.data)
@@ -158,6 +177,20 @@ class Commands:
         log, args = self._table("api_requests"), self._args
         exports.answer_history_requests(log, self._bars(), args.output, args.load, args.default_symbol)
 
+    def answer_service(self) -> None:
+        """Write the JSON answer to every logged price, multi-symbol and company information request."""
+        inputs, args = map(self._table, ("api_requests", "daily_bars", "company_responses")), self._args
+        exports.answer_service_requests(*inputs, self._watchlists(), args.output, args.load, args.default_symbol)
+
+    def export_intraday(self) -> None:
+        """Write each symbol's history documents at intraday intervals."""
+        ticks, args = self._table("stored_ticks"), self._args
+        exports.export_intraday_history(ticks, args.as_of, args.output, args.load, args.period, args.intervals)
+
+    def export_stored_history(self) -> None:
+        """Write each symbol's whole daily history from the store's bar log."""
+        exports.export_stored_history(self._store(), self._args.output, self._args.load)
+
     def export_history(self) -> None:
         """Write each symbol's history document."""
         args = self._args
@@ -185,8 +218,9 @@ class Commands:
         if args.jdbc_url:
             external[HOURLY_LOG] = JdbcTable(self._spark, HOURLY_LOG, {"url": args.jdbc_url}, HOUR_KEY)
         store = Store(self._spark, args.store, external)
-        run = StreamRun(args.checkpoint, None if args.once else args.every, args.horizon)
-        job(self._broker().subscribe(market.LIVE_TOPIC), store=store, run=run).awaitTermination()
+        run = StreamRun(args.checkpoint, None if args.once else args.every)
+        broker = self._broker(args.files_per_batch, maxOffsetsPerTrigger=str(args.messages_per_batch))
+        job(broker.subscribe(market.LIVE_TOPIC), store=store, run=run).awaitTermination()
 
     def query(self) -> None:
         """Write the result of a ready-made query as Parquet."""
@@ -204,13 +238,13 @@ class Commands:
     def _store(self) -> Store:
         return Store(self._spark, self._args.store)
 
-    def _broker(self) -> Broker:
+    def _broker(self, files_per_batch: int | None = None, **kafka_options: str) -> Broker:
         if self._args.kafka:
-            return KafkaBroker(self._spark, self._args.kafka, receipts=f"{self._args.store}/receipts")
-        return FolderBroker(self._spark, f"{self._args.store}/topics")
+            return KafkaBroker(self._spark, self._args.kafka, f"{self._args.store}/receipts", kafka_options)
+        return FolderBroker(self._spark, f"{self._args.store}/{TOPICS_FOLDER}", files_per_batch)
 
     def _watchlists(self) -> DataFrame:
-        has_table = Folder(self._spark, self._args.data).exists("watchlists.parquet")
+        has_table = folder_with(self._spark, self._args.data, "watchlists.parquet").exists("watchlists.parquet")
         return self._table("watchlists") if has_table else preset_watchlists(self._spark)
 
     def _symbols(self) -> Symbols:
@@ -222,23 +256,31 @@ _COMMAND_OPTIONS: dict[Callable[[Commands], None], str] = {
     Commands.compact: "--store",
     Commands.ingest_live: "--data --store --load --kafka --symbols --watchlist",
     Commands.collect: "--data --store --checkpoint --kafka",
-    Commands.backfill: "--data --store --load --kafka",
+    Commands.backfill: "--data --store --load --kafka --symbols --watchlist --timeframe",
+    Commands.import_ticks: "--data --store --load",
     Commands.load_history: "--data --store --load",
     Commands.load_bars: "--data --store --through",
+    Commands.repair_bars: "--data --store --load",
     Commands.load_profiles: "--data --store --load",
     Commands.rebuild_ticks: "--data --store --load",
     Commands.merge_ticks: "--data --store --load",
     Commands.replay_ticks: "--data --store --load --kafka --topic",
     Commands.build_hourly: "--data --store --load",
     Commands.refresh_hourly: "--data --store --load",
+    Commands.update_hourly: "--store",
     Commands.answer_prices: "--data --store --load --default-symbol",
     Commands.answer_multi: "--data --store --load",
     Commands.answer_history: "--data --output --load --default-symbol",
+    Commands.answer_service: "--data --output --load --default-symbol",
+    Commands.export_intraday: "--data --output --load --as-of --period --intervals",
+    Commands.export_stored_history: "--store --output --load",
     Commands.export_history: "--data --output --load --as-of --period --interval",
     Commands.export_forecasts: "--data --output --load --as-of --days",
     Commands.export_snapshots: "--data --output --load --as-of --symbols --watchlist",
     Commands.export_series: "--data --output --load",
-    Commands.stream: "stream --data --store --checkpoint --kafka --jdbc-url --every --once --horizon",
+    Commands.stream: (
+        "stream --data --store --checkpoint --kafka --jdbc-url --every --once --files-per-batch --messages-per-batch"
+    ),
     Commands.query: (
         "query --data --output --as-of --symbol --default-symbol --source --start --end --first-day --last-day"
     ),

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_THIRD = (1 << 21) - 1
+
 
 def is_finite(value: Column) -> Column:
     """True for an ordinary number. Spark sorts NaN above infinity, so one comparison excludes both."""
@@ -42,3 +44,25 @@ def move_since_open(open_price: Column, price: Column) -> dict[str, Column]:
 def direction(change: Column) -> Column:
     """`positive` or `negative`. No change counts as positive, and an unknown one has no direction."""
     return F.when(change >= 0, "positive").when(change < 0, "negative")
+
+
+def exact_total(volume: Column) -> Column:
+    """The aggregate sum of whole numbers as a decimal, which no run of huge volumes can overflow."""
+    high, middle, low = (total.cast("decimal(19,0)") for total in _totals_by_thirds(volume))
+    return (high * (1 << 42) + middle * (1 << 21) + low).cast("decimal(31,0)")
+
+
+def total_volume(volume: Column) -> Column:
+    """The aggregate sum of volumes: 0 if none is known, and null if it does not fit a bigint."""
+    high, middle, low = _totals_by_thirds(volume)
+    middle += F.shiftright(low, 21)
+    high += F.shiftright(middle, 21)
+    total = F.shiftleft(high, 42) + F.shiftleft(middle.bitwiseAND(_THIRD), 21) + low.bitwiseAND(_THIRD)
+    return F.when(high.isNull(), 0).when(high.between(~_THIRD, _THIRD), total)
+
+
+def _totals_by_thirds(volume: Column) -> list[Column]:
+    """Each third of the bits is added up on its own, which is much faster than adding decimals."""
+    volume = volume.cast("bigint")
+    thirds = F.shiftright(volume, 42), F.shiftright(volume, 21).bitwiseAND(_THIRD), volume.bitwiseAND(_THIRD)
+    return [F.sum(third) for third in thirds]

@@ -11,15 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import ACTION_KEYS, bars_from_records
+from tickloom.functions.prices import is_finite
+from tickloom.operators.bar_quality import missing_bar_dates
+from tickloom.operators.bars import ACTION_KEYS, PRICE_COLUMNS, bars_from_records
+from tickloom.operators.feeds import backfill_bars
 from tickloom.operators.relational import latest_per_key
 from tickloom.operators.validation import BAR, accepted, rejected, validate_rows
-from tickloom.session import checkpointed, run_together
+from tickloom.session import cached, checkpointed, run_together
 from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
-from tickloom.sources.tables import BAR_LOADS, BAR_LOG, BARS, ORIGIN, traced
+from tickloom.sources.tables import BAR_LOADS, BAR_LOG, BAR_REPAIRS, BARS, TAKEN_BARS, from_input, traced
 
 _DAILY = "daily."
+_KEY = ("symbol", "bar_date")
+_COUNTS = ("appended_rows", "rejected_rows", "inserted_keys", "replaced_keys")
 
 
 def load_history(documents: DataFrame, store: Store, load: str) -> DataFrame:
@@ -31,11 +36,16 @@ def load_history(documents: DataFrame, store: Store, load: str) -> DataFrame:
         store.spark,
         lambda: store.quarantine("history", load, records),
         lambda: store[BAR_LOG].write(name, accepted(records)),
-        lambda: store[BARS].write(name, records.where(F.isnotnull("ts"))),
+        lambda: store[BARS].write(name, from_input(records.where(F.isnotnull("ts")), "history")),
     )
     return accepted(parsed)
 
 
+def import_bars(fetched_bars: DataFrame, store: Store, load: str) -> None:
+    """Upsert the last fetch of each symbol and date into the keyed table, whatever its values."""
+    store[BARS].write(load, traced(fetched_bars, "bar_id").withColumn("ts", F.col("bar_date").cast("timestamp")))
+
+
 def sort_out_bars(fetched_bars: DataFrame, output: str, load: str) -> DataFrame:
     """Write valid and rejected bars apart under `output`, and return both as read back, with their `reason`."""
     spark, checked = fetched_bars.sparkSession, validate_rows(fetched_bars, BAR)
@@ -48,70 +58,88 @@ def sort_out_bars(fetched_bars: DataFrame, output: str, load: str) -> DataFrame:
 
 
 def load_daily_bars(fetched_bars: DataFrame, store: Store, through: date | None = None) -> None:
-    """Apply each day's fetches after the last applied day. A day is applied once, so pass the last finished one.
+    """Apply the fetched bars that have not been applied, of all days or of those `through` a date.
 
-    All waiting days go in one pass, with the result of applying them in date order. The ledger is written
-    first and fixes which days a pass covers, so a stopped pass is finished as it began even if more days
-    have landed since.
+    They go in one pass, with the result of applying each day's fetches in date order, also when a row lands after
+    later ones. A pass first records the rows that it takes, so a stopped one is finished as it began.
     """
-    ledger, keyed = store.in_folder(BAR_LOADS), store.in_folder(BARS)
-    bars = validate_rows(traced(fetched_bars, "bar_id"), BAR).withColumn("load_date", F.col("fetched_at").cast("date"))
-    ends = (date.fromisoformat(name.removeprefix(_DAILY)) for name in ledger.load_names())
-    last_end, previous_end = next(ends, None), next(ends, None)
-    if last_end is not None and not keyed.has(f"{_DAILY}{last_end}"):
-        _apply_days(_days(bars, previous_end, last_end), store, f"{_DAILY}{last_end}")
-
-    waiting = _days(bars, last_end, through)
-    end = waiting.agg(F.max("load_date")).first()[0]
-    if end is not None:
-        ledger.write(f"{_DAILY}{end}", _account_for(waiting, keyed.read()))
-        _apply_days(waiting, store, f"{_DAILY}{end}")
+    taken, ledger = store.in_folder(TAKEN_BARS), store.in_folder(BAR_LOADS)
+    passes = taken.load_names()
+    if passes and not ledger.has(passes[-1]):
+        _apply_pass(store, passes[-1])
+    bars = validate_rows(fetched_bars, BAR).withColumn("load_date", F.col("fetched_at").cast("date"))
+    due = bars if through is None else bars.where(F.col("load_date") <= through)
+    waiting = due.join(taken.read(), "bar_id", "left_anti")
+    if not waiting.isEmpty():
+        load = f"{_DAILY}{len(passes) + 1}"
+        taken.write(load, waiting)
+        _apply_pass(store, load)
 
 
 def bar_load_report(store: Store) -> DataFrame:
     """Each applied day's row and key counts, with `total_keys`, the keys that daily loads had inserted by then."""
-    # The ledger has one row per day, so a single window over it stays small.
-    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
-    return store[BAR_LOADS].read().drop("load_name").withColumn("total_keys", F.sum("inserted_keys").over(so_far))
-
+    days = store.in_folder(BAR_LOADS).read().groupBy("load_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    # There is one row per day, so a single window over them stays small.
+    return days.withColumn("total_keys", F.sum("inserted_keys").over(Window.orderBy("load_date")))
 
-def logged_bars(store: Store) -> DataFrame:
-    """The bar log in the shape that the bar operators take, with a `bar_id` that sorts in the order of writing."""
-    order = {"bar_id": F.struct("created_at", *ORIGIN), "fetched_at": F.col("created_at")}
-    return store[BAR_LOG].read().withColumns(order)
 
+def repair_bars(responses: DataFrame, store: Store, load: str) -> DataFrame:
+    """Fill the trading dates that the keyed bars miss from history responses, changing no usable bar.
 
-def _days(bars: DataFrame, after: date | None, through: date | None) -> DataFrame:
-    later = bars if after is None else bars.where(F.col("load_date") > after)
-    return later if through is None else later.where(F.col("load_date") <= through)
-
-
-def _apply_days(bars: DataFrame, store: Store, load: str) -> None:
-    """Write one pass. The keyed table comes last, so having the load there means that the pass is complete."""
+    The latest response that has a date fills it. The outcome for every missed date, with the `status` filled or
+    unfilled, is recorded first and returned; the unfilled ones say what the next backfill should ask for.
+    """
+    repairs = store.in_folder(BAR_REPAIRS)
+    usable = store[BARS].read().where(is_finite(F.col("close"))).select("symbol", F.to_date("ts").alias("bar_date"))
+    candidates = backfill_bars(responses).select(*_KEY, "response_id", "entry_index", *PRICE_COLUMNS, "volume")
+    latest = latest_per_key(candidates, _KEY, ["response_id", "entry_index"])
+    outcomes = missing_bar_dates(usable.distinct()).join(latest, list(_KEY), "left")
+    repairs.write(load, outcomes.withColumn("status", F.when(F.isnull("close"), "unfilled").otherwise("filled")))
+    recorded = repairs.read_load(load).drop("load_name")
+    filled = recorded.where(F.col("status") == "filled").withColumn("ts", F.col("bar_date").cast("timestamp"))
+    store[BARS].write(f"repair.{load}", traced(filled, "response_id"))
+    return recorded
+
+
+def _apply_pass(store: Store, load: str) -> None:
+    """Write the rows that the latest pass took. The ledger comes last, so a pass that it has is complete."""
+    taken = store.in_folder(TAKEN_BARS)
+    bars = traced(taken.read_load(load), "bar_id").drop("load_name")
+    daily = {"ts": F.col("bar_date").cast("timestamp"), "bar_interval": F.lit("1d")}
     row_id = F.concat_ws(":", F.concat(F.lit(_DAILY), "load_date"), "bar_id")
-    logged = accepted(bars).withColumn("id", row_id).fillna(0.0, list(ACTION_KEYS))
-    run_together(
-        store.spark, lambda: store.quarantine("daily_bars", load, bars), lambda: store[BAR_LOG].write(load, logged)
-    )
-    keyed = bars.withColumn("ts", F.col("bar_date").cast("timestamp")).drop("reason", "fetched_at", *ACTION_KEYS)
-    store.in_folder(BARS).write(load, latest_per_key(keyed, BARS.key, ["load_date", "bar_id"]))
+    logged = accepted(bars).withColumns(daily | {"id": row_id}).fillna(0.0, list(ACTION_KEYS))
+    with cached(_per_key_and_day(taken.read().join(bars, list(_KEY), "left_semi"), load)) as fetches:
+        winners = fetches.where(F.col("is_last_day") & F.col("last.is_new")).select(*_KEY, "last.*")
+        run_together(
+            store.spark,
+            lambda: store.quarantine("daily_bars", load, bars),
+            lambda: store[BAR_LOG].write(load, logged),
+            lambda: store[BARS].write(load, traced(winners, "bar_id").withColumns(daily)),
+        )
+        store.in_folder(BAR_LOADS).write(load, _changes_of_counts(fetches))
 
 
-def _account_for(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per load date: rows appended and rejected, and distinct keys that are new or replace an earlier bar."""
-    per_key_and_day = bars.groupBy("symbol", F.col("bar_date").cast("timestamp").alias("ts"), "load_date").agg(
-        F.count_if(F.isnull("reason")).alias("appended"), F.count("reason").alias("rejected")
+def _per_key_and_day(bars: DataFrame, load: str) -> DataFrame:
+    """What the pass added to each key's fetches of each day, and where that day stands among the key's others."""
+    is_new, day, of_key = F.col("load_name") == load, F.col("load_date"), Window.partitionBy(*_KEY)
+    fetches = bars.groupBy(*_KEY, day).agg(
+        F.count_if(is_new & F.isnull("reason")).alias("appended"),
+        F.count_if(is_new & F.isnotnull("reason")).alias("rejected"),
+        F.bool_or(~is_new).alias("was_known"),
+        F.max(F.struct("bar_id", is_new.alias("is_new"), *PRICE_COLUMNS, "volume")).alias("last"),
     )
-    known = stored.select(*BARS.key, F.lit(True).alias("is_stored"))
-    is_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*BARS.key))
-    return (
-        per_key_and_day.join(known, list(BARS.key), "left")
-        .withColumn("is_new", is_first & F.isnull("is_stored"))
-        .groupBy("load_date")
-        .agg(
-            F.sum("appended").alias("appended_rows"),
-            F.sum("rejected").alias("rejected_rows"),
-            F.count_if("is_new").alias("inserted_keys"),
-            F.count_if(~F.col("is_new")).alias("replaced_keys"),
-        )
+    return fetches.withColumns(
+        {
+            "is_last_day": day == F.max(day).over(of_key),
+            "is_first_day": day == F.min(day).over(of_key),
+            "was_first_day": day.eqNullSafe(F.min(F.when(F.col("was_known"), day)).over(of_key)),
+        }
     )
+
+
+def _changes_of_counts(fetches: DataFrame) -> DataFrame:
+    """By how much a pass changes each day's counts. A late row can turn a later day's insertion into a replacement."""
+    inserted = F.count_if("is_first_day") - F.count_if("was_first_day")
+    replaced = F.count_if(~F.col("was_known")) - inserted
+    changes = fetches.groupBy("load_date").agg(F.sum("appended"), F.sum("rejected"), inserted, replaced)
+    return changes.toDF("load_date", *_COUNTS)

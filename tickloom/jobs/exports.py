@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.market import DEFAULT_FORECAST_DAYS, DEFAULT_INTERVAL, DEFAULT_PERIOD, DEFAULT_SYMBOL
+from tickloom.market import DEFAULT_FORECAST_DAYS, DEFAULT_INTERVAL, DEFAULT_PERIOD, DEFAULT_SYMBOL, INTRADAY_INTERVALS
 from tickloom.operators import documents
-from tickloom.operators.bars import close_series
+from tickloom.operators.bars import close_series, current_bars
 from tickloom.operators.forecast import prediction_rows
-from tickloom.operators.requests import OK, history_requests
+from tickloom.operators.profiles import current_profiles, profiles_at
+from tickloom.operators.quotes import quotes_at
+from tickloom.operators.requests import OK, history_requests, multi_symbol_requests, symbol_requests
 from tickloom.operators.watchlists import Symbols, restrict_to
 from tickloom.session import cached, checkpointed, run_together
 from tickloom.sources.loads import LoadFolder
+from tickloom.sources.store import Store
+from tickloom.sources.views import logged_bars
 
 _FORECAST_FIELDS = "ticker string, predictions array<struct<date date, predicted_close double>>"
 
@@ -28,6 +33,27 @@ def export_history(
     return histories
 
 
+def export_stored_history(store: Store, output: str, load: str) -> DataFrame:
+    """Write each symbol's whole daily history from the store's bar log to `output`, and return those bars."""
+    bars = checkpointed(current_bars(logged_bars(store)))
+    _write_documents(documents.history_documents(bars, date.max, "max"), output, load)
+    return bars
+
+
+def export_intraday_history(
+    ticks: DataFrame,
+    as_of: date,
+    output: str,
+    load: str,
+    period: str = DEFAULT_PERIOD,
+    intervals: Sequence[str] = INTRADAY_INTERVALS,
+) -> DataFrame:
+    """Write a history document per symbol and intraday interval to `output`, and return them with their summaries."""
+    histories = checkpointed(documents.intraday_documents(ticks, as_of, period, intervals))
+    _write_documents(histories, output, load)
+    return histories
+
+
 def answer_history_requests(
     log: DataFrame, bars: DataFrame, output: str, load: str, default_symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
@@ -35,19 +61,42 @@ def answer_history_requests(
 
     Under `output`, histories go to `documents`, all other answers to `errors` and the summaries to `index`.
     """
-    spark = log.sparkSession
-    tagged = F.concat(F.lit('{"request_id":'), "request_id", F.lit(","), F.substr("document", F.lit(2)))
-    is_ok = F.col("status") == OK
-    with cached(documents.answer_history_requests(history_requests(log, default_symbol), bars)) as answers:
+    spark, requests = log.sparkSession, history_requests(log, default_symbol)
+    with cached(documents.history_answers(requests, bars)) as answers:
+        summaries = documents.history_index(requests, answers)
         index, *_ = run_together(
             spark,
-            lambda: LoadFolder(spark, f"{output}/index").export(load, answers.drop("document")),
-            lambda: _write_documents(answers.where(is_ok).withColumn("document", tagged), f"{output}/documents", load),
-            lambda: _write_documents(answers.where(~is_ok).withColumn("document", tagged), f"{output}/errors", load),
+            lambda: LoadFolder(spark, f"{output}/index").export(load, summaries.drop("document")),
+            lambda: _write_answers(documents.requested_histories(requests, answers), f"{output}/documents", load),
+            lambda: _write_answers(summaries.where(F.col("status") != OK), f"{output}/errors", load),
         )
     return index
 
 
+def answer_service_requests(
+    log: DataFrame,
+    fetched_bars: DataFrame,
+    lookups: DataFrame,
+    watchlists: DataFrame,
+    output: str,
+    load: str,
+    default_symbol: str = DEFAULT_SYMBOL,
+) -> DataFrame:
+    """Write a line with the `request_id` and `answer` of each price, multi-symbol and company information request.
+
+    Each is answered from what had been fetched when it was made. Returns the documents with their counts.
+    """
+    asked = symbol_requests(log, "price", default_symbol).union(multi_symbol_requests(log, watchlists))
+    quotes = quotes_at(asked, fetched_bars, current_profiles(lookups))
+    profiles = profiles_at(symbol_requests(log, "info", default_symbol), lookups)
+    requests = log.where(F.col("route").isin("price", "multiple", "info")).select("request_id", "route").distinct()
+    answers = checkpointed(documents.service_answers(requests, quotes, profiles))
+    # The answer is nested, because a multi-symbol one may have any key of its own.
+    line = F.format_string('{"request_id":%d,"answer":%s}', "request_id", "document")
+    _write_documents(answers.withColumn("document", line), output, load)
+    return answers
+
+
 def export_forecasts(
     bars: DataFrame, as_of: date, output: str, load: str, days: int = DEFAULT_FORECAST_DAYS
 ) -> DataFrame:
@@ -70,5 +119,10 @@ def export_close_series(bars: DataFrame, output: str, load: str) -> DataFrame:
     return LoadFolder(bars.sparkSession, output).export(load, close_series(bars))
 
 
+def _write_answers(answers: DataFrame, output: str, load: str) -> None:
+    tagged = F.concat(F.lit('{"request_id":'), "request_id", F.lit(","), F.substr("document", F.lit(2)))
+    _write_documents(answers.withColumn("document", tagged), output, load)
+
+
 def _write_documents(rows: DataFrame, output: str, load: str) -> DataFrame:
     return LoadFolder(rows.sparkSession, output, "text").export(load, rows.select("document"))

@@ -8,16 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.jobs.tick_store import load_outcomes
 from tickloom.market import BACKFILL_TOPIC, LIVE_TOPIC
 from tickloom.operators import feeds
 from tickloom.operators.collection import run_slots
-from tickloom.operators.messages import encode_ticks
+from tickloom.operators.messages import encode_ticks, entry_message_id
 from tickloom.operators.relational import latest_per_key, lookup
 from tickloom.operators.validation import accepted
 from tickloom.operators.watchlists import Symbols, members, restrict_to
 from tickloom.session import cached, checkpointed, run_together
 from tickloom.sources.store import Store
-from tickloom.sources.tables import COLLECTED_RESPONSES, ORIGIN, TICK_LOG, TICKS, traced
+from tickloom.sources.tables import (
+    COLLECTED_RESPONSES,
+    FINISHED_BACKFILLS,
+    ORIGIN,
+    TAKEN_BACKFILLS,
+    TICK_LOG,
+    TICKS,
+    from_input,
+    traced,
+)
 from tickloom.sources.topics import Broker
 from tickloom.streaming.runner import StreamRun
 
@@ -37,6 +47,48 @@ def backfill_history(responses: DataFrame, store: Store, broker: Broker, load: s
         return _ingest("backfill", load, entries, accepted(entries), store, broker, BACKFILL_TOPIC)
 
 
+def backfill_symbols(
+    responses: DataFrame, store: Store, broker: Broker, load: str, symbols: Symbols = None, timeframe: str | None = None
+) -> int:
+    """Backfill the responses for these symbols, and this timeframe, that no earlier call has taken.
+
+    A load first records the responses that it takes, and any later call finishes a stopped load. Returns the
+    number of ticks in this one.
+    """
+    taken, finished = store.in_folder(TAKEN_BACKFILLS), store.in_folder(FINISHED_BACKFILLS)
+    chosen = restrict_to(responses if timeframe is None else feeds.of_timeframe(responses, timeframe), symbols)
+    taken.write(load, chosen.join(taken.read(), "response_id", "left_anti"))
+    done = set(finished.load_names())
+    for name in taken.load_names():
+        if name not in done:
+            own = responses.join(taken.read_load(name), "response_id", "left_semi")
+            tick_count = F.lit(backfill_history(own, store, broker, name)).alias("tick_count")
+            finished.write(name, store.spark.range(1, numPartitions=1).select(tick_count))
+    return finished.read_load(load).first().tick_count
+
+
+def backfill_gains(store: Store, load: str, symbols: DataFrame) -> DataFrame:
+    """What each of the symbols gained from the latest load of `backfill_symbols`: responses, ticks and keys."""
+    name, action = f"backfill.{load}", F.col("action")
+    responses = store.in_folder(TAKEN_BACKFILLS).read_load(load).groupBy("symbol").agg(F.count("*").alias("asked"))
+    ticks = store.in_folder(TICK_LOG).read_load(name).groupBy("symbol").agg(
+        F.count_distinct("origin_id").alias("answered"),
+        F.count("*").alias("tick_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    keys = restrict_to(load_outcomes(store, TICKS, name, ["price"]), symbols).groupBy("symbol").agg(
+        F.count_if(action == "inserted").alias("inserted_keys"),
+        F.count_if(action.isin("unchanged", "updated")).alias("replaced_keys"),
+        F.count("*").alias("total_keys"),
+    )
+    gains = symbols.select("symbol").distinct()
+    for part in (responses, ticks, keys):
+        gains = gains.join(part, "symbol", "left")
+    counts = F.col("asked").alias("response_count"), (F.col("asked") - F.col("answered")).alias("empty_responses")
+    return gains.fillna(0).select("symbol", *counts, *ticks.columns[2:], *keys.columns[1:])
+
+
 def unpack_intraday_series(responses: DataFrame, store: Store, load: str) -> DataFrame:
     """The ticks of all five-minute series. Entries that give none are quarantined."""
     entries = checkpointed(feeds.intraday_series_entries(responses))
@@ -48,10 +100,10 @@ def fan_out(ticks: DataFrame, store: Store, broker: Broker, topic: str, load: st
     """Write traced ticks to both tick tables and then publish them, so that no message precedes its tick.
 
     No transaction spans the three. Each takes a load once, so a rerun completes those that a stop left out.
-    A message takes the id of the response that its tick came from, which keeps each symbol's ticks in order.
+    A message's id follows from its tick's origin, which keeps each symbol's ticks in order.
     """
     run_together(store.spark, lambda: store[TICK_LOG].write(load, ticks), lambda: store[TICKS].write(load, ticks))
-    broker.publish(topic, load, encode_ticks(ticks).withColumn("message_id", F.col("origin_id")))
+    broker.publish(topic, load, encode_ticks(ticks).withColumn("message_id", entry_message_id(*map(F.col, ORIGIN))))
 
 
 def collect_on_schedule(
@@ -84,7 +136,8 @@ def collect_on_schedule(
             tick_count = F.count_if(F.isnull("reason") & F.col("is_listed")).alias("tick_count")
             ledger.write(load, per_response.agg(tick_count))
 
-    return StreamRun(checkpoint, every=None).for_each_batch(responses, ingest_batch)
+    tables = [ledger, store[TICK_LOG], store[TICKS], store.quarantine_table("scheduled")]
+    return StreamRun(checkpoint, every=None).for_each_batch(responses, ingest_batch, tables)
 
 
 def ticks_per_run(store: Store) -> DataFrame:
@@ -104,11 +157,13 @@ def ticks_per_slot(store: Store) -> DataFrame:
 
 def _ingest(job: str, load: str, entries: DataFrame, ticks: DataFrame, store: Store, broker: Broker, topic: str) -> int:
     """Quarantine the rejected entries and fan out the ticks. Jobs share the tick tables, so loads carry their name."""
+    # Each topic is fed from one numbered table of responses.
+    placed = from_input(traced(ticks, "response_id", "entry_index"), topic)
     tick_count, *_ = run_together(
         store.spark,
         ticks.count,
         lambda: store.quarantine(job, load, traced(entries, "response_id", "entry_index")),
-        lambda: fan_out(traced(ticks, "response_id", "entry_index"), store, broker, topic, f"{job}.{load}"),
+        lambda: fan_out(placed, store, broker, topic, f"{job}.{load}"),
     )
     logger.info("%s load %s collected %d ticks", job, load, tick_count)
     return tick_count

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.market import BACKFILL_TOPIC
-from tickloom.operators.messages import encode_ticks, readable_ticks
-from tickloom.operators.relational import lookup
-from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats, merge_hourly, with_hour
+from tickloom.operators.messages import TICK_COLUMNS, encode_ticks, readable_ticks
+from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats, merge_hourly, with_values
 from tickloom.operators.validation import TICK_KEY, WHOLE_TICK, accepted, validate_rows
 from tickloom.session import cached, run_together
-from tickloom.sources.store import Store
-from tickloom.sources.tables import HOURLY_STATS, ORIGIN, TICK_LOG, TICKS, TableSpec, traced
+from tickloom.sources.store import ParquetTable, Store
+from tickloom.sources.tables import (
+    HOURLY_STATS,
+    LOGGED_HOURS,
+    ORIGIN,
+    TAKEN_MESSAGES,
+    TICK_LOG,
+    TICKS,
+    TableSpec,
+    traced,
+)
 from tickloom.sources.topics import Broker
 
 
@@ -21,11 +29,6 @@ def append_ticks(ticks: DataFrame, store: Store, load: str) -> None:
     store[TICK_LOG].write(load, traced(ticks, "tick_id"))
 
 
-def logged_ticks(store: Store) -> DataFrame:
-    """The tick log in the shape that the tick operators take, with a `tick_id` that sorts in order of arrival."""
-    return store[TICK_LOG].read().withColumn("tick_id", F.struct(*ORIGIN))
-
-
 def upsert_ticks(ticks: DataFrame, store: Store, load: str) -> None:
     """Bring the keyed table up to the last write of each tick in a log. Ticks without a whole key are quarantined."""
     checked = validate_rows(traced(ticks, "tick_id"), TICK_KEY)
@@ -54,37 +57,50 @@ def publish_ticks(ticks: DataFrame, store: Store, broker: Broker, topic: str, lo
 
 def build_hourly_stats(ticks: DataFrame, store: Store, load: str) -> None:
     """Write the hourly statistics of the stored ticks that have a price and a volume."""
-    hours = hourly_stats(ticks.dropna(subset=["price", "volume"]))
-    store[HOURLY_STATS].write(load, hours.withColumn("last_message_id", F.lit(None)))
+    store[HOURLY_STATS].write(load, hourly_stats(with_values(ticks, "price", "volume")))
 
 
 def refresh_hourly_stats(messages: DataFrame, store: Store, load: str) -> None:
     """Fold the backfill topic into the hourly statistics, writing only the hours that change.
 
-    Each hour remembers the last message in it, so a later refresh may be given the same messages again.
+    A ledger has every message taken so far, by its id and its tick, so a refresh may be given old messages again
+    and new ones in any order. The ledger is written first, and any later refresh finishes a stopped one.
     """
-    table = store[HOURLY_STATS]
-    stored = table.read().drop("load_name")
-    backfill = with_hour(readable_ticks(messages, BACKFILL_TOPIC))
-    ticks = lookup(backfill, stored.select(*HOUR_KEY, "last_message_id"), HOUR_KEY)
-    unseen = ticks.where(F.isnull("last_message_id") | (F.col("message_id") > F.col("last_message_id")))
-    with cached(hourly_stats(unseen, F.max("message_id").alias("last_message_id"))) as added:
-        touched = stored.join(added, list(HOUR_KEY), "left_semi").unionByName(added)
-        table.write(load, merge_hourly(touched, F.max("last_message_id").alias("last_message_id")))
+    ledger, identity = store.in_folder(TAKEN_MESSAGES), ["message_id", *TICK_COLUMNS]
+    with cached(readable_ticks(messages, BACKFILL_TOPIC).select(*identity).distinct()) as ticks:
+        ledger.write(load, ticks.join(ledger.read(near=ticks), identity, "left_anti"))
+    _catch_up(ledger, store.in_folder(HOURLY_STATS))
+
+
+def update_logged_hours(store: Store) -> None:
+    """Bring the hourly statistics of the store's own tick log up to date, one waiting load of the log at a time."""
+    _catch_up(store.in_folder(TICK_LOG), store.in_folder(LOGGED_HOURS))
+
+
+def add_to_hours(ticks: DataFrame, hours: ParquetTable, load: str) -> None:
+    """Count the ticks that have a price and a volume into a keyed hourly table, rewriting only their own hours."""
+    with cached(hourly_stats(with_values(ticks, "price", "volume"))) as added:
+        touched = hours.read(near=added).select(*added.columns).join(added, list(HOUR_KEY), "left_semi")
+        hours.write(load, merge_hourly(touched.unionByName(added)))
 
 
 def load_outcomes(store: Store, spec: TableSpec, load: str, compared: list[str]) -> DataFrame:
-    """A keyed table after its latest load, with the `action` that this load took on each key.
+    """Each key of a table with its `compared` columns, and the `action` that the latest load took on it.
 
     The action is `kept` if the load lacked the key, `inserted` if the table did, and otherwise `unchanged`
-    or `updated` according to the `compared` columns.
+    or `updated`. Ask before the next compaction, which forgets the replaced rows.
     """
-    table = store.in_folder(spec)
-    before = table.read(before=load).select(*spec.key, F.struct(*compared).alias("before"))
-    action = (
-        F.when(F.col("load_name") != load, "kept")
-        .when(F.isnull("before"), "inserted")
-        .when(F.col("before") == F.struct(*compared), "unchanged")
-        .otherwise("updated")
-    )
-    return table.read().join(before, list(spec.key), "left").withColumn("action", action).drop("before")
+    write, is_own = F.struct("load_number", F.struct(*compared).alias("values")), F.col("load_name") == load
+    after, before = (F.max(F.when(side, write))["values"] for side in (is_own, ~is_own))
+    action = F.when(after.isNull(), "kept").when(before.isNull(), "inserted").when(before == after, "unchanged")
+    keys = store.in_folder(spec).writes().groupBy(*spec.key)
+    outcomes = keys.agg(F.coalesce(after, before).alias("values"), action.otherwise("updated").alias("action"))
+    return outcomes.select(*spec.key, "values.*", "action")
+
+
+def _catch_up(log: ParquetTable, hours: ParquetTable) -> None:
+    """The hourly table takes each load of the log under that load's name, and so exactly once."""
+    applied = set(hours.load_names())
+    for load in log.load_names():
+        if load not in applied:
+            add_to_hours(log.read_load(load), hours, load)

@@ -18,6 +18,7 @@ PERIODS = (*PERIOD_BARS, *PERIOD_MONTHS, "max")
 
 # Intervals of bars built from ticks, with their length in minutes, and of bars built from daily bars.
 TICK_INTERVAL_MINUTES = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90, "1h": 60, "1d": 1440}
+INTRADAY_INTERVALS = tuple(interval for interval in TICK_INTERVAL_MINUTES if interval != "1d")
 BAR_INTERVALS = ("1d", "5d", "1wk", "1mo", "3mo")
 
 # What a request means when it leaves an argument out.

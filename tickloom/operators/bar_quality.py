@@ -55,6 +55,12 @@ def missing_bar_ranges(bars: DataFrame) -> DataFrame:
     )
 
 
+def missing_bar_dates(bars: DataFrame) -> DataFrame:
+    """Each `symbol` with every single trading date, `bar_date`, in its `missing_bar_ranges`."""
+    days = missing_bar_ranges(bars).select("symbol", F.explode(F.sequence("gap_start", "gap_end")).alias("bar_date"))
+    return days.join(F.broadcast(_trading_calendar(bars)), "bar_date", "left_semi").select("symbol", "bar_date")
+
+
 def _trading_calendar(bars: DataFrame) -> DataFrame:
     """The dates on which any symbol has a bar. With at most 366 rows a year, it fits one task and a broadcast."""
     by_date = Window.orderBy("bar_date")

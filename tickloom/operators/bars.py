@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import payloads
-from tickloom.functions.payloads import SCALAR
-from tickloom.functions.prices import direction, finite, is_finite, move_since_open, positive_or
+from tickloom.functions.payloads import SCALAR, TEXT
+from tickloom.functions.prices import direction, finite, is_finite, move_since_open, positive_or, total_volume
 from tickloom.functions.times import period_bar_limit, period_cutoff
-from tickloom.market import BAR_INTERVALS, PERIOD_BARS, PERIODS, require_known
+from tickloom.market import BAR_INTERVALS, DEFAULT_INTERVAL, INTRADAY_INTERVALS, PERIOD_BARS, PERIODS, require_known
 from tickloom.operators.relational import compute_once, latest_per_key, with_each
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -25,7 +25,8 @@ PRICE_COLUMNS = ("open", "high", "low", "close")
 PRICE_KEYS = {"open": "Open", "high": "High", "low": "Low", "close": "Close"}
 ACTION_KEYS = {"stock_splits": "Stock Splits", "dividends": "Dividends"}
 RECORD_KEYS = ("Date", *PRICE_KEYS.values(), "Volume", *ACTION_KEYS.values())
-DOCUMENT_FIELDS = f"error {SCALAR}, data array<struct<{', '.join(f'`{key}` {SCALAR}' for key in RECORD_KEYS)}>>"
+_RECORD_FIELDS = ", ".join(f"`{key}` {SCALAR}" for key in RECORD_KEYS)
+DOCUMENT_FIELDS = f"error {SCALAR}, `interval` {TEXT}, data array<struct<{_RECORD_FIELDS}>>"
 
 _CALENDAR_UNITS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
 
@@ -41,7 +42,7 @@ def current_bars(fetched_bars: DataFrame) -> DataFrame:
 
 
 def bars_from_records(documents: DataFrame) -> DataFrame:
-    """One typed bar per record of each fetched history document.
+    """One typed bar per record of each fetched history document, with the document's `bar_interval`.
 
     A record without a real date, or a document without records, gives a row with a `reason` and `payload`.
     """
@@ -55,6 +56,7 @@ def bars_from_records(documents: DataFrame) -> DataFrame:
     records = (
         compute_once(documents, doc=payloads.parse_object(F.col("body"), DOCUMENT_FIELDS))
         .withColumns({"reason": failure, "payload": F.when(failure.isNotNull(), F.col("body"))})
+        .withColumn("bar_interval", F.coalesce(payloads.text(doc["interval"]), F.lit(DEFAULT_INTERVAL)))
         .select("*", F.posexplode_outer("doc.data").alias("record_index", "record"))
     )
     is_undated = F.isnull("ts")
@@ -64,6 +66,7 @@ def bars_from_records(documents: DataFrame) -> DataFrame:
         "symbol",
         "ts",
         F.to_date("ts").alias("bar_date"),
+        "bar_interval",
         *(payloads.number(record[key]).alias(name) for name, key in PRICE_KEYS.items()),
         payloads.whole_number(record["Volume"]).alias("volume"),
         *(F.coalesce(payloads.number(record[key]), F.lit(0.0)).alias(name) for name, key in ACTION_KEYS.items()),
@@ -72,6 +75,21 @@ def bars_from_records(documents: DataFrame) -> DataFrame:
     )
 
 
+def whole_days(records: DataFrame) -> DataFrame:
+    """Records of any `bar_interval` as fetches of whole days, each with its `record_count`, for `current_bars`.
+
+    Daily records stay as they are. A date's intraday records become one more fetch, which ranks below every daily
+    one: of the interval fetched last, the last record of each `ts`, rolled up. Longer intervals are left out.
+    """
+    series = ["symbol", "bar_date", "bar_interval"]
+    is_daily, is_intraday = F.col("bar_interval") == "1d", F.col("bar_interval").isin(*INTRADAY_INTERVALS)
+    intraday = latest_per_key(records.where(is_intraday), [*series, "ts"], ["bar_id"])
+    lasts = (F.max(name).alias(name) for name in ("bar_id", "fetched_at"))
+    rolled = intraday.groupBy(*series).agg(*_combined("ts"), F.count("*").alias("record_count"), *lasts)
+    daily = records.where(is_daily).withColumn("record_count", F.lit(1)).select(*rolled.columns)
+    return rolled.union(daily).withColumn("bar_id", F.struct(is_daily.alias("is_daily"), "bar_id"))
+
+
 def trailing_period(bars: DataFrame, period: str, as_of: date) -> DataFrame:
     """Each symbol's bars of one period that ends on `as_of`. A calendar period is a filter on the scan."""
     require_known("period", [period], PERIODS)
@@ -131,21 +149,24 @@ def roll_up(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         bars.withColumn("start", start)
         .groupBy(*keys, bucket.alias("bucket"))
-        .agg(
-            F.min("start").alias("bucket_start"),
-            F.min_by(finite(F.col("open")), "bar_date").alias("open"),
-            F.max(finite(F.col("high"))).alias("high"),
-            F.min(finite(F.col("low"))).alias("low"),
-            F.max_by("close", "bar_date").alias("close"),
-            F.zeroifnull(F.sum("volume")).alias("volume"),
-            F.zeroifnull(F.sum(finite(F.col("dividends")))).alias("dividends"),
-            F.zeroifnull(F.product(positive_or(F.col("stock_splits"), None))).alias("stock_splits"),
-            F.count("*").alias("bar_count"),
-        )
+        .agg(F.min("start").alias("bucket_start"), *_combined("bar_date"), F.count("*").alias("bar_count"))
         .drop("bucket")
     )
 
 
+def _combined(time: str) -> list[Column]:
+    """The aggregates that make one bar of several."""
+    return [
+        F.min_by(finite(F.col("open")), time).alias("open"),
+        F.max(finite(F.col("high"))).alias("high"),
+        F.min(finite(F.col("low"))).alias("low"),
+        F.max_by("close", time).alias("close"),
+        total_volume(F.col("volume")).alias("volume"),
+        F.zeroifnull(F.sum(finite(F.col("dividends")))).alias("dividends"),
+        F.zeroifnull(F.product(positive_or(F.col("stock_splits"), None))).alias("stock_splits"),
+    ]
+
+
 def _with_recency(bars: DataFrame, as_of: date, periods: Sequence[str]) -> DataFrame:
     """The bars up to `as_of`, counted back from the latest if a period needs that."""
     latest_first = Window.partitionBy("symbol").orderBy(F.desc("bar_date"))

@@ -1,30 +1,42 @@
-"""Nested answers for clients: history documents, forecast documents and dashboard snapshots.
+"""Nested answers for clients: histories, quotes, profiles, forecasts and dashboard snapshots.
 
 A document holds current bars of one symbol, at most one per date, so the calendar bounds its size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.payloads import to_document
 from tickloom.functions.prices import finite
 from tickloom.functions.times import period_bar_limit, period_cutoff
-from tickloom.market import DEFAULT_FORECAST_DAYS, DEFAULT_INTERVAL, DEFAULT_PERIOD
+from tickloom.market import (
+    DEFAULT_FORECAST_DAYS,
+    DEFAULT_INTERVAL,
+    DEFAULT_PERIOD,
+    INTRADAY_INTERVALS,
+    PERIOD_BARS,
+    PERIODS,
+    require_known,
+)
 from tickloom.operators import forecast
 from tickloom.operators.bars import ACTION_KEYS, PRICE_KEYS, bar_index, resample_bars, roll_up, trailing_period
 from tickloom.operators.profiles import PROFILE_COLUMNS
 from tickloom.operators.quotes import QUOTE_COLUMNS, quote_columns
-from tickloom.operators.relational import compute_once, lookup
+from tickloom.operators.relational import compute_once, hand_out, lookup
 from tickloom.operators.requests import no_data_message, request_status
+from tickloom.operators.tick_stats import resample_ticks
 
 _BAR_VALUES = (*PRICE_KEYS, "volume", *ACTION_KEYS)
 # Requests that agree in these columns get the same answer.
 _QUESTION = ("symbol", "as_of", "period", "bar_interval")
 _SPAN = ("first_date", "last_date", "last_close")
+_SERIES = ("symbol", "bar_interval")
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def history_documents(
@@ -42,26 +54,85 @@ def history_documents(
     )
 
 
-def answer_history_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each history request its `status`, a summary of the bars it gets, and the history or error `document`.
+def intraday_documents(
+    ticks: DataFrame, as_of: date, period: str = DEFAULT_PERIOD, intervals: Sequence[str] = INTRADAY_INTERVALS
+) -> DataFrame:
+    """One JSON `document` per symbol and interval with the bars of its ticks of the period.
+
+    The periods 1d and 5d count the dates on which the symbol has ticks. The clock bounds a document's size.
+    """
+    require_known("period", [period], PERIODS)
+    require_known("interval", intervals, INTRADAY_INTERVALS)
+    day, cutoff = F.col("ts").cast("date"), period_cutoff(F.lit(period), F.lit(as_of))
+    bars = resample_ticks(ticks.where((day <= as_of) & (cutoff.isNull() | (day > cutoff))), intervals)
+    if period in PERIOD_BARS:
+        recency = F.dense_rank().over(Window.partitionBy(*_SERIES).orderBy(F.to_date("bucket_start").desc()))
+        bars = bars.withColumn("recency", recency).where(F.col("recency") <= PERIOD_BARS[period])
+    series = bars.withColumns(dict.fromkeys(ACTION_KEYS, F.lit(0.0))).groupBy(*_SERIES)
+    return series.agg(
+        F.count("*").alias("record_count"),
+        F.min("bucket_start").alias("first_ts"),
+        F.max("bucket_start").alias("last_ts"),
+        F.max_by("close", "bucket_start").alias("last_close"),
+        _history_document(F.lit(period), F.col("bar_interval"), "bucket_start"),
+    )
 
-    However popular a symbol is, it can be asked only one question per period, interval and day. Each such
-    question is answered once, and the answer is handed to every request that asked it.
+
+def history_answers(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The `document` and its summary for each distinct question among the history requests that has bars.
+
+    However popular a symbol is, it can be asked only one question per period, interval and day.
     """
     questions = requests.where("is_valid").select(*_QUESTION).distinct()
     records = roll_up(_bars_asked_for(questions, bars), [*_QUESTION, *_SPAN])
     document = _history_document(F.col("period"), F.col("bar_interval"), "bucket_start")
-    answers = records.groupBy(*_QUESTION, *_SPAN).agg(F.count("*").alias("record_count"), document)
+    return records.groupBy(*_QUESTION, *_SPAN).agg(F.count("*").alias("record_count"), document)
+
+
+def history_index(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """For each history request its `status`, the summary of its answer and, unless it is ok, its error `document`."""
+    has_answer = F.isnotnull("record_count")
     complaint = F.when(F.col("is_valid"), no_data_message()).otherwise(
         F.format_string("Unsupported period '%s' or interval '%s'", "period", "bar_interval")
     )
-    return lookup(requests, answers, _QUESTION).select(
+    return lookup(requests, answers.drop("document"), _QUESTION).select(
         "request_id",
         "symbol",
-        request_status(F.isnotnull("record_count")),
+        request_status(has_answer),
         F.zeroifnull("record_count").alias("record_count"),
         *_SPAN,
-        F.coalesce("document", to_document(_ticker(), complaint.alias("error"))).alias("document"),
+        F.when(~has_answer, to_document(_ticker(), complaint.alias("error"))).alias("document"),
+    )
+
+
+def requested_histories(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The `request_id` and `document` of each history request that has an answer."""
+    answered = hand_out(requests.where("is_valid"), answers.select(*_QUESTION, "document"), _QUESTION, "inner")
+    return answered.select("request_id", "document")
+
+
+def service_answers(requests: DataFrame, quotes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The JSON `document` for each `request_id` of the price, multiple or info `route`, with its counts.
+
+    `quotes` and `profiles` have a row per request and symbol, as from `quotes_at` and `profiles_at`. A multi-symbol
+    request gets an object of its symbols' answers, so its own list bounds its size.
+    """
+
+    def entries(answers: DataFrame, *fields: Column | str) -> DataFrame:
+        entry = F.when(F.isnull("error"), to_document(_ticker(), *fields)).otherwise(to_document("error"))
+        return answers.select("request_id", "symbol", "error", entry.alias("entry"))
+
+    timestamp = F.date_format("ts", _TIME_FORMAT).alias("timestamp")
+    answers = entries(quotes, *QUOTE_COLUMNS, timestamp).union(entries(profiles, *PROFILE_COLUMNS))
+    # A one-element JSON array, less its brackets, is the symbol as a JSON string.
+    member = F.concat(F.btrim(F.to_json(F.array("symbol")), F.lit("[]")), F.lit(":"), "entry")
+    is_multiple = F.col("route") == "multiple"
+    listed = F.array_join(F.sort_array(F.collect_list(F.when(is_multiple, member).otherwise(F.col("entry")))), ",")
+    per_request = requests.join(answers, "request_id", "left").groupBy("request_id", "route")
+    return per_request.agg(
+        F.count("entry").alias("symbol_count"),
+        F.count("error").alias("error_count"),
+        F.when(is_multiple, F.concat(F.lit("{"), listed, F.lit("}"))).otherwise(listed).alias("document"),
     )
 
 
@@ -72,18 +143,19 @@ def forecast_documents(bars: DataFrame, as_of: date, days: int = DEFAULT_FORECAS
 
 def answer_forecast_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """For each forecast request its `status` and, if that is ok, its last prediction and its `document`."""
-    trends = forecast.fit_trends_as_of(bars, requests.where("is_valid"))
-    has_trend = F.isnotnull("bar_count")
-    is_ok = F.col("is_valid") & has_trend
-    final = F.when(is_ok, forecast.prediction(F.col("days")))
-    return lookup(requests, trends, ["symbol", "as_of"]).select(
-        "request_id",
-        "symbol",
-        request_status(has_trend),
+    question = ["symbol", "as_of", "days"]
+    questions = requests.where("is_valid").select(*question).distinct()
+    trends = questions.join(forecast.fit_trends_as_of(bars, questions), ["symbol", "as_of"])
+    final = forecast.prediction(F.col("days"))
+    answers = trends.repartition(*question).select(
+        *question,
         final["date"].alias("final_date"),
         final["predicted_close"].alias("final_close"),
-        F.when(is_ok, _forecast_document(F.col("days"))).alias("document"),
+        _forecast_document(F.col("days")).alias("document"),
     )
+    status = request_status(F.isnotnull("document"))
+    answered = hand_out(requests, answers, question)
+    return answered.select("request_id", "symbol", status, "final_date", "final_close", "document")
 
 
 def symbol_snapshots(bars: DataFrame, profiles: DataFrame, as_of: date) -> DataFrame:
@@ -123,7 +195,8 @@ def _bars_asked_for(questions: DataFrame, bars: DataFrame) -> DataFrame:
 
     A question is joined to one array of its symbol's bars and takes a slice, so it meets no bar outside it.
     """
-    histories = bars.groupBy("symbol").agg(_bars_in_date_order().alias("history"))
+    wanted = bars.join(questions, "symbol", "left_semi")
+    histories = wanted.groupBy("symbol").agg(_bars_in_date_order().alias("history"))
     asked = histories.join(questions.withColumn("cutoff", period_cutoff(F.col("period"), F.col("as_of"))), "symbol")
 
     def bars_up_to(limit: str) -> Column:
@@ -143,7 +216,7 @@ def _bars_asked_for(questions: DataFrame, bars: DataFrame) -> DataFrame:
 def _history_document(period: Column, interval: Column, date_column: str) -> Column:
     """The aggregate that writes a group's bars as one document."""
     record = F.struct(
-        F.date_format(date_column, "yyyy-MM-dd HH:mm:ss").alias("Date"),
+        F.date_format(date_column, _TIME_FORMAT).alias("Date"),
         *(finite(F.col(name)).alias(key) for name, key in PRICE_KEYS.items()),
         F.col("volume").alias("Volume"),
         *(F.zeroifnull(finite(F.col(name))).alias(key) for name, key in ACTION_KEYS.items()),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import payloads
 from tickloom.functions.payloads import ANY, SCALAR, TEXT
-from tickloom.market import ALPHA_VANTAGE, YAHOO_FINANCE
+from tickloom.market import ALPHA_VANTAGE, YAHOO_FINANCE, require_known
 from tickloom.operators.messages import TICK_COLUMNS
 from tickloom.operators.relational import compute_once
 from tickloom.operators.validation import WHOLE_TICK, accepted, validate_rows
@@ -26,17 +26,14 @@ LIVE_FIELDS = f"""
     `{GLOBAL_QUOTE}` struct<`05. price` {SCALAR}, `06. volume` {SCALAR}>,
     quoteResponse struct<result array<struct<
         symbol {TEXT}, regularMarketTime {SCALAR}, regularMarketPrice {SCALAR}, regularMarketVolume {SCALAR}>>>"""
-SERIES_TYPE = f"map<string, struct<`4. close` {SCALAR}, `5. volume` {SCALAR}>>"
-CHART_FIELDS = f"""
-    chart struct<result array<struct<
-        timestamp array<{SCALAR}>,
-        indicators struct<quote array<struct<close array<{SCALAR}>, volume array<{SCALAR}>>>>>>>"""
+SERIES_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "price": "4. close", "volume": "5. volume"}
+CHART_KEYS = {"open": "open", "high": "high", "low": "low", "price": "close", "volume": "volume"}
 
 # Backfill timeframes, in lower case. `weekly` is answered with daily points, which are not resampled.
 DAILY_TIMEFRAMES = ("daily", "")
 CHART_TIMEFRAMES = ("intraday", "weekly")
 
-_POINTS = f"array<struct<time {SCALAR}, price {SCALAR}, volume {SCALAR}>>"
+_TICK_VALUES = ("price", "volume")
 _QUOTES = f"array<struct<symbol string, time {SCALAR}, price {SCALAR}, volume {SCALAR}>>"
 
 
@@ -57,22 +54,40 @@ def live_entries(responses: DataFrame) -> DataFrame:
     return _entries(unpacked, ts, "run_id").distinct()
 
 
-def backfill_entries(responses: DataFrame) -> DataFrame:
-    """The entries of history responses, read as a daily series or as a chart according to `timeframe`."""
+def backfill_entries(responses: DataFrame, *other_prices: str) -> DataFrame:
+    """The entries of history responses, read as a daily series or as a chart according to `timeframe`.
+
+    `price` is the close. Of `open`, `high` and `low`, only those named in `other_prices` are read.
+    """
+    values = (*_TICK_VALUES, *other_prices)
     routed = responses.withColumn(
         "source",
         F.when(_has_timeframe(DAILY_TIMEFRAMES), ALPHA_VANTAGE).when(_has_timeframe(CHART_TIMEFRAMES), YAHOO_FINANCE),
     )
     is_known, is_series, time = F.isnotnull("source"), F.col("source") == ALPHA_VANTAGE, F.col("point.time")
-    parsed = _parse(routed, f"`{DAILY_SERIES}` {SERIES_TYPE}, {CHART_FIELDS}", only_if=is_known)
-    unpacked = _unpack(parsed, F.when(is_series, _series_points(DAILY_SERIES)).otherwise(_chart_points()))
+    parsed = _parse(routed, f"{_series_fields(DAILY_SERIES, values)}, {_chart_fields(values)}", only_if=is_known)
+    unpacked = _unpack(parsed, F.when(is_series, _series_points(DAILY_SERIES, values)).otherwise(_chart_points(values)))
     ts = F.when(is_series, payloads.parse_time(time, payloads.DATE_ONLY)).otherwise(payloads.epoch_time(time))
-    return _entries(unpacked.withColumn("reason", F.when(is_known, F.col("reason")).otherwise("unknown_timeframe")), ts)
+    prices = {name: payloads.number(F.col("point")[name]) for name in other_prices}
+    reason = F.when(is_known, F.col("reason")).otherwise("unknown_timeframe")
+    return _entries(unpacked.withColumns(prices | {"reason": reason}), ts, *prices)
+
+
+def backfill_bars(responses: DataFrame) -> DataFrame:
+    """The entries of daily series and charts of daily points that give a tick, as whole bars with their `bar_date`."""
+    entries = accepted(backfill_entries(responses.where(~_has_timeframe(("intraday",))), "open", "high", "low"))
+    return entries.withColumnRenamed("price", "close").withColumn("bar_date", F.to_date("ts"))
+
+
+def of_timeframe(responses: DataFrame, timeframe: str) -> DataFrame:
+    """The history responses of one supported timeframe, in any case. One that names none is daily."""
+    require_known("timeframe", [timeframe.lower()], ("daily", *CHART_TIMEFRAMES))
+    return responses.where(_has_timeframe(DAILY_TIMEFRAMES if timeframe.lower() == "daily" else (timeframe.lower(),)))
 
 
 def intraday_series_entries(responses: DataFrame) -> DataFrame:
     """The entries of every body that holds a five-minute series, whatever timeframe was asked for."""
-    parsed = _parse(responses, f"`{INTRADAY_SERIES}` {SERIES_TYPE}").where(F.col("doc")[INTRADAY_SERIES].isNotNull())
+    parsed = _parse(responses, _series_fields(INTRADAY_SERIES)).where(F.col("doc")[INTRADAY_SERIES].isNotNull())
     unpacked = _unpack(parsed, _series_points(INTRADAY_SERIES)).withColumn("source", F.lit(ALPHA_VANTAGE))
     return _entries(unpacked, payloads.parse_time(F.col("point.time"), payloads.DATE_AND_TIME))
 
@@ -157,19 +172,34 @@ def _has_timeframe(timeframes: tuple[str, ...]) -> Column:
     return F.lower(F.coalesce("timeframe", F.lit(""))).isin(*timeframes)
 
 
-def _series_points(key: str) -> Column:
+def _series_fields(key: str, values: tuple[str, ...] = _TICK_VALUES) -> str:
+    entry = ", ".join(f"`{SERIES_KEYS[name]}` {SCALAR}" for name in values)
+    return f"`{key}` map<string, struct<{entry}>>"
+
+
+def _chart_fields(values: tuple[str, ...]) -> str:
+    quote = ", ".join(f"{CHART_KEYS[name]} array<{SCALAR}>" for name in values)
+    result = f"timestamp array<{SCALAR}>, indicators struct<quote array<struct<{quote}>>>"
+    return f"chart struct<result array<struct<{result}>>>"
+
+
+def _series_points(key: str, values: tuple[str, ...] = _TICK_VALUES) -> Column:
     series = F.col("doc")[key]
-    values = F.map_values(series)
-    return F.arrays_zip(F.map_keys(series), values["4. close"], values["5. volume"]).cast(_POINTS)
+    entries = F.map_values(series)
+    return _as_points(F.arrays_zip(F.map_keys(series), *(entries[SERIES_KEYS[name]] for name in values)), values)
 
 
-def _chart_points() -> Column:
-    """The first result's points. Its times set their number; closes and volumes may run short."""
+def _chart_points(values: tuple[str, ...]) -> Column:
+    """The first result's points. Its times set their number; the other arrays may run short."""
     result = F.get("doc.chart.result", 0)
     times = result["timestamp"]
     quote = F.get(result["indicators"]["quote"], 0)
-    closes, volumes = (F.coalesce(quote[name], F.array()) for name in ("close", "volume"))
-    return F.slice(F.arrays_zip(times, closes, volumes), 1, F.array_size(times)).cast(_POINTS)
+    arrays = (F.coalesce(quote[CHART_KEYS[name]], F.array()) for name in values)
+    return _as_points(F.slice(F.arrays_zip(times, *arrays), 1, F.array_size(times)), values)
+
+
+def _as_points(zipped: Column, values: tuple[str, ...]) -> Column:
+    return zipped.cast(f"array<struct<{', '.join(f'{name} {SCALAR}' for name in ('time', *values))}>>")
 
 
 def _unpack(parsed: DataFrame, points: Column) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import payloads
 from tickloom.functions.payloads import SCALAR, TEXT
+from tickloom.market import LIVE_TOPIC
 from tickloom.operators.relational import compute_once
 from tickloom.operators.validation import WHOLE_TICK, validate_rows
 
 TICK_COLUMNS = ("symbol", "price", "volume", "ts", "source")
 MESSAGE_FIELDS = f"symbol {TEXT}, price {SCALAR}, volume {SCALAR}, timestamp {SCALAR}, source {TEXT}"
 
+_RESPONSE_BITS, _ENTRY_BITS = 40, 22
+
 # The compact form that `encode_ticks` writes: fields in order, no white space, no escapes and plain numbers.
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_INTEGER = r"(?:0|[1-9]\d{0,16}+)"
@@ -37,6 +40,21 @@ def readable_ticks(messages: DataFrame, topic: str | None = None) -> DataFrame:
     return _read_fields(chosen).select("message_id", "received_at", *TICK_COLUMNS).dropna(subset=TICK_COLUMNS)
 
 
+def live_ticks(messages: DataFrame) -> DataFrame:
+    """The readable ticks of the live topic."""
+    return readable_ticks(messages, LIVE_TOPIC)
+
+
+def entry_message_id(response_id: Column, entry_index: Column) -> Column:
+    """A message id for a response's entry. It is the same on every rerun, and rises with the response, then the entry.
+
+    It is unique for a trillion consecutive response ids with four million entries each, and it lies above the
+    tick ids under which the store is replayed.
+    """
+    response = F.shiftleft(F.pmod(response_id, F.lit(1 << _RESPONSE_BITS)), _ENTRY_BITS)
+    return (1 << (_RESPONSE_BITS + _ENTRY_BITS)) + response + F.pmod(entry_index, F.lit(1 << _ENTRY_BITS))
+
+
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Add the `msg_key` and `msg_value` that `decode_ticks` reads back. Every tick must be whole."""
     # Formatted here because to_json would add a zone and keep only milliseconds.

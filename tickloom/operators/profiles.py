@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import payloads
 from tickloom.functions.payloads import SCALAR, TEXT
 from tickloom.operators.ordered import equal_runs, sum_before, with_running
-from tickloom.operators.relational import compute_once, latest_per_key, lookup
+from tickloom.operators.relational import compute_once, hand_out, latest_per_key
 from tickloom.operators.requests import no_data_message, with_best_known
 from tickloom.operators.validation import accepted
 from tickloom.session import checkpointed
@@ -66,7 +66,7 @@ def profiles_at(requests: DataFrame, responses: DataFrame) -> DataFrame:
     # Only ids go through the as-of join; the long texts are attached afterwards.
     matched = with_best_known(requests, profiles, F.col("response_id")).withColumnRenamed("known", "response_id")
     error = F.when(F.isnull("response_id"), no_data_message()).alias("error")
-    answers = lookup(matched, profiles.select("response_id", *PROFILE_COLUMNS), ["response_id"])
+    answers = hand_out(checkpointed(matched), profiles.select("response_id", *PROFILE_COLUMNS), ["response_id"])
     return answers.select("request_id", "symbol", "response_id", *PROFILE_COLUMNS, error)
 
 

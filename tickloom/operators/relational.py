@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REQUESTS_PER_LANE = 8
+_LANES_PER_PARTITION = 8
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """For each key, the row that sorts last by `order`, plus any extra aggregate `measures`.
@@ -34,6 +37,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*key_hash)
 
 
+def hand_out(requests: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Give each `request_id` its answer, where answers are far larger than requests and one may be popular.
+
+    Adaptive execution sees only a join's small input and would not split it. So a popular question's requests are
+    dealt into lanes, each of which gets one copy of the answer, and the partitions are not merged for being small.
+    """
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = F.least(F.ceil(F.count("*") / _REQUESTS_PER_LANE), F.lit(_LANES_PER_PARTITION * partitions))
+    popular = requests.groupBy(*keys).agg(count.alias("_lanes")).where(F.col("_lanes") > 1)
+    lanes, by_lane = F.coalesce("_lanes", F.lit(1)), [*keys, "_lane"]
+    dealt = lookup(requests, popular, keys).withColumn("_lane", F.pmod(F.xxhash64("request_id"), lanes))
+    copies = lookup(answers, popular, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    spread = dealt.drop("_lanes").repartition(partitions, *by_lane)
+    return spread.join(copies.drop("_lanes"), by_lane, how).drop("_lane")
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly expressions such as JSON parsing.
 

@@ -27,8 +27,15 @@ def ticks_by_symbol(ticks: DataFrame, symbol: str) -> DataFrame:
 
 
 def ticks_between(ticks: DataFrame, symbol: str, start: datetime, end: datetime) -> DataFrame:
-    """A symbol's ticks from `start` to `end`, both included. A time without a zone is taken as UTC."""
+    """A symbol's ticks from `start` to `end`, both included. A time without a zone is taken as UTC.
+
+    Of a table of the store, only the files of those days or months are opened.
+    """
     start, end = (time if time.tzinfo else time.replace(tzinfo=timezone.utc) for time in (start, end))
+    for unit in ("day", "month"):
+        if f"in_{unit}" in ticks.columns:
+            first, last = (F.date_trunc(unit, F.lit(time)).cast("date") for time in (start, end))
+            ticks = ticks.where(F.col(f"in_{unit}").between(first, last))
     return ticks_by_symbol(ticks, symbol).where(F.col("ts").between(start, end))
 
 

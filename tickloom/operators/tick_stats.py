@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.prices import exact_total, total_volume
 from tickloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_time
 from tickloom.functions.tokens import constant_map
 from tickloom.market import TICK_INTERVAL_MINUTES, require_known
@@ -41,13 +42,14 @@ def hourly_stats(ticks: DataFrame, *measures: Column, also_by: Sequence[str] = (
     """Mean, highest and lowest price, volume and tick count per symbol and hour, plus any extra `measures`.
 
     Vendors are pooled and repeats count. Volumes are added up as given, so the total is a traded volume
-    only where ticks carry amounts per interval; `daily_vwap` is for running totals.
+    only where ticks carry amounts per interval; `daily_vwap` is for running totals. A total that does not
+    fit a bigint is null, and stands in `volume_overflow` instead.
     """
     price = F.col("price").cast("double")
     return _per_hour(
         with_hour(with_values(ticks, "symbol", "ts")),
         also_by,
-        [F.avg(price), F.max(price), F.min(price), F.sum("volume"), F.count("*")],
+        [F.avg(price), F.max(price), F.min(price), exact_total(F.col("volume")), F.count("*")],
         measures,
     )
 
@@ -55,7 +57,8 @@ def hourly_stats(ticks: DataFrame, *measures: Column, also_by: Sequence[str] = (
 def merge_hourly(partials: DataFrame, *measures: Column, also_by: Sequence[str] = ()) -> DataFrame:
     """Combine `hourly_stats` rows of separate sets of priced ticks into the statistics of their union."""
     mean = F.sum(F.col("avg_price") * F.col("tick_count")) / F.sum("tick_count")
-    combined = [mean, F.max("max_price"), F.min("min_price"), F.sum("total_volume"), F.sum("tick_count")]
+    volume = F.sum(F.coalesce("volume_overflow", "total_volume"))
+    combined = [mean, F.max("max_price"), F.min("min_price"), volume, F.sum("tick_count")]
     return _per_hour(partials, also_by, combined, measures)
 
 
@@ -67,7 +70,7 @@ def tick_bars(ticks: DataFrame, minutes: int, arrival: str = "tick_id") -> DataF
         F.max(price).alias("high"),
         F.min(price).alias("low"),
         F.max_by(price, place).alias("close"),
-        F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+        total_volume(F.col("volume")).alias("volume"),
         F.count("*").alias("tick_count"),
     )
     return bars.withColumn("bucket_start", F.col("bucket_start.start"))
@@ -101,7 +104,7 @@ def resample_ticks(
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "ts").alias("close"),
-            F.sum("volume").alias("volume"),
+            F.when(F.every(F.isnotnull("volume")), F.try_sum("volume")).alias("volume"),
             F.sum("tick_count").alias("tick_count"),
         )
         .drop("day")
@@ -132,4 +135,7 @@ def daily_vwap(ticks: DataFrame) -> DataFrame:
 def _per_hour(rows: DataFrame, also_by: Sequence[str], standard: list[Column], extra: Sequence[Column]) -> DataFrame:
     window_end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
     named = [measure.alias(name) for name, measure in zip(HOURLY_MEASURES, standard, strict=True)]
-    return rows.groupBy(*also_by, *HOUR_KEY).agg(window_end, *named, *extra)
+    hours = rows.groupBy(*also_by, *HOUR_KEY).agg(window_end, *named, *extra)
+    fitting = F.col("total_volume").try_cast("bigint")
+    overflow = F.when(fitting.isNull(), F.col("total_volume"))
+    return hours.withColumns({"total_volume": fitting, "volume_overflow": overflow})

@@ -45,8 +45,8 @@ def read_quoting_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def stored_rows(store: Store, spec: TableSpec) -> DataFrame:
-    """A table without the columns that differ from run to run."""
-    return store[spec].read().drop("load_name", "created_at")
+    """A table without the store's own bookkeeping."""
+    return store[spec].read().drop("load_name", "created_at", "origin_input", "volume_overflow", *spec.partition)
 
 
 def new_store(spark: SparkSession) -> Store:

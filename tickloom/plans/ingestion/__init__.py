@@ -50,7 +50,7 @@ def historical_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all history documents. Returns every dated record, marking which of the two bar tables hold it."""
     store = new_store(spark)
-    records = load_history(read_table(spark, data_dir, "history_payloads"), store, LOAD)
+    records = load_history(read_table(spark, data_dir, "history_payloads"), store, LOAD).drop("bar_interval")
     origin = ["payload_id", "record_index"]
     logged = _mark_held(records, origin, store[BAR_LOG].read(), "is_appended")
     return _mark_held(logged, origin, store[BARS].read(), "is_current")
@@ -118,7 +118,7 @@ def backfill_by_timeframe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars in the history documents."""
-    return accepted(bars.bars_from_records(read_table(spark, data_dir, "history_payloads")))
+    return accepted(bars.bars_from_records(read_table(spark, data_dir, "history_payloads"))).drop("bar_interval")
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ def multi_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoting.answer_multi_requests(*read_quoting_inputs(spark, data_dir), watchlists, new_store(spark), LOAD)
 
 
+def service_answers_job(spark: SparkSession, data_dir: str, default_symbol: str = SYMBOL) -> DataFrame:
+    """Write and return the JSON answer to every price, multi-symbol and company information request."""
+    names = "api_requests", "daily_bars", "company_responses", "watchlists"
+    inputs = (read_table(spark, data_dir, name) for name in names)
+    return exports.answer_service_requests(*inputs, work_folder(spark), LOAD, default_symbol)
+
+
 def forecast_job(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_FORECAST_DAYS
 ) -> DataFrame:
@@ -62,6 +69,11 @@ def history_documents(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return exports.export_history(read_bars(spark, data_dir), as_of, work_folder(spark), LOAD)
 
 
+def intraday_history_documents(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Write and return each symbol's JSON documents of its last month of ticks, one per intraday interval."""
+    return exports.export_intraday_history(read_table(spark, data_dir, "stored_ticks"), as_of, work_folder(spark), LOAD)
+
+
 def forecast_documents(spark: SparkSession, data_dir: str, default_symbol: str = SYMBOL) -> DataFrame:
     """The answer to every forecast request, from the bars up to the day on which it was made."""
     asked = requests.forecast_requests(read_table(spark, data_dir, "api_requests"), default_symbol)

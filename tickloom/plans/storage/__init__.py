@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_time
-from tickloom.jobs import bar_loads, tick_store
+from tickloom.jobs import bar_loads, exports, ingestion, tick_store
 from tickloom.market import BACKFILL_TOPIC
+from tickloom.operators.bars import PRICE_COLUMNS
 from tickloom.operators.tick_stats import HOUR_KEY, HOURLY_MEASURES
 from tickloom.plans.context import LOAD, new_broker, new_store, read_ticks
 from tickloom.session import work_folder
 from tickloom.sources.inputs import read_table
-from tickloom.sources.tables import HOURLY_STATS, TICKS
+from tickloom.sources.tables import HOURLY_STATS, LOGGED_HOURS, TICKS
 
 
 def store_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,7 @@ def merge_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     # Messages are read to the second, so the existing ticks are keyed by the second as well.
     tick_store.upsert_ticks(read_ticks(spark, data_dir).withColumn("ts", floor_time(F.col("ts"), 1)), store, "existing")
     tick_store.merge_messages(read_table(spark, data_dir, "tick_messages"), store, "topics")
-    merged = tick_store.load_outcomes(store, TICKS, "topics", ["price", "volume"])
-    return merged.select(*TICKS.key, "price", "volume", "action")
+    return tick_store.load_outcomes(store, TICKS, "topics", ["price", "volume"])
 
 
 def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,46 @@ def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     tick_store.build_hourly_stats(read_ticks(spark, data_dir), store, "existing")
     tick_store.refresh_hourly_stats(read_table(spark, data_dir, "tick_messages"), store, "backfill")
-    refreshed = tick_store.load_outcomes(store, HOURLY_STATS, "backfill", ["tick_count"])
-    return refreshed.select(*HOUR_KEY, *HOURLY_MEASURES, "action")
+    return tick_store.load_outcomes(store, HOURLY_STATS, "backfill", list(HOURLY_MEASURES))
+
+
+def ingest_to_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load old, live and backfilled ticks, updating the hours after each. Returns them with their last load."""
+    store, broker = new_store(spark), new_broker(spark)
+    tick_store.append_ticks(read_ticks(spark, data_dir), store, "import")
+    tick_store.update_logged_hours(store)
+    ingestion.ingest_live(read_table(spark, data_dir, "live_responses"), store, broker, LOAD)
+    tick_store.update_logged_hours(store)
+    ingestion.backfill_history(read_table(spark, data_dir, "backfill_responses"), store, broker, LOAD)
+    tick_store.update_logged_hours(store)
+    last_load = F.substring_index("load_name", ".", 1).alias("last_load")
+    return store[LOGGED_HOURS].read().select(*HOUR_KEY, *HOURLY_MEASURES, last_load)
+
+
+def symbol_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the watchlists' symbols into a store that holds the stored ticks. Returns what each one gained."""
+    store, ticks, chosen = new_store(spark), read_ticks(spark, data_dir), read_table(spark, data_dir, "watchlists")
+    tick_store.append_ticks(ticks, store, "existing")
+    tick_store.upsert_ticks(ticks, store, "existing")
+    responses = read_table(spark, data_dir, "backfill_responses")
+    ingestion.backfill_symbols(responses, store, new_broker(spark), LOAD, chosen)
+    return ingestion.backfill_gains(store, LOAD, chosen)
+
+
+def stored_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history documents and export each symbol's daily history from the store. Returns the exported bars."""
+    store = new_store(spark)
+    bar_loads.load_history(read_table(spark, data_dir, "history_payloads"), store, LOAD)
+    bars = exports.export_stored_history(store, work_folder(spark), LOAD)
+    values = *PRICE_COLUMNS, "volume", "dividends", "stock_splits"
+    return bars.select("symbol", "bar_date", *values, F.col("bar_interval").alias("source_interval"), "record_count")
+
+
+def bar_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the holes in the daily bars from the history responses. Returns each missed date, filled or not."""
+    store = new_store(spark)
+    bar_loads.import_bars(read_table(spark, data_dir, "daily_bars"), store, "existing")
+    return bar_loads.repair_bars(read_table(spark, data_dir, "backfill_responses"), store, LOAD)
 
 
 def publish_ticks(spark: SparkSession, data_dir: str, topic: str = BACKFILL_TOPIC) -> DataFrame:

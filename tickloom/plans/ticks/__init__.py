@@ -16,7 +16,7 @@ from tickloom.sources.inputs import read_table
 
 def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, highest and lowest price and total volume per symbol and hour."""
-    return tick_stats.hourly_stats(read_ticks(spark, data_dir))
+    return tick_stats.hourly_stats(read_ticks(spark, data_dir)).drop("volume_overflow")
 
 
 def ticks_by_symbol(spark: SparkSession, data_dir: str, symbol: str = SYMBOL) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +51,15 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self.child(name)), self._hadoop_path(self.child(new_name))):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def rename_once(self, name: str, new_name: str) -> None:
+        """Move a file, also into a new subfolder. It is no failure if another job has put that file there meanwhile."""
+        self._files.mkdirs(self._hadoop_path(self.child(new_name)).getParent())
+        try:
+            self.rename(name, new_name)
+        except (OSError, Py4JJavaError):
+            if not self.exists(new_name):
+                raise
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self.child(name)))
@@ -68,12 +78,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        try:
-            self.rename(draft, name)
-        except OSError:
-            # Another job may have created it meanwhile.
-            if not self.exists(name):
-                raise
+        self.rename_once(draft, name)
 
 
 def row_group_count(spark: SparkSession, uri: str) -> int:

@@ -2,14 +2,26 @@
 
 A data folder holds each table as `<name>.parquet`, either one file or a folder of files. Ids are arrival
 numbers: of two writes, the one with the higher id came later.
+
+Wherever a data folder is asked for, several may be given; the first that has a table supplies it. The root of a
+store counts as a data folder whose `stored_ticks`, `daily_bars` and `tick_messages` are its own logs and topics.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.market import BACKFILL_TOPIC, LIVE_TOPIC
 from tickloom.session import configure
 from tickloom.sources.files import Folder, row_group_count
+from tickloom.sources.loads import LoadFolder
+from tickloom.sources.store import Store
+from tickloom.sources.tables import BAR_LOG, TICK_LOG
+from tickloom.sources.views import logged_bars, logged_ticks
+
+TOPICS_FOLDER = "topics"
 
 SCHEMAS = {
     "tick_messages": "message_id bigint, topic string, msg_key string, msg_value string, received_at timestamp",
@@ -39,15 +51,29 @@ _BYTES_PER_PARSING_TASK = 256 << 10
 _MAX_BYTES_TO_SPREAD = 4 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
     """One input table. Reading it also gives the session the settings that the library needs."""
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    entry = f"{name}.parquet"
+    own_entry, read_own = _STORED.get(name, (entry, None))
+    folder = folder_with(spark, data_dir, entry, own_entry)
+    if not folder.exists(entry) and folder.exists(own_entry):
+        return read_own(spark, folder.path)
+    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(folder.child(entry))
     return _spread_for_parsing(rows) if "body" in rows.columns else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream that picks up files as they land, oldest first."""
-    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+def folder_with(spark: SparkSession, data_dir: str | Sequence[str], *entries: str) -> Folder:
+    """The first of the data folders that has one of the entries, or else the first of all."""
+    folders = [Folder(spark, path) for path in (data_dir if isinstance(data_dir, list | tuple) else [data_dir])]
+    return next((folder for folder in folders if any(map(folder.exists, entries))), folders[0])
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str | Sequence[str], name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """One landed table as a stream that picks up files as they land, oldest first."""
+    entry = f"{name}.parquet"
+    folder = folder_with(spark, data_dir, entry)
     # A file stream refuses the path of a single file, but accepts a glob that matches only that file.
     path = folder.pattern(f"{{{entry}}}" if folder.is_file(entry) else entry)
     return stream_files(spark, path, SCHEMAS[name], files_per_batch)
@@ -69,3 +95,16 @@ def _spread_for_parsing(responses: DataFrame) -> DataFrame:
     files = responses.inputFiles()
     row_groups = len(files) * row_group_count(spark, files[0])
     return responses.repartition(tasks) if tasks > 2 * row_groups else responses
+
+
+def _topic_messages(spark: SparkSession, root: str) -> DataFrame:
+    live, backfill = (LoadFolder(spark, f"{root}/{TOPICS_FOLDER}/{topic}") for topic in (LIVE_TOPIC, BACKFILL_TOPIC))
+    return live.read(SCHEMAS["tick_messages"]).union(backfill.read(SCHEMAS["tick_messages"]))
+
+
+# The input tables that a store can stand in for: where it keeps them, and how they are read from its root.
+_STORED = {
+    "stored_ticks": (TICK_LOG.path, lambda spark, root: logged_ticks(Store(spark, root))),
+    "daily_bars": (BAR_LOG.path, lambda spark, root: logged_bars(Store(spark, root))),
+    "tick_messages": (TOPICS_FOLDER, _topic_messages),
+}

@@ -4,13 +4,16 @@ Each write goes to a new subfolder, `<number>-<name>`, and counts only once Spar
 marker there. A write that was stopped is never seen, and a name that is committed is not written again.
 Nothing is overwritten or deleted. Loads of different names may be written at the same time, and then
 may share a number.
+
+A load is announced by a note in `_live`, and the note moves to `_retired` when its rows are kept elsewhere.
+Only `_live` is listed, so the cost of a write does not grow with the folder's age.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from tickloom.sources.files import Folder
 
 _DIGITS = 9
 ANY_LOAD_PREFIX = "[0-9]" * _DIGITS + "-"
+_LIVE, _RETIRED = "_live", "_retired"
 
 
 class Load(NamedTuple):
@@ -34,6 +38,11 @@ class Load(NamedTuple):
         """Where its files are."""
         return f"{self.number:0{_DIGITS}d}-{self.name}"
 
+    @classmethod
+    def of(cls, subfolder: str) -> Load:
+        """The load whose files are there."""
+        return cls(int(subfolder[:_DIGITS]), subfolder[_DIGITS + 1 :])
+
 
 class LoadFolder:
     """A folder of files in one format that grows by whole, named loads."""
@@ -42,21 +51,27 @@ class LoadFolder:
         self.folder = Folder(spark, path)
         self.file_format = file_format
 
-    def committed(self) -> Iterator[Load]:
-        """The finished loads, newest first. Markers are looked up only as far back as the caller goes."""
-        return filter(self._is_finished, self._begun())
+    def live(self) -> list[Load]:
+        """The finished loads that are not retired, oldest first."""
+        return sorted(filter(self._is_finished, self._begun()))
+
+    def history(self) -> list[Load]:
+        """All finished loads, oldest first. Only this grows slower with the folder's age."""
+        live = self.live()
+        return sorted({*live, *(Load.of(self.folder.read_text(note)) for note in self.folder.find(f"{_RETIRED}/*"))})
 
     def named(self, name: str) -> Load | None:
         """The finished load of that name, if there is one."""
-        if not re.fullmatch(r"[\w.-]+", name):
-            raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-', not {name!r}")
-        return next(filter(self._is_finished, self._begun(name)), None)
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"a load's name may hold only letters, digits, '_', and then '.' and '-', not {name!r}")
+        load, note = next(filter(self._is_finished, self._begun(name)), None), f"{_RETIRED}/{name}"
+        return load or (Load.of(self.folder.read_text(note)) if self.folder.exists(note) else None)
 
     def next_number(self) -> int:
         """The number that the next write takes. Those of unfinished writes are not used again."""
         return next((load.number for load in self._begun()), 0) + 1
 
-    def write(self, name: str, rows: DataFrame, *, staged: bool = False) -> Load:
+    def write(self, name: str, rows: DataFrame, *, staged: bool = False, partition_by: Sequence[str] = ()) -> Load:
         """Write the rows as the named load, unless that is already committed.
 
         A `staged` load is written out of sight and then renamed, for file streams, which ignore markers.
@@ -64,29 +79,37 @@ class LoadFolder:
         if load := self.named(name):
             return load
         load = Load(self.next_number(), name)
+        self.folder.create_file(f"{_LIVE}/{load.subfolder}", load.subfolder.encode())
         target = f"_staged-{uuid.uuid4().hex}" if staged else load.subfolder
         writer = rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self.folder.child(target))
+        writer.partitionBy(*partition_by).save(self.folder.child(target))
         if staged:
             self.folder.rename(target, load.subfolder)
         return load
 
-    def read(self, schema: StructType | str, loads: list[Load] | None = None) -> DataFrame:
-        """The rows of the given loads, or of all committed ones."""
+    def retire(self, load: Load) -> None:
+        """Stop listing a load, which must not be the newest. Its name stays taken and its files stay in place."""
+        self.folder.rename_once(f"{_LIVE}/{load.subfolder}", f"{_RETIRED}/{load.name}")
+
+    def read(self, schema: StructType | str, subfolders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all live loads, or those in the given subfolders, which may be loads or their partitions."""
         spark = self.folder.spark
-        paths = [self.folder.pattern(load.subfolder) for load in (self.committed() if loads is None else loads)]
-        if paths:
-            return spark.read.format(self.file_format).schema(schema).load(paths)
+        subfolders = [load.subfolder for load in self.live()] if subfolders is None else subfolders
+        if subfolders:
+            # With these options, one scan can span the partitions of several loads.
+            options = {"basePath": self.folder.path, "ignoreInvalidPartitionPaths": True}
+            paths = [self.folder.pattern(subfolder) for subfolder in subfolders]
+            return spark.read.format(self.file_format).schema(schema).options(**options).load(paths)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the rows as the named load, and return that load as read back."""
-        return self.read(rows.schema, [self.write(name, rows)])
+        return self.read(rows.schema, [self.write(name, rows).subfolder])
 
     def _begun(self, name_glob: str = "*") -> Iterator[Load]:
-        for subfolder in self.folder.find(ANY_LOAD_PREFIX + name_glob):
-            yield Load(int(subfolder[:_DIGITS]), subfolder[_DIGITS + 1 :])
+        for note in self.folder.find(f"{_LIVE}/{ANY_LOAD_PREFIX}{name_glob}"):
+            yield Load.of(note.removeprefix(f"{_LIVE}/"))
 
     def _is_finished(self, load: Load) -> bool:
         return self.folder.exists(f"{load.subfolder}/_SUCCESS")

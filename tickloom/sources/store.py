@@ -1,15 +1,19 @@
 """The store: append and keyed tables as folders of Parquet loads, and a quarantine for rejected rows.
 
-An upsert writes only the incoming rows, and reading keeps the last write per key. `compact` folds the
-loads into one, so that readers have less to list and merge.
+An upsert writes only the incoming rows, and reading keeps the last write per key. The loads of a table that grows
+with time are partitioned by day or month. `compact` folds loads together, so that readers have less to list and
+merge, and records which loads it covers; all others stay readable, so jobs may go on writing meanwhile.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +22,24 @@ from tickloom.operators.validation import rejected
 from tickloom.session import configure
 from tickloom.sources.files import Folder
 from tickloom.sources.loads import Load, LoadFolder
-from tickloom.sources.tables import CORE_TABLES, ORIGIN, Table, TableSpec
+from tickloom.sources.tables import CORE_TABLES, ORIGIN, QUARANTINE, Table, TableSpec
 
 _DESCRIPTION = "_table.json"
 _COMPACTED = "compacted."
-_QUARANTINE_COLUMNS = (
-    "load_name string, origin_id bigint, origin_index int, symbol string, reason string, payload string"
-)
 # Files are sorted by the key, or by those of these columns that a table has, so that Parquet statistics index them.
 _LOG_ORDER = ("symbol", "ts", "bar_date", "window_start", "response_id")
 
-Narrowing = Callable[[DataFrame], DataFrame]
+
+class _Compaction(NamedTuple):
+    """The subfolders of the loads that it `covers`, and the `pieces` that hold their rows and all older ones."""
+
+    generation: int
+    covers: list[str]
+    pieces: list[str]
 
 
 class ParquetTable:
-    """An append or keyed table in a folder."""
+    """An append or keyed table in a folder. A *piece* is one load's files for one day or month, or for all time."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spec = spec
@@ -42,9 +49,9 @@ class ParquetTable:
         """Declare the table, unless it exists."""
         self._loads.folder.create_file(_DESCRIPTION, json.dumps(asdict(self.spec), indent=2).encode())
 
-    def load_names(self) -> Iterator[str]:
-        """The names under which jobs have committed loads, newest first."""
-        return (load.name for load in self._loads.committed() if not load.name.startswith(_COMPACTED))
+    def load_names(self) -> list[str]:
+        """The names under which jobs have ever committed loads, oldest first."""
+        return [load.name for load in self._loads.history() if not load.name.startswith(_COMPACTED)]
 
     def has(self, load: str) -> bool:
         """Whether that load is committed."""
@@ -55,47 +62,102 @@ class ParquetTable:
         if load.startswith(_COMPACTED):
             raise ValueError(f"load names starting with {_COMPACTED!r} are reserved")
         self.create()
-        stored = self.spec.conform(load, rows).withColumn("load_number", F.lit(self._loads.next_number()))
-        self._loads.write(load, self._sorted(stored))
+        self._write(load, self.spec.conform(load, rows).withColumn("load_number", F.lit(self._loads.next_number())))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows with their `load_name`, and `in_day` or `in_month` if the table is partitioned.
+
+        Given rows to be `near`, only the days or months that these fall in are listed and read.
+        """
+        return self._merged(self._pieces(near)).drop("load_number")
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load appended."""
+        own = [live.subfolder for live in self._loads.live() if live.name == load]
+        return self._scan(own or self._pieces()).where(F.col("load_name") == load).drop("load_number")
+
+    def writes(self) -> DataFrame:
+        """The rows with their `load_number`, including those that were replaced since the last compaction."""
+        return self._scan(self._pieces())
 
-    def read(self, before: str | None = None, narrow: Narrowing | None = None) -> DataFrame:
-        """The current rows with their `load_name`, or the rows as they were just `before` a committed load.
+    def compact(self, max_loads: int = 0, max_pieces: int = 1) -> None:
+        """Fold the loads since the last compaction into one, if there are more than `max_loads`.
 
-        `narrow` picks rows before the loads are merged, which spares the shuffle of all others. If it picks
-        one write of a key, it must pick the later ones too.
+        Older rows are rewritten only for the days or months that would be left in more than `max_pieces` pieces.
+        Until the result is whole, readers see the old files. Of two compactions at once, the first to end counts.
         """
-        return self._merged(self._live_loads(before), narrow).drop("load_number")
-
-    def compact(self, max_loads: int = 1) -> None:
-        """Fold the loads into one if there are more than `max_loads`. Until that is whole, readers see the old ones."""
-        loads = self._live_loads()
-        if len(loads) > max_loads:
-            self._loads.write(f"{_COMPACTED}{loads[-1].number}", self._sorted(self._merged(loads)))
-
-    def _live_loads(self, before: str | None = None) -> list[Load]:
-        """The last compaction and all loads since, oldest first."""
-        newest_first = self._loads.committed()
-        # Searching for `before` also moves the iterator past it, to the loads that preceded it.
-        if before is not None and not any(load.name == before for load in newest_first):
-            raise ValueError(f"{self.spec.name} has no load named {before!r}")
-        live = []
-        for load in newest_first:
-            live.append(load)
-            if load.name.startswith(_COMPACTED):
-                break
-        return live[::-1]
-
-    def _merged(self, loads: list[Load], narrow: Narrowing | None = None) -> DataFrame:
-        rows = self._loads.read(f"{self.spec.columns}, load_name string, load_number int", loads)
-        if narrow is not None:
-            rows = narrow(rows)
-        if not self.spec.key or len(loads) <= 1:
-            return rows
-        return self.spec.last_writes(rows, ["origin_id"] if self.spec.origin_wins else ["load_number", "load_name"])
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        order = self.spec.key or [name for name in _LOG_ORDER if name in rows.columns]
-        return rows.sortWithinPartitions(*order) if order else rows
+        live = self._loads.live()
+        last, fresh = self._layout(live)
+        if max_loads and len(fresh) <= max_loads:
+            return
+        touched = {_partition(piece) for piece in self._partitions_of(fresh)}
+        counts = Counter([*map(_partition, last.pieces), *touched])
+        crowded = [piece for piece in last.pieces if counts[_partition(piece)] > max_pieces]
+        if not fresh and not crowded:
+            return
+        generation = last.generation + 1
+        name = f"{_COMPACTED}{generation}.{uuid.uuid4().hex[:8]}"
+        folded = self._write(name, self._merged([*crowded, *fresh]))
+        pieces = sorted({*last.pieces, *self._partitions_of([folded.subfolder])}.difference(crowded))
+        covers = [load.subfolder for load in live if _generation(load) < generation]
+        self._loads.folder.create_file(_record(generation), json.dumps((generation, covers, pieces)).encode())
+        for covered in self._recorded(generation).covers:
+            self._loads.retire(Load.of(covered))
+
+    def _layout(self, live: list[Load]) -> tuple[_Compaction, list[str]]:
+        """The last compaction, and the subfolders of the loads that it does not cover."""
+        generations = sorted(filter(None, map(_generation, live)), reverse=True)
+        recorded = (self._recorded(number) for number in generations if self._loads.folder.exists(_record(number)))
+        last = next(recorded, _Compaction(0, [], []))
+        return last, [load.subfolder for load in live if not _generation(load) and load.subfolder not in last.covers]
+
+    def _recorded(self, generation: int) -> _Compaction:
+        return _Compaction(*json.loads(self._loads.folder.read_text(_record(generation))))
+
+    def _pieces(self, near: DataFrame | None = None) -> list[str]:
+        last, fresh = self._layout(self._loads.live())
+        if near is None or not self.spec.partition or not (last.pieces or fresh):
+            return [*last.pieces, *fresh]
+        ((name, value),) = self.spec.partition.items()
+        label = F.coalesce(value.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        # The calendar bounds this list.
+        wanted = {f"{name}={row[0]}" for row in near.select(label).distinct().collect()}
+        return [piece for piece in (*last.pieces, *self._partitions_of(fresh)) if _partition(piece) in wanted]
+
+    def _partitions_of(self, loads: Iterable[str]) -> list[str]:
+        find = self._loads.folder.find
+        return [piece for load in loads for piece in (find(f"{load}/*=*") if self.spec.partition else [load])]
+
+    def _scan(self, pieces: list[str]) -> DataFrame:
+        partition = "".join(f", {name} date" for name in self.spec.partition)
+        return self._loads.read(f"{self.spec.columns}, load_name string, load_number int{partition}", pieces)
+
+    def _merged(self, pieces: list[str]) -> DataFrame:
+        rows, partitions = self._scan(pieces), set(map(_partition, pieces))
+        may_overlap = len(partitions) < len(pieces) or ("" in partitions and len(pieces) > 1)
+        return self.spec.current_rows(rows) if self.spec.key and may_overlap else rows
+
+    def _write(self, name: str, rows: DataFrame) -> Load:
+        partition = self.spec.partition
+        order = [*partition, *(self.spec.key or [column for column in _LOG_ORDER if column in rows.columns])]
+        rows = rows.withColumns(partition)
+        if partition and self.spec is not QUARANTINE:
+            # Ranges give each file few symbols of one day or month, and split a symbol or day that is hot.
+            rows = rows.repartitionByRange(*order, *(column for column in ORIGIN if column in rows.columns))
+        return self._loads.write(name, rows.sortWithinPartitions(*order) if order else rows, partition_by=[*partition])
+
+
+def _generation(load: Load) -> int:
+    """Which compaction wrote a load; 0 if a job did."""
+    return int(load.name.split(".")[1]) if load.name.startswith(_COMPACTED) else 0
+
+
+def _record(generation: int) -> str:
+    return f"_compactions/{generation}.json"
+
+
+def _partition(piece: str) -> str:
+    return piece.partition("/")[2]
 
 
 class Store:
@@ -111,7 +173,7 @@ class Store:
 
     def in_folder(self, spec: TableSpec) -> ParquetTable:
         """The table under the root folder, for jobs that need its history of loads."""
-        return ParquetTable(self.spark, self._root.child(f"{spec.form}/{spec.name}"), spec)
+        return ParquetTable(self.spark, self._root.child(spec.path), spec)
 
     def ensure_tables(self) -> None:
         """Create the core tables that are missing. Existing tables and their rows stay as they are."""
@@ -124,7 +186,7 @@ class Store:
         return reduce(DataFrame.unionByName, map(self._describe, self._found_tables()))
 
     def compact(self) -> None:
-        """Compact every table found under the root. No job may be writing to them meanwhile."""
+        """Compact every table found under the root."""
         for spec in self._found_tables():
             self.in_folder(spec).compact()
 
@@ -133,18 +195,19 @@ class Store:
         own_columns = [name for name in rows.columns if name not in (*ORIGIN, "reason", "payload")]
         given = F.col("payload") if "payload" in rows.columns else F.lit(None)
         payload = F.coalesce(given, F.to_json(F.struct(*own_columns))).alias("payload")
-        rejects = rejected(rows).select(F.lit(load).alias("load_name"), *ORIGIN, "symbol", "reason", payload)
-        self._quarantine(job).write(load, rejects)
+        self.quarantine_table(job).write(load, rejected(rows).select(*ORIGIN, "symbol", "reason", payload))
 
     def quarantined(self, job: str) -> DataFrame:
         """Everything that a job has set aside."""
-        return self._quarantine(job).read(_QUARANTINE_COLUMNS)
+        return self.quarantine_table(job).read()
 
-    def _quarantine(self, job: str) -> LoadFolder:
-        return LoadFolder(self.spark, self._root.child(f"quarantine/{job}"))
+    def quarantine_table(self, job: str) -> ParquetTable:
+        """Where a job's rejected rows are kept."""
+        return ParquetTable(self.spark, self._root.child(f"quarantine/{job}"), QUARANTINE)
 
     def _found_tables(self) -> list[TableSpec]:
-        descriptions = [json.loads(self._root.read_text(path)) for path in self._root.find(f"*/*/{_DESCRIPTION}")]
+        paths = self._root.find(f"{{append,keyed}}/*/{_DESCRIPTION}")
+        descriptions = [json.loads(self._root.read_text(path)) for path in paths]
         if not descriptions:
             raise FileNotFoundError(f"no store has been set up in {self._root.path}")
         return [TableSpec(**described | {"key": tuple(described["key"])}) for described in descriptions]

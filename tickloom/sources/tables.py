@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,35 +24,64 @@ ORIGIN = ("origin_id", "origin_index")
 class TableSpec:
     """A table's name, columns in DDL, and key, which is empty for the append form.
 
-    Across loads the later load wins, unless all rows come from one numbered input and `origin_wins` is set.
+    Across loads the later load wins, unless all rows come from one numbered input and `origin_wins` is set. In a
+    table with an `origin_input` column, the higher origin wins within each input, and the later load between
+    inputs. Files are partitioned by the `unit`, day or month, of the column that the table is `dated_by`, which in
+    a keyed table must be part of the key.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     origin_wins: bool = False
+    dated_by: str | None = None
+    unit: str = "day"
 
     @property
     def form(self) -> str:
         """`append` or `keyed`."""
         return "keyed" if self.key else "append"
 
+    @property
+    def path(self) -> str:
+        """The table's folder under a store's root."""
+        return f"{self.form}/{self.name}"
+
+    @property
+    def partition(self) -> dict[str, Column]:
+        """The partition column, if there is one, with its value: the first date of the day or month."""
+        return {f"in_{self.unit}": F.date_trunc(self.unit, self.dated_by).cast("date")} if self.dated_by else {}
+
     def conform(self, load: str, rows: DataFrame) -> DataFrame:
         """A load as it is stored: audited, cast to the declared columns and, if keyed, one row per key."""
         fields = StructType.fromDDL(self.columns)
         audited = with_audit_columns(rows, load) if "id" in fields.names else rows.withColumn("write_count", F.lit(1))
+        if "origin_input" not in rows.columns:
+            audited = audited.withColumn("origin_input", F.lit(load))
         typed = audited.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
         order = [name for name in ORIGIN if name in fields.names]
         # A keyed table without origins takes aggregates, which have one row per key already.
-        unique = self.last_writes(typed, order) if self.key and order else typed
+        unique = _last_writes(typed, self.key, order) if self.key and order else typed
         return unique.withColumn("load_name", F.lit(load))
 
-    def last_writes(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The last row per key. Where the table has a `write_count`, that adds up over the replaced rows."""
-        totals = [F.sum("write_count").alias("total_writes")] if "write_count" in rows.columns else []
-        latest = latest_per_key(rows, self.key, order, *totals)
-        counted = latest.withColumn("write_count", F.col("total_writes")) if totals else latest
-        return counted.select(*rows.columns)
+    def current_rows(self, writes: DataFrame) -> DataFrame:
+        """Of the rows of several loads of a keyed table, those that hold."""
+        # With the partition among the keys, a filter on it still reaches the scan.
+        key, by_load = [*self.partition, *self.key], ["load_number", "load_name"]
+        if self.origin_wins:
+            return _last_writes(writes, key, ["origin_id"])
+        if "origin_input" in writes.columns:
+            # A key comes at most once from each load, so none is hot and one shuffle can serve both steps.
+            writes = _last_writes(writes.repartition(*key), [*key, "origin_input"], [*ORIGIN, *by_load])
+        return _last_writes(writes, key, by_load)
+
+
+def _last_writes(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row per key. Where the table has a `write_count`, that adds up over the replaced rows."""
+    totals = [F.sum("write_count").alias("total_writes")] if "write_count" in rows.columns else []
+    latest = latest_per_key(rows, key, order, *totals)
+    counted = latest.withColumn("write_count", F.col("total_writes")) if totals else latest
+    return counted.select(*rows.columns)
 
 
 class Table(Protocol):
@@ -71,6 +100,11 @@ def traced(rows: DataFrame, id_column: str, index_column: str | None = None) ->
     return rows.withColumns({"origin_id": F.col(id_column), "origin_index": index})
 
 
+def from_input(rows: DataFrame, name: str) -> DataFrame:
+    """Say whose numbering the rows' origins follow, so that they compare with that input's rows in other loads."""
+    return rows.withColumn("origin_input", F.lit(name))
+
+
 def with_audit_columns(rows: DataFrame, load: str) -> DataFrame:
     """Add `created_at` and, unless the rows bring their own, an `id` that is unique and the same on every rerun."""
     row_id = F.col("id") if "id" in rows.columns else F.concat_ws(":", F.lit(load), *ORIGIN)
@@ -79,6 +113,7 @@ def with_audit_columns(rows: DataFrame, load: str) -> DataFrame:
 
 _FROM_ONE = "origin_id bigint"
 _FROM_MANY = "origin_id bigint, origin_index int"
+_FROM_ANY = f"{_FROM_MANY}, origin_input string"
 _TICK = "symbol string, price double, volume bigint, ts timestamp, source string"
 _TICK_KEY = ("symbol", "ts", "source")
 _PRICES = "open double, high double, low double, close double, volume bigint"
@@ -91,30 +126,30 @@ _PROFILE = (
 )
 _HOUR = (
     "symbol string, window_start timestamp, window_end timestamp, "
-    "avg_price double, max_price double, min_price double, total_volume bigint, tick_count bigint"
+    "avg_price double, max_price double, min_price double, total_volume bigint, tick_count bigint, "
+    "volume_overflow decimal(31,0)"
 )
 _HOUR_KEY = ("symbol", "window_start")
+_BAR = f"symbol string, bar_date date, {_PRICES}, stock_splits double, dividends double"
 
 
 def _audited(columns: str) -> str:
     return f"id string, {columns}, created_at timestamp"
 
 
-TICK_LOG = TableSpec("stock_data", f"id string, {_TICK}, {_FROM_MANY}")
-TICKS = TableSpec("stock_data", f"{_TICK}, {_FROM_MANY}, write_count bigint", _TICK_KEY)
-BAR_LOG = TableSpec(
-    "market_historical_data",
-    _audited(f"symbol string, bar_date date, {_PRICES}, stock_splits double, dividends double, {_FROM_MANY}"),
-)
-BARS = TableSpec("market_historical_data", f"symbol string, ts timestamp, {_PRICES}, {_FROM_MANY}", ("symbol", "ts"))
+# One backfill spans years, so the tables that take backfills are partitioned by month, and those of streams by day.
+TICK_LOG = TableSpec("stock_data", f"id string, {_TICK}, {_FROM_MANY}", dated_by="ts", unit="month")
+TICKS = TableSpec("stock_data", f"{_TICK}, {_FROM_ANY}, write_count bigint", _TICK_KEY, dated_by="ts", unit="month")
+BAR_LOG = TableSpec("market_historical_data", _audited(f"{_BAR}, ts timestamp, bar_interval string, {_FROM_MANY}"))
+BARS = TableSpec("market_historical_data", f"symbol string, ts timestamp, {_PRICES}, {_FROM_ANY}", ("symbol", "ts"))
 QUOTE_LOG = TableSpec("stock_price", _audited(_QUOTE))
 QUOTES = TableSpec("stock_price", _QUOTE, ("symbol", "ts"), origin_wins=True)
 MULTI_QUOTE_LOG = TableSpec("multiple_stock_prices", _audited(_QUOTE))
 MULTI_QUOTES = TableSpec("multiple_stock_prices", _QUOTE, ("symbol", "ts"), origin_wins=True)
 PROFILE_LOG = TableSpec("stock_info", _audited(_PROFILE))
 PROFILES = TableSpec("stock_info", _PROFILE, ("symbol",), origin_wins=True)
-RAW_TICKS = TableSpec("raw_stock_data", f"{_TICK}, {_FROM_ONE}", _TICK_KEY, origin_wins=True)
-HOURLY_LOG = TableSpec("aggregated_stock_data", _HOUR)
+RAW_TICKS = TableSpec("raw_stock_data", f"{_TICK}, {_FROM_ONE}", _TICK_KEY, origin_wins=True, dated_by="ts")
+HOURLY_LOG = TableSpec("aggregated_stock_data", _HOUR, dated_by="window_start")
 
 # What setting up a store creates.
 CORE_TABLES = (
@@ -140,11 +175,23 @@ BAR_LOADS = TableSpec(
     "bar_loads",
     "load_date date, appended_rows bigint, rejected_rows bigint, inserted_keys bigint, replaced_keys bigint",
 )
-HOURLY_STATS = TableSpec("hourly_stats", f"{_HOUR}, last_message_id bigint", _HOUR_KEY)
-HOURLY_PARTIALS = TableSpec("hourly_partials", f"batch_start timestamp, {_HOUR}")
-LIVE_HOURLY_STATS = TableSpec("live_hourly_stats", _HOUR, _HOUR_KEY)
-LATE_TICKS = TableSpec("late_ticks", f"message_id bigint, received_at timestamp, {_TICK}")
-DISTINCT_TICKS = TableSpec("distinct_ticks", "symbol string, source string, ts timestamp, price double, volume bigint")
+TAKEN_BARS = TableSpec("taken_bars", f"bar_id bigint, load_date date, {_BAR}, reason string")
+BAR_REPAIRS = TableSpec("bar_repairs", f"symbol string, bar_date date, status string, response_id bigint, {_PRICES}")
+TAKEN_BACKFILLS = TableSpec("taken_backfills", "response_id bigint, symbol string")
+FINISHED_BACKFILLS = TableSpec("finished_backfills", "tick_count bigint")
+TAKEN_MESSAGES = TableSpec("taken_messages", f"message_id bigint, {_TICK}", dated_by="ts", unit="month")
+HOURLY_STATS = TableSpec("hourly_stats", _HOUR, _HOUR_KEY, dated_by="window_start", unit="month")
+LOGGED_HOURS = TableSpec("logged_hours", _HOUR, _HOUR_KEY, dated_by="window_start", unit="month")
+QUARANTINE = TableSpec(
+    "quarantine", _audited(f"{_FROM_MANY}, symbol string, reason string, payload string"), dated_by="created_at"
+)
+
+HOURLY_PARTIALS = TableSpec("hourly_partials", f"batch_start timestamp, {_HOUR}", dated_by="batch_start")
+LIVE_HOURLY_STATS = TableSpec("live_hourly_stats", _HOUR, _HOUR_KEY, dated_by="window_start")
+LATE_TICKS = TableSpec("late_ticks", f"message_id bigint, received_at timestamp, {_TICK}", dated_by="received_at")
+DISTINCT_TICKS = TableSpec(
+    "distinct_ticks", "symbol string, source string, ts timestamp, price double, volume bigint", dated_by="ts"
+)
 LIVE_QUOTES = TableSpec(
     "live_quotes",
     "symbol string, ts timestamp, price double, source string, day_open double, change double, change_percent double",
@@ -154,21 +201,25 @@ FIVE_MINUTE_BARS = TableSpec(
     "five_minute_bars",
     f"symbol string, bucket_start timestamp, {_PRICES}, tick_count bigint",
     ("symbol", "bucket_start"),
+    dated_by="bucket_start",
 )
 VENDOR_SPREADS = TableSpec(
     "vendor_spreads",
     "symbol string, slot_start timestamp, alpha_price double, yahoo_price double, spread double",
     ("symbol", "slot_start"),
+    dated_by="slot_start",
 )
 FEED_SESSIONS = TableSpec(
     "feed_sessions",
     "symbol string, session_start timestamp, session_end timestamp, tick_count bigint, is_absorbed boolean",
     ("symbol", "session_start"),
+    dated_by="session_start",
 )
 PRICE_ALERTS = TableSpec(
     "price_alerts",
     "message_id bigint, symbol string, source string, ts timestamp, "
     "price double, previous_price double, move_percent double",
+    dated_by="ts",
 )
 FEED_POSITIONS = TableSpec(
     "feed_positions", "symbol string, source string, ts timestamp, price double", ("symbol", "source")
@@ -177,4 +228,5 @@ SECTOR_ACTIVITY = TableSpec(
     "sector_activity",
     "sector string, window_start timestamp, tick_count bigint, symbol_count bigint, total_volume bigint",
     ("sector", "window_start"),
+    dated_by="window_start",
 )

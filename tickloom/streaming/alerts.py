@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.market import LIVE_TOPIC
-from tickloom.operators.messages import readable_ticks
+from tickloom.operators.messages import live_ticks
 from tickloom.operators.ordered import max_before, with_running
 from tickloom.session import cached
 from tickloom.sources.store import Store
 from tickloom.sources.tables import FEED_POSITIONS, PRICE_ALERTS
-from tickloom.streaming.runner import MAX_LOADS_PER_READ, StreamRun
+from tickloom.streaming.runner import StreamRun
 
 _BEFORE_ALL_MESSAGES = 1 - 2**63
 
@@ -36,7 +35,6 @@ def raise_price_alerts(messages: DataFrame, store: Store, run: StreamRun, max_mo
         # Positions are written last, so a batch that they have is complete.
         if positions.has(load):
             return
-        positions.compact(MAX_LOADS_PER_READ)
         carried = positions.read().drop("load_name").withColumn("message_id", F.lit(_BEFORE_ALL_MESSAGES))
         with cached(carried.unionByName(batch)) as ticks:
             compared = with_running(ticks, feed, ["message_id"], previous=max_before(freshness))
@@ -44,8 +42,8 @@ def raise_price_alerts(messages: DataFrame, store: Store, run: StreamRun, max_mo
             latest = ticks.groupBy(*feed).agg(F.max(freshness).alias("latest"), F.max("message_id").alias("last_id"))
             positions.write(load, latest.where(F.col("last_id") > _BEFORE_ALL_MESSAGES).select(*feed, "latest.*"))
 
-    priced = readable_ticks(messages, LIVE_TOPIC).where(F.col("price") > 0)
-    return run.for_each_batch(priced.select("message_id", *feed, "ts", "price"), write)
+    priced = live_ticks(messages).where(F.col("price") > 0).select("message_id", *feed, "ts", "price")
+    return run.for_each_batch(priced, write, [positions, store[PRICE_ALERTS]])
 
 
 def _jumps(compared: DataFrame, max_move: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import move_since_open
 from tickloom.market import ALPHA_VANTAGE, STOCK_POLL_SECONDS, YAHOO_FINANCE
-from tickloom.operators.messages import TICK_COLUMNS
+from tickloom.operators.messages import TICK_COLUMNS, live_ticks
 from tickloom.operators.tick_stats import tick_bars
 from tickloom.sources.store import Store
 from tickloom.sources.tables import DISTINCT_TICKS, FIVE_MINUTE_BARS, LIVE_QUOTES, VENDOR_SPREADS
@@ -17,7 +17,7 @@ from tickloom.streaming.runner import StreamRun, sightings
 
 def keep_distinct_ticks(messages: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Append each tick once, however often it is resent. A corrected price or volume makes a new tick."""
-    new_ticks = sightings(run.live_ticks(messages), TICK_COLUMNS).where("is_new")
+    new_ticks = sightings(live_ticks(messages), TICK_COLUMNS).where("is_new")
     return run.into_table(new_ticks, store.in_folder(DISTINCT_TICKS))
 
 
@@ -27,7 +27,7 @@ def keep_live_quotes(messages: DataFrame, store: Store, run: StreamRun) -> Strea
     # The latest day sorts first and, within it, the earliest tick.
     opening = F.min(F.struct(-F.unix_date(F.to_date("ts")), "ts", "message_id", "price"))
     quotes = (
-        run.live_ticks(messages)
+        live_ticks(messages)
         .groupBy("symbol")
         .agg(latest.alias("latest"), opening["price"].alias("day_open"))
         .select("symbol", "latest.*", "day_open")
@@ -38,7 +38,7 @@ def keep_live_quotes(messages: DataFrame, store: Store, run: StreamRun) -> Strea
 
 def keep_five_minute_bars(messages: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep five-minute bars. A late tick corrects its bar."""
-    return run.into_table(tick_bars(run.live_ticks(messages), 5, "message_id"), store.in_folder(FIVE_MINUTE_BARS))
+    return run.into_table(tick_bars(live_ticks(messages), 5, "message_id"), store.in_folder(FIVE_MINUTE_BARS))
 
 
 def keep_vendor_spreads(messages: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
@@ -52,7 +52,7 @@ def keep_vendor_spreads(messages: DataFrame, store: Store, run: StreamRun) -> St
 
     alpha, yahoo = last_price(ALPHA_VANTAGE), last_price(YAHOO_FINANCE)
     spreads = (
-        run.live_ticks(messages)
+        live_ticks(messages)
         .where(F.col("source").isin(ALPHA_VANTAGE, YAHOO_FINANCE))
         .groupBy("symbol", F.window("ts", f"{STOCK_POLL_SECONDS} seconds"))
         .agg(alpha.alias("alpha_price"), yahoo.alias("yahoo_price"), (alpha - yahoo).alias("spread"))

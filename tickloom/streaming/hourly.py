@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import floor_time
+from tickloom.jobs.tick_store import add_to_hours
 from tickloom.market import LIVE_TOPIC
-from tickloom.operators.messages import TICK_COLUMNS, decode_ticks, readable_ticks
+from tickloom.operators.messages import TICK_COLUMNS, decode_ticks, live_ticks
 from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats, merge_hourly, with_hour
 from tickloom.operators.validation import accepted
 from tickloom.session import cached, run_together
 from tickloom.sources.store import Store
 from tickloom.sources.tables import HOURLY_LOG, HOURLY_PARTIALS, LATE_TICKS, LIVE_HOURLY_STATS, RAW_TICKS, traced
-from tickloom.streaming.runner import MAX_LOADS_PER_READ, StreamRun
+from tickloom.streaming.runner import StreamRun
 
 
 def consume_ticks(messages: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
@@ -39,24 +40,25 @@ def consume_ticks(messages: DataFrame, store: Store, run: StreamRun) -> Streamin
 
     payload = F.when(F.isnotnull("reason"), F.col("msg_value")).alias("payload")
     live = decode_ticks(messages.where(F.col("topic") == LIVE_TOPIC))
-    return run.for_each_batch(live.select("message_id", *TICK_COLUMNS, "reason", payload), write)
+    tables = [store[RAW_TICKS], store[HOURLY_LOG], store.quarantine_table("tick_stream")]
+    return run.for_each_batch(live.select("message_id", *TICK_COLUMNS, "reason", payload), write, tables)
 
 
 def consumed_hours(store: Store) -> DataFrame:
     """What `consume_ticks` has written, as one row per symbol and hour, with that hour's `raw_rows`."""
     raw_rows = with_hour(store[RAW_TICKS].read()).groupBy(*HOUR_KEY).agg(F.count("*").alias("raw_rows"))
-    return merge_hourly(store[HOURLY_LOG].read()).join(raw_rows, list(HOUR_KEY), "left")
+    return merge_hourly(store[HOURLY_LOG].read()).drop("volume_overflow").join(raw_rows, list(HOUR_KEY), "left")
 
 
 def append_hourly_partials(messages: DataFrame, store: Store, run: StreamRun, seconds: int = 30) -> StreamingQuery:
     """Append hourly statistics for each interval of arrival time, which begins at `batch_start`."""
-    ticks = readable_ticks(messages, LIVE_TOPIC).withColumn("batch_start", floor_time(F.col("received_at"), seconds))
+    ticks = live_ticks(messages).withColumn("batch_start", floor_time(F.col("received_at"), seconds))
     return run.into_table(ticks, store.in_folder(HOURLY_PARTIALS), partial(hourly_stats, also_by=["batch_start"]))
 
 
 def hourly_partials(store: Store) -> DataFrame:
     """One row per interval of arrival, symbol and hour, also where an interval was read in several batches."""
-    return merge_hourly(store[HOURLY_PARTIALS].read(), also_by=["batch_start"]).drop("window_end")
+    return merge_hourly(store[HOURLY_PARTIALS].read(), also_by=["batch_start"]).drop("window_end", "volume_overflow")
 
 
 def keep_hourly_stats(
@@ -65,24 +67,17 @@ def keep_hourly_stats(
     """Keep one row per symbol and hour. Ticks received more than `grace` after their hour are set aside.
 
     Lateness follows from each tick's own arrival time rather than from a watermark, so the result does not
-    depend on batching. The table is the state: a batch reads back only the hours that are still open.
+    depend on batching. The table is the state: a batch reads back only the days that it touches.
     """
     table = store.in_folder(LIVE_HOURLY_STATS)
     is_late = F.col("received_at") > F.col("window_start") + (timedelta(hours=1) + grace)
 
-    def upsert_hours(load: str, ticks: DataFrame) -> None:
-        table.compact(MAX_LOADS_PER_READ)
-        added = hourly_stats(ticks)
-        open_hours = table.read().where(F.col("window_start") >= ticks.agg(F.min("window_start")).scalar())
-        touched = open_hours.drop("load_name").join(added, list(HOUR_KEY), "left_semi")
-        table.write(load, merge_hourly(touched.unionByName(added)))
-
     def write(load: str, batch: DataFrame) -> None:
         with cached(batch) as ticks:
             run_together(
                 store.spark,
                 lambda: store[LATE_TICKS].write(load, ticks.where(is_late)),
-                lambda: upsert_hours(load, ticks.where(~is_late)),
+                lambda: add_to_hours(ticks.where(~is_late), table, load),
             )
 
-    return run.for_each_batch(with_hour(readable_ticks(messages, LIVE_TOPIC)), write)
+    return run.for_each_batch(with_hour(live_ticks(messages)), write, [table, store[LATE_TICKS]])

@@ -9,13 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.market import LIVE_TOPIC
-from tickloom.operators.messages import readable_ticks
-from tickloom.session import configure
+from tickloom.session import cached, configure
 from tickloom.sources.store import ParquetTable
-
-# A table that a stream reads in every batch is compacted once it has this many loads.
-MAX_LOADS_PER_READ = 120
+from tickloom.sources.tables import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,28 +23,21 @@ class StreamRun:
     """How a stream runs.
 
     `checkpoint` is its own folder on shared storage. It takes a batch `every` so often, or, with None, works
-    through what has arrived and stops. By default a tick counts however late it is, so state that is kept
-    per time bucket grows with the result. A `horizon` such as "7 days" bounds that state, and gives up the
-    ticks that are later still.
+    through what has arrived and stops. A tick counts however late it is, so state that is kept per time bucket
+    grows with the result. A table that has gathered more than `fold_after` loads has them folded into one.
     """
 
     checkpoint: str
     every: str | None = "30 seconds"
-    horizon: str | None = None
-
-    def live_ticks(self, messages: DataFrame) -> DataFrame:
-        """The readable ticks of the live topic, watermarked if there is a horizon."""
-        ticks = readable_ticks(messages, LIVE_TOPIC)
-        if self.horizon is None:
-            return ticks
-        # One tick dated far ahead would otherwise move the watermark past all real ones.
-        plausible = ticks.where(F.col("ts") <= F.col("received_at") + F.expr("INTERVAL 10 MINUTES"))
-        return plausible.withWatermark("ts", self.horizon)
+    fold_after: int = 15
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[str, DataFrame], None]) -> StreamingQuery:
-        """Call `handle` with each batch's load name and its new or changed rows.
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[str, DataFrame], None], tables: Sequence[Table]
+    ) -> StreamingQuery:
+        """Call `handle` with each batch's load name and its new or changed rows, and keep the `tables` folded.
 
-        The name is the same when a batch is replayed, and differs between checkpoints.
+        The name is the same when a batch is replayed, and differs between checkpoints. A fold touches only the
+        days that recent batches wrote to, so neither it nor a batch costs more as the stream grows older.
         """
         conf = configure(rows.sparkSession).conf
         # Unless the session has chosen a state store, keep state on disk rather than on the executors' heaps.
@@ -59,6 +48,9 @@ class StreamRun:
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(f"{stream_id}.{batch_id}", batch)
+            for table in tables:
+                if isinstance(table, ParquetTable):
+                    table.compact(max_loads=self.fold_after, max_pieces=self.fold_after)
 
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
@@ -70,13 +62,11 @@ class StreamRun:
         """Write each batch, after `finish`, to the table."""
 
         def write(load: str, batch: DataFrame) -> None:
-            if table.has(load):
-                # A replayed batch still has to be computed, or Spark would not commit its state.
-                batch.write.format("noop").mode("append").save()
-            else:
-                table.write(load, finish(batch))
+            # Even a replayed batch has to be computed, or Spark would not commit its state.
+            with cached(batch) as changes:
+                table.write(load, finish(changes))
 
-        return self.for_each_batch(rows, write)
+        return self.for_each_batch(rows, write, [table])
 
 
 def sightings(rows: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:

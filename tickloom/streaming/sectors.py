@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.display import text_or
+from tickloom.functions.prices import total_volume
+from tickloom.operators.messages import live_ticks
 from tickloom.session import checkpointed
 from tickloom.sources.store import Store
 from tickloom.sources.tables import SECTOR_ACTIVITY
-from tickloom.streaming.runner import MAX_LOADS_PER_READ, StreamRun, sightings
+from tickloom.streaming.runner import StreamRun, sightings
 
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 64
@@ -26,22 +28,21 @@ def keep_sector_activity(
     """
     table = store.in_folder(SECTOR_ACTIVITY)
     is_total = F.isnull("symbol")
-    ticks = _with_sector(run.live_ticks(messages), profiles, max_broadcast_bytes)
+    ticks = _with_sector(live_ticks(messages), profiles, max_broadcast_bytes)
     changes = sightings(
         ticks.withColumn("symbol", F.explode(F.array("symbol", F.lit(None)))),
         ["sector", F.window("ts", "1 hour", "15 minutes"), "symbol"],
         F.count("*").alias("ticks"),
-        F.sum("volume").alias("volume"),
+        total_volume(F.col("volume")).alias("volume"),
     ).where(is_total | F.col("is_new"))
 
     def changed_windows(batch: DataFrame) -> DataFrame:
-        table.compact(MAX_LOADS_PER_READ)
         windows = batch.groupBy("sector", F.col("window.start").alias("window_start")).agg(
             F.max(F.when(is_total, F.col("ticks"))).alias("tick_count"),
             F.max(F.when(is_total, F.col("volume"))).alias("total_volume"),
             F.count("symbol").alias("new_symbols"),
         )
-        counted = table.read().select(*SECTOR_ACTIVITY.key, "symbol_count")
+        counted = table.read(near=windows).select(*SECTOR_ACTIVITY.key, "symbol_count")
         symbol_count = F.zeroifnull("symbol_count") + F.col("new_symbols")
         return windows.join(counted, list(SECTOR_ACTIVITY.key), "left").withColumn("symbol_count", symbol_count)
 

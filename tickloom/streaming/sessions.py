@@ -2,6 +2,7 @@
 
 Spark's session windows emit a session only once a watermark has closed it, and cannot reopen it. Here the
 table is the state, so open sessions show at once and a tick of any age can still unite two of them.
+Sessions are stored cut at midnight, so that a batch needs only its own days, and are joined up when read.
 """
 
 from __future__ import annotations
@@ -13,59 +14,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import floor_time
-from tickloom.market import LIVE_TOPIC
-from tickloom.operators.messages import readable_ticks
+from tickloom.operators.messages import live_ticks
 from tickloom.session import cached
 from tickloom.sources.store import Store
 from tickloom.sources.tables import FEED_SESSIONS
-from tickloom.streaming.runner import MAX_LOADS_PER_READ, StreamRun
+from tickloom.streaming.runner import StreamRun
+
+MAX_GAP = timedelta(minutes=30)
 
 
 def keep_feed_sessions(
-    messages: DataFrame, store: Store, run: StreamRun, max_gap: timedelta = timedelta(minutes=30)
+    messages: DataFrame, store: Store, run: StreamRun, max_gap: timedelta = MAX_GAP
 ) -> StreamingQuery:
     """Keep the sessions up to date. A silence of more than `max_gap` starts a new one."""
     table = store.in_folder(FEED_SESSIONS)
 
     def write(load: str, ticks: DataFrame) -> None:
-        table.compact(MAX_LOADS_PER_READ)
         with cached(_spans(ticks, max_gap)) as added:
-            stored = table.read(narrow=lambda sessions: _within_reach(sessions, added, max_gap))
-            table.write(load, _merge(_current(stored), added, max_gap))
+            table.write(load, _merge(_current(table.read(near=added)), added, max_gap))
 
-    return run.for_each_batch(readable_ticks(messages, LIVE_TOPIC).select("symbol", "ts"), write)
+    return run.for_each_batch(live_ticks(messages).select("symbol", "ts"), write, [table])
 
 
-def feed_sessions(store: Store) -> DataFrame:
-    """The current sessions. The table also holds markers for those that were absorbed by an earlier one."""
-    return _current(store[FEED_SESSIONS].read())
+def feed_sessions(store: Store, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """The current sessions, given the `max_gap` that they were kept with."""
+    joined = _join_up(_current(store[FEED_SESSIONS].read()), ["symbol"], max_gap)
+    return joined.where(~F.col("is_absorbed")).select("symbol", "session_start", "session_end", "tick_count")
 
 
 def _current(sessions: DataFrame) -> DataFrame:
-    return sessions.where(~F.col("is_absorbed")).drop("is_absorbed", "load_name")
-
-
-def _within_reach(sessions: DataFrame, added: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The sessions that end late enough for an added span to touch them. A session's end never moves back."""
-    reach = added.groupBy("symbol").agg((F.min("session_start") - max_gap).alias("reach"))
-    return sessions.join(reach, "symbol").where(F.col("session_end") >= F.col("reach")).drop("reach")
+    """The table also holds markers for the sessions that were absorbed by an earlier one."""
+    return sessions.where(~F.col("is_absorbed")).drop("is_absorbed", "load_name").withColumn("is_added", F.lit(False))
 
 
 def _spans(ticks: DataFrame, max_gap: timedelta) -> DataFrame:
     """Ticks within one bucket of the gap's length share a session, so even the busiest symbol shrinks to a few rows."""
+    bucket = floor_time(F.col("ts"), int(max_gap.total_seconds())).alias("bucket")
     return (
-        ticks.groupBy("symbol", floor_time(F.col("ts"), int(max_gap.total_seconds())).alias("bucket"))
+        ticks.groupBy("symbol", F.to_date("ts").alias("in_day"), bucket)
         .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("tick_count"))
+        .withColumn("is_added", F.lit(True))
         .drop("bucket")
     )
 
 
 def _merge(stored: DataFrame, added: DataFrame, max_gap: timedelta) -> DataFrame:
     """The sessions that the added spans create or extend, and a marker for each stored one that they absorb."""
-    spans = stored.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
-    in_order = Window.partitionBy("symbol").orderBy("session_start", "is_added")
+    joined = _join_up(stored.unionByName(added), ["symbol", "in_day"], max_gap)
+    return joined.where(F.col("is_touched") & ~(F.col("is_added") & F.col("is_absorbed")))
+
+
+def _join_up(spans: DataFrame, keys: list[str], max_gap: timedelta) -> DataFrame:
+    """Give every span the end and the tick count of its whole session. All but a session's first are absorbed."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "is_added")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    session = Window.partitionBy("symbol", "session")
+    session = Window.partitionBy(*keys, "session")
     return (
         spans.withColumn("is_absorbed", F.coalesce(F.col("session_start") <= reached + max_gap, F.lit(False)))
         .withColumn("session", F.count_if(~F.col("is_absorbed")).over(in_order))
@@ -76,5 +79,4 @@ def _merge(stored: DataFrame, added: DataFrame, max_gap: timedelta) -> DataFrame
                 "is_touched": F.bool_or("is_added").over(session),
             }
         )
-        .where(F.col("is_touched") & ~(F.col("is_added") & F.col("is_absorbed")))
     )
