@@ -3,13 +3,16 @@
 import math
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, UNUSABLE_VECTORS, documents_of, edited, embeddings_of, prose
+from tickloom.llm.batches import map_groups
 from tickloom.llm.jaccard_join import Banding, choose_banding, jaccard_classes, keep_one_per_class
 from tickloom.llm.vector_dedup import SignTables, cosine_components
 
@@ -54,6 +57,24 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, block_ngra
     expected = classes_by_brute_force(ids, lambda a, b: 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
     classes = jaccard_classes(documents_of(spark, texts), block_ngrams=block_ngrams)
     assert rows_of(classes, "doc_id", "n_links", "class_id") == expected
+    uncounted = jaccard_classes(documents_of(spark, texts), count_links=False, block_ngrams=block_ngrams)
+    assert rows_of(uncounted, "doc_id", "class_id") == rows_of(classes, "doc_id", "class_id")
+
+
+def test_a_flood_of_near_copies_is_classed_with_a_few_visits_per_text(spark):
+    draw = random.Random(13)
+    popular = prose(draw, 150)
+    documents = documents_of(spark, [(n, edited(draw, popular, 1)) for n in range(1200)])
+    with mock.patch("tickloom.llm.jaccard_join.map_groups", wraps=map_groups) as verification:
+        classes = jaccard_classes(documents, count_links=False, block_ngrams=10_000)
+    assert rows_of(classes.groupBy("class_id").count()) == [(0, 1200)]
+    assert sum(call.args[0].count() for call in verification.call_args_list) <= 4 * 1200
+
+
+def test_bytes_that_are_no_text_do_not_stop_the_join(spark):
+    # Deliberately corrupted text, made up for the test.
+    broken = spark.range(2).select(F.col("id").alias("doc_id"), F.lit(b"a \xff\xc3").cast("string").alias("text"))
+    assert rows_of(jaccard_classes(broken), "class_id") == [(0,), (0,)]
 
 
 def test_one_whole_row_of_each_class_stays(spark):

@@ -9,6 +9,9 @@
 So candidate pairs never become rows, a text travels about once rather than once per band or partner, and a bucket
 of any size is spread over many tasks without losing a pair.
 
+Counting the links among n different near copies takes n² comparisons. Their classes alone do not: a first pass
+connects them through random blocks, and blocks that are known to be connected make no tile.
+
 Words are separated by ASCII white space and compared in lower case. A text of fewer than n words is one n-gram, so
 it links only to the same words. Null, empty and blank texts are thus all copies of each other.
 """
@@ -30,6 +33,7 @@ from tickloom.llm.batches import Batches, cut_lists, map_batches, map_groups, ru
 from tickloom.llm.frames import broadcast_if_few, text_fingerprint
 from tickloom.llm.links import LINK_SUMMARY, summarise_links, with_components
 from tickloom.llm.words import ngram_hashes, scramble, split_words
+from tickloom.operators.components import connected_components
 from tickloom.operators.relational import lookup
 from tickloom.session import stored
 
@@ -38,6 +42,7 @@ _SLICE_BYTES = 512 << 10
 # A text counts as at least this many n-grams towards a block's size, which bounds the pairs in a tile.
 _LEAST_WEIGHT = 512
 _MATRIX_CELLS = 4 << 20
+_RANDOM_DEALS = 3
 
 
 class Banding(NamedTuple):
@@ -67,6 +72,7 @@ def jaccard_classes(
     threshold: float = 0.8,
     n: int = 5,
     *,
+    count_links: bool = True,
     recall: float = 0.9999,
     max_hashes: int = 128,
     block_ngrams: int = 512 << 10,
@@ -79,10 +85,11 @@ def jaccard_classes(
     id takes part, but names no class; `class_id` is null if no row of the class has an id.
 
     `is_first` marks the rows with the class's smallest id, or with one of that id's texts if it has several, and
-    `row_key` stands for a row's id and text.
+    `row_key` stands for a row's id and text. Without `count_links` there is no `n_links`, and a flood of near
+    copies costs time in proportion to its size.
     """
     sketch = partial(_sketch, n=n, banding=choose_banding(threshold, recall, max_hashes), seed=seed)
-    keyed = documents.select(_row_key().alias("row_key"), F.col("text").cast("string"))
+    keyed = documents.select(_row_key().alias("row_key"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     row_key_type = keyed.schema["row_key"].dataType.simpleString()
     rows = stored(map_batches(keyed, sketch, f"row_key {row_key_type}, weight long, bands array<long>"))
     distinct = rows.groupBy("row_key.fingerprint").agg(
@@ -93,9 +100,18 @@ def jaccard_classes(
     )
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    seats = stored(_tile_seats(nodes, block_ngrams).join(nodes.select("node", "row_key", "copies"), "node"))
-    tiles = keyed.join(broadcast_if_few(seats), "row_key").drop("row_key")
-    summaries = map_groups(tiles, ["low", "high"], partial(_verify_tile, n=n, threshold=threshold), LINK_SUMMARY)
+    def verify(seats: DataFrame) -> DataFrame:
+        seats = stored(seats.join(nodes.select("node", "row_key", "copies"), "node"))
+        tiles = keyed.join(broadcast_if_few(seats), "row_key").drop("row_key")
+        return map_groups(tiles, ["low", "high"], partial(_verify_tile, n=n, threshold=threshold), LINK_SUMMARY)
+
+    members = _bucket_members(nodes)
+    parties, crowded = _parties(members), members.where(F.col("bucket_weight") > block_ngrams)
+    if count_links or crowded.isEmpty():
+        summaries = verify(_tile_seats(members, parties, block_ngrams))
+    else:
+        known = stored(verify(_random_seats(crowded, block_ngrams)))
+        summaries = known.union(verify(_tile_seats(members, _regrouped(parties, known, block_ngrams), block_ngrams)))
 
     linked = with_components(nodes.select("node", "fingerprint", "row_key", "copies"), summaries)
     firsts = linked.groupBy("root").agg(F.min("row_key").alias("first"))
@@ -103,7 +119,7 @@ def jaccard_classes(
     return lookup(rows.select("row_key", "row_key.fingerprint"), classes, ["fingerprint"], "inner").select(
         "row_key.doc_id",
         F.col("first.doc_id").alias("class_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
         (F.col("row_key") == F.col("first")).alias("is_first"),
         "row_key",
     )
@@ -146,27 +162,55 @@ def _sketch(batches: Batches, n: int, banding: Banding, seed: int) -> Batches:
         )
 
 
-def _tile_seats(nodes: DataFrame, block_ngrams: int) -> DataFrame:
-    """Each `node` with its `block`, once for every tile of blocks `low` and `high` in which it has a candidate."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each `node` with every `band` that it shares, and that bucket's `leader` and `bucket_weight`."""
     banded = nodes.select("node", F.xxhash64("fingerprint").alias("draw"), "weight", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
         F.count("*").alias("members"), F.min("draw").alias("leader"), F.sum("weight").alias("bucket_weight")
     )
     shared = stored(buckets.where(F.col("members") > 1).drop("members"))
-    members = stored(banded.join(broadcast_if_few(shared), "band"))
+    return stored(banded.join(broadcast_if_few(shared), "band"))
 
-    # Near copies meet in many buckets, most of which have the same leader. So they tend to get the same block.
-    followers = members.groupBy("node", "draw", "weight").agg(
-        F.min_by("leader", F.struct(-F.col("bucket_weight"), "leader")).alias("leader")
-    )
-    parties = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_ngrams).alias("blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("draw"), "blocks")).alias("block")
-    blocks = lookup(followers, parties, ["leader"], "inner").select("node", block)
-    seated = stored(members.select("node", "band").join(blocks, "node"))
 
-    present = seated.select("band", F.col("block").alias("other")).distinct()
+def _parties(members: DataFrame) -> DataFrame:
+    """Each node with the `leader` of its largest bucket. Near copies meet in many buckets, mostly under one leader."""
+    leader = F.min_by("leader", F.struct(-F.col("bucket_weight"), "leader")).alias("leader")
+    return members.groupBy("node", "draw", "weight").agg(leader, F.lit(False).alias("is_connected"))
+
+
+def _regrouped(parties: DataFrame, summaries: DataFrame, block_ngrams: int) -> DataFrame:
+    """The parties after each known component that outgrows a block has become a party of its own."""
+    roots = connected_components(summaries)
+    rooted = parties.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    components = rooted.groupBy("root").agg(F.sum("weight").alias("total"), F.xxhash64(F.min("draw")).alias("name"))
+    joined = lookup(rooted, components.where(F.col("total") > block_ngrams), ["root"])
+    return stored(joined.withColumns({"leader": F.coalesce("name", "leader"), "is_connected": F.isnotnull("name")}))
+
+
+def _with_block(parties: DataFrame, block_ngrams: int) -> DataFrame:
+    counts = parties.groupBy("leader").agg(F.ceil(F.sum("weight") / block_ngrams).alias("blocks"))
+    block = F.xxhash64("leader", F.pmod(F.xxhash64("draw", "leader"), "blocks"))
+    return lookup(parties, counts, ["leader"], "inner").withColumn("block", block)
+
+
+def _random_seats(members: DataFrame, block_ngrams: int) -> DataFrame:
+    """Seat each node in a few tiles of one block, each drawn at random from one of its buckets."""
+    dealt = members.withColumn("deal", F.explode(F.lit(list(range(_RANDOM_DEALS)))))
+    leader = F.min_by(F.xxhash64("band", "deal"), F.xxhash64("band", "deal", "draw")).alias("leader")
+    blocks = _with_block(dealt.groupBy("node", "draw", "weight", "deal").agg(leader), block_ngrams)
+    return blocks.select("node", "block", F.col("block").alias("low"), F.col("block").alias("high"))
+
+
+def _tile_seats(members: DataFrame, parties: DataFrame, block_ngrams: int) -> DataFrame:
+    """Each `node` with its `block`, once for every tile of blocks `low` and `high` in which it has a candidate."""
+    blocks = _with_block(parties, block_ngrams).select("node", "leader", "is_connected", "block")
+    seated = stored(members.select("node", "band").join(blocks, "node"))
+    hosts = seated.select("band", F.col("leader").alias("host"), F.col("block").alias("other")).distinct()
+    # Parties are matched before their blocks, so that a connected party's own blocks are never even listed.
+    visits = seated.join(hosts.drop("other").distinct(), "band")
+    needed = visits.where(~F.col("is_connected") | (F.col("host") != F.col("leader")))
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return seated.join(present, "band").select("node", "block", *tile).distinct()
+    return lookup(needed, hosts, ["band", "host"], "inner").select("node", "block", *tile).distinct()
 
 
 def _verify_tile(tile: pa.RecordBatch, n: int, threshold: float) -> pa.RecordBatch | None:
