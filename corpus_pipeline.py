@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, with the smallest id, of each class of repeated rows, exact copies and near copies."""
     configure(spark)
-    return keep_one_per_class(docs, jaccard_classes(docs))
+    return keep_one_per_class(docs, jaccard_classes(docs, count_links=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
