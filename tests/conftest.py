@@ -64,10 +64,7 @@ def store(spark, tmp_path):
 @pytest.fixture
 def jdbc_options():
     """A new embedded database inside the test's own JVM. Nothing listens on a port."""
-    return {
-        "url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
-        "createTableColumnTypes": "symbol VARCHAR(20), load_name VARCHAR(60)",
-    }
+    return {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ from tickloom.session import checkpoint_folder, run_together, work_folder
 from tickloom.sources.databases import JdbcTable, KeyedConnectorTable
 from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
-from tickloom.sources.tables import HOURLY_LOG, RAW_TICKS, TICK_LOG, TICKS, traced
+from tickloom.sources.tables import HOURLY_LOG, QUOTE_LOG, RAW_TICKS, TICK_LOG, TICKS, traced
 from tickloom.sources.topics import from_kafka_records, to_kafka_records
 
 
@@ -150,7 +150,7 @@ def test_unsafe_load_names_are_refused(spark, store, name):
 
 
 def test_a_jdbc_load_that_was_half_written_is_completed_once(spark, jdbc_options):
-    table = JdbcTable(spark, HOURLY_LOG, jdbc_options, HOUR_KEY)
+    table = JdbcTable(spark, HOURLY_LOG, jdbc_options, HOUR_KEY, "VARCHAR(60)")
     ticks = ticks_of(spark, (1, "one", 1), (2, "two", 2)).withColumn("symbol", F.col("source"))
     table.write("a", hourly_stats(ticks.where("price = 1")))
     for load in ("a", "a", "b"):
@@ -161,6 +161,24 @@ def test_a_jdbc_load_that_was_half_written_is_completed_once(spark, jdbc_options
     assert table.read().count() == 4
 
 
+def test_setup_gives_a_database_table_its_constraints_and_indexes(spark, jdbc_options, tmp_path):
+    table = JdbcTable(spark, QUOTE_LOG, jdbc_options, text_type="VARCHAR(60)")
+    for _ in range(2):
+        Store(spark, str(tmp_path), {QUOTE_LOG: table}).ensure_tables()
+    assert table.read().isEmpty()
+    catalog = {"query": "SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES"}
+    indexes = spark.read.format("jdbc").options(**jdbc_options, **catalog)
+    assert {("STOCK_PRICE_BY_SYMBOL",), ("STOCK_PRICE_BY_LOAD",)} < set(rows_of(indexes.load()))
+    values = dict.fromkeys(["price", "change", "change_percent"], F.lit(1.0)) | {"currency": F.lit("USD")}
+    hourly = spark.range(48).select(F.col("id").alias("n"), F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+    quotes = traced(hourly, "n").withColumns(values)
+    table.write("a", quotes.withColumn("symbol", F.lit("AAA")))
+    with pytest.raises(Exception, match="truncation"):
+        table.write("b", quotes.withColumn("symbol", F.lit("ELEVENCHARS")))
+    assert table.read().count() == 48
+    assert "numPartitions=16" in physical_plan(table.read())
+
+
 def test_a_keyed_connector_is_sent_each_key_once(spark, tmp_path):
     connector = KeyedConnectorTable(spark, TICKS, "parquet", {"path": str(tmp_path / "database")})
     store = Store(spark, str(tmp_path / "store"), {TICKS: connector})

@@ -126,7 +126,7 @@ def test_a_running_consumer_appends_an_hourly_row_for_each_batch(store, landing)
 
 
 def test_a_replayed_batch_adds_nothing_to_a_relational_database(spark, landing, jdbc_options, tmp_path):
-    database = JdbcTable(spark, tables.HOURLY_LOG, jdbc_options, HOUR_KEY)
+    database = JdbcTable(spark, tables.HOURLY_LOG, jdbc_options, HOUR_KEY, "VARCHAR(60)")
     landing.store = Store(spark, str(tmp_path / "store"), {tables.HOURLY_LOG: database})
     landing.land_tick("10:00", 100)
     with stopping_at(tables.RAW_TICKS.name), pytest.raises(Exception, match="Stopped"):

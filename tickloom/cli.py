@@ -21,12 +21,13 @@ from tickloom.session import build_session
 from tickloom.sources.databases import JdbcTable
 from tickloom.sources.inputs import TOPICS_FOLDER, folder_with, read_table, stream_table
 from tickloom.sources.store import Store
-from tickloom.sources.tables import HOURLY_LOG
+from tickloom.sources.tables import CORE_TABLES, HOURLY_LOG
 from tickloom.sources.topics import Broker, FolderBroker, KafkaBroker
 from tickloom.streaming import alerts, boards, hourly, sectors, sessions
 from tickloom.streaming.runner import StreamRun
 
 _TODAY = datetime.now(UTC).date()
+_APPEND_TABLES = {spec.name: spec for spec in CORE_TABLES if not spec.key}
 
 _STREAMS = {
     "ticks": hourly.consume_ticks,
@@ -52,7 +53,14 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "this stream's own folder on shared storage"},
     "--load": {"required": True, "help": "name of this unit of work, such as a date; repeating it doubles nothing"},
     "--kafka": {"help": "bootstrap servers; without them, topics are folders under the store"},
-    "--jdbc-url": {"help": "database for the tick consumer's hourly rows"},
+    "--jdbc-url": {"help": "relational database for some of the store's append tables"},
+    "--jdbc-tables": {
+        "nargs": "+",
+        "choices": list(_APPEND_TABLES),
+        "default": [HOURLY_LOG.name],
+        "help": "which ones; by default the tick consumer's hourly rows",
+    },
+    "--jdbc-text-type": {"default": "TEXT", "help": "that database's type for text of any length"},
     "--symbols": {"type": lambda text: text.split(","), "help": "only these comma-separated symbols"},
     "--watchlist": {"help": "only the symbols on this list"},
     "--symbol": {"help": "the symbol for a query that is about one"},
@@ -214,13 +222,9 @@ class Commands:
         args, job = self._args, _STREAMS[self._args.stream]
         if job is sectors.keep_sector_activity:
             job = partial(job, profiles=read_profiles(self._spark, args.data))
-        external = {}
-        if args.jdbc_url:
-            external[HOURLY_LOG] = JdbcTable(self._spark, HOURLY_LOG, {"url": args.jdbc_url}, HOUR_KEY)
-        store = Store(self._spark, args.store, external)
         run = StreamRun(args.checkpoint, None if args.once else args.every)
         broker = self._broker(args.files_per_batch, maxOffsetsPerTrigger=str(args.messages_per_batch))
-        job(broker.subscribe(market.LIVE_TOPIC), store=store, run=run).awaitTermination()
+        job(broker.subscribe(market.LIVE_TOPIC), store=self._store(), run=run).awaitTermination()
 
     def query(self) -> None:
         """Write the result of a ready-made query as Parquet."""
@@ -236,7 +240,11 @@ class Commands:
         return read_bars(self._spark, self._args.data)
 
     def _store(self) -> Store:
-        return Store(self._spark, self._args.store)
+        args, external = self._args, {}
+        for spec in map(_APPEND_TABLES.get, args.jdbc_tables if args.jdbc_url else ()):
+            row_key = HOUR_KEY if spec is HOURLY_LOG else ["id"]
+            external[spec] = JdbcTable(self._spark, spec, {"url": args.jdbc_url}, row_key, args.jdbc_text_type)
+        return Store(self._spark, args.store, external)
 
     def _broker(self, files_per_batch: int | None = None, **kafka_options: str) -> Broker:
         if self._args.kafka:
@@ -278,9 +286,7 @@ _COMMAND_OPTIONS: dict[Callable[[Commands], None], str] = {
     Commands.export_forecasts: "--data --output --load --as-of --days",
     Commands.export_snapshots: "--data --output --load --as-of --symbols --watchlist",
     Commands.export_series: "--data --output --load",
-    Commands.stream: (
-        "stream --data --store --checkpoint --kafka --jdbc-url --every --once --files-per-batch --messages-per-batch"
-    ),
+    Commands.stream: "stream --data --store --checkpoint --kafka --every --once --files-per-batch --messages-per-batch",
     Commands.query: (
         "query --data --output --as-of --symbol --default-symbol --source --start --end --first-day --last-day"
     ),
@@ -295,7 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in options.split():
+        for option in options.replace("--store", "--store --jdbc-url --jdbc-tables --jdbc-text-type").split():
             subparser.add_argument(option, **_OPTIONS[option])
         if command is Commands.query:
             subparser.formatter_class = argparse.RawDescriptionHelpFormatter

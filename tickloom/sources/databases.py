@@ -3,23 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tickloom.operators import validation
 from tickloom.session import checkpointed
+from tickloom.sources import tables
 from tickloom.sources.tables import TableSpec
 
+# What the jobs check before they append to a table, and so what a database may enforce.
+_CONSTRAINTS = {
+    tables.BAR_LOG: validation.BAR,
+    tables.QUOTE_LOG: validation.QUOTE,
+    tables.MULTI_QUOTE_LOG: validation.QUOTE,
+    tables.PROFILE_LOG: validation.PROFILE,
+}
+_SQL_TYPES = {"double": "DOUBLE PRECISION", "int": "INTEGER"}
+_READ_CONNECTIONS = "16"
+
 
 class JdbcTable:
-    """An append table in a relational database, created on first use.
+    """An append table in a relational database, created on first use with its constraints and indexes.
 
     `options` are those of Spark's JDBC source, such as `url`, `user` and `numPartitions`. `row_key` names
-    the columns that tell one load's rows apart.
+    the columns that tell one load's rows apart. `text_type` is the database's type for text of any length.
     """
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, options: Mapping[str, str], row_key: Sequence[str] = ("id",)
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        options: Mapping[str, str],
+        row_key: Sequence[str] = ("id",),
+        text_type: str = "TEXT",
     ) -> None:
         if spec.key:
             raise ValueError(f"{spec.name} is keyed, but JDBC tables only append")
@@ -27,24 +46,68 @@ class JdbcTable:
         self._spec = spec
         self._options = {"dbtable": spec.name, **options}
         self._identity = ["load_name", *row_key]
+        self._text_type = text_type
+        self._fields = StructType.fromDDL(f"{spec.columns}, load_name string")
+        self._time = next(field.name for field in self._fields if field.dataType.typeName() in ("date", "timestamp"))
+
+    def create(self) -> None:
+        """Create the table, with an index by symbol and time and one by load, unless it exists."""
+        jvm, table = self._spark._jvm, self._options["dbtable"]
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(self._options))
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        quoted = dialect.quoteIdentifier
+        columns = ", ".join(f"{quoted(field.name)} {self._declaration(field)}" for field in self._fields)
+        statements = (
+            f"CREATE TABLE {table} ({columns})",
+            f"CREATE INDEX {self._spec.name}_by_symbol ON {table} ({quoted('symbol')}, {quoted(self._time)})",
+            f"CREATE INDEX {self._spec.name}_by_load ON {table} ({quoted('load_name')})",
+        )
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            if not jdbc.JdbcUtils.tableExists(connection, options):
+                connection.setAutoCommit(False)
+                try:
+                    for statement in statements:
+                        connection.createStatement().execute(statement)
+                    connection.commit()
+                finally:
+                    connection.rollback()
 
     def write(self, load: str, rows: DataFrame) -> None:
         """Append the load's rows that the database lacks. Tasks commit separately, so a rerun fills in the rest."""
         stored = self._spec.conform(load, rows)
-        self._append(stored.limit(0))
+        self.create()
         present = self._scan().where(F.col("load_name") == load)
         # Settled first, so that the table is not being read while it is written.
-        self._append(checkpointed(stored.join(present, self._identity, "left_anti")))
+        missing = checkpointed(stored.join(present, self._identity, "left_anti"))
+        missing.write.format("jdbc").options(**self._options).mode("append").save()
 
     def read(self) -> DataFrame:
-        """The table's rows. One that was inserted twice, by a task lost just after it committed, counts once."""
-        return self._scan().dropDuplicates(self._identity)
+        """The table's rows, read over several connections that each take a range of time.
+
+        A row that was inserted twice, by a task lost just after it committed, counts once.
+        """
+        ends = (self._edge(direction) for direction in ("MIN", "MAX"))
+        ranges = dict(zip(("lowerBound", "upperBound"), ends, strict=True), partitionColumn=self._time)
+        shared = {"numPartitions": _READ_CONNECTIONS, **ranges} if all(ranges.values()) else {}
+        return self._scan(**shared).dropDuplicates(self._identity)
 
-    def _scan(self) -> DataFrame:
-        return self._spark.read.format("jdbc").options(**self._options).load()
+    def _scan(self, **defaults: str) -> DataFrame:
+        return self._spark.read.format("jdbc").options(**defaults | self._options).load()
 
-    def _append(self, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self._options).mode("append").save()
+    def _edge(self, aggregate: str) -> str | None:
+        """The earliest or latest time, as the database itself finds it."""
+        dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        query = f"(SELECT {aggregate}({dialect.quoteIdentifier(self._time)}) AS edge FROM {self._options['dbtable']}) t"
+        found = self._spark.read.format("jdbc").options(**self._options | {"dbtable": query}).load()
+        return found.select(F.col("edge").cast("string")).first()[0]
+
+    def _declaration(self, field: StructField) -> str:
+        rules, kind = _CONSTRAINTS.get(self._spec, validation.Constraints()), field.dataType.simpleString()
+        limit = rules.max_lengths.get(field.name)
+        sql_types = _SQL_TYPES | {"string": f"VARCHAR({limit})" if limit else self._text_type}
+        is_required = field.name in (*self._identity, *rules.finite, *rules.required)
+        return sql_types.get(kind, kind.upper()) + " NOT NULL" * is_required
 
 
 class KeyedConnectorTable:
@@ -59,6 +122,9 @@ class KeyedConnectorTable:
         self._format = source_format
         self._options = dict(options)
 
+    def create(self) -> None:
+        """Do nothing, since only the database's own language can declare its primary key."""
+
     def write(self, load: str, rows: DataFrame) -> None:
         """Upsert the rows. Each key is sent once, so the order in which tasks run does not matter."""
         self._spec.conform(load, rows).write.format(self._format).options(**self._options).mode("append").save()

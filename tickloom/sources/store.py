@@ -176,10 +176,9 @@ class Store:
         return ParquetTable(self.spark, self._root.child(spec.path), spec)
 
     def ensure_tables(self) -> None:
-        """Create the core tables that are missing. Existing tables and their rows stay as they are."""
+        """Create the core tables that are missing, external ones too. Existing tables and their rows stay as they are."""
         for spec in CORE_TABLES:
-            if spec not in self._external:
-                self.in_folder(spec).create()
+            self[spec].create()
 
     def inventory(self) -> DataFrame:
         """One row per table found under the root: `table_name`, `store_form`, `key_columns` and `row_count`."""
