@@ -1,7 +1,6 @@
 """The corpus queries on sample data, against SQL where that can state their result."""
 
 import zlib
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -25,7 +24,7 @@ def data_dir(data_root):
 def run_statement(data_dir, name):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(files("tickloom.llm").joinpath(f"{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(queries.statement(name)).to_arrow_table()
 
 
 def encoded_documents(data_dir, tokenizer_file):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm.corpora import UNUSABLE_VECTORS, embeddings_of
-from tickloom.llm.graph_search import measure_recall, search_graph
+from tickloom.llm.graph_search import measure_recall, search_graph, search_to_recall
 from tickloom.llm.neighbour_graph import NeighbourGraph, build_neighbour_graph
 
 
@@ -30,6 +30,14 @@ def test_a_sparse_saved_graph_finds_nine_in_ten_neighbours_of_indexed_and_new_ve
     assert measure_recall(found, embeddings, queries, k=10) == pytest.approx(recall)
 
 
+def test_a_beam_that_misses_the_target_recall_is_widened(spark, caplog):
+    embeddings = embeddings_of(spark, enumerate(np.random.default_rng(9).normal(size=(400, 24)).tolist()))
+    graph = build_neighbour_graph(embeddings, degree=8, max_rounds=1)
+    _, recall = search_to_recall(graph, embeddings.where("vec_id < 50"), k=10, beam=16)
+    assert "with a beam of 16" in caplog.text
+    assert recall >= 0.93
+
+
 def test_ties_copies_and_odd_rows(spark):
     rows = [(n, [1.0, 0.0]) for n in range(100, 400)] + [(50, [1.0, 5.0]), (60, [2.0]), (60, [2.0]), (None, [9.0, 9.0])]
     embeddings = embeddings_of(spark, [*rows, *enumerate(UNUSABLE_VECTORS)])

@@ -7,6 +7,7 @@ All queries advance together, in hashed blocks that fetch each node only once, s
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 import numpy as np
@@ -20,6 +21,8 @@ from tickloom.llm.vectors import padded_rows, vector_matrix
 from tickloom.operators.relational import lookup
 from tickloom.session import stored
 
+logger = logging.getLogger(__name__)
+
 _ENTRY_POINTS = 16
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -64,6 +67,24 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, *, beam
     return _ranked(lookup(found, members, ["node"], "inner"), k)
 
 
+def search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, *, target: float = 0.93, beam: int = 100
+) -> tuple[DataFrame, float]:
+    """`search_graph` and its measured recall, with the beam doubled until that reaches the target.
+
+    The beam that a recall takes grows with the number and the spread of the vectors, so no fixed one would do.
+    If a wider beam finds nothing more, the search ends below the target, with a warning.
+    """
+    embeddings, previous = lookup(graph.members, graph.nodes, ["node"], "inner"), -1.0
+    while True:
+        found = stored(search_graph(graph, queries, k, beam=beam))
+        recall = measure_recall(found, embeddings, queries, k)
+        logger.log(logging.INFO if recall >= target else logging.WARNING, "recall %.3f with a beam of %d", recall, beam)
+        if recall >= target or recall <= previous:
+            return found, recall
+        beam, previous = 2 * max(beam, k), recall
+
+
 def measure_recall(
     found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = 20, sample: int = 256
 ) -> float:

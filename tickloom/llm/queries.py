@@ -7,6 +7,7 @@ The folder holds `documents.parquet` (`doc_id`, `text`, `source`), `labels.parqu
 from __future__ import annotations
 
 import zlib
+from importlib.resources import files
 from itertools import cycle, pairwise
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tickloom.llm.batches import Batches, flat_lists, map_batches
 from tickloom.llm.curriculum import Schedule, Source, plan_curriculum
 from tickloom.llm.encoding import tokenizer_path
 from tickloom.llm.frames import text_fingerprint
-from tickloom.llm.graph_search import search_graph
+from tickloom.llm.graph_search import search_to_recall
 from tickloom.llm.jaccard_join import jaccard_classes
 from tickloom.llm.neighbour_graph import build_neighbour_graph
 from tickloom.llm.packing import pack_sequences, sequence_pieces
@@ -46,6 +47,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """One of this package's DuckDB statements, which tests compare the queries with."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the fifth whose labels are never learned from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
@@ -127,7 +133,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the twenty others found to have the largest inner product with it."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
-    return search_graph(build_neighbour_graph(embeddings), queries, NEIGHBOURS)
+    found, _ = search_to_recall(build_neighbour_graph(embeddings), queries, NEIGHBOURS)
+    return found
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
