@@ -45,6 +45,12 @@ def test_equal_texts_share_a_shard_unless_they_outgrow_it(spark):
     assert heaviest_share(table, 8) <= 1.01
 
 
+def test_groups_that_each_nearly_fill_a_shard_get_one_each(spark):
+    documents = documents_of(spark, [(n, f"group {n % 4}" if n < 360 else f"{n} own") for n in range(400)])
+    table = placed(documents, group_links(documents, F.col("text")), 4)
+    assert (table.groupby("text")["shard"].nunique().max(), heaviest_share(table, 4)) == (1, 1)
+
+
 def test_odd_rows_and_links_all_find_a_place(spark):
     rows = [*enumerate(ODD_TEXTS), (1, "again"), (None, "a"), (None, "a"), (9, "é" * 200_000)]
     links = frame(spark, LINKS, [(0, 1), (1, 0), (0, 1), (2, 2), (None, 3), (3, 77)])

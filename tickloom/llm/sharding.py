@@ -10,9 +10,9 @@ Quotas are settled on *lots*, hashed bundles of documents. Their number depends
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -73,11 +73,12 @@ def shard_documents(
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     nodes = sizes.groupBy("doc_id").agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
     nodes = stored(nodes.join(degrees, "doc_id"))
-    loads = [0] * shards
-    labels = stored(_with_lot(nodes, shards).join(_deal_lots(nodes, loads), "lot").withColumnRenamed("dealt", "shard"))
-    quota = (1 + slack) * (sizes.agg(F.sum("size")).first()[0] or 0) / shards
-    labels = broadcast_if_few(_propagate(labels, edges, loads, quota, max_rounds).select("doc_id", "shard"))
-    fillers = _deal_lots(sizes.join(labels, "doc_id", "left_anti"), loads)
+    loads, mean = [0] * shards, (sizes.agg(F.sum("size")).first()[0] or 0) / shards
+    starts = _deal_lots(nodes, F.col("size") * F.col("degree"), loads, mean).withColumnRenamed("dealt", "shard")
+    labels = stored(_with_lot(nodes, shards).join(starts, "lot"))
+    labels = _propagate(labels, edges, loads, (1 + slack) * mean, max_rounds)
+    labels = broadcast_if_few(labels.select("doc_id", "shard"))
+    fillers = _deal_lots(sizes.join(labels, "doc_id", "left_anti"), F.lit(0), loads, mean)
 
     def placed(some: DataFrame) -> DataFrame:
         joined = _with_lot(some, shards).join(labels, "doc_id", "left").join(fillers, "lot", "left")
@@ -98,18 +99,22 @@ def _with_lot(rows: DataFrame, shards: int) -> DataFrame:
     return rows.withColumn("lot", F.pmod("draw", F.lit(shards * _LOTS_PER_SHARD)))
 
 
-def _deal_lots(rows: DataFrame, loads: list[int]) -> DataFrame:
-    """The shard that each `lot` of the rows is `dealt`: the largest first, each to the lightest. Updates `loads`."""
-    lots = _with_lot(rows, len(loads)).groupBy("lot").agg(F.sum("size").alias("size")).collect()
-    lots.sort(key=lambda lot: (-lot.size, lot.lot))
-    lightest = sorted((load, shard) for shard, load in enumerate(loads))
-    dealt = []
-    for lot in lots:
-        shard = lightest[0][1]
-        loads[shard] += lot.size
-        heapq.heapreplace(lightest, (loads[shard], shard))
+def _deal_lots(rows: DataFrame, pull: Column, loads: list[int], level: float) -> DataFrame:
+    """The shard that each `lot` of the rows is `dealt`. Updates `loads`.
+
+    Lots go by falling `pull` and size, each to the shard with the least pull and load that has room below the level,
+    or else to the lightest. So documents that will draw many others start apart, with room around them.
+    """
+    lots = _with_lot(rows, len(loads)).groupBy("lot").agg(F.sum(pull).alias("pull"), F.sum("size").alias("size"))
+    lots = lots.toArrow().sort_by([("pull", "descending"), ("size", "descending"), ("lot", "ascending")])
+    filled, pulls, dealt = np.array(loads), np.zeros(len(loads)), []
+    for lot in lots.to_pylist():
+        shard = np.lexsort((filled, np.where(filled + lot["size"] <= level, pulls, np.inf)))[0]
+        filled[shard] += lot["size"]
+        pulls[shard] += lot["pull"]
         dealt.append(shard)
-    table = pa.table({"lot": pa.array([lot.lot for lot in lots], pa.int64()), "dealt": pa.array(dealt, pa.int32())})
+    loads[:] = filled.tolist()
+    table = pa.table({"lot": lots["lot"], "dealt": pa.array(dealt, pa.int32())})
     return F.broadcast(rows.sparkSession.createDataFrame(table))
 
 
