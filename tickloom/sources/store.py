@@ -1,8 +1,11 @@
 """The store: append and keyed tables as folders of Parquet loads, and a quarantine for rejected rows.
 
-An upsert writes only the incoming rows, and reading keeps the last write per key. The loads of a table that grows
-with time are partitioned by day or month. `compact` folds loads together, so that readers have less to list and
-merge, and records which loads it covers; all others stay readable, so jobs may go on writing meanwhile.
+An upsert writes only the incoming rows, and reading keeps the last write per key. `compact` folds loads
+together, so that readers have less to list and merge, and records which loads it covers. All others stay readable,
+so jobs may go on writing meanwhile.
+
+Tables that grow with time are partitioned by month or day. Those by day take the small batches of streams, which
+would splinter into tiny files, so their loads are written whole and partitioned when they are folded.
 """
 
 from __future__ import annotations
@@ -10,12 +13,12 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.validation import rejected
@@ -39,7 +42,7 @@ class _Compaction(NamedTuple):
 
 
 class ParquetTable:
-    """An append or keyed table in a folder. A *piece* is one load's files for one day or month, or for all time."""
+    """An append or keyed table in a folder. A *piece* is a whole load, or one day or month of a compaction."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spec = spec
@@ -62,14 +65,20 @@ class ParquetTable:
         if load.startswith(_COMPACTED):
             raise ValueError(f"load names starting with {_COMPACTED!r} are reserved")
         self.create()
-        self._write(load, self.spec.conform(load, rows).withColumn("load_number", F.lit(self._loads.next_number())))
+        numbered = self.spec.conform(load, rows).withColumn("load_number", F.lit(self._loads.next_number()))
+        self._write(load, numbered, self.spec.partition if self.spec.unit == "month" else {})
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows with their `load_name`, and `in_day` or `in_month` if the table is partitioned.
 
-        Given rows to be `near`, only the days or months that these fall in are listed and read.
+        Given rows to be `near`, only the days or months that these fall in are read.
         """
-        return self._merged(self._pieces(near)).drop("load_number")
+        pieces = self._pieces()
+        if near is None or not self.spec.partition or not pieces:
+            return self._merged(pieces).drop("load_number")
+        wanted = self._partitions_holding(near)
+        rows = self._merged([piece for piece in pieces if _partition(piece) in ("", *wanted)])
+        return rows.where(_label(*self.spec.partition).isin(wanted)).drop("load_number")
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load appended."""
@@ -90,15 +99,16 @@ class ParquetTable:
         last, fresh = self._layout(live)
         if max_loads and len(fresh) <= max_loads:
             return
-        touched = {_partition(piece) for piece in self._partitions_of(fresh)}
+        touched = self._partitions_holding(self._scan(fresh)) if self.spec.partition else [""] * bool(fresh)
         counts = Counter([*map(_partition, last.pieces), *touched])
         crowded = [piece for piece in last.pieces if counts[_partition(piece)] > max_pieces]
         if not fresh and not crowded:
             return
         generation = last.generation + 1
         name = f"{_COMPACTED}{generation}.{uuid.uuid4().hex[:8]}"
-        folded = self._write(name, self._merged([*crowded, *fresh]))
-        pieces = sorted({*last.pieces, *self._partitions_of([folded.subfolder])}.difference(crowded))
+        folded = self._write(name, self._merged([*crowded, *fresh]), self.spec.partition).subfolder
+        written = self._loads.folder.find(f"{folded}/*=*") if self.spec.partition else [folded]
+        pieces = sorted({*last.pieces, *written}.difference(crowded))
         covers = [load.subfolder for load in live if _generation(load) < generation]
         self._loads.folder.create_file(_record(generation), json.dumps((generation, covers, pieces)).encode())
         for covered in self._recorded(generation).covers:
@@ -114,36 +124,35 @@ class ParquetTable:
     def _recorded(self, generation: int) -> _Compaction:
         return _Compaction(*json.loads(self._loads.folder.read_text(_record(generation))))
 
-    def _pieces(self, near: DataFrame | None = None) -> list[str]:
+    def _pieces(self) -> list[str]:
         last, fresh = self._layout(self._loads.live())
-        if near is None or not self.spec.partition or not (last.pieces or fresh):
-            return [*last.pieces, *fresh]
-        ((name, value),) = self.spec.partition.items()
-        label = F.coalesce(value.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-        # The calendar bounds this list.
-        wanted = {f"{name}={row[0]}" for row in near.select(label).distinct().collect()}
-        return [piece for piece in (*last.pieces, *self._partitions_of(fresh)) if _partition(piece) in wanted]
-
-    def _partitions_of(self, loads: Iterable[str]) -> list[str]:
-        find = self._loads.folder.find
-        return [piece for load in loads for piece in (find(f"{load}/*=*") if self.spec.partition else [load])]
+        return [*last.pieces, *fresh]
+
+    def _partitions_holding(self, rows: DataFrame) -> list[str]:
+        """The calendar bounds this list."""
+        labels = rows.withColumns(self.spec.partition).select(_label(*self.spec.partition))
+        return [label for (label,) in labels.distinct().collect()]
 
     def _scan(self, pieces: list[str]) -> DataFrame:
-        partition = "".join(f", {name} date" for name in self.spec.partition)
-        return self._loads.read(f"{self.spec.columns}, load_name string, load_number int{partition}", pieces)
+        columns = f"{self.spec.columns}, load_name string, load_number int"
+        parted = [piece for piece in pieces if _partition(piece) or self.spec.unit == "month"]
+        whole = sorted(set(pieces).difference(parted))
+        scans = [self._loads.read(f"{columns}, in_{self.spec.unit} date", parted)] if parted else []
+        if whole or not parted:
+            scans.append(self._loads.read(columns, whole).withColumns(self.spec.partition))
+        return reduce(DataFrame.unionByName, scans)
 
     def _merged(self, pieces: list[str]) -> DataFrame:
         rows, partitions = self._scan(pieces), set(map(_partition, pieces))
         may_overlap = len(partitions) < len(pieces) or ("" in partitions and len(pieces) > 1)
         return self.spec.current_rows(rows) if self.spec.key and may_overlap else rows
 
-    def _write(self, name: str, rows: DataFrame) -> Load:
-        partition = self.spec.partition
+    def _write(self, name: str, rows: DataFrame, partition: dict[str, Column]) -> Load:
         order = [*partition, *(self.spec.key or [column for column in _LOG_ORDER if column in rows.columns])]
-        rows = rows.withColumns(partition)
-        if partition and self.spec is not QUARANTINE:
+        if partition:
             # Ranges give each file few symbols of one day or month, and split a symbol or day that is hot.
-            rows = rows.repartitionByRange(*order, *(column for column in ORIGIN if column in rows.columns))
+            origin = [column for column in ORIGIN if column in rows.columns]
+            rows = rows.withColumns(partition).repartitionByRange(*order, *origin)
         return self._loads.write(name, rows.sortWithinPartitions(*order) if order else rows, partition_by=[*partition])
 
 
@@ -156,6 +165,12 @@ def _record(generation: int) -> str:
     return f"_compactions/{generation}.json"
 
 
+def _label(partition_column: str) -> Column:
+    """The name of the subfolder that Spark writes a row to."""
+    value = F.coalesce(F.col(partition_column).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.concat(F.lit(f"{partition_column}="), value)
+
+
 def _partition(piece: str) -> str:
     return piece.partition("/")[2]
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import cached, configure
+from tickloom.session import configure
 from tickloom.sources.store import ParquetTable
 from tickloom.sources.tables import Table
 
@@ -62,9 +62,11 @@ class StreamRun:
         """Write each batch, after `finish`, to the table."""
 
         def write(load: str, batch: DataFrame) -> None:
-            # Even a replayed batch has to be computed, or Spark would not commit its state.
-            with cached(batch) as changes:
-                table.write(load, finish(changes))
+            if table.has(load):
+                # A replayed batch still has to be computed, or Spark would not commit its state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.write(load, finish(batch))
 
         return self.for_each_batch(rows, write, [table])
 

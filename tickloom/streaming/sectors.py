@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.display import text_or
 from tickloom.functions.prices import total_volume
 from tickloom.operators.messages import live_ticks
-from tickloom.session import checkpointed
+from tickloom.session import cached, checkpointed
 from tickloom.sources.store import Store
 from tickloom.sources.tables import SECTOR_ACTIVITY
 from tickloom.streaming.runner import StreamRun, sightings
@@ -36,17 +36,18 @@ def keep_sector_activity(
         total_volume(F.col("volume")).alias("volume"),
     ).where(is_total | F.col("is_new"))
 
-    def changed_windows(batch: DataFrame) -> DataFrame:
-        windows = batch.groupBy("sector", F.col("window.start").alias("window_start")).agg(
+    def write(load: str, batch: DataFrame) -> None:
+        changed = batch.groupBy("sector", F.col("window.start").alias("window_start")).agg(
             F.max(F.when(is_total, F.col("ticks"))).alias("tick_count"),
             F.max(F.when(is_total, F.col("volume"))).alias("total_volume"),
             F.count("symbol").alias("new_symbols"),
         )
-        counted = table.read(near=windows).select(*SECTOR_ACTIVITY.key, "symbol_count")
-        symbol_count = F.zeroifnull("symbol_count") + F.col("new_symbols")
-        return windows.join(counted, list(SECTOR_ACTIVITY.key), "left").withColumn("symbol_count", symbol_count)
+        with cached(changed) as windows:
+            counted = table.read(near=windows).select(*SECTOR_ACTIVITY.key, "symbol_count")
+            joined = windows.join(counted, list(SECTOR_ACTIVITY.key), "left")
+            table.write(load, joined.withColumn("symbol_count", F.zeroifnull("symbol_count") + F.col("new_symbols")))
 
-    return run.into_table(changes, table, changed_windows)
+    return run.for_each_batch(changes, write, [table])
 
 
 def _with_sector(ticks: DataFrame, profiles: DataFrame, max_broadcast_bytes: int) -> DataFrame:
