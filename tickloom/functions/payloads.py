@@ -36,15 +36,22 @@ ISO_LOCAL_TIME = DATE_ONLY + r"T\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
 
 def parse_object(body: Column, fields: str) -> Column:
     """`body` as a struct of the given DDL fields; null unless it is exactly one JSON object."""
-    # Spark stops reading after the first value. Here the mark comes second only if the body is a single value.
+    # As a function's argument, the values can be used twice without being parsed twice.
+    return F.transform(F.array(parse_values(body, fields)), sole_object)[0]
+
+
+def parse_values(body: Column, fields: str) -> Column:
+    """The costly half of `parse_object`: the body's values as structs, followed by an end mark.
+
+    Left to itself, Spark would stop reading after the first value.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"_end":"{_END_MARK}"}}]')))
-    values = F.try_variant_get(wrapped, "$", f"array<struct<{fields}, _end string>>")
+    return F.try_variant_get(wrapped, "$", f"array<struct<{fields}, _end string>>")
 
-    def if_alone(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_end"] == _END_MARK, F.get(parsed, 0))
 
-    # The function's argument lets the parsed values be used twice without being parsed twice.
-    return F.transform(F.array(values), if_alone)[0]
+def sole_object(values: Column) -> Column:
+    """The cheap half of `parse_object`. The mark comes second only if the body was a single value."""
+    return F.when(F.get(values, 1)["_end"] == _END_MARK, F.get(values, 0))
 
 
 def text(value: Column) -> Column:

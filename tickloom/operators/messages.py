@@ -69,13 +69,13 @@ def _read_fields(messages: DataFrame) -> DataFrame:
     Nearly every message is in the compact form. Cutting those at their quotes takes a quarter of the time
     of parsing them, which matters on the largest table. All others are parsed against the declared schema.
     """
-    value, pieces, message = F.col("msg_value"), F.col("_pieces"), F.col("_message")
+    value, pieces, message = F.col("msg_value"), F.col("_pieces"), payloads.sole_object(F.col("_values"))
     cut = compute_once(messages, _pieces=F.when(value.rlike(_COMPACT_FORM), F.split(value, '"')))
-    parsed = compute_once(cut, _message=F.when(pieces.isNull(), payloads.parse_object(value, MESSAGE_FIELDS)))
+    parsed = compute_once(cut, _values=F.when(pieces.isNull(), payloads.parse_values(value, MESSAGE_FIELDS)))
     from_pieces, from_message = _fields_of_pieces(pieces), _fields_of_message(message)
     fields = {name: F.coalesce(from_pieces[name], from_message[name]) for name in TICK_COLUMNS}
     reason = F.when(pieces.isNull() & message.isNull(), "malformed")
-    return compute_once(parsed, **fields, reason=reason).drop("_pieces", "_message")
+    return compute_once(parsed, **fields, reason=reason).drop("_pieces", "_values")
 
 
 def _fields_of_pieces(pieces: Column) -> dict[str, Column]:
