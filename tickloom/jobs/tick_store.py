@@ -11,16 +11,7 @@ from tickloom.operators.tick_stats import HOUR_KEY, hourly_stats, merge_hourly,
 from tickloom.operators.validation import TICK_KEY, WHOLE_TICK, accepted, validate_rows
 from tickloom.session import cached, run_together
 from tickloom.sources.store import ParquetTable, Store
-from tickloom.sources.tables import (
-    HOURLY_STATS,
-    LOGGED_HOURS,
-    ORIGIN,
-    TAKEN_MESSAGES,
-    TICK_LOG,
-    TICKS,
-    TableSpec,
-    traced,
-)
+from tickloom.sources.tables import HOURLY_STATS, LOGGED_HOURS, TAKEN_MESSAGES, TICK_LOG, TICKS, TableSpec, traced
 from tickloom.sources.topics import Broker
 
 

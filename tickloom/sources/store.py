@@ -1,8 +1,8 @@
 """The store: append and keyed tables as folders of Parquet loads, and a quarantine for rejected rows.
 
 An upsert writes only the incoming rows, and reading keeps the last write per key. `compact` folds loads
-together, so that readers have less to list and merge, and records which loads it covers. All others stay readable,
-so jobs may go on writing meanwhile.
+together, so that readers have less to list and merge, and records which loads it covers. All others stay
+readable, so jobs may go on writing meanwhile.
 
 Tables that grow with time are partitioned by month or day. Those by day take the small batches of streams, which
 would splinter into tiny files, so their loads are written whole and partitioned when they are folded.
@@ -191,7 +191,7 @@ class Store:
         return ParquetTable(self.spark, self._root.child(spec.path), spec)
 
     def ensure_tables(self) -> None:
-        """Create the core tables that are missing, external ones too. Existing tables and their rows stay as they are."""
+        """Create the missing core tables, external ones too. Existing tables and their rows stay as they are."""
         for spec in CORE_TABLES:
             self[spec].create()
 
