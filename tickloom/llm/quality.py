@@ -82,8 +82,8 @@ def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS, seed: int =
 
     They are drawn from at most `max_pairs / 2` documents of each kind, which are chosen by a hash of their ids.
     """
-    verdicts = _verdicts(labels).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    kinds = [verdicts.where(F.col("is_good") == is_good).limit(max_pairs // 2).toArrow() for is_good in (True, False)]
+    labelled = _clear_labels(labels).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    kinds = [labelled.where(F.col("is_good") == is_good).limit(max_pairs // 2).toArrow() for is_good in (True, False)]
     random = np.random.default_rng(seed)
     count = max_pairs if all(map(len, kinds)) else 0
     sides = [random.permutation(np.resize(kind["doc_id"].to_numpy(), count)) for kind in kinds]
@@ -121,7 +121,8 @@ def cut_by_quantile(
     quantiles = (bounds[:-1] + _STRENGTH_STEP + bounds[1:]) / 2
     shares = np.append(0, np.cumsum(counts)) / max(counts.sum(), 1)
     if isinstance(share, DataFrame):
-        choice = _best_quantile(quantiles, np.diff(bounds), strengths.join(_verdicts(share), "doc_id"), keep_from)
+        labelled = strengths.join(_clear_labels(share), "doc_id")
+        choice = _best_quantile(quantiles, np.diff(bounds), labelled, keep_from)
     else:
         choice = np.argmin(np.abs(shares - share))
     threshold = float(quantiles[choice])
@@ -138,7 +139,7 @@ def learn_quality_cut(
     return cut_by_quantile(documents, ranker, labels, keep_from)
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def _clear_labels(labels: DataFrame) -> DataFrame:
     quality = F.col("quality").cast("double")
     usable = labels.where(F.isnotnull("doc_id") & quality.isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
     extremes = usable.agg(F.min(quality), F.max(quality)).toDF("doc_id", "lowest", "highest")
