@@ -32,6 +32,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def row_identity() -> Column:
+    """A hash of a document's id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def share_budget(budget: float, weights: Mapping[Source, float], limits: Mapping[Source, float]) -> dict[Source, float]:
     """Share a budget by weight. What a source cannot take within its limit goes to the others, again by weight."""
     targets = dict.fromkeys(weights, 0.0)
@@ -51,13 +56,15 @@ def plan_curriculum(
     max_epochs: float = 2.0,
     *,
     size: Column | None = None,
+    identity: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Per row: the whole `document`, its `source`, `size`, `source_size`, the source's `target`, and `positions`.
 
     The budget is `budget_share` of all sizes, which are word counts unless `size` says otherwise. No source is
     asked for more than `max_epochs` times its size. Documents are taken whole, once for each of their positions,
-    so a source misses its target by at most half of one document. Reruns agree, however the rows are partitioned.
+    so a source misses its target by at most half of one document. The queue follows a hash of each row's `identity`,
+    by default `row_identity`, so reruns agree however the rows are partitioned.
 
     A null source is a source like any other, scheduled under None. Documents of a source without a schedule, and
     those of size 0 or null, get no position. Repeated rows, and rows without an id, are documents of their own.
@@ -67,7 +74,7 @@ def plan_curriculum(
         F.struct("*").alias("document"),
         F.col("source").cast("string"),
         size.alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        F.xxhash64(F.lit(seed), row_identity() if identity is None else identity).alias("draw"),
     )
     rows = rows.withColumn("range", hash_range(rows, "draw"))
     totals = range_totals(rows, "source", F.col("size"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, flat_lists, map_batches
-from tickloom.llm.curriculum import Schedule, Source, plan_curriculum
+from tickloom.llm.curriculum import Schedule, Source, plan_curriculum, row_identity, word_count
 from tickloom.llm.encoding import tokenizer_path
 from tickloom.llm.frames import text_fingerprint
 from tickloom.llm.graph_search import search_to_recall
@@ -76,9 +76,9 @@ def widening_schedules(documents: DataFrame) -> dict[Source, Schedule]:
     return dict(zip(sources, cycle(ramps)))
 
 
-def source_mix(documents: DataFrame) -> DataFrame:
-    """The documents' curriculum under `widening_schedules`."""
-    return plan_curriculum(documents, widening_schedules(documents), MIX_SHARE, MAX_EPOCHS)
+def source_mix(documents: DataFrame, **measured: Column) -> DataFrame:
+    """The documents' curriculum under `widening_schedules`, from their texts or a `measured` size and identity."""
+    return plan_curriculum(documents, widening_schedules(documents), MIX_SHARE, MAX_EPOCHS, **measured)
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:
@@ -158,7 +158,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, in the order in which training first shows them."""
-    plan = source_mix(read_corpus_table(spark, data_dir, "documents"))
+    measures = word_count(F.col("text")).alias("size"), row_identity().alias("identity")
+    facts = stored(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", *measures))
+    plan = source_mix(facts, size=F.col("size"), identity=F.col("identity"))
     return plan.select(
         F.col("document.doc_id").cast("long").alias("doc_id"),
         "size",
