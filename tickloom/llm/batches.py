@@ -21,12 +21,21 @@ from tickloom.sources.files import Folder
 
 Batches = Iterable[pa.RecordBatch]
 
+# The most that a task works on at a time, apart from a single larger row.
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, where its modules keep tokenizers loaded between tasks."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers are sent, and make the library importable there.
+
+    Being imported rather than pickled, its modules can keep tokenizers loaded between tasks.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     # A package that is not a folder was imported from an archive given to `--py-files`.
     if context in _shipped or not _PACKAGE.is_dir():
@@ -44,8 +53,14 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and would otherwise hold on to each one's peak memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(

@@ -12,6 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,8 @@ from tickloom.llm.frames import hash_range, range_totals, with_total_before
 Schedule = Sequence[tuple[float, float]]
 Source = str | None
 
-_DEMANDS = (
-    "scheduled string, target double, "
-    "stretches array<struct<time double, demand double, rate double, acceleration double>>"
-)
+_STRETCH = pa.struct(dict.fromkeys(("time", "demand", "rate", "acceleration"), pa.float64()))
+_DEMAND = pa.struct({"scheduled": pa.string(), "target": pa.float64(), "stretches": pa.list_(_STRETCH)})
 
 
 def word_count(text: Column) -> Column:
@@ -104,7 +103,7 @@ def _demands(totals: DataFrame, schedules: Mapping[Source, Schedule], share: flo
     areas = {source: sum(_area(*stretch) for stretch in pairwise(own)) for source, own in knots.items()}
     targets = share_budget(budget, areas, {source: max_epochs * available.get(source, 0) for source in schedules})
     rows = [(name, target, _stretches(knots[name], target / areas[name])) for name, target in targets.items() if target]
-    return totals.sparkSession.createDataFrame(rows, _DEMANDS)
+    return totals.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(rows, _DEMAND)))
 
 
 def _whole_run(schedule: Schedule) -> Schedule:

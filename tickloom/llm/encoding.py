@@ -33,9 +33,6 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# How much text a task encodes at a time.
-SLICE_BYTES = 4 << 20
-
 _MAX_REMEMBERED_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 2048
 _NOTHING_KNOWN = pa.schema({"chunk": pa.large_binary(), "result": pa.large_binary()}).empty_table()

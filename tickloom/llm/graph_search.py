@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Batches, cut_lists, edges_of, flat_lists, map_batches, ship_package
+from tickloom.llm.batches import Batches, cut_lists, edges_of, flat_lists, map_batches, prepare_workers
 from tickloom.llm.neighbour_graph import NeighbourGraph, block_count, block_of, count_and_width, rows_of, usable_by_id
 from tickloom.llm.vectors import padded_rows, vector_matrix
 from tickloom.operators.relational import lookup
@@ -35,7 +35,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, *, beam
     a few fixed nodes and, if the query's vector is indexed, from that one's node.
     """
     spark = queries.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     beam = max(beam, k + 1)
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_POINTS).toArrow()["node"]
     start = F.array_compact(F.array("node", *(F.lit(entry).cast("long") for entry in entries.to_pylist())))

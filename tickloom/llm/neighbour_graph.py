@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import cut_lists, flat_lists, owners, places, run_edges, ship_package
+from tickloom.llm.batches import cut_lists, flat_lists, owners, places, prepare_workers, run_edges
 from tickloom.llm.vectors import is_usable, padded_rows, vector_matrix
 from tickloom.operators.relational import lookup
 from tickloom.session import stored
@@ -72,7 +72,7 @@ def build_neighbour_graph(
     Null, empty and zero vectors, those with null or non-finite components, and rows without an id take no part.
     Rows that share an id count once. Equal vectors share a node. A shorter vector counts as ending in zeros.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = stored(usable_by_id(embeddings))
     vectors = stored(rows.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     repeated = rows.join(vectors.where(F.col("copies") > 1), "embedding").select("vec_id", "node")

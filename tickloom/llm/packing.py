@@ -18,8 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Batches, cut_lists, edges_of, id_and_text, map_batches, owners, text_slices
-from tickloom.llm.encoding import SLICE_BYTES, encode_texts
+from tickloom.llm.batches import (
+    BATCH_BYTES,
+    Batches,
+    cut_lists,
+    edges_of,
+    id_and_text,
+    map_batches,
+    owners,
+    text_slices,
+)
+from tickloom.llm.encoding import encode_texts
 
 _SEQUENCES = (
     "sequence_id long, n_tokens long, token_ids binary, "
@@ -124,7 +133,7 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Batches, tokenizer_file: str, end_id: int, capacity: int) -> Iterator[Piece]:
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches, BATCH_BYTES):
         ids, edges = encode_texts(batch["text"], tokenizer_file, end_id)
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, edges[1:-1]), strict=True):
             for number, stop in enumerate(range(len(own) % capacity or capacity, len(own) + 1, capacity)):

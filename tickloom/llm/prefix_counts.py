@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import Batches, cut_lists, id_and_text, map_batches, text_slices
-from tickloom.llm.encoding import SLICE_BYTES, ChunkMemory, is_byte_level, load_tokenizer, safe_cuts
+from tickloom.llm.batches import BATCH_BYTES, Batches, cut_lists, id_and_text, map_batches, text_slices
+from tickloom.llm.encoding import ChunkMemory, is_byte_level, load_tokenizer, safe_cuts
 
 # Vocabulary files spell a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -47,7 +47,7 @@ def prefix_token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def count(batches: Batches) -> Batches:
-        for batch in text_slices(batches, SLICE_BYTES // 2):
+        for batch in text_slices(batches, BATCH_BYTES // 2):
             yield batch.append_column("prefix_tokens", count_prefixes(batch["text"], tokenizer_file))
 
     return map_batches(id_and_text(documents), count, "doc_id long, text string, prefix_tokens array<int>")

@@ -24,7 +24,7 @@ from tickloom.llm.batches import (
     flat_lists,
     id_and_text,
     map_batches,
-    ship_package,
+    prepare_workers,
     spans_by_size,
     text_slices,
 )
@@ -49,7 +49,7 @@ class Ranker:
 
     def strength(self, documents: DataFrame) -> Column:
         """The strength of each document's whole text. A null text counts as empty."""
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         weights = np.array(self.weights)
 
         @F.arrow_udf("double")

@@ -18,8 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Batches, cut_lists, id_and_text, map_batches, shuffle_partitions, text_slices
-from tickloom.llm.encoding import SLICE_BYTES, encode_texts
+from tickloom.llm.batches import (
+    BATCH_BYTES,
+    Batches,
+    cut_lists,
+    id_and_text,
+    map_batches,
+    shuffle_partitions,
+    text_slices,
+)
+from tickloom.llm.encoding import encode_texts
 from tickloom.llm.frames import broadcast_if_few
 
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>"
@@ -83,7 +91,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 def _encode_part(batches: Batches, tokenizer_file: str, end_id: int) -> Batches:
     part, written = TaskContext.get().partitionId(), 0
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches, BATCH_BYTES):
         ids, edges = encode_texts(batch["text"], tokenizer_file, end_id)
         yield pa.record_batch(
             {
