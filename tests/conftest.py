@@ -27,6 +27,8 @@ def spark():
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        # Enough to remember the plans of all queries, which one test goes through.
+        "spark.sql.ui.retainedExecutions": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tickloom-tests", settings)

@@ -110,7 +110,7 @@ def test_parsing_the_history_documents_gives_back_the_bars(spark, data_root):
 
 def test_a_requested_history_equals_the_export_of_that_period_and_interval(spark, week):
     log = frame(spark, "api_requests", [(1, "historical", at("2024-01-04 08:00"), "AAA", "5d", "1wk", None)])
-    answer = documents.answer_history_requests(requests.history_requests(log), week).first()
+    answer = documents.history_answers(requests.history_requests(log), week).first()
     export = documents.history_documents(week, date(2024, 1, 4), "5d", "1wk").first()
     prices = {"Open": 8, "High": 13, "Low": 7, "Close": 11}
     record = {"Date": "2024-01-01 00:00:00", "Volume": 1_000_998, "Stock Splits": 0, "Dividends": 0.25} | prices

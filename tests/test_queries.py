@@ -32,7 +32,8 @@ def run_selected(request, spark, folder):
     def run(name):
         return Outcome(str(folder), QUERIES[name](spark, str(folder)).toArrow())
 
-    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = {item.callspec.params["name"] for item in users if hasattr(item, "callspec")} or QUERIES
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in QUERIES if name in names}
     pool.shutdown(cancel_futures=True)

@@ -133,6 +133,16 @@ def test_searches_open_and_compactions_rewrite_only_their_own_months(spark, stor
     assert "Exchange" not in physical_plan(table.read())
 
 
+def test_a_large_load_is_spread_over_files_by_ranges_of_symbols(spark, store, set_conf, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.store._FILE_BYTES", 0)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(n, f"S{n % 50}" if n % 3 else "HOT", 1, 1, at("10:00"), "one") for n in range(3000)]
+    store[TICK_LOG].write("a", traced(frame(spark, "stored_ticks", rows), "tick_id"))
+    placed = store[TICK_LOG].read().select("symbol", F.input_file_name()).distinct()
+    files = dict(rows_of(placed.groupBy("symbol").count()))
+    assert files.pop("HOT") > 2 >= max(files.values())
+
+
 def test_setting_up_again_leaves_every_file_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a [b] {c}"))
     store.ensure_tables()

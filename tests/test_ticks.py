@@ -22,8 +22,8 @@ def ticks_of(spark, *ticks, symbol="AAA"):
 def test_an_hour_includes_its_start_but_not_its_end(spark):
     ticks = ticks_of(spark, ("10:00", 100, 10), ("10:30", None, 20), ("10:59:59.999", 104, None), ("11:00", None, None))
     assert rows_of(tick_stats.hourly_stats(ticks)) == [
-        ("AAA", at("10:00"), at("11:00"), 102.0, 104.0, 100.0, 30, 3),
-        ("AAA", at("11:00"), at("12:00"), None, None, None, None, 1),
+        ("AAA", at("10:00"), at("11:00"), 102.0, 104.0, 100.0, 30, 3, None),
+        ("AAA", at("11:00"), at("12:00"), None, None, None, None, 1, None),
     ]
 
 
@@ -149,3 +149,13 @@ def test_symbol_estimates_are_close_and_unmoved_by_repeats(spark):
     ]
     twice = sketches.approx_active_symbols(ticks.union(ticks).repartition(5))
     assert rows_of(twice, "grain", "bucket_start", "symbol_estimate") == once
+
+
+@pytest.mark.parametrize(
+    ("volumes", "total"),
+    [([2**62, 2**62 - 1], 2**63 - 1), ([2**62, 2**62], None), ([-(2**63), -1], None), ([2**62, 2**62, -9], 2**63 - 9)],
+)
+def test_a_total_volume_is_exact_where_it_fits_and_null_where_it_does_not(spark, volumes, total):
+    ticks = frame(spark, "stored_ticks", [(n, "AAA", 1, volume, at("10:00"), "v") for n, volume in enumerate(volumes)])
+    assert rows_of(tick_stats.hourly_stats(ticks), "total_volume") == [(total,)]
+    assert rows_of(tick_stats.tick_bars(ticks, 5), "volume") == [(total,)]

@@ -31,6 +31,8 @@ _DESCRIPTION = "_table.json"
 _COMPACTED = "compacted."
 # Files are sorted by the key, or by those of these columns that a table has, so that Parquet statistics index them.
 _LOG_ORDER = ("symbol", "ts", "bar_date", "window_start", "response_id")
+_FILE_BYTES = 64 << 20
+_SMALL_WRITE_TASKS = 8
 
 
 class _Compaction(NamedTuple):
@@ -150,12 +152,20 @@ class ParquetTable:
     def _write(self, name: str, rows: DataFrame, partition: dict[str, Column]) -> Load:
         order = [*partition, *(self.spec.key or [column for column in _LOG_ORDER if column in rows.columns])]
         if partition:
-            # Ranges give each file few symbols of one day or month, and split a symbol or day that is hot.
-            origin = [column for column in ORIGIN if column in rows.columns]
-            rows = rows.withColumns(partition).repartitionByRange(*order, *origin)
+            rows = _clustered(rows.withColumns(partition), order)
         return self._loads.write(name, rows.sortWithinPartitions(*order) if order else rows, partition_by=[*partition])
 
 
+def _clustered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Give each file few symbols of one day or month. Ranges also split a symbol or a day that is hot.
+
+    Rows that would not fill one file go to a file per day or month, which spares the sampling of the ranges.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _FILE_BYTES:
+        return rows.repartition(_SMALL_WRITE_TASKS, order[0])
+    return rows.repartitionByRange(*order, *(column for column in ORIGIN if column in rows.columns))
+
+
 def _generation(load: Load) -> int:
     """Which compaction wrote a load; 0 if a job did."""
     return int(load.name.split(".")[1]) if load.name.startswith(_COMPACTED) else 0
