@@ -54,13 +54,7 @@ def prepare_workers(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     prepare_workers(rows.sparkSession)
-
-    def run(batches: Batches) -> Batches:
-        yield from function(batches)
-        # Workers outlive their tasks, and would otherwise hold on to each one's peak memory.
-        pa.default_memory_pool().release_unused()
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
 def map_groups(
@@ -150,6 +144,14 @@ def run_edges(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def _releasing_memory(batches: Batches) -> Batches:
+    """Arrow and NumPy use different allocators, each of which would hold on to its own peak for the worker's life."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[list[pa.RecordBatch]]:
     """For each batch of sorted rows, the groups that it completes."""
     parts: list[pa.RecordBatch] = []

@@ -33,7 +33,7 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-_MAX_REMEMBERED_BYTES = 64 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 _CHUNKS_PER_CALL = 2048
 _NOTHING_KNOWN = pa.schema({"chunk": pa.large_binary(), "result": pa.large_binary()}).empty_table()
 
