@@ -1,6 +1,7 @@
 """The curriculum: targets, and the mix within each stretch of training."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,16 @@ def test_every_stretch_of_training_has_its_scheduled_mix(spark):
         assert list(words.loc[source]) == pytest.approx([target * share / 16 for share in sixteenths], abs=9)
 
 
+def test_a_flood_of_one_row_is_scattered_over_the_run_alike_in_every_rerun(spark):
+    rows = [(n, "some words") for n in range(1, 2001)] + [(0, "some words")] * 1000
+    plans = [plan_curriculum(documents_of(spark, rows, partitions), {"web": CONSTANT}) for partitions in (1, 5)]
+    shown, again = (rows_of(training_order(plan), "position", "document.doc_id") for plan in plans)
+    assert shown == again
+    assert [position for position, _ in shown] == pytest.approx([(n + 0.5) / 3000 for n in range(3000)])
+    by_quarter = Counter(position // 0.25 for position, doc_id in shown if doc_id == 0)
+    assert list(by_quarter.values()) == pytest.approx([250] * 4, rel=0.2)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "b"), (3, "x", "unscheduled"), (4, "x y " * 50_000, "a")]
     documents = documents_of(spark, rows + [(None, "x", "a")] * 2)

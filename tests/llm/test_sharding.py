@@ -51,6 +51,14 @@ def test_groups_that_each_nearly_fill_a_shard_get_one_each(spark):
     assert (table.groupby("text")["shard"].nunique().max(), heaviest_share(table, 4)) == (1, 1)
 
 
+@pytest.mark.parametrize("hot_id", [None, 0, 5000], ids=["no id", "linked id", "unlinked id"])
+def test_shards_stay_even_when_one_id_has_a_third_of_the_rows(spark, hot_id):
+    documents = documents_of(spark, [(n, "some words") for n in range(2000)] + [(hot_id, "some words")] * 1000)
+    table = placed(documents, frame(spark, LINKS, [(0, 1), (2, 3)]), 8)
+    assert len(table) == 3000
+    assert heaviest_share(table, 8) <= 1.01
+
+
 def test_odd_rows_and_links_all_find_a_place(spark):
     rows = [*enumerate(ODD_TEXTS), (1, "again"), (None, "a"), (None, "a"), (9, "é" * 200_000)]
     links = frame(spark, LINKS, [(0, 1), (1, 0), (0, 1), (2, 2), (None, 3), (3, 77)])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import hash_range, range_totals, with_total_before
+from tickloom.llm.frames import hash_range, range_totals, scatter_floods, with_total_before
 
 # Pairs of time and weight. Between them the weight changes linearly; before the first and after the last it stays.
 Schedule = Sequence[tuple[float, float]]
@@ -66,16 +66,17 @@ def plan_curriculum(
     by default `row_identity`, so reruns agree however the rows are partitioned.
 
     A null source is a source like any other, scheduled under None. Documents of a source without a schedule, and
-    those of size 0 or null, get no position. Repeated rows, and rows without an id, are documents of their own.
+    those of size 0 or null, get no position. Repeated rows, and rows without an id, are documents of their own;
+    a flood of repeats is scattered over the whole queue.
     """
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     rows = documents.select(
         F.struct("*").alias("document"),
         F.col("source").cast("string"),
         size.alias("size"),
-        F.xxhash64(F.lit(seed), row_identity() if identity is None else identity).alias("draw"),
+        F.xxhash64(F.lit(seed), "source", row_identity() if identity is None else identity).alias("draw"),
     )
-    rows = rows.withColumn("range", hash_range(rows, "draw"))
+    rows = scatter_floods(rows).withColumn("range", hash_range(rows, "draw"))
     totals = range_totals(rows, "source", F.col("size"))
     # There is at most one demand for each of the given schedules.
     demands = F.broadcast(_demands(totals, schedules, budget_share, max_epochs))

@@ -10,6 +10,9 @@ from tickloom.session import stored
 
 _MAX_BROADCAST_ROWS = 250_000
 _RANGES_PER_PARTITION = 8
+# More rows than this with one key are a flood, which is kept out of single tasks.
+_FLOOD_ROWS = 16
+_FILE_OFFSET_BITS = 40
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -22,6 +25,37 @@ def text_fingerprint(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def written_order() -> Column:
+    """A number that rises along a table that Spark wrote sorted, and is the same within each split of a file.
+
+    Spark reads files largest first, several to a task, so only their names and offsets still tell that order.
+    Rows that come from no file get 0.
+    """
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    return F.shiftleft(F.zeroifnull(part), _FILE_OFFSET_BITS) + F.greatest(F.input_file_block_start(), F.lit(0))
+
+
+def flooded_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of a short `key` that a flood of rows share, ready to be joined; None if there are none."""
+    floods = stored(rows.groupBy(key).count().where(F.col("count") > _FLOOD_ROWS).select(key))
+    return None if floods.isEmpty() else broadcast_if_few(floods)
+
+
+def scatter_floods(rows: DataFrame) -> DataFrame:
+    """Give each row in a flood with one `draw` a draw of its own, so that the flood spreads over all hash ranges.
+
+    The rows of a flood are numbered from 0, so the same draws result however the rows are partitioned.
+    """
+    floods = flooded_keys(rows, "draw")
+    if floods is None:
+        return rows
+    arrival = {"range": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+    flooded = stored(rows.join(floods, "draw", "left_semi").withColumns(arrival))
+    numbered = with_total_before(flooded, range_totals(flooded, "draw", F.lit(1)), "draw", F.lit(1), "arrival")
+    scattered = numbered.withColumn("draw", F.xxhash64("draw", "before")).select(*rows.columns)
+    return scattered.unionByName(rows.join(floods, "draw", "left_anti"))
+
+
 def hash_range(rows: DataFrame, draw: str) -> Column:
     """The leading bits of a 64-bit hash, which cut its order into a few even ranges per shuffle partition."""
     bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1).bit_length()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import broadcast_if_few, hash_range, range_totals, with_total_before
+from tickloom.llm.frames import broadcast_if_few, hash_range, range_totals, scatter_floods, with_total_before
 from tickloom.operators.relational import lookup
 from tickloom.session import stored
 
@@ -60,20 +60,22 @@ def shard_documents(
     when nothing more can move, or after `max_rounds`.
 
     Links that repeat count once; those to the same, a null or an unknown id are ignored. Rows that share a linked id
-    move as one. Every row gets a slot of its own, also if it is repeated or has no id. A null size counts as 0.
+    move as one, unless they outgrow a shard; then they are spread like unlinked ones. Every row gets a slot of its
+    own, also if it is repeated or has no id. A null size counts as 0.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards")
     size = byte_size(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"), size.alias("size"))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    rows = scatter_floods(rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size")))
     sizes = stored(rows.drop("document"))
+    loads, mean = [0] * shards, (sizes.agg(F.sum("size")).first()[0] or 0) / shards
 
     edges = _both_ways(links)
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
-    nodes = sizes.groupBy("doc_id").agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
-    nodes = stored(nodes.join(degrees, "doc_id"))
-    loads, mean = [0] * shards, (sizes.agg(F.sum("size")).first()[0] or 0) / shards
+    moves_as_one = ((F.count("*") == 1) | (F.sum("size") <= mean)).alias("moves_as_one")
+    nodes = sizes.groupBy("doc_id").agg(F.sum("size").alias("size"), F.min("draw").alias("draw"), moves_as_one)
+    nodes = stored(nodes.where("moves_as_one").drop("moves_as_one").join(degrees, "doc_id"))
     starts = _deal_lots(nodes, F.col("size") * F.col("degree"), loads, mean).withColumnRenamed("dealt", "shard")
     labels = stored(_with_lot(nodes, shards).join(starts, "lot"))
     labels = _propagate(labels, edges, loads, (1 + slack) * mean, max_rounds)
