@@ -71,6 +71,16 @@ def test_a_flood_of_near_copies_is_classed_with_a_few_visits_per_text(spark):
     assert sum(call.args[0].count() for call in verification.call_args_list) <= 4 * 1200
 
 
+def test_a_flood_of_one_whole_row_is_verified_and_kept_once(spark):
+    text = prose(random.Random(14), 99)
+    documents = documents_of(spark, [*[(1, text)] * 500, *[(None, f"{text} more")] * 500, (2, "own")])
+    with mock.patch("tickloom.llm.jaccard_join.map_groups", wraps=map_groups) as verification:
+        classes = jaccard_classes(documents)
+    assert verification.call_args.args[0].count() == 2
+    assert rows_of(classes.groupBy("class_id", "n_links").count()) == [(1, 999, 1000), (2, 0, 1)]
+    assert rows_of(keep_one_per_class(documents, classes), "doc_id", "text") == [(1, text), (2, "own")]
+
+
 def test_bytes_that_are_no_text_do_not_stop_the_join(spark):
     # Deliberately corrupted text, made up for the test.
     broken = spark.range(2).select(F.col("id").alias("doc_id"), F.lit(b"a \xff\xc3").cast("string").alias("text"))

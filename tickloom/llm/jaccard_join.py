@@ -26,11 +26,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, cut_lists, map_batches, map_groups, run_edges, text_slices
-from tickloom.llm.frames import broadcast_if_few, text_fingerprint
+from tickloom.llm.frames import broadcast_if_few, flooded_keys, text_fingerprint
 from tickloom.llm.links import LINK_SUMMARY, summarise_links, with_components
 from tickloom.llm.words import ngram_hashes, scramble, split_words
 from tickloom.operators.components import connected_components
@@ -99,6 +99,9 @@ def jaccard_classes(
         F.first("bands").alias("bands"),
     )
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    # Every repeat of a whole row, id included, would travel to the same tiles.
+    if (floods := flooded_keys(rows, "row_key")) is not None:
+        keyed = keyed.join(floods, "row_key", "left_anti").union(_one_row_each(keyed, floods))
 
     def verify(seats: DataFrame) -> DataFrame:
         seats = stored(seats.join(nodes.select("node", "row_key", "copies"), "node"))
@@ -128,9 +131,17 @@ def jaccard_classes(
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Exactly one row of each of the documents' `jaccard_classes`, with all its columns: one with the smallest id."""
     keyed = documents.select(_row_key().alias("row_key"), F.struct("*").alias("document"))
-    firsts = keyed.join(classes.where("is_first"), "row_key", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return firsts.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("document.*")
+    firsts = stored(classes.where("is_first").groupBy("row_key").count())
+    single, repeated = firsts.where(F.col("count") == 1), firsts.where(F.col("count") > 1)
+    kept = keyed.join(broadcast_if_few(single), "row_key", "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.union(_one_row_each(keyed, broadcast_if_few(repeated)))
+    return kept.select("document.*")
+
+
+def _one_row_each(keyed: DataFrame, row_keys: DataFrame) -> DataFrame:
+    """One row for each of these keys. This is an aggregation, so repeats collapse before they are brought together."""
+    return keyed.join(row_keys, "row_key", "left_semi").dropDuplicates(["row_key"])
 
 
 def _row_key() -> Column:
@@ -214,7 +225,7 @@ def _tile_seats(members: DataFrame, parties: DataFrame, block_ngrams: int) -> Da
 
 
 def _verify_tile(tile: pa.RecordBatch, n: int, threshold: float) -> pa.RecordBatch | None:
-    # A row that is repeated whole, id included, arrives more than once.
+    # A whole row that is repeated only a few times still arrives that often.
     tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
     if len(tile) < 2:
         return None
