@@ -96,11 +96,12 @@ def measure_recall(
     query_ids, directions = asked["vec_id"].to_numpy(), vector_matrix(asked["embedding"])
 
     def nearest_in_batches(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
             vectors, ids = vector_matrix(batch["embedding"], directions.shape[1]), batch["vec_id"].to_numpy()
             scores = directions @ vectors[:, : directions.shape[1]].T
-            bars = np.sort(scores, axis=1)[:, -min(k + 1, len(ids)), None]
-            rows, columns = np.nonzero(scores >= bars)
+            # Ties are settled here, so that a flood of equal vectors gives no more rows than any other batch.
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+            rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
             yield pa.record_batch({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores[rows, columns]})
 
     true = _ranked(map_batches(usable_by_id(embeddings), nearest_in_batches, _FOUND), k).select("query_id", "vec_id")
