@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import work_folder
@@ -80,9 +80,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, in the types that the batch functions expect."""
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
+    """Only `doc_id` and `text`, in the types that the batch functions expect, and any `more` columns."""
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
 def text_slices(batches: Batches, max_bytes: int) -> Batches:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import (
@@ -26,12 +26,13 @@ from tickloom.llm.batches import (
     id_and_text,
     map_batches,
     owners,
+    run_edges,
     text_slices,
 )
 from tickloom.llm.encoding import encode_texts
 
 _SEQUENCES = (
-    "sequence_id long, n_tokens long, token_ids binary, "
+    "stretch long, sequence_id long, n_tokens long, token_ids binary, "
     "pieces array<struct<doc_id long, piece int, start long, length long, offset long>>"
 )
 _ID_BYTES = 4
@@ -103,6 +104,7 @@ def pack_sequences(
     *,
     open_bins: int = 1024,
     lookahead: int = 2048,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, `token_ids` as little-endian 32-bit integers, and `pieces`.
 
@@ -110,26 +112,39 @@ def pack_sequences(
     first one that takes the remainder. Each run of `lookahead` pieces is offered longest first; 1 is strictly
     online. A null text counts as empty. Every row is packed, whether its id is null, unique or repeated.
 
-    Sequences do not span partitions, so each partition may leave one of them partly empty.
+    `stretch` numbers the parts of a training run, such as by `written_order`; a null counts as 0. The rows of a
+    stretch should lie together. Sequences carry their `stretch`, and sort into training order by it and their id.
+
+    Sequences span neither partitions nor stretches, so each of those may leave one of them partly empty.
     """
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("capacity, open_bins and lookahead must be positive")
 
     def pack(batches: Batches) -> Batches:
-        pieces = _longest_first(_cut(batches, tokenizer_file, end_id, capacity), lookahead)
-        bins = best_fit(pieces, capacity, open_bins)
         next_id = TaskContext.get().partitionId() << 32
-        while closed := list(islice(bins, _TOKENS_PER_BATCH // capacity + 1)):
-            yield _sequence_batch(closed, next_id)
-            next_id += len(closed)
+        for number, own in _by_stretch(batches):
+            pieces = _longest_first(_cut(own, tokenizer_file, end_id, capacity), lookahead)
+            bins = best_fit(pieces, capacity, open_bins)
+            while closed := list(islice(bins, _TOKENS_PER_BATCH // capacity + 1)):
+                yield _sequence_batch(closed, number, next_id)
+                next_id += len(closed)
 
-    return map_batches(id_and_text(documents), pack, _SEQUENCES)
+    stretch = F.zeroifnull(F.lit(stretch).cast("long")).alias("stretch")
+    return map_batches(id_and_text(documents, stretch), pack, _SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start` in its document, `length`, `offset`, `sequence_id`, `token_ids`."""
+    """One row per piece: `doc_id`, `piece`, `start` in its document, `length`, `offset` and its own `token_ids`.
+
+    Each has the `stretch` and `sequence_id` of its sequence.
+    """
     own_ids = F.substring("token_ids", F.col("offset") * _ID_BYTES + 1, F.col("length") * _ID_BYTES)
-    return sequences.select(F.inline("pieces"), "sequence_id", "token_ids").withColumn("token_ids", own_ids)
+    return sequences.select(F.inline("pieces"), "stretch", "sequence_id", "token_ids").withColumn("token_ids", own_ids)
+
+
+def _by_stretch(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    runs = (batch[a:b] for batch in batches for a, b in pairwise(run_edges(batch["stretch"].to_numpy()).tolist()))
+    return groupby(runs, key=lambda run: run["stretch"][0].as_py())
 
 
 def _cut(batches: Batches, tokenizer_file: str, end_id: int, capacity: int) -> Iterator[Piece]:
@@ -146,7 +161,7 @@ def _longest_first(pieces: Iterator[Piece], lookahead: int) -> Iterator[Piece]:
         yield from sorted(waiting, key=lambda piece: -piece.length)
 
 
-def _sequence_batch(bins: list[list[Piece]], first_id: int) -> pa.RecordBatch:
+def _sequence_batch(bins: list[list[Piece]], stretch: int, first_id: int) -> pa.RecordBatch:
     doc_ids, numbers, starts, lengths, _ = zip(*(piece for content in bins for piece in content), strict=True)
     piece_edges, bin_edges = edges_of(lengths), edges_of([len(content) for content in bins])
     pieces = {
@@ -158,6 +173,7 @@ def _sequence_batch(bins: list[list[Piece]], first_id: int) -> pa.RecordBatch:
     }
     return pa.record_batch(
         {
+            "stretch": np.full(len(bins), stretch, np.int64),
             "sequence_id": first_id + np.arange(len(bins)),
             "n_tokens": np.diff(piece_edges[bin_edges]),
             "token_ids": [b"".join(piece.token_ids for piece in content) for content in bins],

@@ -81,11 +81,11 @@ def source_mix(documents: DataFrame, **measured: Column) -> DataFrame:
     return plan_curriculum(documents, widening_schedules(documents), MIX_SHARE, MAX_EPOCHS, **measured)
 
 
-def training_pieces(documents: DataFrame) -> DataFrame:
+def training_pieces(documents: DataFrame, stretch: Column | None = None) -> DataFrame:
     """The documents' pieces with their places in the packed sequences, their `token_ids` and those ids' checksum."""
-    pieces = sequence_pieces(pack_sequences(documents, tokenizer_path(BYTE_TOKENIZER), 0, SEQUENCE_TOKENS))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
+    sequences = pack_sequences(documents, tokenizer_path(BYTE_TOKENIZER), 0, SEQUENCE_TOKENS, stretch=stretch)
+    checksum, place = F.crc32("token_ids").alias("ids_crc32"), ("sequence_id", "offset", "stretch")
+    return sequence_pieces(sequences).select("doc_id", "piece", "start", "length", checksum, *place, "token_ids")
 
 
 def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
+    return training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("stretch", "token_ids")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
