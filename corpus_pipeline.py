@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.curriculum import training_order
+from tickloom.llm.frames import written_order
 from tickloom.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from tickloom.llm.queries import quality_cut, read_corpus_table, source_mix, training_pieces
 from tickloom.session import configure, stored
@@ -32,9 +33,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece with its token ids and its place in a sequence. A document shown twice is packed twice."""
+    """A row per piece with its token ids and its place in a sequence. A document shown twice is packed twice.
+
+    Sequences sorted by `stretch` and `sequence_id` follow the order in which the mix was written.
+    """
     configure(spark)
-    return training_pieces(docs)
+    return training_pieces(docs, written_order())
 
 
 STAGES = [
