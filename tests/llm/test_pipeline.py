@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import frame, rows_of
@@ -49,6 +50,20 @@ def test_each_stages_decisions_take_effect(spark, texts, data_dir):
         assert rows_of(pieces.groupBy("doc_id").sum("length")) == expected
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "16k"], ids=["files share a task", "tasks share a file"])
+def test_packed_sequences_follow_the_order_of_the_mix(spark, set_conf, data_dir, tmp_path, split_bytes):
+    # Later files are larger, so Spark reads them first.
+    text = F.repeat(F.concat(F.md5(F.hex("id")), F.lit(" ")), (F.col("id") / 300 + 1).cast("int")).alias("text")
+    mix = spark.range(0, 1200, 1, 4).select(F.col("id").alias("doc_id"), text)
+    mix.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/mix", compression="none")
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    pieces = stored(corpus_pipeline.pack_documents(spark, spark.read.parquet(f"{tmp_path}/mix"), data_dir))
+    assert [doc_id for _, doc_id in rows_of(pieces, "stretch", "doc_id")] == list(range(1200))
+    spanned = pieces.groupBy("sequence_id").agg(F.count_distinct("stretch", F.floor(F.col("doc_id") / 300)))
+    assert {count for _, count in rows_of(spanned)} == {1}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, texts, data_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS, 500), (600, texts[0] * 20), *[(None, texts[1], None)] * 2, (None, None, None)]
