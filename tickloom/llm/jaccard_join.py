@@ -133,7 +133,8 @@ def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     keyed = documents.select(_row_key().alias("row_key"), F.struct("*").alias("document"))
     firsts = stored(classes.where("is_first").groupBy("row_key").count())
     single, repeated = firsts.where(F.col("count") == 1), firsts.where(F.col("count") > 1)
-    kept = keyed.join(broadcast_if_few(single), "row_key", "left_semi")
+    # Nearly every document has such a key, so they are not broadcast. Hashing them spares sorting the texts.
+    kept = keyed.join(single.hint("shuffle_hash"), "row_key", "left_semi")
     if not repeated.isEmpty():
         kept = kept.union(_one_row_each(keyed, broadcast_if_few(repeated)))
     return kept.select("document.*")
